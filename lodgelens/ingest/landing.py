@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lodgelens.sources.csv_files import ORIGIN_FIELD
 
 PACK_BYTES = 128 * 2**20
+_PACK_FOLDERS = ("kind", "layout", "pack")
 
 # A quoted field may hold commas and line breaks. Blank lines are no records.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -58,7 +59,7 @@ def land_files(
     packs = _pack(files, batch, max(1, math.ceil(total_bytes / pack_bytes)))
     # A second file in a pack would have no header, hence no limit on records per file.
     writer = packs.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-    writer.mode("overwrite").partitionBy("kind", "pack").text(raw_dir)
+    writer.mode("overwrite").partitionBy(*_PACK_FOLDERS).text(raw_dir)
 
 
 def summarise_attempts(attempts: DataFrame) -> DataFrame:
@@ -78,17 +79,18 @@ def _split_records(content: Column) -> Column:
     return F.regexp_extract_all(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
 
 
-def _pack(files: DataFrame, batch: int, packs_per_header: int) -> DataFrame:
+def _pack(files: DataFrame, batch: int, packs_per_layout: int) -> DataFrame:
     """One row of text per file, of which the first in each pack begins with the header."""
-    newline = F.lit("\n")
     origin = F.concat(F.lit('"'), F.replace("file_name", F.lit('"'), F.lit('""')), F.lit('",'))
-    records = F.transform(F.slice("lines", 2, F.size("lines")), lambda record: F.concat("origin", record))
-    header = F.get("lines", 0)
-    pack = F.concat_ws("-", F.lit(batch), F.md5(header), F.pmod(F.xxhash64("file_name"), packs_per_header))
-    opens_pack = F.row_number().over(Window.partitionBy("kind", "pack").orderBy("file_name")) == 1
-    header_line = F.when(opens_pack, F.concat(F.lit(f"{ORIGIN_FIELD},"), "header", newline))
-    return (
-        files.select("kind", "file_name", origin.alias("origin"), _split_records(F.col("content")).alias("lines"))
-        .select("kind", "file_name", pack.alias("pack"), header.alias("header"), F.array_join(records, "\n").alias("body"))
-        .select("kind", "pack", F.concat_ws("", header_line, "body").alias("text"))
+    split = files.select("kind", "file_name", origin.alias("origin"), _split_records(F.col("content")).alias("lines"))
+    placed = split.selectExpr(
+        "kind",
+        "md5(get(lines, 0)) AS layout",
+        f"concat_ws('-', {batch}, pmod(xxhash64(file_name), {packs_per_layout})) AS pack",
+        "file_name",
+        "get(lines, 0) AS header",
+        r"array_join(transform(slice(lines, 2, size(lines)), line -> origin || line), '\n') AS body",
     )
+    opens_pack = F.row_number().over(Window.partitionBy(*_PACK_FOLDERS).orderBy("file_name")) == 1
+    header_line = F.when(opens_pack, F.concat(F.lit(f"{ORIGIN_FIELD},"), "header", F.lit("\n")))
+    return placed.select(*_PACK_FOLDERS, F.concat_ws("", header_line, "body").alias("text"))

@@ -7,36 +7,40 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.errors import MissingInputError
+from lodgelens.session import map_concurrently
 from lodgelens.sources import files, schemas
-from lodgelens.sources.csv_files import CsvFormat, read_csv_files
+from lodgelens.sources.csv_files import CsvFormat, discover_layouts, read_layouts, uniform_layout
 
 logger = logging.getLogger(__name__)
 
 FORMATS = {
-    "listings": CsvFormat(schemas.LISTINGS, optional=("description", "host_response_rate", "host_acceptance_rate"), multiline=True),
+    "listings": CsvFormat(schemas.LISTINGS, optional=("description", "host_response_rate", "host_acceptance_rate")),
     "calendar": CsvFormat(schemas.CALENDAR, optional=("price", "minimum_nights")),
-    "neighbourhoods": CsvFormat(schemas.NEIGHBOURHOODS, multiline=True, missing_markers=()),
+    "neighbourhoods": CsvFormat(schemas.NEIGHBOURHOODS, missing_markers=()),
 }
 
 
 def read_raw(spark: SparkSession, raw_dir: str, kind: str, keep_extra_columns: bool = False) -> DataFrame:
     """Read all records of a kind, each with its `file_name`.
 
-    They may lie in `<kind>.csv`, `<kind>.csv.gz`, a folder `<kind>` or the ingest stage's `kind=<kind>`.
+    The ingest stage keeps them in `kind=<kind>`, already sorted by layout. Exports put there by hand
+    may be named `<kind>.csv` or `<kind>.csv.gz`, or lie in a folder `<kind>`.
     """
     if not files.exists(spark, raw_dir):
         raise MissingInputError(f"No raw folder at {raw_dir}; run the ingest stage or put the CSV files there first.")
-    places = [f"{raw_dir}/{name}" for name in (f"{kind}.csv", f"{kind}.csv.gz", kind, f"kind={kind}")]
-    found = [place for place in places if files.exists(spark, place)]
-    if not found:
+    uniform = files.matching(spark, raw_dir, f"{{kind={kind}/layout=*,{kind}.csv.gz}}")
+    layouts = list(filter(None, map_concurrently(spark, lambda path: uniform_layout(spark, path), uniform)))
+    if unknown := files.matching(spark, raw_dir, f"{{{kind},{kind}.csv}}"):
+        layouts += discover_layouts(spark, unknown, FORMATS[kind])
+    if not layouts:
         logger.warning("No %s files in %s", kind, raw_dir)
-    return read_csv_files(spark, found, FORMATS[kind], keep_extra_columns)
+    return read_layouts(spark, layouts, FORMATS[kind], keep_extra_columns)
 
 
 def store_neighbourhoods(lookup: DataFrame, raw_dir: str) -> None:
     """Put the district lookup into the raw folder as CSV, replacing the one stored before."""
     lookup.write.csv(
-        f"{raw_dir}/kind=neighbourhoods",
+        f"{raw_dir}/kind=neighbourhoods/layout=lookup",
         mode="overwrite",
         header=True,
         escape='"',

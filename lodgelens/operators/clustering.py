@@ -79,11 +79,13 @@ class PointSet:
 
         def start(seed: int) -> KMeansModel:
             learner = KMeans(k=k, seed=seed, maxIter=settings.max_iterations, tol=settings.tolerance)
-            return learner.setFeaturesCol(VECTOR).setWeightCol("copies").fit(self.points)
+            model = learner.setFeaturesCol(VECTOR).setWeightCol("copies").fit(self.points)
+            # Far outliers can use up the default two sampling steps before k starting points are found.
+            return model if _groups(model) == k else learner.setInitSteps(2 * k).fit(self.points)
 
         seeds = range(settings.seed, settings.seed + settings.starts)
         models = map_concurrently(self.points.sparkSession, start, seeds)
-        best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
+        best = min(models, key=lambda model: (-_groups(model), model.summary.trainingCost))
         return [centre.tolist() for centre in best.clusterCenters()]
 
 
@@ -98,3 +100,7 @@ def with_nearest_centre(rows: DataFrame, coordinates: Sequence[str], centres: Ce
         "int(array_position(_squares, array_min(_squares))) - 1 AS cluster",
         "sqrt(array_min(_squares)) AS distance",
     )
+
+
+def _groups(model: KMeansModel) -> int:
+    return sum(size > 0 for size in model.summary.clusterSizes)

@@ -22,8 +22,10 @@ def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str], ve
 
     Stored rows without a version always lose. Rows of other keys stay, repeats included.
     """
-    changed_keys = changes.select(*keys).distinct()
-    untouched = lookup_join(stored, changed_keys, keys, "left_anti")
+    # Inside a struct, a null key matches a null key, as it does in `groupBy`.
+    keyed = stored.withColumn("_key", F.struct(*keys))
+    changed_keys = changes.select(*keys).distinct().select(F.struct(*keys).alias("_key"))
+    untouched = lookup_join(keyed, changed_keys, ["_key"], "left_anti").drop("_key")
     # A key has at most one stored row with a version, so this join cannot be skewed.
-    rivals = stored.where(F.col(version[0]).isNotNull()).join(changed_keys, list(keys), "left_semi")
-    return untouched.unionByName(latest_per_key(changes.unionByName(rivals), keys, version)).select(*stored.columns)
+    rivals = keyed.where(F.isnotnull(version[0])).join(changed_keys, "_key", "left_semi").drop("_key")
+    return untouched.unionByName(latest_per_key(changes.unionByName(rivals), keys, version))

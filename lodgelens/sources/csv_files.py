@@ -1,7 +1,7 @@
 """Headed CSV files, plain or gzip, whose column order and extra columns differ from file to file.
 
 Spark binds CSV fields by position, so one scan over mixed files would silently swap columns. The
-files are therefore grouped by header, and each group gets its own native scan.
+files are therefore grouped by layout, and each layout gets its own native scan.
 """
 
 from __future__ import annotations
@@ -23,8 +23,25 @@ from lodgelens.sources.tables import small_table
 
 # What spreadsheets, databases and pandas write for a missing value.
 MISSING_MARKERS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
 )
 
 FILE_NAME = "file_name"
@@ -34,15 +51,10 @@ ORIGIN_FIELD = "_origin_file"
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """One kind of export.
-
-    Every file must name all `columns` but the `optional` ones. `multiline` allows line breaks inside
-    quotes; without it, large plain files are split over many tasks.
-    """
+    """One kind of export. Every file must name all `columns` but the `optional` ones."""
 
     columns: Mapping[str, str]
     optional: Sequence[str] = ()
-    multiline: bool = False
     missing_markers: Sequence[str] = MISSING_MARKERS
 
     @property
@@ -51,89 +63,108 @@ class CsvFormat:
         return [name for name in self.columns if name not in self.optional]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Files or folders that share a header. Only files with no line break inside quotes may be `splittable`."""
+
+    header: str
+    paths: Sequence[str]
+    splittable: bool = False
+
+
 def read_csv_files(
     spark: SparkSession, paths: Sequence[str], csv_format: CsvFormat, keep_extra_columns: bool = False
 ) -> DataFrame:
-    """Read all files in or under `paths` into `file_name` and the declared columns, matched by name.
-
-    Missing-value markers and unreadable numbers become null; other text is left exactly as written.
-    """
-    scans = [
-        _read_layout(spark, group, header, csv_format, keep_extra_columns)
-        for header, group in _files_by_header(spark, paths, csv_format.required).items()
-    ]
-    return union_all(scans) if scans else small_table(spark, [], ddl({FILE_NAME: "string", **csv_format.columns}))
-
-
-def _files_by_header(
-    spark: SparkSession, paths: Sequence[str], required: Sequence[str]
-) -> dict[tuple[str, ...], list[str]]:
-    """Group the non-empty files by their first line. One row per file comes back, as in any file listing."""
-    if not paths:
-        return {}
-    first_splits = spark.read.text(list(paths), recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    # Data lines are blanked so that each file's collapse into one row before the shuffle.
-    lines = first_splits.where("value != ''").select(
-        "_metadata.file_path",
-        F.when(F.col("value").contains(max(required, key=len)), F.col("value")).alias("line"),
-        F.monotonically_increasing_id().alias("position"),
+    """Read all files in or under `paths`, whatever their layouts. See `read_layouts` for the result."""
+    return read_layouts(spark, discover_layouts(spark, paths, csv_format), csv_format, keep_extra_columns)
+
+
+def discover_layouts(spark: SparkSession, paths: Sequence[str], csv_format: CsvFormat) -> list[Layout]:
+    """Sort unknown files into layouts with one scan of their lines. A row per file comes back, as in a listing."""
+    telltale = max(csv_format.required, key=len)
+    # Lines that cannot be a header are blanked, so that each file's collapse before the shuffle.
+    lines = (
+        spark.read.text(list(paths), recursiveFileLookup=True)
+        .where("value != ''")
+        .select(
+            "_metadata.file_path",
+            F.when(F.col("value").contains(telltale), F.col("value")).otherwise("").alias("line"),
+            F.monotonically_increasing_id().alias("position"),
+            F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 0 AS quotes_closed"""),
+        )
     )
-    first_lines = (
-        lines.groupBy("file_path", "line")
+    described = (
+        lines.groupBy("file_path", "line", "quotes_closed")
         .agg(F.min("position").alias("position"))
         .groupBy("file_path")
-        .agg(F.min_by("line", "position"))
+        .agg(F.min_by("line", "position"), F.bool_and("quotes_closed"))
     )
     groups = defaultdict(list)
-    for uri, line in sorted(first_lines.collect()):
-        header = tuple(next(csv.reader([line or ""])))
-        if absent := [name for name in required if name not in header]:
-            named = ", ".join(absent if header else [max(required, key=len)])
-            raise ValueError(f"The first line of {unquote(uri)} must be a header that names {named}.")
-        groups[header].append(escape_glob(unquote(uri)))
-    return groups
+    for uri, header, splittable in sorted(described.collect()):
+        groups[header, splittable].append(escape_glob(unquote(uri)))
+    return [Layout(header, files, splittable) for (header, splittable), files in groups.items()]
+
 
+def uniform_layout(spark: SparkSession, path: str) -> Layout | None:
+    """The layout of a folder whose files are known to share one, from its first line. None if it has no lines."""
+    first_line = spark.read.text(path, recursiveFileLookup=True).where("value != ''").first()
+    return Layout(first_line.value, [path]) if first_line else None
 
-def _read_layout(
-    spark: SparkSession, paths: list[str], header: tuple[str, ...], csv_format: CsvFormat, keep_extra_columns: bool
+
+def read_layouts(
+    spark: SparkSession, layouts: Sequence[Layout], csv_format: CsvFormat, keep_extra_columns: bool = False
 ) -> DataFrame:
-    names = _unique_names(header, reserved=[FILE_NAME, *(name for name in csv_format.columns if name not in header)])
+    """Read every record into `file_name` and the declared columns, matched by name.
+
+    Missing-value markers and unreadable numbers become null; other text is left exactly as written.
+    """
+    declared = {FILE_NAME: "string", **csv_format.columns}
+    no_records = small_table(spark, [], ddl(dict.fromkeys(declared, "string")))
+    texts = union_all([no_records, *(_scan(spark, layout, csv_format) for layout in layouts)])
+    fields = [
+        _typed(name, declared.get(name, "string"), csv_format.missing_markers)
+        for name in texts.columns
+        if name != FILE_NAME and (keep_extra_columns or name in declared)
+    ]
+    return texts.select(FILE_NAME, *fields)
+
+
+def _scan(spark: SparkSession, layout: Layout, csv_format: CsvFormat) -> DataFrame:
+    header = next(csv.reader([layout.header]))
+    if not set(csv_format.required) <= set(header):
+        raise ValueError(f"{layout.paths[0]} must start with a header that names {', '.join(csv_format.required)}.")
+    names = _unique_names(header)
     records = spark.read.csv(
-        paths,
+        list(layout.paths),
         schema=", ".join(f"{_quoted(name)} string" for name in names),
         header=True,
         escape='"',
-        multiLine=csv_format.multiline,
+        multiLine=not layout.splittable,
+        recursiveFileLookup=True,
         # With any other null value than the empty text, a quoted empty field stays distinct from no field.
         nullValue="\0",
     )
-    columns = dict(csv_format.columns)
-    if keep_extra_columns:
-        columns |= {name: "string" for name in names if name not in columns and name != ORIGIN_FIELD}
-    origin = F.col(ORIGIN_FIELD if ORIGIN_FIELD in names else "_metadata.file_name")
-    fields = [
-        _typed(F.col(_quoted(name)), data_type, csv_format.missing_markers).alias(name)
-        if name in names
-        else F.lit(None).cast(data_type).alias(name)
-        for name, data_type in columns.items()
-    ]
-    return records.select(origin.alias(FILE_NAME), *fields)
+    if ORIGIN_FIELD in names:
+        return records.withColumnRenamed(ORIGIN_FIELD, FILE_NAME)
+    return records.withColumn(FILE_NAME, F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
 
 
-def _typed(text: Column, data_type: str, missing_markers: Sequence[str]) -> Column:
+def _typed(name: str, data_type: str, missing_markers: Sequence[str]) -> Column:
+    text = _quoted(name)
     if data_type == "string":
-        return F.when(~text.isin(*missing_markers), text) if missing_markers else text
-    return parse_decimal(text) if data_type == "double" else parse_whole_number(text, data_type)
+        markers = ", ".join(map(repr, missing_markers)) or "NULL"
+        return F.expr(f"IF({text} IN ({markers}), NULL, {text}) AS {text}")
+    number = parse_decimal(F.col(text)) if data_type == "double" else parse_whole_number(F.col(text), data_type)
+    return number.alias(name)
 
 
-def _unique_names(header: Sequence[str], reserved: Sequence[str]) -> list[str]:
-    """Number the fields whose name is empty or, ignoring case as Spark does, already taken."""
-    taken = {name.lower() for name in reserved}
+def _unique_names(header: Sequence[str]) -> list[str]:
+    """Number the fields whose name is empty or, ignoring case as Spark does, belongs to another."""
+    taken = {FILE_NAME, ""}
     names = []
     for position, name in enumerate(header):
-        shadows_lower_case = name != name.lower() and name.lower() in header
-        usable = name and name.lower() not in taken and not shadows_lower_case
-        names.append(name if usable else f"{name}_{position}")
+        clashes = name.lower() in taken or (name != name.lower() and name.lower() in header)
+        names.append(f"{name}_{position}" if clashes else name)
         taken.add(names[-1].lower())
     return names
 

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in `folder` that match a glob, escaped for Spark's readers."""
+    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return [escape_glob(status.getPath().toString()) for status in file_system.globStatus(location) or []]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Make a path absolute, with its file system's scheme."""
     file_system, location = _locate(spark, path)

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name a fresh folder for the outputs of one run."""
-    return f"{shared_folder(spark)}/lodgelens-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/lodgelens_{uuid.uuid4().hex}"
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

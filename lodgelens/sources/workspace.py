@@ -13,7 +13,6 @@ from lodgelens.sources import files
 from lodgelens.sources.scratch import scratch_folder
 
 DEFAULT_DATABASE = "rental_market"
-SCRATCH_DATABASE = "rental_market_scratch"
 
 
 @dataclass(frozen=True)
@@ -59,9 +58,10 @@ class Warehouse(TableFolder):
         return f"`{self.database}`.`{name}`"
 
     def _save(self, name: str, writer: DataFrameWriter) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         # The catalog would resolve a relative path against its own folder.
-        writer.saveAsTable(self.sql_name(name), format="parquet", path=files.qualified(self.spark, self.location(name)))
+        folder = files.qualified(self.spark, self.path)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :folder", {"folder": folder})
+        writer.saveAsTable(self.sql_name(name), format="parquet", path=f"{folder}/{name}")
 
 
 class Workspace:
@@ -87,5 +87,6 @@ class Workspace:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
-        """A new, empty workspace in the shared checkpoint folder, for a one-off run."""
-        return cls(spark, scratch_folder(spark), SCRATCH_DATABASE)
+        """A new, empty workspace in the shared checkpoint folder, with a database of its own, for a one-off run."""
+        root = scratch_folder(spark)
+        return cls(spark, root, database=root.rpartition("/")[2])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lodgelens import Workspace, build_session
+from tests.odd_tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -35,6 +36,16 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))

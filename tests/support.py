@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.definitions import definition
 from lodgelens.sources.schemas import TABLES, ddl
-from lodgelens.sources.tables import small_table
+from lodgelens.sources.tables import small_table, stream_table
+from tests.odd_tables import Rows, write_rows
 
 # A made-up listing that passes every cleaning rule.
 VALID_LISTING = {
@@ -48,6 +50,13 @@ def by_definition(data_dir: str, name: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(definition(name))
 
 
+def records_by_definition(data_dir: str, name: str) -> Rows:
+    """The rows of a SQL definition, as dictionaries."""
+    result = by_definition(data_dir, name)
+    columns = [column for column, *_ in result.description]
+    return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
+
+
 def assert_rows(
     actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9, slack: float = 0
 ) -> None:
@@ -62,6 +71,35 @@ def assert_rows(
         assert same, f"{found_row} != {wanted_row}"
 
 
+class Inbox:
+    """An input table to which a test adds files while streams read it, one file per batch."""
+
+    def __init__(self, spark: SparkSession, folder: Path, name: str) -> None:
+        self._spark, self._folder, self._name = spark, folder, name
+        self._files = 0
+        (folder / f"{name}.parquet").mkdir(parents=True)
+
+    def deliver(self, *batches: Rows) -> None:
+        """Add a file per batch of rows, each newer than the last."""
+        for rows in batches:
+            self._files += 1
+            path = self._folder / f"{self._name}.parquet" / f"{self._files}.parquet"
+            write_rows(path, self._name, rows)
+            os.utime(path, (self._files, self._files))
+
+    def stream(self) -> DataFrame:
+        """A new stream over the table."""
+        return stream_table(self._spark, str(self._folder), self._name, files_per_batch=1)
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Make a checkpoint look as if its stream had been killed just after storing its last batch."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would start from, as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

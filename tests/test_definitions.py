@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lodgelens.cleaning import queries as cleaning
@@ -106,6 +108,21 @@ def assert_matches_definition(spark, data_dir, query):
     assert_rows(result, expected.fetchall(), tolerance=1e-8, slack=0.0101 if name in ROUNDED_MEANS else 0)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons side by side; on tables this small, one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (case["data"], case["query"]): pool.submit(
+                assert_matches_definition, spark, request.getfixturevalue(case["data"]), case["query"]
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_on_the_sample_tables(spark, medium_data, query):
-    assert_matches_definition(spark, medium_data, query)
+@pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
+def test_query_matches_its_definition(comparisons, data, query):
+    comparisons[data, query].result()
