@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 
 from lodgelens.cleaning.rules import IMPUTED_COLUMNS, LISTING_PARSERS
 from lodgelens.functions.geo import MARKET_BOX, BoundingBox
-from lodgelens.functions.parsing import parse_date, parse_price
+from lodgelens.functions.parsing import evaluated_once, parse_date, parse_price
 
 
 def rejected_listings(raw: DataFrame, box: BoundingBox = MARKET_BOX) -> DataFrame:
     """The raw rows that `clean_listings` drops, whole, with their comma-separated `reasons`."""
-    price = parse_price(F.col("price"))
     place_problem = F.when(F.expr("latitude IS NULL OR longitude IS NULL"), "coordinates_missing").when(
         ~box.contains_point(), "outside_box"
     )
     price_problem = (
         F.when(F.isnull("price"), "price_missing")
-        .when(price.isNull(), "price_unreadable")
-        .when(price <= 0, "price_not_positive")
+        .when(F.isnull("_amount"), "price_unreadable")
+        .when(F.col("_amount") <= 0, "price_not_positive")
+    )
+    return (
+        raw.withColumn("_amount", parse_price(F.col("price")))
+        .withColumn("_amount", evaluated_once("_amount"))
+        .withColumn("reasons", F.concat_ws(",", place_problem, price_problem))
+        .where("reasons != ''")
+        .drop("_amount")
     )
-    return raw.withColumn("reasons", F.concat_ws(",", place_problem, price_problem)).where("reasons != ''")
 
 
 def field_quality(raw_listings: DataFrame, raw_calendar: DataFrame) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.geo import MARKET_BOX, BoundingBox
-from lodgelens.functions.parsing import parse_availability, parse_date, parse_percent, parse_price, required
+from lodgelens.functions.parsing import (
+    evaluated_once,
+    parse_availability,
+    parse_date,
+    parse_percent,
+    parse_price,
+    required,
+)
 from lodgelens.operators.quantiles import column_medians
 
 LISTING_PARSERS = {
@@ -48,9 +55,14 @@ def keep_inside(listings: DataFrame, box: BoundingBox = MARKET_BOX) -> DataFrame
     return listings.where(box.contains_point())
 
 
-def keep_priced(listings: DataFrame) -> DataFrame:
-    """Drop listings whose parsed price is missing, zero or negative."""
-    return listings.where("price > 0")
+def keep_priced(rows: DataFrame) -> DataFrame:
+    """Drop rows whose parsed price is missing, zero or negative."""
+    return rows.withColumn("price", evaluated_once("price")).where("price > 0")
+
+
+def keep_dated(rows: DataFrame) -> DataFrame:
+    """Drop rows whose parsed date is missing."""
+    return rows.withColumn("date", evaluated_once("date")).where("date IS NOT NULL")
 
 
 def clean_calendar(raw: DataFrame) -> DataFrame:
@@ -66,4 +78,4 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
 
 def clean_calendar_updates(raw: DataFrame) -> DataFrame:
     """Clean bookings and cancellations, leaving out those that name no readable night."""
-    return clean_calendar(raw).where("date IS NOT NULL")
+    return keep_dated(clean_calendar(raw))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 _SPACE = r"\p{IsWhite_Space}*+"
 _DECIMAL = rf"^{_SPACE}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_SPACE}\z"
 _DAY = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
+_PADDED_DAY_ENDINGS = [f"-{day:02}" for day in range(1, 32)]
 
 _JSON_SPACE = r"[ \t\r\n]*+"
 _JSON_NAME = rf'(?:"(?:[^"\\]++|\\.)*+"|null){_JSON_SPACE}'
@@ -25,7 +26,8 @@ _INT_MAX = 2**31 - 1
 def parse_decimal(text: Column) -> Column:
     """Read a finite decimal number with optional sign, exponent and outer Unicode whitespace."""
     number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder keeps a finite number and makes an overflow NaN, without matching the pattern again.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_price(text: Column) -> Column:
@@ -46,7 +48,9 @@ def parse_whole_number(text: Column, integer_type: str = "bigint") -> Column:
 
 def parse_date(text: Column) -> Column:
     """Read a real day written exactly as year-month-day; zero padding is optional."""
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    # Nearly all dates are padded. These cheap checks and the cast settle them without the pattern.
+    padded = (text >= "1") & (F.instr(text, "-") == 5) & F.substring(text, 8, 4).isin(_PADDED_DAY_ENDINGS)
+    return F.when(padded | text.rlike(_DAY), text.try_cast("date"))
 
 
 def parse_availability(text: Column) -> Column:
@@ -73,3 +77,11 @@ def cut_to_int(number: Column) -> Column:
 def required(value: Column, message: str) -> Column:
     """Pass `value` on, but fail the job with `message` at the first null."""
     return F.coalesce(value, F.raise_error(message))
+
+
+def evaluated_once(column: str) -> Column:
+    """A column's own value, for `withColumn`, in a form that later filters cannot be pushed through.
+
+    Catalyst otherwise copies the parser behind a column into every condition on it.
+    """
+    return F.explode(F.array(column))

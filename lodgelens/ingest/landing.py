@@ -12,14 +12,19 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelens.operators.joins import join_groups, lookup_join
 from lodgelens.sources.csv_files import ORIGIN_FIELD
+from lodgelens.sources.scratch import checkpointed
 
 PACK_BYTES = 128 * 2**20
+# One task reads a pack, so a modest batch is spread over smaller packs, up to this many.
+SPREAD_PACKS = 64
+SMALLEST_PACK_BYTES = 4 * 2**20
 _PACK_FOLDERS = ("kind", "layout", "pack")
 
-# A quoted field may hold commas and line breaks. Blank lines are no records.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# A record runs to the next line break outside quotes. Only a quote at the start of a field opens any.
+_QUOTED_FIELD = r'(?<![^,\r\n])"(?:[^"]++|"")*+"'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED_FIELD}|")++'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -29,21 +34,23 @@ def judge_attempts(deliveries: DataFrame, held: DataFrame | None = None) -> Data
     A file's first attempt with any content is `loaded`. Those before it `failed`, and those after it
     are `skipped`, as are all attempts for a `file_name` that is already `held`.
     """
-    attempts = deliveries.withColumns(
-        {
-            "content_bytes": F.zeroifnull(F.octet_length("content")).cast("bigint"),
-            "records": F.greatest(F.size(_split_records(F.col("content"))) - 1, F.lit(0)).cast("bigint"),
-        }
-    ).drop("content")
+    sizes = {
+        "content_bytes": F.zeroifnull(F.octet_length("content")).cast("bigint"),
+        "records": F.greatest(F.size(_split_records(F.col("content"))) - 1, F.lit(0)).cast("bigint"),
+    }
+    # Everything below works on these narrow rows, so the contents are read once.
+    attempts = checkpointed(deliveries.withColumns(sizes).drop("content"))
     claims = attempts.where("content_bytes > 0").selectExpr("file_name", "delivery_id", "false AS held")
     if held is not None:
-        claims = claims.unionByName(held.selectExpr("file_name", "true AS held"), allowMissingColumns=True)
+        repeated = lookup_join(held, attempts.select("file_name").distinct(), ["file_name"], "left_semi")
+        claims = claims.unionByName(repeated.selectExpr("file_name", "true AS held"), allowMissingColumns=True)
     first = claims.groupBy("file_name").agg(F.min("delivery_id").alias("first_id"), F.bool_or("held").alias("held"))
     outcome = """
         CASE WHEN held OR delivery_id > first_id THEN 'skipped'
              WHEN delivery_id = first_id THEN 'loaded'
              ELSE 'failed' END"""
-    return attempts.join(first, "file_name", "left").select(*attempts.columns, F.expr(outcome).alias("outcome"))
+    judged = join_groups(attempts, first, ["file_name"], "left")
+    return judged.select(*attempts.columns, F.expr(outcome).alias("outcome"))
 
 
 def land_files(
@@ -55,8 +62,10 @@ def land_files(
     """
     loaded = attempts.where("outcome = 'loaded'")
     total_bytes = loaded.agg(F.sum("content_bytes")).first()[0] or 0
-    files = deliveries.join(loaded, "delivery_id", "left_semi")
-    packs = _pack(files, batch, max(1, math.ceil(total_bytes / pack_bytes)))
+    files = lookup_join(deliveries, loaded.select("delivery_id"), ["delivery_id"], "left_semi")
+    # The count depends on the batch alone, so that a replay overwrites exactly the same packs.
+    pack_count = max(1, math.ceil(total_bytes / pack_bytes), min(SPREAD_PACKS, total_bytes // SMALLEST_PACK_BYTES))
+    packs = _pack(files, batch, pack_count)
     # A second file in a pack would have no header, hence no limit on records per file.
     writer = packs.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
     writer.mode("overwrite").partitionBy(*_PACK_FOLDERS).text(raw_dir)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.cleaning.rules import keep_dated
 from lodgelens.market.occupancy import with_month
 from lodgelens.market.prices import CHART_PRICE_CAP, capped_prices
 from lodgelens.operators.distributions import QUARTILES
@@ -38,10 +39,9 @@ def distinct_hosts(listings: DataFrame) -> DataFrame:
 
 def bookable_supply(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per month: the free nights, exactly, and the estimated listings and hosts that offer them."""
-    free = with_month(calendar.where("available = 1"))
+    free = with_month(keep_dated(calendar.where("available = 1")))
     return (
         night_totals(listings, free, listing_by=["host_id"], calendar_by=["month_start"])
-        .where("month_start IS NOT NULL")
         .groupBy("month_start")
         .agg(
             F.sum("nights").alias("free_nights"),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.statistics import zero_if_constant
@@ -15,6 +15,9 @@ from lodgelens.session import map_concurrently
 
 Centres = list[list[float]]
 
+EXACT_ROWS = 100_000
+CELLS_PER_DEVIATION = 32
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -61,16 +64,34 @@ class KMeansSettings:
 
 @dataclass(frozen=True)
 class PointSet:
-    """The `size` distinct standardised points of a table, each with its number of `copies`."""
+    """A table reduced to `size` standardised points, each standing for a number of `copies`."""
 
     points: DataFrame
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, scaling: Scaling) -> PointSet:
-        """Reduce `rows` to their distinct points and store those for repeated passes."""
-        distinct = rows.groupBy(*scaling.features).agg(F.count("*").alias("copies"))
-        return cls(*learner_input(scaling.apply(distinct), scaling.scores, identity=scaling.features))
+    def of(cls, rows: DataFrame, scaling: Scaling, at_least: int, exact_rows: int = EXACT_ROWS) -> PointSet:
+        """Reduce `rows` to weighted points and store those for the hundreds of passes that the starts make.
+
+        Beyond `exact_rows` rows, those in one cell of a fine grid are merged into their mean, so that the
+        passes stop growing with the table. That alters a group's mean only through cells that straddle
+        its border. If the grid leaves fewer than `at_least` points, only identical rows are merged.
+        """
+        scored = scaling.apply(rows)
+        if rows.count() > exact_rows:
+            cell = [F.floor(F.col(score) * CELLS_PER_DEVIATION) for score in scaling.scores]
+            gridded = cls._merged(scored, scaling.scores, cell)
+            if gridded.size >= at_least:
+                return gridded
+        return cls._merged(scored, scaling.scores, [F.col(name) for name in scaling.features])
+
+    @classmethod
+    def _merged(cls, scored: DataFrame, scores: Sequence[str], keys: Sequence[Column]) -> PointSet:
+        identity = {f"_key_{position}": key for position, key in enumerate(keys)}
+        means = [F.avg(score).alias(score) for score in scores]
+        points = scored.withColumns(identity).groupBy(*identity).agg(F.count("*").alias("copies"), *means)
+        size = points.count()
+        return cls(learner_input(points, size, scores, list(identity)), size)
 
     def best_centres(self, k: int, settings: KMeansSettings) -> Centres:
         """The centres of the cheapest split into `k` non-empty groups; none if there are fewer points."""

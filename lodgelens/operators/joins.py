@@ -11,6 +11,7 @@ from lodgelens.sources.scratch import checkpointed
 
 BROADCAST_ROWS = 1_000_000
 ROWS_PER_TASK = 1_000_000
+SAMPLED_ROWS_PER_TASK = 100
 MAX_SALTED_KEYS = 10_000
 STREAM_SPLITS = 32
 
@@ -21,6 +22,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
+    match_nulls: bool = False,
     broadcast_rows: int = BROADCAST_ROWS,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
@@ -30,36 +32,50 @@ def lookup_join(
     Beyond that, frequent keys are salted into pieces of about `rows_per_task` rows and only their
     lookup rows are copied. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    keys = list(keys)
+    join = _null_safe_join if match_nulls else _plain_join
     if lookup.count() <= broadcast_rows:
-        return rows.join(F.broadcast(lookup), keys, how)
+        return join(rows, F.broadcast(lookup), keys, how)
 
     if rows.isStreaming:
         # A stream's frequent keys are not known in advance, so every key is split.
         splits = F.lit(STREAM_SPLITS)
     else:
         frequent = F.broadcast(_frequent_keys(rows, keys, rows_per_task))
-        rows, lookup = rows.join(frequent, keys, "left"), lookup.join(frequent, keys, "left")
+        rows, lookup = join(rows, frequent, keys, "left"), join(lookup, frequent, keys, "left")
         splits = F.coalesce("_splits", F.lit(1))
     # Unlike a random salt, the partition number is the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % splits).drop("_splits")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1))).drop("_splits")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_groups(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+def join_groups(rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach each group's `summary` row to its rows. Null is a group, as it is in `groupBy`.
 
     Adaptive execution broadcasts the summary once it has measured it as small, and splits skewed
-    partitions otherwise.
+    partitions otherwise. It could not split a plain join, which would reuse the partitioning of the
+    summary's aggregate; the null-safe keys give the summary a shuffle of its own.
     """
-    aliases = {name: f"_group_{position}" for position, name in enumerate(by)}
-    same_group = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(summary.withColumnsRenamed(aliases), same_group).drop(*aliases.values())
+    return _null_safe_join(rows, summary, by, how)
 
 
-def _frequent_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
-    """The keys too frequent for one task. Any beyond the limit hold under 0.01% of the rows each and join unsalted."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_task)
-    largest = counts.orderBy(F.desc("_rows")).limit(MAX_SALTED_KEYS)
-    return checkpointed(largest.select(*keys, F.ceil(F.col("_rows") / rows_per_task).cast("int").alias("_splits")))
+def _plain_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return left.join(right, list(keys), how)
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    aliases = {name: f"_key_{position}" for position, name in enumerate(keys)}
+    same_keys = F.expr(" AND ".join(f"`{name}` <=> {alias}" for name, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+
+
+def _frequent_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """The keys that a sample shows to be too frequent for one task, with the number of `_splits` for each.
+
+    Any beyond `MAX_SALTED_KEYS` hold under 0.01% of the rows each and join unsalted. The checkpoint makes
+    both sides of the join see the same list.
+    """
+    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)
+    splits = F.ceil(F.count("*") / (rows_per_task * fraction)).cast("int").alias("_splits")
+    counted = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(splits)
+    return checkpointed(counted.where("_splits > 1").orderBy(F.desc("_splits")).limit(MAX_SALTED_KEYS))

@@ -12,8 +12,9 @@ from lodgelens.sources.scratch import checkpointed
 
 VECTOR = "_features"
 # Learners run hundreds of short jobs, in which a task on fewer rows costs more to start than to run.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 30_000
+MAX_ROWS_PER_TASK = 500_000
+SPREAD_TASKS = 32
 
 
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -21,14 +22,12 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(rows)
 
 
-def learner_input(points: DataFrame, features: Sequence[str], identity: Sequence[str]) -> tuple[DataFrame, int]:
-    """Store `points` with their feature vector, evenly spread and in a repeatable order, and count them.
+def learner_input(points: DataFrame, size: int, features: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Store the `size` rows of `points` with their feature vector, evenly spread and in a repeatable order.
 
     `identity` must be unique. A seed fixes a learner's result only for a given partitioning and order
-    of its input, so both are derived from the values themselves.
+    of its input, so both are derived from the values alone, whatever the cluster's size.
     """
-    size = points.count()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
+    tasks = max(2, min(SPREAD_TASKS, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
     spread = points.repartition(tasks, *identity).sortWithinPartitions(*identity)
-    return checkpointed(with_vector(spread, features)), size
+    return checkpointed(with_vector(spread, features))

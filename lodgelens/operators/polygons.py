@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.geo import CELLS_PER_DEGREE, grid_cell
+from lodgelens.operators.joins import join_groups
 
 
 def locate_points(
@@ -21,11 +22,9 @@ def locate_points(
     `shapes` holds a GeoJSON Polygon or MultiPolygon in `geojson`. Degrees count as plane coordinates.
     """
     containing = F.filter("_polygons", lambda polygon: F.size(F.filter(polygon.edges, _crosses_ray)) % 2 == 1)
-    return (
-        points.withColumns(grid_cell(cells_per_degree))
-        .join(_polygons_by_cell(shapes, label, cells_per_degree), ["cell_row", "cell_col"], "left")
-        .select(*points.columns, F.array_min(containing.getField("label")).alias(name))
-    )
+    cell = grid_cell(cells_per_degree)
+    near = join_groups(points.withColumns(cell), _polygons_by_cell(shapes, label, cells_per_degree), list(cell), "left")
+    return near.select(*points.columns, F.array_min(containing.getField("label")).alias(name))
 
 
 def _crosses_ray(edge: Column) -> Column:

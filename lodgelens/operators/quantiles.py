@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import join_groups, lookup_join
+from lodgelens.operators.joins import join_groups
 
 # A band spans 0.1% of its values' size, so all finite doubles fill fewer than 1.5 million bands.
 BANDS_PER_E_FOLD = 1024
@@ -66,7 +66,7 @@ def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add the column `name`: 1 plus the number of rows with a greater `value`. Reads `rows` more than once."""
     positions = _with_positions(value_counts(rows, value), value, by=())
     ranks = positions.selectExpr(f"`{value}`", f"_total - _before - copies + 1 AS `{name}`")
-    return lookup_join(rows, ranks, [value], "left").select(*rows.columns, name)
+    return join_groups(rows, ranks, [value], "left")
 
 
 def _with_positions(counts: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

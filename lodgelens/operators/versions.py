@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import join_groups, lookup_join
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -20,12 +20,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Replace all rows of each changed key by its latest row, and add new keys.
 
-    Stored rows without a version always lose. Rows of other keys stay, repeats included.
+    Stored rows without a version always lose. Rows of other keys stay, repeats included. Null is a key.
     """
-    # Inside a struct, a null key matches a null key, as it does in `groupBy`.
-    keyed = stored.withColumn("_key", F.struct(*keys))
-    changed_keys = changes.select(*keys).distinct().select(F.struct(*keys).alias("_key"))
-    untouched = lookup_join(keyed, changed_keys, ["_key"], "left_anti").drop("_key")
+    changed_keys = changes.select(*keys).distinct()
+    untouched = lookup_join(stored, changed_keys, keys, "left_anti", match_nulls=True)
     # A key has at most one stored row with a version, so this join cannot be skewed.
-    rivals = keyed.where(F.isnotnull(version[0])).join(changed_keys, "_key", "left_semi").drop("_key")
+    rivals = join_groups(stored.where(F.isnotnull(version[0])), changed_keys, keys)
     return untouched.unionByName(latest_per_key(changes.unionByName(rivals), keys, version))

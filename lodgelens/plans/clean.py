@@ -15,7 +15,6 @@ from lodgelens.ingest.raw_folder import read_raw
 from lodgelens.operators.combining import union_all
 from lodgelens.session import run_concurrently
 from lodgelens.sources.csv_files import FILE_NAME
-from lodgelens.sources.scratch import scratch_folder
 from lodgelens.sources.workspace import TableFolder
 
 logger = logging.getLogger(__name__)
@@ -56,9 +55,12 @@ def clean_raw_files(spark: SparkSession, raw_dir: str, processed_dir: str, box:
         return read_raw(spark, raw_dir, kind, keep_extra_columns=True).drop(FILE_NAME)
 
     def listings() -> DataFrame:
-        # The medians need a pass of their own, which reads two Parquet columns instead of all the text again.
-        raw = TableFolder(spark, scratch_folder(spark)).write("listings", read("listings"))
-        return _summary("listings", raw.count(), store_listings(raw, processed, box), "id", "host_since")
+        # The count and the medians need passes of their own, which should not parse the text again.
+        raw = read("listings").persist()
+        try:
+            return _summary("listings", raw.count(), store_listings(raw, processed, box), "id", "host_since")
+        finally:
+            raw.unpersist()
 
     def calendar() -> DataFrame:
         written = store_calendar(read("calendar"), processed)

@@ -65,8 +65,9 @@ def train_price_model(workspace: Workspace, rows: DataFrame, settings: BoostingS
         return errors.selectExpr("avg(mae) AS cv_mae", "avg(rmse) AS cv_rmse").first().asDict()
 
     def fit_and_save() -> dict[str, float]:
-        model = PriceModel.fit(rows, settings)
-        model.save(spark, workspace.price_model)
+        PriceModel.fit(rows, settings).save(spark, workspace.price_model)
+        # The figures describe the stored copy, which is the one that will answer requests.
+        model = PriceModel.load(spark, workspace.price_model)
         workspace.models.write("feature_importance", model.importances(spark))
         errors = model.predict(rows).agg(
             F.expr("avg(abs(predicted_price - price)) AS train_mae"),

@@ -54,7 +54,7 @@ class PriceModel:
         cells = rows.groupBy(*(_model_input(name).alias(name) for name in features)).agg(
             F.avg("log_price").alias("label"), F.count("*").alias("copies")
         )
-        points, size = learner_input(cells, features, identity=features)
+        size = cells.count()
         if size == 0:
             raise ValueError("There are no training rows: no listing has all three capacities and a calendar.")
         learner = GBTRegressor(
@@ -70,7 +70,7 @@ class PriceModel:
             # Every task carries all trees grown since the last checkpoint.
             checkpointInterval=4,
         )
-        return cls(learner.fit(points), list(features))
+        return cls(learner.fit(learner_input(cells, size, features, identity=features)), list(features))
 
     def predict(self, rows: DataFrame, name: str = "predicted_price") -> DataFrame:
         """Add the exponentiated prediction, without bias correction. No feature may be null."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgelens.pricing import reports, requests, validation
 from lodgelens.pricing.model import FEATURES, PriceModel
 from lodgelens.sources.workspace import Workspace
-from lodgelens.star.complete_rows import GROUPINGS
+from lodgelens.star.complete_rows import CAPACITIES, GROUPINGS, training_rows
 from lodgelens.star.views import MarketViews
 
 
@@ -22,9 +22,8 @@ def saved_model(rows: DataFrame) -> PriceModel:
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the training rows into five shuffled, repeatable folds."""
-    folded = validation.with_fold(MarketViews(spark, data_dir).training_rows())
-    listings = folded.groupBy("listing_id", "fold").agg(F.count("*").alias("training_rows"))
-    return listings.select("listing_id", "training_rows", "fold")
+    rows = training_rows(MarketViews(spark, data_dir).enriched(*CAPACITIES))
+    return validation.with_fold(rows.groupBy("listing_id").agg(F.count("*").alias("training_rows")))
 
 
 def price_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ class SegmentModel:
     ) -> SegmentModel:
         """Split training rows into one segment per name, and hand the names out by rising mean price."""
         scaling = Scaling.fit(rows, FEATURES)
-        centres = PointSet.of(rows, scaling).best_centres(len(names), settings)
+        centres = PointSet.of(rows, scaling, at_least=len(names)).best_centres(len(names), settings)
         if not centres:
             return cls(scaling, [], [])
         members = with_nearest_centre(scaling.apply(rows), scaling.scores, centres)

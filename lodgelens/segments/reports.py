@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +65,11 @@ def neighbourhood_mix(members: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def count_sweep(
-    rows: DataFrame, sizes: Iterable[int] = SWEEP_SIZES, settings: KMeansSettings = DEFAULT_KMEANS
+    rows: DataFrame, sizes: Sequence[int] = SWEEP_SIZES, settings: KMeansSettings = DEFAULT_KMEANS
 ) -> DataFrame:
     """Per number of groups `k` that the rows allow: the variation it explains and how even its groups are."""
     scaling = Scaling.fit(rows, FEATURES)
-    point_set, scored = PointSet.of(rows, scaling), scaling.apply(rows)
+    point_set, scored = PointSet.of(rows, scaling, at_least=max(sizes)), scaling.apply(rows)
     splits = [
         with_nearest_centre(scored, scaling.scores, point_set.best_centres(k, settings)).withColumn("k", F.lit(k))
         for k in sizes

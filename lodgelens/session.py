@@ -17,6 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where an aggregate on the same key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column takes longer than a small query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

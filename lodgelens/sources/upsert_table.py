@@ -1,10 +1,4 @@
-"""Upserts on plain Parquet.
-
-An upsert appends only the changed rows, and readers lay the latest version of each key over the
-snapshot. A repeated, reordered or half-finished append therefore does no harm. When the changes
-outgrow the snapshot, the two are folded into a new one. Snapshots alternate between two folders,
-so the one in use is never overwritten and a stop at any moment leaves a readable table.
-"""
+"""Plain Parquet tables that can be changed safely by one writer."""
 
 from __future__ import annotations
 
@@ -39,24 +33,22 @@ class _Generation:
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A table with one writer, in which the row with the greatest `version` replaces all rows of its `keys`."""
+class SnapshotTable:
+    """A table that can be rewritten from its own rows.
+
+    Snapshots alternate between two folders and count only once their manifest is written, so the one
+    in use is never overwritten and a stop at any moment leaves a readable table.
+    """
 
     spark: SparkSession
     path: str
-    keys: Sequence[str]
-    version: Sequence[str]
 
     def read(self) -> DataFrame:
         """The current rows."""
         current = self._current()
         if current is None:
             raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
-        snapshot = files.read_parquet_if_any(self.spark, current.snapshot, current.schema)
-        if not files.exists(self.spark, current.changes):
-            return snapshot
-        changes = self.spark.read.schema(current.schema).parquet(current.changes)
-        return apply_changes(snapshot, changes, self.keys, self.version)
+        return self._rows_of(current)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may derive from `read()`, the whole table."""
@@ -66,6 +58,30 @@ class UpsertTable:
         rows.withColumn("layer", F.lit("snapshot")).write.parquet(folder, mode="overwrite", partitionBy="layer")
         files.write_json(self.spark, f"{folder}/{_MANIFEST}", {"number": number, "schema": rows.schema.jsonValue()})
 
+    def _rows_of(self, generation: _Generation) -> DataFrame:
+        return files.read_parquet_if_any(self.spark, generation.snapshot, generation.schema)
+
+    def _current(self) -> _Generation | None:
+        generations = [
+            _Generation(manifest["number"], f"{self.path}/{slot}", StructType.fromJson(manifest["schema"]))
+            for slot in _SLOTS
+            if (manifest := files.read_json(self.spark, f"{self.path}/{slot}/{_MANIFEST}"))
+        ]
+        return max(generations, key=lambda generation: generation.number, default=None)
+
+
+@dataclass(frozen=True)
+class UpsertTable(SnapshotTable):
+    """A table in which the row with the greatest `version` replaces all rows of its `keys`.
+
+    An upsert appends only the changed rows, and readers lay the latest version of each key over the
+    snapshot. A repeated, reordered or half-finished append therefore does no harm. When the changes
+    outgrow the snapshot, the two are folded into a new one.
+    """
+
+    keys: Sequence[str]
+    version: Sequence[str]
+
     def upsert(self, updates: DataFrame) -> None:
         """Merge `updates` in; the first call creates the table."""
         latest = latest_per_key(updates, self.keys, self.version)
@@ -81,10 +97,9 @@ class UpsertTable:
         """Fold the changes into the snapshot, so that reading is a plain scan again."""
         self.replace(self.read())
 
-    def _current(self) -> _Generation | None:
-        generations = [
-            _Generation(manifest["number"], f"{self.path}/{slot}", StructType.fromJson(manifest["schema"]))
-            for slot in _SLOTS
-            if (manifest := files.read_json(self.spark, f"{self.path}/{slot}/{_MANIFEST}"))
-        ]
-        return max(generations, key=lambda generation: generation.number, default=None)
+    def _rows_of(self, generation: _Generation) -> DataFrame:
+        snapshot = super()._rows_of(generation)
+        if not files.exists(self.spark, generation.changes):
+            return snapshot
+        changes = self.spark.read.schema(generation.schema).parquet(generation.changes)
+        return apply_changes(snapshot, changes, self.keys, self.version)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import occupied_flag
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import join_groups, lookup_join
 
 MEASURES = ("occupancy_rate", "estimated_revenue")
 
@@ -66,7 +66,7 @@ def listing_measures(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 def enrich_listings(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add or renew the dimension's two measures. A listing without a calendar gets nulls, not zeros."""
     measures = listing_measures(listings, calendar).select("listing_id", *MEASURES)
-    return listings.drop(*MEASURES).join(measures, "listing_id", "left")
+    return join_groups(listings.drop(*MEASURES), measures, ["listing_id"], "left")
 
 
 def daily_measures(listings: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lodgelens.cleaning.rules import clean_calendar_updates
 from lodgelens.sources.schemas import SCRAPE_ORDER, with_empty_scrape_columns
-from lodgelens.sources.upsert_table import UpsertTable
+from lodgelens.sources.upsert_table import SnapshotTable, UpsertTable
 from lodgelens.sources.workspace import TableFolder
 from lodgelens.star.measures import listing_measures
 
@@ -20,7 +20,7 @@ class CalendarStore:
     def __init__(self, folder: TableFolder, listings: DataFrame) -> None:
         self._listings = listings
         self.calendar = UpsertTable(folder.spark, folder.location("calendar"), ["listing_id", "date"], SCRAPE_ORDER)
-        self.measures = UpsertTable(folder.spark, folder.location("listing_measures"), ["listing_id"], version=())
+        self.measures = SnapshotTable(folder.spark, folder.location("listing_measures"))
 
     def load(self, calendar: DataFrame) -> None:
         """Start over from a full, cleaned calendar."""
