@@ -59,6 +59,11 @@ def _tally(table_name: str, rows: DataFrame, is_usable: Mapping[str, Column]) ->
         rows.agg(rows_where(F.lit(True)).alias("total_rows"), F.array(*fields).alias("fields"))
         .select(F.lit(table_name).alias("table_name"), "total_rows", F.inline("fields"))
         .selectExpr(
-            "table_name", "column_name", "total_rows", "missing", "total_rows - missing - usable AS unreadable", "usable"
+            "table_name",
+            "column_name",
+            "total_rows",
+            "missing",
+            "total_rows - missing - usable AS unreadable",
+            "usable",
         )
     )

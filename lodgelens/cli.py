@@ -87,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--from", dest="first", choices=STAGES, help="default: ingest with a feed, clean without")
     run.add_argument("--to", dest="last", choices=STAGES, default=STAGES[-1])
     for stage in STAGES:
-        commands.add_parser(stage, parents=[staged], help=f"run the {stage} stage").set_defaults(first=stage, last=stage)
+        single = commands.add_parser(stage, parents=[staged], help=f"run the {stage} stage")
+        single.set_defaults(first=stage, last=stage)
 
     sql = commands.add_parser("sql", parents=[common], help="query dim_hosts, dim_listings and fact_calendar")
     sql.add_argument("statement")

@@ -53,7 +53,8 @@ def variance_inflation(fit: PriceRegression, centred: bool = False) -> DataFrame
         unexplained = total - shared @ weights
         factors.append((feature, total / unexplained if unexplained > EXACT_FIT_TOLERANCE * total else None))
     acceptable = F.coalesce(F.col("vif") < ACCEPTABLE_INFLATION, F.lit(False))
-    return small_table(fit.rows.sparkSession, factors, "feature string, vif double").withColumn("acceptable", acceptable)
+    table = small_table(fit.rows.sparkSession, factors, "feature string, vif double")
+    return table.withColumn("acceptable", acceptable)
 
 
 def omnibus_statistic(n: int, skew: float, kurtosis: float) -> float | None:

@@ -28,7 +28,7 @@ _RECORD = rf'(?:[^"\r\n]++|{_QUOTED_FIELD}|")++'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def judge_attempts(deliveries: DataFrame, held: DataFrame | None = None) -> DataFrame:
+def classify_attempts(deliveries: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Give every fetch attempt its `content_bytes`, its `records` and an `outcome`, in place of its content.
 
     A file's first attempt with any content is `loaded`. Those before it `failed`, and those after it
@@ -49,8 +49,8 @@ def judge_attempts(deliveries: DataFrame, held: DataFrame | None = None) -> Data
         CASE WHEN held OR delivery_id > first_id THEN 'skipped'
              WHEN delivery_id = first_id THEN 'loaded'
              ELSE 'failed' END"""
-    judged = join_groups(attempts, first, ["file_name"], "left")
-    return judged.select(*attempts.columns, F.expr(outcome).alias("outcome"))
+    compared = join_groups(attempts, first, ["file_name"], "left")
+    return compared.select(*attempts.columns, F.expr(outcome).alias("outcome"))
 
 
 def land_files(

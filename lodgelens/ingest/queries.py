@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.ingest.landing import judge_attempts, land_files
+from lodgelens.ingest.landing import classify_attempts, land_files
 from lodgelens.ingest.raw_folder import read_raw
 from lodgelens.sources.scratch import checkpointed
 from lodgelens.sources.tables import read_table
@@ -15,7 +15,7 @@ def landed_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """A scratch workspace whose raw folder holds the first good delivery of every file in the feed."""
     workspace = Workspace.scratch(spark)
     deliveries = read_table(spark, data_dir, "feed_files")
-    land_files(deliveries, checkpointed(judge_attempts(deliveries)), workspace.raw)
+    land_files(deliveries, checkpointed(classify_attempts(deliveries)), workspace.raw)
     return workspace
 
 

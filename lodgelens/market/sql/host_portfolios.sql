@@ -10,5 +10,6 @@ hosts AS (
         FROM kept JOIN clean_calendar c USING (listing_id) GROUP BY host_id
     ) nights USING (host_id)
 )
-SELECT *, revenue / nullif(sum(revenue) OVER (), 0) AS revenue_share, rank() OVER (ORDER BY revenue DESC) AS revenue_rank
+SELECT *, revenue / nullif(sum(revenue) OVER (), 0) AS revenue_share,
+    rank() OVER (ORDER BY revenue DESC) AS revenue_rank
 FROM hosts

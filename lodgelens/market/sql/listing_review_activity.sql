@@ -1,4 +1,5 @@
-SELECT listing_id, occupancy_rate, count(r.listing_id) AS review_count, min(day) AS first_review, max(day) AS last_review,
+SELECT listing_id, occupancy_rate, count(r.listing_id) AS review_count,
+    min(day) AS first_review, max(day) AS last_review,
     count(*) FILTER (latest - day < 365) AS recent_reviews
 FROM (SELECT DISTINCT listing_id, occupancy_rate FROM enrich_listings) l
 LEFT JOIN (

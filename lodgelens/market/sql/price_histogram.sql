@@ -1,6 +1,6 @@
 WITH prices AS (SELECT price FROM capped_prices),
 span AS (
-    SELECT min(price) - 0.5 * (min(price) = max(price))::INT AS low, max(price) + 0.5 * (min(price) = max(price))::INT AS high
+    SELECT if(min(price) = max(price), 0.5, 0) AS margin, min(price) - margin AS low, max(price) + margin AS high
     FROM prices HAVING count(*) > 0
 ),
 bins AS (

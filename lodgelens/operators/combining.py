@@ -20,5 +20,5 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of `table_name` and `row_count` per table, empty ones included."""
     return union_all(
-        [table.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, table in tables.items()]
+        [rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
     )

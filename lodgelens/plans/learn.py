@@ -51,14 +51,17 @@ def store_training_rows(workspace: Workspace) -> DataFrame:
     return workspace.models.write("complete_cases", training_rows(workspace.star.read("dim_listings")).drop(*GROUPINGS))
 
 
-def train_price_model(workspace: Workspace, rows: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> DataFrame:
+def train_price_model(
+    workspace: Workspace, rows: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING
+) -> DataFrame:
     """Cross-validate the model, fit it on all `rows`, and save it with its importances and metrics.
 
     Returns the metrics as one row, with errors in currency. `baseline_mae` is that of always guessing the mean.
     """
     spark = workspace.spark
     size, mean_price = rows.agg(F.count("*"), F.avg("price")).first()
-    metrics = dict.fromkeys(_METRICS) | {"training_rows": size, "features": ",".join(FEATURES), "folds": validation.FOLDS}
+    metrics = dict.fromkeys(_METRICS)
+    metrics |= {"training_rows": size, "features": ",".join(FEATURES), "folds": validation.FOLDS}
 
     def cross_validate() -> dict[str, float]:
         errors = validation.fold_errors(validation.held_out_predictions(rows, settings))

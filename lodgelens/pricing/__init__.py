@@ -1 +1 @@
-"""The price model: learning it, judging it and recommending prices with it."""
+"""The price model: learning it, validating it and recommending prices with it."""

@@ -1,9 +1,10 @@
-"""Judging the price model on listings that it has not seen."""
+"""Measuring the price model on listings that it has not seen."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ def with_fold(rows: DataFrame, folds: int = FOLDS, seed: int = FOLD_SEED) -> Dat
     return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "listing_id"), folds).cast("int"))
 
 
-def held_out_predictions(rows: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING, folds: int = FOLDS) -> DataFrame:
+def held_out_predictions(
+    rows: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING, folds: int = FOLDS
+) -> DataFrame:
     """Add each row's `fold` and two guesses made from the other folds only, which are fitted side by side.
 
     `predicted_price` is their model's and `baseline_price` their mean. Both are null if they are empty.
@@ -97,7 +100,7 @@ def tune(
     Ties go to the smaller depth, then the smaller rate.
     """
     folded = with_fold(rows)
-    candidates = [replace(base, max_depth=depth, learning_rate=rate) for depth in sorted(depths) for rate in sorted(rates)]
+    candidates = [replace(base, max_depth=depth, learning_rate=rate) for depth, rate in sorted(product(depths, rates))]
 
     def score(settings: BoostingSettings) -> Row:
         predictions = PriceModel.fit(folded.where("fold != 0"), settings).predict(folded)

@@ -60,7 +60,7 @@ def segment_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare segmentations with two to six groups, to judge whether three tiers suit the market."""
+    """Compare segmentations with two to six groups, to see whether three tiers suit the market."""
     return reports.count_sweep(MarketViews(spark, data_dir).training_rows())
 
 

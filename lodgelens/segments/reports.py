@@ -49,7 +49,8 @@ def chart_points(members: DataFrame, cap: float = CHART_PRICE_CAP) -> DataFrame:
 
 def neighbourhood_mix(members: DataFrame, names: Sequence[str]) -> DataFrame:
     """How each neighbourhood's listings divide among the segments `names`, absent ones included."""
-    found = members.groupBy("neighbourhood", "segment").agg(F.expr("struct(count(*) AS n, avg(price) AS price) AS part"))
+    part = F.expr("struct(count(*) AS n, avg(price) AS price) AS part")
+    found = members.groupBy("neighbourhood", "segment").agg(part)
     districts = found.groupBy("neighbourhood").agg(
         F.expr("sum(part.n) AS neighbourhood_rows"),
         F.expr("map_from_entries(collect_list(struct(segment, part))) AS parts"),

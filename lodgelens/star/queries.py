@@ -39,7 +39,8 @@ def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the listing dimension with occupancy and revenue merged in."""
     market = MarketViews(spark, data_dir)
     warehouse = Workspace.scratch(spark).star
-    return publish.publish_star(warehouse, market.cleaned_listings(), market.calendar(), ["dim_listings"])["dim_listings"]
+    published = publish.publish_star(warehouse, market.cleaned_listings(), market.calendar(), ["dim_listings"])
+    return published["dim_listings"]
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgelens.ingest.landing import judge_attempts, land_files
+from lodgelens.ingest.landing import classify_attempts, land_files
 from lodgelens.sources import files
 from lodgelens.sources.workspace import Workspace
 from lodgelens.streaming.sinks import BATCH, StreamRun, store_batch
@@ -30,10 +30,10 @@ def start_ingest(deliveries: DataFrame, workspace: Workspace, every: str | None
 
     def load(batch_rows: DataFrame, batch: int) -> None:
         held = attempt_log(workspace).where((F.col(BATCH) < batch) & (F.col("outcome") == "loaded"))
-        attempts = store_batch(judge_attempts(batch_rows, held), workspace.attempt_log, batch)
+        attempts = store_batch(classify_attempts(batch_rows, held), workspace.attempt_log, batch)
         land_files(batch_rows, attempts, workspace.raw, batch)
         if failed := attempts.where("outcome = 'failed'").count():
-            logger.warning("%d fetch attempts of batch %d brought nothing; see %s", failed, batch, workspace.attempt_log)
+            logger.warning("Failed fetch attempts in batch %d: %d; see %s", batch, failed, workspace.attempt_log)
 
     return StreamRun(workspace.ingest_checkpoint, every).for_each_batch(deliveries, load)
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lodgelens.sources.schemas import CALENDAR, LISTINGS, TABLES
+from lodgelens.star.complete_rows import CAPACITIES
 
 Rows = list[dict[str, object]]
 
@@ -28,7 +29,7 @@ _IDS = [-5, 0, *range(1, 60), *range(2**63 - 40, 2**63)]
 _DISTRICTS = ["Quay", "Quay", "Quay", "Mill, \"old\"", "quay ", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "NA", None]
 _ROOM_TYPES = ["Entire home/apt", "Entire Home/Apt", "Private room", "PRIVATE ROOM", "Private room ", None]
 _BAD_PRICES = [None, "", "$", "nan", "inf", "1e999", "12d", "0x1p3", "€90", "1 200", "$0.00", "-$5"]
-_BAD_DATES = [None, "", "2024-02-30", "0000-00-00", "17/10/2023", " 2024-01-05", "2024-01-05\n", "2024-01-05T00", "2024"]
+_BAD_DATES = [None, "", "2024-02-30", "0000-00-00", "17/10/2023", " 2024-01-05", "2024-01-05\n", "2024-01-05T0", "2024"]
 _RATES = ["95%", "95", " 88 %", "150%", "92,5%", "N/A", "high", None]
 _AMENITIES = ['["Wifi", "Wifi", "Oven"]', '["W\\u0069fi", null]', '["wifi"]', '["Oven", "Wi', '["Oven"] x', "[]", None]
 _FLAGS = ["t", "t", "t", "t", "f", "f", "f", "T", " t", "1", None]
@@ -107,18 +108,20 @@ def _request(dice: random.Random, number: int) -> dict[str, object]:
         "requested_at": _START + timedelta(minutes=dice.randint(-90, 200)),
         "latitude": _mostly(dice, 52.33, [None, 52.0, 53.0, 53.1]),
         "longitude": _mostly(dice, 4.83, [None, 4.5, 0.0]),
-        **{name: _mostly(dice, 2.0, [None, 0.0, 2.5, 10.0, 16.0, 1e300]) for name in ("accommodates", "bedrooms", "beds")},
+        **{name: _mostly(dice, 2.0, [None, 0.0, 2.5, 10.0, 16.0, 1e300]) for name in CAPACITIES},
     }
 
 
 def _feed(dice: random.Random) -> Rows:
     attempts = []
-    for number in range(24):
-        kind, columns, row, size = ("listings", LISTINGS, _listing, 25) if number % 2 else ("calendar", CALENDAR, _night, 200)
+    kinds = [("calendar", CALENDAR, _night, 200), ("listings", LISTINGS, _listing, 25)]
+    for number, (kind, columns, row, size) in enumerate(kinds * 12):
         header = dice.sample([*columns, "extra"], len(columns) + 1) if number % 3 else list(columns)
         content = dice.choice([None, "", *[as_csv([row(dice) for _ in range(size)], header)] * 3])
         name = f"{kind} {dice.randint(1, 4)}, \"draft\".csv"
-        attempts.append({"delivery_id": number, "fetched_at": _START, "file_name": name, "kind": kind, "content": content})
+        attempts.append(
+            {"delivery_id": number, "fetched_at": _START, "file_name": name, "kind": kind, "content": content}
+        )
     return attempts
 
 
@@ -156,5 +159,5 @@ def _with_copies(dice: random.Random, rows: Rows) -> Rows:
 
 def _as_updates(dice: random.Random, rows: Rows) -> Rows:
     times = (_START + timedelta(hours=20 * dice.randint(0, 12)) for _ in rows)
-    stamped = [row | {"update_id": n, "scraped_at": time} for n, (row, time) in enumerate(zip(rows, times, strict=True))]
+    stamped = [row | {"update_id": number, "scraped_at": next(times)} for number, row in enumerate(rows)]
     return _with_copies(dice, stamped)

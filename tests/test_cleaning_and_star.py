@@ -134,6 +134,8 @@ def test_occupancy_on_an_exact_half_rounds_up(spark):
 
 def test_the_ranking_is_ordered_and_ties_share_a_rank(spark, calendar):
     priced = [("Mill", "50"), ("Quay", "90"), (None, "90"), ("Dock", "120")]
-    listings = dimension_of(spark, *({"id": 9, "neighbourhood_cleansed": name, "price": price} for name, price in priced))
+    rows = [{"id": 9, "neighbourhood_cleansed": name, "price": price} for name, price in priced]
+    listings = dimension_of(spark, *rows)
     ranking = overview.neighbourhood_ranking(enrich_listings(listings, calendar)).collect()
-    assert [(row.neighbourhood, row.price_rank) for row in ranking] == [("Dock", 1), ("Quay", 2), (None, 2), ("Mill", 4)]
+    places = [(row.neighbourhood, row.price_rank) for row in ranking]
+    assert places == [("Dock", 1), ("Quay", 2), (None, 2), ("Mill", 4)]

@@ -45,7 +45,9 @@ def test_distinct_hosts(spark, data_dir):
 
 
 def test_distinct_hosts_far_beyond_the_size_of_a_sketch(spark):
-    listings = spark.range(900_000).selectExpr("string(id % 3) AS neighbourhood", "IF(id % 3 > 0, id div 3, NULL) AS host_id")
+    listings = spark.range(900_000).selectExpr(
+        "string(id % 3) AS neighbourhood", "IF(id % 3 > 0, id div 3, NULL) AS host_id"
+    )
     found = {row.neighbourhood: row.approx_hosts for row in estimates.distinct_hosts(listings).collect()}
     assert found == {"0": 0, "1": about(300_000), "2": about(300_000), None: about(300_000)}
 

@@ -86,7 +86,8 @@ def test_the_omnibus_statistic_matches_its_published_example():
 
 def test_the_omnibus_statistic_tends_to_jarque_bera_for_huge_samples():
     n, skew, excess = 10**12, 3e-6, 5e-6
-    assert diagnostics.omnibus_statistic(n, skew, 3 + excess) == pytest.approx(n / 6 * (skew**2 + excess**2 / 4), rel=1e-4)
+    jarque_bera = n / 6 * (skew**2 + excess**2 / 4)
+    assert diagnostics.omnibus_statistic(n, skew, 3 + excess) == pytest.approx(jarque_bera, rel=1e-4)
 
 
 @pytest.mark.parametrize(
@@ -96,7 +97,12 @@ def test_the_omnibus_statistic_tends_to_jarque_bera_for_huge_samples():
 )
 def test_an_inestimable_regression_reports_no_rows(spark, design):
     fit = fit_of(spark, design, PRICES[: len(design)])
-    reports = (regression.coefficients, regression.fit_summary, regression.currency_error, diagnostics.residual_diagnostics)
+    reports = (
+        regression.coefficients,
+        regression.fit_summary,
+        regression.currency_error,
+        diagnostics.residual_diagnostics,
+    )
     assert all(report(fit).isEmpty() for report in reports)
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from lodgelens import MissingInputError
-from lodgelens.ingest.landing import judge_attempts, land_files
+from lodgelens.ingest.landing import classify_attempts, land_files
 from lodgelens.ingest.raw_folder import read_raw, store_neighbourhoods
 from lodgelens.plans.ingest import ingest_feed
 from lodgelens.sources.tables import read_table
@@ -26,7 +26,7 @@ def attempts(*files):
 
 def land(spark, raw_dir, *files, **options):
     deliveries = input_table(spark, "feed_files", attempts(*files))
-    land_files(deliveries, judge_attempts(deliveries), raw_dir, **options)
+    land_files(deliveries, classify_attempts(deliveries), raw_dir, **options)
 
 
 def test_batches_stops_and_reruns_load_each_file_once(spark, tmp_path, workspace):

@@ -14,7 +14,7 @@ from lodgelens.operators.clustering import KMeansSettings
 from lodgelens.plans.market_run import STAGES, MarketRun, list_outputs
 from lodgelens.plans.publish import STAR_TABLES
 from lodgelens.pricing.model import BoostingSettings, PriceModel
-from lodgelens.sources.schemas import CALENDAR, LISTINGS
+from lodgelens.sources.schemas import TABLES
 from lodgelens.sources.tables import read_table, stream_table
 from tests.odd_tables import as_csv, odd_tables, write_tables
 from tests.support import assert_rows, by_definition, records_by_definition
@@ -65,7 +65,8 @@ def test_an_interrupted_run_stores_what_the_definitions_give(finished, odd_data,
 
 
 def test_the_star_tables_and_no_others_are_open_to_sql(spark, finished):
-    assert {table.name for table in spark.catalog.listTables("finished_run") if not table.isTemporary} == set(STAR_TABLES)
+    tables = spark.catalog.listTables("finished_run")
+    assert {table.name for table in tables if not table.isTemporary} == set(STAR_TABLES)
     assert_rows(spark.sql("SELECT * FROM finished_run.dim_listings"), finished.star.read("dim_listings").collect())
 
 
@@ -84,7 +85,8 @@ def test_an_empty_feed_still_gives_every_output(workspace, empty_data):
     quick_run(workspace, empty_data).run()
     counts = {row.output_name: row.row_count for row in list_outputs(workspace).collect()}
     assert len(counts) == 15
-    assert {name: n for name, n in counts.items() if n} == {"statistical_report": 3, "train_price_model": 1, "market_kpis": 1}
+    filled = {name: rows for name, rows in counts.items() if rows}
+    assert filled == {"statistical_report": 3, "train_price_model": 1, "market_kpis": 1}
 
 
 @pytest.mark.parametrize("stage", STAGES)
@@ -97,8 +99,9 @@ def test_a_stage_without_its_input_says_what_to_run(workspace, stage):
 def test_the_command_line_runs_on_downloaded_exports(spark, odd_data, tmp_path, capsys):
     tables = odd_tables()
     (tmp_path / "raw").mkdir()
-    for name, rows, columns in (("listings", tables["listings"], LISTINGS), ("calendar", tables["calendar_days"], CALENDAR)):
-        (tmp_path / "raw" / f"{name}.csv.gz").write_bytes(gzip.compress(as_csv(rows, [*columns, "neighbourhood"]).encode()))
+    for name, table in (("listings", "listings"), ("calendar", "calendar_days")):
+        export = as_csv(tables[table], [*TABLES[table], "neighbourhood"])
+        (tmp_path / "raw" / f"{name}.csv.gz").write_bytes(gzip.compress(export.encode()))
 
     assert main(["serve", str(tmp_path)]) == 1
     assert "run the star stage first" in capsys.readouterr().err

@@ -29,7 +29,7 @@ def values(spark, *numbers):
 
 
 def largest_partition_share(frame):
-    sizes = [row["count"] for row in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = Counter(frame.select(F.spark_partition_id()).collect()).values()
     return max(sizes) / sum(sizes)
 
 
@@ -74,7 +74,8 @@ def test_quantiles_match_numpy(spark):
 
 @pytest.mark.parametrize("max_collected", [100, 1], ids=["collected", "distributed"])
 def test_column_medians_do_not_depend_on_where_they_are_found(spark, max_collected):
-    rows = small_table(spark, [(1, 5, None), (2, None, None), (4, 5, None), (9, 1, None)], "a double, b double, c double")
+    numbers = [(1, 5, None), (2, None, None), (4, 5, None), (9, 1, None)]
+    rows = small_table(spark, numbers, "a double, b double, c double")
     assert column_medians(rows, ["a", "b", "c"], max_collected) == {"a": 3.0, "b": 5.0}
 
 
@@ -99,8 +100,9 @@ def test_previous_values_carry_across_ranges(skewed, by):
 def test_day_runs_join_up_across_words_and_before_1970(spark):
     dice = random.Random(4)
     first = date(1969, 3, 1)
-    days = {key: [day for day in range(700) if dice.random() < density] for key, density in enumerate([0.1, 0.6, 0.98, 1])}
-    rows = [(key, first + timedelta(day)) for key, numbers in days.items() for day in numbers * 2] + [(0, None), (9, None)]
+    days = {key: [day for day in range(700) if dice.random() < share] for key, share in enumerate([0.1, 0.6, 0.98, 1])}
+    rows = [(key, first + timedelta(day)) for key, numbers in days.items() for day in numbers * 2]
+    rows += [(0, None), (9, None)]
     expected = []
     for key, numbers in days.items():
         for _, run in groupby(enumerate(numbers), key=lambda pair: pair[1] - pair[0]):
@@ -130,7 +132,8 @@ def test_a_sample_ignores_order_and_its_weights_add_up(skewed):
 
 def test_identical_rows_are_drawn_as_often_as_any_others(spark):
     rows = spark.range(200 * 300).selectExpr("id div 300 AS grp", "IF(id % 3 = 0, -1, id) AS x")
-    copies = [n for _, n in sample_per_group(rows, ["grp"], 30, seed=1).groupBy("grp").agg(F.count_if(F.col("x") < 0)).collect()]
+    drawn = sample_per_group(rows, ["grp"], 30, seed=1).collect()
+    copies = np.bincount([row.grp for row in drawn if row.x < 0], minlength=200)
     # Drawing 30 of 300 with 100 copies among them is hypergeometric: mean 10, deviation 2.45.
     assert np.mean(copies) == pytest.approx(10, abs=0.6)
     assert np.std(copies) == pytest.approx(2.45, abs=0.5)
@@ -174,6 +177,6 @@ def test_points_are_located_in_a_plain_polygon_across_the_equator(spark):
     diamond = [[0, -0.05], [0.05, 0], [0, 0.05], [-0.05, 0], [0, -0.05]]
     geojson = json.dumps({"type": "Polygon", "coordinates": [diamond]})
     shapes = small_table(spark, [("Diamond", geojson)], "name string, geojson string")
-    expected = [(0.0, -0.04, "Diamond"), (-0.02, 0.02, "Diamond"), (0.0, -0.0501, None), (0.03, 0.03, None), (9.0, 9.0, None)]
+    expected = [(0, -0.04, "Diamond"), (-0.02, 0.02, "Diamond"), (0, -0.0501, None), (0.03, 0.03, None), (9, 9, None)]
     points = small_table(spark, [row[:2] for row in expected], "latitude double, longitude double")
     assert_rows(locate_points(points, shapes, "name", "located"), expected)

@@ -98,7 +98,7 @@ def test_fold_errors(held_out):
 
 def test_a_single_listing_leaves_every_fold_unscored(rows):
     folds = validation.fold_errors(validation.held_out_predictions(rows.limit(1), FEW_TREES)).collect()
-    assert [(fold.fold, fold.train_rows + fold.test_rows, fold.mae) for fold in folds] == [(n, 1, None) for n in range(5)]
+    assert [(row.fold, row.train_rows + row.test_rows, row.mae) for row in folds] == [(n, 1, None) for n in range(5)]
 
 
 def test_errors_by_group(held_out):

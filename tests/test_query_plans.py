@@ -46,7 +46,7 @@ def untruncated_plans(spark):
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_no_cross_join_python_worker_or_whole_group_in_memory(spark, small_data, query):
     plan = physical_plan(query(spark, small_data))
-    assert not re.findall(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|\bpercentile\(|\bmedian\(", plan)
+    assert not re.findall(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|\b(percentile|median)\(", plan)
 
 
 def test_the_ranking_reads_only_what_it_needs(spark, small_data):
@@ -75,7 +75,9 @@ def test_enriching_splits_an_id_that_holds_a_third_of_the_listings(spark):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    listings = session.range(30_000).selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS listing_id", "sqrt(id) AS listing_price")
+    listings = session.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 0, nullif(id, 1)) AS listing_id", "sqrt(id) AS listing_price"
+    )
     calendar = session.range(30_000).selectExpr("id AS listing_id", "0Y AS available")
     enriched = enrich_listings(listings, calendar)
     assert len(enriched.collect()) == 30_000
