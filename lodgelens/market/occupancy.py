@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import parse_date
-from lodgelens.operators.sequences import day_runs
+from lodgelens.operators.day_sets import day_runs
 from lodgelens.star.measures import enrich_listings, night_totals
 
 RECENT_DAYS = 365

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.cleaning.rules import keep_dated, keep_priced
+from lodgelens.cleaning.rules import keep_priced
 from lodgelens.functions.parsing import parse_name_list, parse_price
+from lodgelens.operators.day_sets import distinct_days
 from lodgelens.operators.distributions import Distribution, box_outliers, box_stats
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.quantiles import exact_quantiles, value_counts
@@ -48,8 +49,8 @@ def in_date_order(days: DataFrame) -> DataFrame:
 def asking_price_seasonality(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """The mean and median of the calendar's own nightly prices per date, counting a repeated offer once."""
     known = lookup_join(calendar, listings.select("listing_id"), ["listing_id"], "left_semi")
-    offers = keep_priced(keep_dated(known).select("listing_id", "date", parse_price(F.col("price")).alias("price")))
-    counts = value_counts(offers.distinct(), "price", ["date"])
+    priced = keep_priced(known.withColumn("price", parse_price(F.col("price"))))
+    counts = value_counts(distinct_days(priced, "date", ["listing_id", "price"]), "price", ["date"])
     mean = F.expr("sum(price * copies) / sum(copies) AS avg_price")
     days = exact_quantiles(counts, "price", {"median_price": 0.5}, ["date"], also=[mean])
     return days.selectExpr("date", "n AS offers", "avg_price", "median_price")

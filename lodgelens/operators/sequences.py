@@ -1,16 +1,14 @@
-"""Operators that look at neighbouring rows."""
+"""Looking at the neighbouring row without sorting a whole group in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.sources.scratch import checkpointed
 
-_DAYS_PER_WORD = 64
-
 
 def with_previous(rows: DataFrame, value: str, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add the column `name`: the `value` of the row before, within the group. `order` must leave no ties.
@@ -35,37 +33,3 @@ def with_previous(rows: DataFrame, value: str, name: str, order: Sequence[str],
         .withColumn("_before", before)
         .select(*rows.columns, F.expr(f"IF({same_group}, _before.`{value}`, NULL)").alias(name))
     )
-
-
-def day_runs(rows: DataFrame, day: str, by: Sequence[str]) -> DataFrame:
-    """Find each group's unbroken runs of days, as `first_date`, `last_date` and `days`.
-
-    Null and repeated days change nothing. Days are packed into 64-bit words before the shuffle, so a
-    group travels as six rows per year however many rows it has.
-    """
-    number = F.unix_date(day)
-    words = (
-        rows.select(*by, number.alias("number"))
-        .groupBy(*by, F.expr(f"number - pmod(number, {_DAYS_PER_WORD}) AS origin"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, pmod(number, {_DAYS_PER_WORD}))) AS bits"))
-    )
-    starts = _days_of(F.expr("bits & ~shiftleft(bits, 1)")).alias("first")
-    ends = _days_of(F.expr("bits & ~shiftrightunsigned(bits, 1)")).alias("last")
-    pieces = words.select(*by, F.inline(F.arrays_zip(starts, ends)))
-    # Pieces that touch across words have the same number of absent days before them.
-    present = F.sum(F.expr("last - first + 1")).over(Window.partitionBy(*by).orderBy("first"))
-    return (
-        pieces.withColumn("absent", F.col("last") - present)
-        .groupBy(*by, "absent")
-        .agg(
-            F.expr("date_from_unix_date(min(first)) AS first_date"),
-            F.expr("date_from_unix_date(max(last)) AS last_date"),
-            F.expr("max(last) - min(first) + 1 AS days"),
-        )
-        .drop("absent")
-    )
-
-
-def _days_of(bits: Column) -> Column:
-    offsets = F.filter(F.sequence(F.lit(0), F.lit(_DAYS_PER_WORD - 1)), lambda offset: F.getbit(bits, offset) == 1)
-    return F.transform(offsets, lambda offset: F.col("origin") + offset)

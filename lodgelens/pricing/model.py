@@ -22,11 +22,17 @@ COORDINATE_STEPS_PER_DEGREE = 1000
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """`learning_rate` is the share of the remaining residual that each tree after the first removes."""
+    """How the trees are grown.
+
+    `learning_rate` is the share of the remaining residual that each tree after the first removes.
+    MLlib does not shrink the values of small leaves, so `min_leaf_rows` keeps a single odd listing from
+    setting the price around it. A tiny market gets smaller leaves, of a twentieth of its rows.
+    """
 
     trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
+    min_leaf_rows: int = 10
     max_bins: int = 256
     seed: int = 42
 
@@ -54,7 +60,7 @@ class PriceModel:
         cells = rows.groupBy(*(_model_input(name).alias(name) for name in features)).agg(
             F.avg("log_price").alias("label"), F.count("*").alias("copies")
         )
-        size = cells.count()
+        size, total_rows = cells.agg(F.count("*"), F.sum("copies")).first()
         if size == 0:
             raise ValueError("There are no training rows: no listing has all three capacities and a calendar.")
         learner = GBTRegressor(
@@ -65,6 +71,7 @@ class PriceModel:
             maxDepth=settings.max_depth,
             # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
             stepSize=settings.learning_rate / 2,
+            minWeightFractionPerNode=min((settings.min_leaf_rows - 0.5) / total_rows, 1 / 20),
             maxBins=settings.max_bins,
             seed=settings.seed,
             # Every task carries all trees grown since the last checkpoint.

@@ -11,28 +11,41 @@ from lodgelens.cleaning.rules import IMPUTED_COLUMNS, clean_listings
 from lodgelens.functions.geo import MARKET_BOX, BoundingBox
 from lodgelens.functions.parsing import parse_date
 from lodgelens.operators.combining import union_all
+from lodgelens.operators.day_sets import pack_days
+from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.polygons import locate_points
+from lodgelens.sources.scratch import checkpointed
 from lodgelens.star.schema import host_dimension
 
 
 def calendar_coverage(raw_calendar: DataFrame) -> DataFrame:
-    """Per listing id, the gaps, repeats and bad values that distort its occupancy and revenue."""
-    days = raw_calendar.groupBy("listing_id", parse_date(F.col("date")).alias("date")).agg(
-        F.expr("count(*) AS copies"),
-        F.expr("count_if(available = 't') AS free"),
-        F.expr("count_if(available = 'f') AS taken"),
-    )
-    return days.groupBy("listing_id").agg(
-        F.expr("sum(copies) AS calendar_rows"),
-        F.expr("sum(IF(date IS NULL, copies, 0)) AS null_dates"),
-        F.expr("sum(copies - free - taken) AS unknown_flags"),
-        F.expr("count(date) AS distinct_dates"),
+    """Per listing id, the gaps, repeats and bad values that distort its occupancy and revenue.
+
+    Packed days settle most calendars. Only those with more rows than days are counted day by day.
+    """
+    calendar = raw_calendar.select("listing_id", parse_date(F.col("date")).alias("date"), "available")
+    tallies = [
+        F.expr("count(*) AS rows"),
+        F.expr("count_if(available IN ('t', 'f')) AS known_flags"),
         F.expr("min(date) AS first_date"),
         F.expr("max(date) AS last_date"),
-        F.expr("coalesce(datediff(max(date), min(date)) + 1 - count(date), 0) AS missing_dates"),
-        F.expr("count_if(date IS NOT NULL AND copies > 1) AS repeated_dates"),
-        F.expr("count_if(date IS NOT NULL AND free > 0 AND free < copies) AS conflicting_dates"),
+    ]
+    coverage = checkpointed(
+        pack_days(calendar, "date", ["listing_id"], also=tallies)
+        .groupBy("listing_id")
+        .agg(
+            F.expr("sum(rows) AS calendar_rows"),
+            F.expr("sum(IF(bits IS NULL, rows, 0)) AS null_dates"),
+            F.expr("sum(rows - known_flags) AS unknown_flags"),
+            F.expr("coalesce(sum(bit_count(bits)), 0) AS distinct_dates"),
+            F.expr("min(first_date) AS first_date"),
+            F.expr("max(last_date) AS last_date"),
+        )
+        .withColumn("missing_dates", F.expr("coalesce(datediff(last_date, first_date) + 1 - distinct_dates, 0)"))
     )
+    repeating = coverage.where("calendar_rows - null_dates > distinct_dates").select("listing_id")
+    repeats = _repeated_days(lookup_join(calendar, repeating, ["listing_id"], "left_semi"))
+    return coverage.join(repeats, "listing_id", "left").fillna(0, ["repeated_dates", "conflicting_dates"])
 
 
 def star_integrity(
@@ -77,6 +90,16 @@ def boundary_check(listings: DataFrame, shapes: DataFrame) -> DataFrame:
     return locate_points(points, shapes, "neighbourhood", "located").withColumn("verdict", F.expr(verdict))
 
 
+def _repeated_days(calendar: DataFrame) -> DataFrame:
+    days = calendar.groupBy("listing_id", "date").agg(
+        F.expr("count(*) AS copies"), F.expr("count_if(available = 't') AS free")
+    )
+    return days.groupBy("listing_id").agg(
+        F.expr("count_if(date IS NOT NULL AND copies > 1) AS repeated_dates"),
+        F.expr("count_if(date IS NOT NULL AND free BETWEEN 1 AND copies - 1) AS conflicting_dates"),
+    )
+
+
 def _rows_per_key(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Count each `key` in every one-column source: a full outer join in a single, pre-aggregated shuffle."""
     tagged = union_all([keys.toDF("key").withColumn(name, F.lit(1)) for name, keys in sources.items()])

@@ -24,12 +24,13 @@ class CalendarStore:
 
     def load(self, calendar: DataFrame) -> None:
         """Start over from a full, cleaned calendar."""
-        self.calendar.replace(with_empty_scrape_columns(calendar.select("listing_id", "date", "available")))
+        self.calendar.replace(with_empty_scrape_columns(calendar))
         self.measures.replace(listing_measures(self._listings, self.calendar.read()))
 
     def merge(self, raw_updates: DataFrame) -> DataFrame:
         """Merge updates into the calendar, renew the measures of the listings they name, and return all measures.
 
+        An update replaces its night whole, so columns that it lacks, such as the asking price, become null.
         Measures are recomputed rather than adjusted, so a merge that was stopped halfway can simply run again.
         """
         updates = clean_calendar_updates(raw_updates)

@@ -12,12 +12,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lodgelens.operators.day_sets import day_runs, distinct_days
 from lodgelens.operators.distributions import Distribution, box_outliers, box_stats
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.polygons import locate_points
 from lodgelens.operators.quantiles import column_medians, exact_quantiles, value_counts, with_descending_rank
 from lodgelens.operators.sampling import sample_per_group, top_per_group
-from lodgelens.operators.sequences import day_runs, with_previous
+from lodgelens.operators.sequences import with_previous
 from lodgelens.sources.tables import small_table
 from tests.support import assert_rows, physical_plan
 
@@ -97,10 +98,11 @@ def test_previous_values_carry_across_ranges(skewed, by):
     assert_rows(with_previous(rows, "value", "previous", order=["id"], by=by), expected)
 
 
-def test_day_runs_join_up_across_words_and_before_1970(spark):
+def test_packed_days_stay_exact_across_words_and_before_1970(spark):
     dice = random.Random(4)
     first = date(1969, 3, 1)
     days = {key: [day for day in range(700) if dice.random() < share] for key, share in enumerate([0.1, 0.6, 0.98, 1])}
+    days |= {100 + start: list(range(start, start + 63)) for start in range(64)}
     rows = [(key, first + timedelta(day)) for key, numbers in days.items() for day in numbers * 2]
     rows += [(0, None), (9, None)]
     expected = []
@@ -108,7 +110,9 @@ def test_day_runs_join_up_across_words_and_before_1970(spark):
         for _, run in groupby(enumerate(numbers), key=lambda pair: pair[1] - pair[0]):
             dates = [first + timedelta(day) for _, day in run]
             expected.append((key, dates[0], dates[-1], len(dates)))
-    assert_rows(day_runs(small_table(spark, rows, "key int, day date"), "day", ["key"]), expected)
+    table = small_table(spark, rows, "key int, day date")
+    assert_rows(day_runs(table, "day", ["key"]), expected)
+    assert_rows(distinct_days(table, "day", ["key"]), {(key, day) for key, day in rows if day})
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):
