@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.geo import CELLS_PER_DEGREE, grid_cell
-from lodgelens.operators.quantiles import exact_quantiles
+from lodgelens.operators.quantiles import SortedCounts
 from lodgelens.operators.sampling import sample_per_group
 
 MAP_PRICE_CAP = 1000.0
@@ -28,17 +28,14 @@ def map_points(
 def density_grid(points: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Per grid cell: the number of `map_points`, their mean and median price and their mean position."""
     cell = grid_cell(cells_per_degree)
-    counts = (
-        points.withColumns(cell)
-        .groupBy(*cell, "price")
-        .agg(F.count("*").alias("copies"), F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
-    )
+    sums = [F.sum("latitude").alias("latitudes"), F.sum("longitude").alias("longitudes")]
     means = [
         F.expr("sum(price * copies) / sum(copies) AS avg_price"),
-        F.expr("sum(latitude * copies) / sum(copies) AS latitude"),
-        F.expr("sum(longitude * copies) / sum(copies) AS longitude"),
+        F.expr("sum(latitudes) / sum(copies) AS latitude"),
+        F.expr("sum(longitudes) / sum(copies) AS longitude"),
     ]
-    cells = exact_quantiles(counts, "price", {"median_price": 0.5}, list(cell), also=means)
+    prices = SortedCounts.of(points.withColumns(cell), "price", list(cell), also=sums)
+    cells = prices.quantiles({"median_price": 0.5}, also=means)
     return cells.selectExpr(*cell, "n AS listing_count", "avg_price", "median_price", "latitude", "longitude")
 
 

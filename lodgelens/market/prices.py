@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lodgelens.cleaning.rules import keep_priced
 from lodgelens.functions.parsing import parse_name_list, parse_price
 from lodgelens.operators.day_sets import distinct_days
-from lodgelens.operators.distributions import Distribution, box_outliers, box_stats
+from lodgelens.operators.distributions import BoxPlot, Distribution
 from lodgelens.operators.joins import lookup_join
-from lodgelens.operators.quantiles import exact_quantiles, value_counts
+from lodgelens.operators.quantiles import SortedCounts
 
 CHART_PRICE_CAP = 800.0
 
@@ -26,14 +26,9 @@ def price_distribution(listings: DataFrame, cap: float = CHART_PRICE_CAP) -> Dis
     return Distribution.of(capped_prices(listings, cap), "price")
 
 
-def room_type_boxes(listings: DataFrame, cap: float = CHART_PRICE_CAP) -> DataFrame:
-    """Quartiles and whiskers of the capped prices, per room type."""
-    return box_stats(capped_prices(listings, cap), "price", ["room_type"])
-
-
-def room_type_outliers(listings: DataFrame, cap: float = CHART_PRICE_CAP) -> DataFrame:
-    """The listings whose capped price lies beyond their room type's whiskers."""
-    return box_outliers(capped_prices(listings, cap).drop("neighbourhood"), "price", ["room_type"])
+def room_type_box_plot(listings: DataFrame, cap: float = CHART_PRICE_CAP) -> BoxPlot:
+    """The capped prices per room type, from which to take the boxes or the listings beyond their whiskers."""
+    return BoxPlot.of(capped_prices(listings, cap).drop("neighbourhood"), "price", ["room_type"])
 
 
 def daily_price_trend(fact: DataFrame) -> DataFrame:
@@ -50,9 +45,9 @@ def asking_price_seasonality(listings: DataFrame, calendar: DataFrame) -> DataFr
     """The mean and median of the calendar's own nightly prices per date, counting a repeated offer once."""
     known = lookup_join(calendar, listings.select("listing_id"), ["listing_id"], "left_semi")
     priced = keep_priced(known.withColumn("price", parse_price(F.col("price"))))
-    counts = value_counts(distinct_days(priced, "date", ["listing_id", "price"]), "price", ["date"])
+    offers = distinct_days(priced, "date", ["listing_id", "price"])
     mean = F.expr("sum(price * copies) / sum(copies) AS avg_price")
-    days = exact_quantiles(counts, "price", {"median_price": 0.5}, ["date"], also=[mean])
+    days = SortedCounts.of(offers, "price", ["date"]).quantiles({"median_price": 0.5}, also=[mean])
     return days.selectExpr("date", "n AS offers", "avg_price", "median_price")
 
 

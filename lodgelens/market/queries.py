@@ -57,12 +57,12 @@ def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise prices below 800 per room type by quartiles and whiskers."""
-    return prices.room_type_boxes(MarketViews(spark, data_dir).listings())
+    return prices.room_type_box_plot(MarketViews(spark, data_dir).listings()).boxes()
 
 
 def price_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the listings whose price lies beyond their room type's whiskers."""
-    return prices.room_type_outliers(MarketViews(spark, data_dir).listings())
+    return prices.room_type_box_plot(MarketViews(spark, data_dir).listings()).outliers()
 
 
 def daily_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:

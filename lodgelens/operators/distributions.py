@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import join_groups
-from lodgelens.operators.quantiles import exact_quantiles, value_counts
+from lodgelens.operators.quantiles import SortedCounts, value_counts
 from lodgelens.sources.tables import small_table
 
 BINS = 40
@@ -82,36 +82,41 @@ class Distribution:
         return F.expr(f"array({', '.join(f'{edge!r}D' for edge in edges)})")
 
 
-def box_fences(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Per group: `n`, the exact quartiles, and the fences 1.5 interquartile ranges beyond the box."""
-    return exact_quantiles(value_counts(rows, value, by), value, QUARTILES, by).selectExpr(
-        "*", f"q1 - {WHISKER_REACH}D * (q3 - q1) AS fence_low", f"q3 + {WHISKER_REACH}D * (q3 - q1) AS fence_high"
-    )
+@dataclass(frozen=True)
+class BoxPlot:
+    """One column's box per group, with fences 1.5 interquartile ranges beyond the exact quartiles."""
+
+    rows: DataFrame
+    values: SortedCounts
 
+    @classmethod
+    def of(cls, rows: DataFrame, value: str, by: Sequence[str]) -> BoxPlot:
+        """Measure the non-null values of a column, in one pass."""
+        return cls(rows, SortedCounts.of(rows, value, by))
 
-def box_stats(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Per group: quartiles, whiskers at the furthest values within the fences, and the number of outliers."""
-    inside = f"`{value}` BETWEEN fence_low AND fence_high"
-    return (
-        join_groups(value_counts(rows, value, by), box_fences(rows, value, by), by)
-        .groupBy(*by, "n", *QUARTILES)
-        .agg(
-            F.expr(f"least(q1, min(IF({inside}, `{value}`, NULL))) AS whisker_low"),
-            F.expr(f"greatest(q3, max(IF({inside}, `{value}`, NULL))) AS whisker_high"),
-            F.expr(f"sum(IF({inside}, 0, copies)) AS outliers"),
+    def boxes(self) -> DataFrame:
+        """Per group: quartiles, whiskers at the furthest values within the fences, and the number of outliers."""
+        value, by = self.values.value, self.values.by
+        return (
+            self._with_fences(self.values.counts)
+            .groupBy(*by, "n", *QUARTILES)
+            .agg(
+                F.expr(f"least(q1, min(IF(side IS NULL, `{value}`, NULL))) AS whisker_low"),
+                F.expr(f"greatest(q3, max(IF(side IS NULL, `{value}`, NULL))) AS whisker_high"),
+                F.expr("sum(IF(side IS NULL, 0, copies)) AS outliers"),
+            )
+            .select(*by, "n", "whisker_low", *QUARTILES, "whisker_high", "outliers")
         )
-        .select(*by, "n", "whisker_low", *QUARTILES, "whisker_high", "outliers")
-    )
-
-
-def box_outliers(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """The rows strictly beyond a fence of their group, with the `side` and the `fence` that they passed."""
-    return (
-        join_groups(rows, box_fences(rows, value, by).select(*by, "fence_low", "fence_high"), by)
-        .where(f"`{value}` NOT BETWEEN fence_low AND fence_high")
-        .select(
-            *rows.columns,
-            F.expr(f"IF(`{value}` < fence_low, 'low', 'high') AS side"),
-            F.expr(f"IF(`{value}` < fence_low, fence_low, fence_high) AS fence"),
+
+    def outliers(self) -> DataFrame:
+        """The rows strictly beyond a fence of their group, with the `side` and the `fence` that they passed."""
+        fence = F.expr("IF(side = 'low', fence_low, fence_high) AS fence")
+        return self._with_fences(self.rows).where("side IS NOT NULL").select(*self.rows.columns, "side", fence)
+
+    def _with_fences(self, rows: DataFrame) -> DataFrame:
+        value, reach = self.values.value, f"{WHISKER_REACH}D * (q3 - q1)"
+        fences = self.values.quantiles(QUARTILES).selectExpr(
+            "*", f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high"
         )
-    )
+        side = F.expr(f"CASE WHEN `{value}` < fence_low THEN 'low' WHEN `{value}` > fence_high THEN 'high' END")
+        return join_groups(rows, fences, self.values.by).withColumn("side", side)

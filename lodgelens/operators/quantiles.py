@@ -1,49 +1,82 @@
-"""Exact quantiles and ranks that never sort a whole group in one task.
+"""Exact quantiles and ranks that never bring a whole group into one task.
 
-Spark's `percentile` holds all of a group's distinct values in one task's memory, and a window sorts
-all of its rows there. Here equal values are first reduced to a count, the counts are split into
-narrow bands of magnitude that are sorted apart, and only one total per band meets in one place.
+Spark's `percentile` holds all of a group's distinct values in one task's memory. Here equal values
+are first reduced to a count, and the counts are then accumulated range by range.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import join_groups
+from lodgelens.operators.sequences import RANGE, in_ranges
 
-# A band spans 0.1% of its values' size, so all finite doubles fill fewer than 1.5 million bands.
-BANDS_PER_E_FOLD = 1024
 MAX_COLLECTED_COUNTS = 10_000
 
 
-def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count the rows of each non-null `value` in each group, as `copies`."""
-    return rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("copies"))
-
+def value_counts(rows: DataFrame, value: str, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """Per group and non-null `value`: its number of rows as `copies`, and the aggregates in `also`."""
+    return rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("copies"), *also)
+
+
+@dataclass(frozen=True)
+class SortedCounts:
+    """Stored `value_counts`, cut into ranges in the order of group and value."""
+
+    counts: DataFrame
+    value: str
+    by: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, value: str, by: Sequence[str] = (), also: Sequence[Column] = ()) -> SortedCounts:
+        """Count and sort the values, in one pass over `rows`."""
+        return cls(in_ranges(value_counts(rows, value, by, also), [*by, value]), value, by)
+
+    def quantiles(self, probabilities: Mapping[str, float], also: Sequence[Column] = ()) -> DataFrame:
+        """One row per group: `n`, a column per named probability, and the aggregates of the counts in `also`.
+
+        Quantiles interpolate linearly at the zero-based rank p(n - 1).
+        """
+        columns = []
+        for name, probability in probabilities.items():
+            rank = f"({float(probability)}D * (_total - 1))"
+            low = f"max(IF(_before <= floor({rank}), `{self.value}`, NULL))"
+            high = f"max(IF(_before <= ceil({rank}), `{self.value}`, NULL))"
+            columns.append(F.expr(f"{low} + ({high} - {low}) * max({rank} - floor({rank})) AS `{name}`"))
+        return self._with_positions().groupBy(*self.by).agg(F.sum("copies").alias("n"), *columns, *also)
+
+    def descending_ranks(self, name: str) -> DataFrame:
+        """Per group and value, as the column `name`: 1 plus the number of rows with a greater value."""
+        return self._with_positions().select(*self.by, self.value, F.expr("_total - _before - copies + 1").alias(name))
+
+    def _with_positions(self) -> DataFrame:
+        """Add `_before`, the group's rows with a smaller value, and `_total`, all of its rows."""
+        piece = [*self.by, RANGE]
+        # This window sees one row for each range that the group reaches into.
+        group = Window.partitionBy(*self.by)
+        offsets = (
+            self.counts.groupBy(*piece)
+            .agg(F.sum("copies").alias("copies"))
+            .select(
+                *piece,
+                (F.sum("copies").over(group.orderBy(RANGE)) - F.col("copies")).alias("_offset"),
+                F.sum("copies").over(group).alias("_total"),
+            )
+        )
+        within = F.sum("copies").over(Window.partitionBy(*piece).orderBy(self.value)) - F.col("copies")
+        placed = join_groups(self.counts.withColumn("_within", within), offsets, piece)
+        return placed.withColumn("_before", F.expr("_offset + _within"))
 
-def exact_quantiles(
-    counts: DataFrame,
-    value: str,
-    probabilities: Mapping[str, float],
-    by: Sequence[str] = (),
-    also: Sequence[Column] = (),
-) -> DataFrame:
-    """Reduce `value_counts` to one row per group: `n`, a column per named probability and the aggregates in `also`.
 
-    Quantiles interpolate linearly at the zero-based rank p(n - 1).
-    """
-    quantiles = []
-    for name, probability in probabilities.items():
-        rank = f"({float(probability)}D * (_total - 1))"
-        low = f"max(IF(_before <= floor({rank}), `{value}`, NULL))"
-        high = f"max(IF(_before <= ceil({rank}), `{value}`, NULL))"
-        quantiles.append(F.expr(f"{low} + ({high} - {low}) * max({rank} - floor({rank})) AS `{name}`"))
-    return _with_positions(counts, value, by).groupBy(*by).agg(F.sum("copies").alias("n"), *quantiles, *also)
+def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the column `name`: 1 plus the number of rows with a greater `value`. Reads `rows` twice."""
+    return join_groups(rows, SortedCounts.of(rows, value).descending_ranks(name), [value], "left")
 
 
 def column_medians(
@@ -56,39 +89,12 @@ def column_medians(
     """
     counts = rows.groupBy(*columns).agg(F.count("*").alias("copies")).take(max_collected + 1)
     if len(counts) > max_collected:
-        values = value_counts(rows.unpivot([], list(columns), "name", "value"), "value", ["name"])
-        return dict(exact_quantiles(values, "value", {"median": 0.5}, ["name"]).select("name", "median").collect())
+        values = SortedCounts.of(rows.unpivot([], list(columns), "name", "value"), "value", ["name"])
+        return dict(values.quantiles({"median": 0.5}).select("name", "median").collect())
     tallies = {name: [(row[name], row.copies) for row in counts if row[name] is not None] for name in columns}
     return {name: _median_of_tally(tally) for name, tally in tallies.items() if tally}
 
 
-def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the column `name`: 1 plus the number of rows with a greater `value`. Reads `rows` more than once."""
-    positions = _with_positions(value_counts(rows, value), value, by=())
-    ranks = positions.selectExpr(f"`{value}`", f"_total - _before - copies + 1 AS `{name}`")
-    return join_groups(rows, ranks, [value], "left")
-
-
-def _with_positions(counts: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Add `_before`, the group's rows with a smaller value, and `_total`, all of its rows."""
-    banded = counts.withColumn("_band", F.expr(f"floor(sign(`{value}`) * log1p(abs(`{value}`)) * {BANDS_PER_E_FOLD})"))
-    group = Window.partitionBy(*by)
-    bands = (
-        banded.groupBy(*by, "_band")
-        .agg(F.sum("copies").alias("copies"))
-        .select(
-            *by,
-            "_band",
-            (F.sum("copies").over(group.orderBy("_band")) - F.col("copies")).alias("_before_band"),
-            F.sum("copies").over(group).alias("_total"),
-        )
-    )
-    in_band = F.sum("copies").over(Window.partitionBy(*by, "_band").orderBy(value)) - F.col("copies")
-    return join_groups(banded.withColumn("_in_band", in_band), bands, [*by, "_band"]).withColumn(
-        "_before", F.expr("_before_band + _in_band")
-    )
-
-
 def _median_of_tally(tally: list[tuple[float, int]]) -> float:
     values, copies = zip(*sorted(tally), strict=True)
     ends = list(accumulate(copies))

@@ -1,4 +1,8 @@
-"""Looking at the neighbouring row without sorting a whole group in one task."""
+"""Working in sort order on groups of any size, the whole table included.
+
+A window sorts a whole group in one task. Here rows are cut into even ranges regardless of group, each
+range is sorted apart, and only a summary per range crosses the cuts.
+"""
 
 from __future__ import annotations
 
@@ -9,27 +13,30 @@ from pyspark.sql import functions as F
 
 from lodgelens.sources.scratch import checkpointed
 
+RANGE = "_range"
 
-def with_previous(rows: DataFrame, value: str, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add the column `name`: the `value` of the row before, within the group. `order` must leave no ties.
 
-    This is `lag` for groups of any size, the whole table included. Rows are cut into even ranges
-    regardless of group, and each range is handed the last row of the range before it.
-    """
+def in_ranges(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+    """Store `rows` with the number of their `RANGE`, which rises with the unique `sort_key`."""
+    # Range bounds come from a sample, so a checkpoint fixes them before several branches rely on them.
+    return checkpointed(rows.repartitionByRange(*sort_key).withColumn(RANGE, F.spark_partition_id()))
+
+
+def with_previous(rows: DataFrame, value: str, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add the column `name`: the `value` of the row before, within the group. `order` must leave no ties."""
     sort_key = [*by, *order]
-    # Range bounds come from a sample, so they are fixed by a checkpoint before two branches rely on them.
-    ranged = checkpointed(rows.repartitionByRange(*sort_key).withColumn("_range", F.spark_partition_id()))
+    ranged = in_ranges(rows, sort_key)
     row = F.struct(*dict.fromkeys([*sort_key, value]))
-    # One row per partition.
+    # One row per partition: the last row of the range before it.
     handed_on = (
-        ranged.groupBy("_range")
+        ranged.groupBy(RANGE)
         .agg(F.max(row).alias("_last"))
-        .select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_handed_on"))
+        .select(RANGE, F.lag("_last").over(Window.orderBy(RANGE)).alias("_handed_on"))
     )
-    before = F.coalesce(F.lag(row).over(Window.partitionBy("_range").orderBy(*sort_key)), "_handed_on")
+    before = F.coalesce(F.lag(row).over(Window.partitionBy(RANGE).orderBy(*sort_key)), "_handed_on")
     same_group = " AND ".join(["true", *(f"_before.`{key}` <=> `{key}`" for key in by)])
     return (
-        ranged.join(F.broadcast(handed_on), "_range")
+        ranged.join(F.broadcast(handed_on), RANGE)
         .withColumn("_before", before)
         .select(*rows.columns, F.expr(f"IF({same_group}, _before.`{value}`, NULL)").alias(name))
     )

@@ -14,17 +14,17 @@ from lodgelens.sources.workspace import Workspace
 def explore(workspace: Workspace) -> DataFrame:
     """Store the price distribution, room type and seasonality charts, and return all their plotted values."""
     listings, fact = workspace.star.read("dim_listings"), workspace.star.read("fact_calendar")
-    distribution = prices.price_distribution(listings)
+    distribution, box_plot = prices.price_distribution(listings), prices.room_type_box_plot(listings)
     charts = workspace.charts.write_all(
         {
             "histogram": distribution.histogram(),
             "density": distribution.density(),
-            "box": prices.room_type_boxes(listings),
-            "box_outliers": prices.room_type_outliers(listings),
+            "box": box_plot.boxes(),
+            "box_outliers": box_plot.outliers(),
             "trend": prices.daily_price_trend(fact),
         }
     )
-    return workspace.charts.write("exploration_report", _plotted_values(charts))
+    return workspace.charts.write("exploration_report", _plotted_values(charts)).orderBy("chart", "series", "point")
 
 
 def _plotted_values(charts: Mapping[str, DataFrame]) -> DataFrame:

@@ -22,7 +22,8 @@ def infer(workspace: Workspace) -> DataFrame:
         _section("residuals", F.lit("model"), diagnostics.residual_diagnostics(fit)),
         _section("vif", F.col("feature"), diagnostics.variance_inflation(fit).drop("acceptable")),
     ]
-    return workspace.statistics.write("statistical_report", union_all(sections))
+    # A few dozen numbers, kept in one file so that they are read in this order.
+    return workspace.statistics.write("statistical_report", union_all(sections).coalesce(1))
 
 
 def _section(name: str, term: Column, results: DataFrame) -> DataFrame:

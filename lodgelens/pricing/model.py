@@ -19,6 +19,9 @@ COORDINATES = ("latitude", "longitude")
 # About 100 m, which is roughly how far platforms blur a listing's position.
 COORDINATE_STEPS_PER_DEGREE = 1000
 
+_TREES = "trees"
+_FEATURE_LIST = f"{_TREES}/features.json"
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -93,16 +96,16 @@ class PriceModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, replacing an earlier one. The feature list goes last and marks it as complete."""
-        self.trees.write().overwrite().save(path)
-        files.write_json(spark, f"{path}/features.json", self.features)
+        self.trees.write().overwrite().save(f"{path}/{_TREES}")
+        files.write_json(spark, f"{path}/{_FEATURE_LIST}", self.features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceModel:
         """Load a model stored by `save`."""
-        features = files.read_json(spark, f"{path}/features.json")
+        features = files.read_json(spark, f"{path}/{_FEATURE_LIST}")
         if features is None:
             raise MissingInputError(f"No saved price model at {path}; run the learn stage first.")
-        return cls(GBTRegressionModel.load(path), features)
+        return cls(GBTRegressionModel.load(f"{path}/{_TREES}"), features)
 
 
 def _model_input(feature: str) -> Column:

@@ -13,7 +13,7 @@ from lodgelens.errors import MissingInputError
 from lodgelens.operators.versions import apply_changes, latest_per_key
 from lodgelens.sources import files
 
-_SLOTS = ("a", "b")
+_SLOTS = ("generation_a", "generation_b")
 _MANIFEST = "_table.json"
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -13,6 +14,8 @@ from lodgelens.sources import files
 from lodgelens.sources.scratch import scratch_folder
 
 DEFAULT_DATABASE = "rental_market"
+# Tables are written side by side, and only one of the writers should create their database.
+_DATABASE_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,8 @@ class Warehouse(TableFolder):
     def _save(self, name: str, writer: DataFrameWriter) -> None:
         # The catalog would resolve a relative path against its own folder.
         folder = files.qualified(self.spark, self.path)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :folder", {"folder": folder})
+        with _DATABASE_LOCK:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :folder", {"folder": folder})
         writer.saveAsTable(self.sql_name(name), format="parquet", path=f"{folder}/{name}")
 
 

@@ -13,10 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.operators.day_sets import day_runs, distinct_days
-from lodgelens.operators.distributions import Distribution, box_outliers, box_stats
+from lodgelens.operators.distributions import BoxPlot, Distribution
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.polygons import locate_points
-from lodgelens.operators.quantiles import column_medians, exact_quantiles, value_counts, with_descending_rank
+from lodgelens.operators.quantiles import SortedCounts, column_medians, with_descending_rank
 from lodgelens.operators.sampling import sample_per_group, top_per_group
 from lodgelens.operators.sequences import with_previous
 from lodgelens.sources.tables import small_table
@@ -70,7 +70,12 @@ def test_quantiles_match_numpy(spark):
     rows = small_table(spark, [(name, x) for name, xs in groups.items() for x in [*xs, None]], "grp string, x double")
     wanted = {"lowest": 0, "q1": 0.25, "median": 0.5, "p99": 0.99, "highest": 1}
     expected = [(name, len(xs), *np.quantile(xs, list(wanted.values()))) for name, xs in groups.items()]
-    assert_rows(exact_quantiles(value_counts(rows, "x", ["grp"]), "x", wanted, ["grp"]), expected, tolerance=1e-13)
+    assert_rows(SortedCounts.of(rows, "x", ["grp"]).quantiles(wanted), expected, tolerance=1e-13)
+
+
+def test_a_hot_group_of_nearly_equal_values_is_sorted_in_many_ranges(skewed):
+    counts = SortedCounts.of(skewed.withColumn("x", F.expr("100 + id / 1e9")), "x", ["key"]).counts
+    assert largest_partition_share(counts) < 0.2
 
 
 @pytest.mark.parametrize("max_collected", [100, 1], ids=["collected", "distributed"])
@@ -172,9 +177,9 @@ def test_a_density_needs_two_distinct_values(spark):
     ids=["outlier", "value on a fence", "whisker never inside the box", "one value"],
 )
 def test_box_plot(spark, numbers, box, outliers):
-    rows = values(spark, *numbers)
-    assert_rows(box_stats(rows, "x", ["grp"]), [("g", len(numbers), *box, len(outliers))])
-    assert_rows(box_outliers(rows, "x", ["grp"]).drop("grp"), outliers)
+    plot = BoxPlot.of(values(spark, *numbers), "x", ["grp"])
+    assert_rows(plot.boxes(), [("g", len(numbers), *box, len(outliers))])
+    assert_rows(plot.outliers().drop("grp"), outliers)
 
 
 def test_points_are_located_in_a_plain_polygon_across_the_equator(spark):
