@@ -14,6 +14,7 @@ ROWS_PER_TASK = 1_000_000
 SAMPLED_ROWS_PER_TASK = 100
 MAX_SALTED_KEYS = 10_000
 STREAM_SPLITS = 32
+MAX_FAN_OUT = 100
 
 
 def lookup_join(
@@ -23,6 +24,7 @@ def lookup_join(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    lookup_rows: int | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
@@ -30,10 +32,11 @@ def lookup_join(
 
     A lookup counted at `broadcast_rows` or fewer is broadcast, and `rows` is not shuffled at all.
     Beyond that, frequent keys are salted into pieces of about `rows_per_task` rows and only their
-    lookup rows are copied. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    lookup rows are copied. `how` is `inner`, `left`, `left_semi` or `left_anti`. A caller that has
+    already counted the lookup passes `lookup_rows`.
     """
     join = _null_safe_join if match_nulls else _plain_join
-    if lookup.count() <= broadcast_rows:
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= broadcast_rows:
         return join(rows, F.broadcast(lookup), keys, how)
 
     if rows.isStreaming:
@@ -49,6 +52,24 @@ def lookup_join(
     return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def many_to_many_join(rows: DataFrame, lookup: DataFrame, key: str, max_fan_out: int = MAX_FAN_OUT) -> DataFrame:
+    """An inner `lookup_join` whose lookup may itself repeat a key very often.
+
+    The few tasks that hold such a key's `rows` would have to emit all of its pairs. For those keys the
+    sides change places, so that their pairs come from the whole cluster. A stream keeps its side.
+    """
+    copies = lookup.groupBy(key).agg(F.count("*").alias("_copies"))
+    lookup_rows, most_copies = copies.agg(F.sum("_copies"), F.max("_copies")).fillna(0).first()
+    if most_copies <= max_fan_out or rows.isStreaming:
+        return lookup_join(rows, lookup, [key], lookup_rows=lookup_rows)
+
+    repeated = checkpointed(copies.where(F.col("_copies") > max_fan_out).select(key))
+    ordinary = lookup_join(rows, lookup_join(lookup, repeated, [key], "left_anti"), [key])
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    spread = lookup_join(lookup, repeated, [key], "left_semi").repartition(tasks)
+    return ordinary.unionByName(lookup_join(spread, lookup_join(rows, repeated, [key], "left_semi"), [key]))
+
+
 def join_groups(rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach each group's `summary` row to its rows. Null is a group, as it is in `groupBy`.
 

@@ -55,7 +55,9 @@ class SnapshotTable:
         current = self._current()
         number = current.number + 1 if current else 0
         folder = f"{self.path}/{_SLOTS[number % len(_SLOTS)]}"
-        rows.withColumn("layer", F.lit("snapshot")).write.parquet(folder, mode="overwrite", partitionBy="layer")
+        # A static overwrite also clears the changes and the manifest of the generation before last.
+        writer = rows.withColumn("layer", F.lit("snapshot")).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy="layer")
         files.write_json(self.spark, f"{folder}/{_MANIFEST}", {"number": number, "schema": rows.schema.jsonValue()})
 
     def _rows_of(self, generation: _Generation) -> DataFrame:

@@ -30,15 +30,14 @@ def night_totals(
     days = calendar.groupBy("listing_id", *calendar_by).agg(
         F.count("*").alias("days"), F.sum(occupied_flag(F.col("available"))).alias("taken")
     )
-    return (
-        days.join(price_totals(listings, listing_by), "listing_id", "right" if keep_without_nights else "inner")
-        .selectExpr(
-            "*",
-            "days * listing_rows AS nights",
-            "taken * listing_rows AS occupied_nights",
-            "taken * price_total AS revenue",
-        )
-        .drop("days", "taken")
+    prices, how = price_totals(listings, listing_by), "left" if keep_without_nights else "inner"
+    # Split by `listing_by`, an id may still have many rows. Otherwise the plain join needs no further shuffle.
+    joined = join_groups(prices, days, ["listing_id"], how) if listing_by else prices.join(days, "listing_id", how)
+    return joined.selectExpr(
+        "* EXCEPT (days, taken)",
+        "days * listing_rows AS nights",
+        "taken * listing_rows AS occupied_nights",
+        "taken * price_total AS revenue",
     )
 
 

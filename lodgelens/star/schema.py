@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import occupied_flag
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import many_to_many_join
 
 HOST_COLUMNS = (
     "host_id",
@@ -65,7 +65,7 @@ def calendar_fact(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every night of a known listing, with the listing's price. `calendar` may be a stream."""
     nights = calendar.select("listing_id", "date", "available")
     prices = listings.selectExpr("listing_id", "listing_price AS price")
-    return lookup_join(nights, prices, ["listing_id"]).withColumn("occupied", occupied_flag(F.col("available")))
+    return many_to_many_join(nights, prices, "listing_id").withColumn("occupied", occupied_flag(F.col("available")))
 
 
 def _with_star_names(cleaned: DataFrame) -> DataFrame:

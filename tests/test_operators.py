@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.day_sets import day_runs, distinct_days
 from lodgelens.operators.distributions import BoxPlot, Distribution
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import lookup_join, many_to_many_join
 from lodgelens.operators.polygons import locate_points
 from lodgelens.operators.quantiles import SortedCounts, column_medians, with_descending_rank
 from lodgelens.operators.sampling import sample_per_group, top_per_group
@@ -47,12 +47,27 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how, lookup_keys):
     assert_rows(salted, skewed.join(lookup, "key", how).collect())
 
 
+def test_a_salted_join_can_match_a_frequent_null_key(spark, skewed):
+    rows, lookup = skewed.withColumn("key", F.expr("nullif(key, 0)")), small_table(spark, [(None,), (1,)], "key bigint")
+    rest = lookup_join(rows, lookup, ["key"], "left_anti", match_nulls=True, broadcast_rows=0, rows_per_task=1000)
+    assert_rows(rest, rows.where("key != 1").collect())
+
+
 def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     lookup = spark.range(500).toDF("key")
     assert largest_partition_share(skewed.join(lookup, "key")) > 1 / 3
     assert largest_partition_share(lookup_join(skewed, lookup, ["key"], broadcast_rows=0, rows_per_task=300)) < 0.22
 
 
+def test_a_key_repeated_in_the_lookup_has_its_pairs_spread(spark):
+    rows = spark.range(0, 2000, numPartitions=8).selectExpr("id div 10 AS key", "id AS night")
+    lookup = spark.range(0, 330, numPartitions=1).selectExpr("IF(id < 220, id, 0) AS key", "id % 2 AS price")
+    assert largest_partition_share(lookup_join(rows, lookup, ["key"])) > 1 / 3
+    joined = many_to_many_join(rows, lookup, "key")
+    assert largest_partition_share(joined) < 0.15
+    assert_rows(joined, rows.join(lookup, "key").collect())
+
+
 def test_only_a_lookup_counted_as_small_is_broadcast(spark, skewed):
     lookup = spark.range(500).toDF("key")
     assert "SortMergeJoin" not in physical_plan(lookup_join(skewed, lookup, ["key"], broadcast_rows=500))

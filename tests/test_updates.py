@@ -59,6 +59,18 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.read(), [(1, 1, "current")])
 
 
+def test_replacing_forgets_old_changes_even_where_overwrites_default_to_dynamic(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    table = UpsertTable(session, str(tmp_path), keys=["key"], version=["version"])
+    base = [(key, None, f"base {key}") for key in range(500)]
+    table.replace(small_table(session, base, SCHEMA))
+    table.upsert(small_table(session, [(1, 1, "old change")], SCHEMA))
+    for _ in range(2):
+        table.replace(small_table(session, base, SCHEMA))
+    assert_rows(table.read(), base)
+
+
 def test_reading_before_any_write_is_reported(table):
     with pytest.raises(MissingInputError):
         table.read()
