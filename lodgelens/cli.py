@@ -1,4 +1,4 @@
-"""Run a market's stages, query its star schema or ask for a price."""
+"""Run a market's stages, query its star schema, ask for a price or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
+from lodgelens.catalogue import ready_made_queries
 from lodgelens.errors import MissingInputError
 from lodgelens.functions.geo import MARKET_BOX, BoundingBox
 from lodgelens.plans.market_run import STAGES, MarketRun
@@ -26,38 +25,56 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lodgelens").setLevel(logging.INFO)
-    workspace = Workspace(build_session(arguments.local_cores), arguments.workspace, arguments.database)
     try:
-        results = arguments.command(workspace, arguments)
+        arguments.command(arguments)
     except MissingInputError as error:
         print(error, file=sys.stderr)
         return 1
-    for title, result in results.items():
-        print(title)
-        result.show(arguments.rows, truncate=False)
     return 0
 
 
-def _run(workspace: Workspace, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+def _run(arguments: argparse.Namespace) -> None:
+    workspace = _workspace(arguments)
     deliveries = neighbourhoods = None
     if arguments.feed:
         deliveries = stream_table(workspace.spark, arguments.feed, "feed_files")
         neighbourhoods = read_table(workspace.spark, arguments.feed, "neighbourhoods")
     first = arguments.first or ("ingest" if arguments.feed else "clean")
     run = MarketRun(workspace, deliveries, neighbourhoods, arguments.box, BoostingSettings(trees=arguments.trees))
-    return run.run(first, arguments.last)
+    for stage, report in run.run(first, arguments.last).items():
+        print(stage)
+        report.show(arguments.rows, truncate=False)
 
 
-def _sql(workspace: Workspace, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+def _sql(arguments: argparse.Namespace) -> None:
+    workspace = _workspace(arguments)
     open_star_to_sql(workspace)
-    return {"result": workspace.spark.sql(arguments.statement)}
+    workspace.spark.sql(arguments.statement).show(arguments.rows, truncate=False)
 
 
-def _predict(workspace: Workspace, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+def _predict(arguments: argparse.Namespace) -> None:
+    workspace = _workspace(arguments)
     values = [getattr(arguments, name) for name in FORM_DEFAULTS]
     request = small_table(workspace.spark, [values], ddl(dict.fromkeys(FORM_DEFAULTS, "double")))
     model = PriceModel.load(workspace.spark, workspace.price_model)
-    return {"recommendation": recommend_prices(model, request, arguments.box)}
+    recommend_prices(model, request, arguments.box).show(truncate=False)
+
+
+def _query(arguments: argparse.Namespace) -> None:
+    result = ready_made_queries()[arguments.name](build_session(arguments.local_cores), arguments.tables)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.rows, truncate=40)
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
+def _workspace(arguments: argparse.Namespace) -> Workspace:
+    return Workspace(build_session(arguments.local_cores), arguments.workspace, arguments.database)
 
 
 def _bounding_box(text: str) -> BoundingBox:
@@ -68,14 +85,16 @@ def _bounding_box(text: str) -> BoundingBox:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("workspace", help="folder that holds the market's raw files and all outputs")
-    common.add_argument("--local-cores", type=int, help="run on this machine instead of the submitted master")
-    common.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database of the star tables")
-    common.add_argument("--box", type=_bounding_box, default=MARKET_BOX, help="market area: south,north,west,east")
-    common.add_argument("--rows", type=int, default=60, help="most rows to print of a result")
-
-    staged = argparse.ArgumentParser(add_help=False, parents=[common])
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--local-cores", type=int, help="run on this machine instead of the submitted master")
+    session.add_argument("--rows", type=int, default=60, help="most rows to print of a result")
+
+    market = argparse.ArgumentParser(add_help=False, parents=[session])
+    market.add_argument("workspace", help="folder that holds the market's raw files and all outputs")
+    market.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database of the star tables")
+    market.add_argument("--box", type=_bounding_box, default=MARKET_BOX, help="market area: south,north,west,east")
+
+    staged = argparse.ArgumentParser(add_help=False, parents=[market])
     staged.add_argument("--feed", help="folder with the feed_files and neighbourhoods tables to ingest")
     staged.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.trees, help="trees in the price model")
     staged.set_defaults(command=_run)
@@ -90,12 +109,20 @@ def _parser() -> argparse.ArgumentParser:
         single = commands.add_parser(stage, parents=[staged], help=f"run the {stage} stage")
         single.set_defaults(first=stage, last=stage)
 
-    sql = commands.add_parser("sql", parents=[common], help="query dim_hosts, dim_listings and fact_calendar")
+    sql = commands.add_parser("sql", parents=[market], help="query dim_hosts, dim_listings and fact_calendar")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
-    predict = commands.add_parser("predict", parents=[common], help="recommend a nightly price for one listing")
+    predict = commands.add_parser("predict", parents=[market], help="recommend a nightly price for one listing")
     for name, default in FORM_DEFAULTS.items():
         predict.add_argument(f"--{name}", type=float, default=default)
     predict.set_defaults(command=_predict)
+
+    query = commands.add_parser("query", parents=[session], help="run a ready-made query on raw Parquet tables")
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the queries command")
+    query.add_argument("tables", help="folder of input tables")
+    query.add_argument("--output", help="new folder to store the result in as Parquet, instead of printing it")
+    query.set_defaults(command=_query)
+
+    commands.add_parser("queries", help="list the ready-made queries").set_defaults(command=_list_queries)
     return parser

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators.joins import join_groups, lookup_join
 from lodgelens.sources.csv_files import ORIGIN_FIELD
 from lodgelens.sources.scratch import checkpointed
+from lodgelens.sources.workspace import Workspace
 
 PACK_BYTES = 128 * 2**20
 # One task reads a pack, so a modest batch is spread over smaller packs, up to this many.
@@ -61,8 +62,8 @@ def land_files(
     Landing the same `batch` again replaces its packs and leaves all others alone.
     """
     loaded = attempts.where("outcome = 'loaded'")
-    total_bytes = loaded.agg(F.sum("content_bytes")).first()[0] or 0
-    files = lookup_join(deliveries, loaded.select("delivery_id"), ["delivery_id"], "left_semi")
+    file_count, total_bytes = loaded.agg(F.count("*"), F.zeroifnull(F.sum("content_bytes"))).first()
+    files = lookup_join(deliveries, loaded.select("delivery_id"), ["delivery_id"], "left_semi", lookup_rows=file_count)
     # The count depends on the batch alone, so that a replay overwrites exactly the same packs.
     pack_count = max(1, math.ceil(total_bytes / pack_bytes), min(SPREAD_PACKS, total_bytes // SMALLEST_PACK_BYTES))
     packs = _pack(files, batch, pack_count)
@@ -71,6 +72,13 @@ def land_files(
     writer.mode("overwrite").partitionBy(*_PACK_FOLDERS).text(raw_dir)
 
 
+def landed_workspace(deliveries: DataFrame) -> Workspace:
+    """A scratch workspace whose raw folder holds the first good delivery of every file in a whole feed."""
+    workspace = Workspace.scratch(deliveries.sparkSession)
+    land_files(deliveries, checkpointed(classify_attempts(deliveries)), workspace.raw)
+    return workspace
+
+
 def summarise_attempts(attempts: DataFrame) -> DataFrame:
     """One row per file: which delivery was loaded, what it held, and how many failed or were skipped."""
     return attempts.groupBy("file_name").agg(

@@ -4,32 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.ingest.landing import classify_attempts, land_files
+from lodgelens.ingest.landing import landed_workspace
 from lodgelens.ingest.raw_folder import read_raw
-from lodgelens.sources.scratch import checkpointed
 from lodgelens.sources.tables import read_table
-from lodgelens.sources.workspace import Workspace
-
-
-def landed_workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """A scratch workspace whose raw folder holds the first good delivery of every file in the feed."""
-    workspace = Workspace.scratch(spark)
-    deliveries = read_table(spark, data_dir, "feed_files")
-    land_files(deliveries, checkpointed(classify_attempts(deliveries)), workspace.raw)
-    return workspace
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the listings files faithfully: quoted line breaks, changing column order, missing-value markers."""
-    return read_raw(spark, landed_workspace(spark, data_dir).raw, "listings")
+    workspace = landed_workspace(read_table(spark, data_dir, "feed_files"))
+    return read_raw(spark, workspace.raw, "listings")
 
 
 def csv_partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a calendar that arrived as many files into one table, keeping every record."""
-    return read_raw(spark, landed_workspace(spark, data_dir).raw, "calendar")
+    workspace = landed_workspace(read_table(spark, data_dir, "feed_files"))
+    return read_raw(spark, workspace.raw, "calendar")
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the calendar files to Parquet uncleaned, so that their text is parsed only once."""
-    workspace = landed_workspace(spark, data_dir)
+    workspace = landed_workspace(read_table(spark, data_dir, "feed_files"))
     return workspace.processed.write("raw_calendar", read_raw(spark, workspace.raw, "calendar"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.ingest.queries import landed_workspace
+from lodgelens.ingest.landing import landed_workspace
 from lodgelens.ingest.raw_folder import store_neighbourhoods
 from lodgelens.market.overview import neighbourhood_ranking
 from lodgelens.plans import clean, explore, infer, learn, publish, serve
@@ -20,7 +20,7 @@ from lodgelens.star.views import MarketViews
 
 def clean_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clean stage on the feed's files and the district lookup, and summarise its three tables."""
-    workspace = landed_workspace(spark, data_dir)
+    workspace = landed_workspace(read_table(spark, data_dir, "feed_files"))
     store_neighbourhoods(read_table(spark, data_dir, "neighbourhoods"), workspace.raw)
     return clean.clean_raw_files(spark, workspace.raw, workspace.processed.path)
 

@@ -12,14 +12,6 @@ from lodgelens.star.complete_rows import CAPACITIES, GROUPINGS, training_rows
 from lodgelens.star.views import MarketViews
 
 
-def saved_model(rows: DataFrame) -> PriceModel:
-    """Fit the model, save it to a scratch workspace and return the copy loaded from there."""
-    spark = rows.sparkSession
-    path = Workspace.scratch(spark).price_model
-    PriceModel.fit(rows).save(spark, path)
-    return PriceModel.load(spark, path)
-
-
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the training rows into five shuffled, repeatable folds."""
     rows = training_rows(MarketViews(spark, data_dir).enriched(*CAPACITIES))
@@ -35,7 +27,7 @@ def price_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every training row with a model that was saved with its feature list and loaded again."""
     rows = MarketViews(spark, data_dir).training_rows()
-    return saved_model(rows).predict(rows).select("listing_id", "price", "predicted_price")
+    return _saved_model(rows).predict(rows).select("listing_id", "price", "predicted_price")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +69,14 @@ def validate_scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend a nightly price for every valid request, using the saved price model."""
     market = MarketViews(spark, data_dir)
-    answers = requests.recommend_prices(saved_model(market.training_rows()), market.raw("price_requests"))
+    answers = requests.recommend_prices(_saved_model(market.training_rows()), market.raw("price_requests"))
     return answers.select("request_id", "valid", "recommended_price")
 
 
 def price_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track week by week how the saved price model fits later scrapes, to tell when to retrain."""
     market = MarketViews(spark, data_dir)
-    return reports.weekly_drift(saved_model(market.training_rows()), market.raw("listing_updates"))
+    return reports.weekly_drift(_saved_model(market.training_rows()), market.raw("listing_updates"))
 
 
 def price_surface(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +87,11 @@ def price_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.held_out_predictions(MarketViews(spark, data_dir).training_rows())
+
+
+def _saved_model(rows: DataFrame) -> PriceModel:
+    """Fit the model, save it to a scratch workspace and return the copy loaded from there."""
+    spark = rows.sparkSession
+    path = Workspace.scratch(spark).price_model
+    PriceModel.fit(rows).save(spark, path)
+    return PriceModel.load(spark, path)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.cleaning.rules import clean_calendar, clean_listings
-from lodgelens.ingest.queries import landed_workspace
+from lodgelens.ingest.landing import landed_workspace
 from lodgelens.ingest.raw_folder import read_raw
 from lodgelens.operators.clustering import Scaling
 from lodgelens.segments import reports
 from lodgelens.segments.model import FEATURES, SEGMENT_NAMES, SegmentModel
 from lodgelens.sources.scratch import scratch_folder
+from lodgelens.sources.tables import read_table
 from lodgelens.star.complete_rows import training_rows
 from lodgelens.star.measures import enrich_listings
 from lodgelens.star.schema import listing_dimension
@@ -66,7 +67,7 @@ def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the feed's newly landed listings into saved segments, without regrouping the market."""
-    workspace = landed_workspace(spark, data_dir)
+    workspace = landed_workspace(read_table(spark, data_dir, "feed_files"))
     SegmentModel.fit(MarketViews(spark, data_dir).training_rows()).save(spark, workspace.segment_model)
 
     listings = listing_dimension(clean_listings(read_raw(spark, workspace.raw, "listings")))

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     # Split a skewed join even where an aggregate on the same key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A row may hold a whole fetched file, and the default 4096 of those do not fit in a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column takes longer than a small query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

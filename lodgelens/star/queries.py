@@ -36,11 +36,11 @@ def listing_occupancy_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the listing dimension with occupancy and revenue merged in."""
+    """Publish the listing dimension, merge occupancy and revenue into it, and return it."""
     market = MarketViews(spark, data_dir)
     warehouse = Workspace.scratch(spark).star
-    published = publish.publish_star(warehouse, market.cleaned_listings(), market.calendar(), ["dim_listings"])
-    return published["dim_listings"]
+    warehouse.write("dim_listings", schema.listing_dimension(market.cleaned_listings()))
+    return publish.refresh_measures(warehouse, market.calendar())
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

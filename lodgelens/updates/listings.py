@@ -39,8 +39,11 @@ class ListingStore:
         exported = self._scrapes.read().where("outcome != 'inserted'").selectExpr("id", "'updated' AS outcome")
         latest = latest_per_key(raw_updates, ["id"], SCRAPE_ORDER)
         self._scrapes.upsert(latest.join(exported.distinct(), "id", "left").fillna({"outcome": "inserted"}))
-        cleaned = clean_listings(self._scrapes.read(), self._box)
-        return self._folder.write("dim_listings", listing_dimension(cleaned, also=["update_id", "outcome"]))
+        return self._folder.write("dim_listings", listing_dimension(self.cleaned(), also=["update_id", "outcome"]))
+
+    def cleaned(self) -> DataFrame:
+        """The current cleaned listings with all their columns, from which to publish the star schema again."""
+        return clean_listings(self._scrapes.read(), self._box)
 
 
 def price_changes(raw_updates: DataFrame) -> DataFrame:

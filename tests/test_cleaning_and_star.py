@@ -13,6 +13,7 @@ from lodgelens.cleaning.rules import clean_calendar, clean_listings
 from lodgelens.functions.geo import BoundingBox
 from lodgelens.market import overview, prices
 from lodgelens.plans.clean import store_listings, store_rejects
+from lodgelens.plans.publish import refresh_measures
 from lodgelens.star.measures import enrich_listings, listing_measures
 from lodgelens.star.schema import calendar_fact, host_dimension, listing_dimension
 from tests.support import assert_rows, input_table, nights
@@ -111,6 +112,12 @@ def test_a_listing_without_a_calendar_has_null_measures(listings, calendar):
     assert_rows(overview.market_kpis(enriched), [(3, 1, 693.33, 50.0, 1240.0)])
 
 
+def test_refreshing_the_stored_measures_again_changes_nothing(listings, calendar, workspace):
+    workspace.star.write("dim_listings", listings)
+    for _ in range(2):
+        assert_rows(refresh_measures(workspace.star, calendar), enrich_listings(listings, calendar).collect())
+
+
 def test_the_trend_comes_by_date_with_unreadable_dates_last(listings, calendar):
     trend = prices.daily_price_trend(calendar_fact(listings, calendar)).collect()
     assert trend == [(date(2026, 6, 15), 640), (date(2026, 6, 16), 640), (date(2026, 6, 17), 1200), (None, 80)]

@@ -115,3 +115,11 @@ def test_the_command_line_recommends_a_price_or_names_the_bad_field(finished, ca
     assert "|true" in capsys.readouterr().out
     assert main(["predict", finished.root, "--bedrooms", "2.5"]) == 0
     assert "|bedrooms|false" in capsys.readouterr().out
+
+
+def test_the_command_line_lists_and_runs_ready_made_queries(spark, odd_data, tmp_path, capsys):
+    assert main(["queries"]) == 0
+    assert "price_histogram: Count nightly prices" in capsys.readouterr().out
+    output = str(tmp_path / "histogram")
+    assert main(["query", "price_histogram", odd_data, "--output", output]) == 0
+    assert_rows(spark.read.parquet(output), by_definition(odd_data, "price_histogram").fetchall())
