@@ -25,7 +25,8 @@ _INT_MAX = 2**31 - 1
 
 def parse_decimal(text: Column) -> Column:
     """Read a finite decimal number with optional sign, exponent and outer Unicode whitespace."""
-    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
+    # A failed cast costs an exception, so text that does not match never reaches it.
+    number = F.nullif(F.regexp_extract(text, _DECIMAL, 1), F.lit("")).try_cast("double")
     # The remainder keeps a finite number and makes an overflow NaN, without matching the pattern again.
     return F.nanvl(number % math.inf, F.lit(None))
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lodgelens.sources.scratch import checkpointed
 
-BROADCAST_ROWS = 1_000_000
+# As a hash table, this many rows of a key and a few numbers take about 300 MB.
+BROADCAST_ROWS = 4_000_000
 ROWS_PER_TASK = 1_000_000
 SAMPLED_ROWS_PER_TASK = 100
 MAX_SALTED_KEYS = 10_000
-STREAM_SPLITS = 32
 MAX_FAN_OUT = 100
 
 
@@ -39,28 +39,25 @@ def lookup_join(
     if (lookup.count() if lookup_rows is None else lookup_rows) <= broadcast_rows:
         return join(rows, F.broadcast(lookup), keys, how)
 
-    if rows.isStreaming:
-        # A stream's frequent keys are not known in advance, so every key is split.
-        splits = F.lit(STREAM_SPLITS)
-    else:
-        frequent = F.broadcast(_frequent_keys(rows, keys, rows_per_task))
-        rows, lookup = join(rows, frequent, keys, "left"), join(lookup, frequent, keys, "left")
-        splits = F.coalesce("_splits", F.lit(1))
+    frequent = F.broadcast(_frequent_keys(rows, keys, rows_per_task))
+    rows, lookup = join(rows, frequent, keys, "left"), join(lookup, frequent, keys, "left")
+    splits = F.coalesce("_splits", F.lit(1))
     # Unlike a random salt, the partition number is the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % splits).drop("_splits")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1))).drop("_splits")
-    return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    # Spark estimates sizes from compressed files and ignores the copying, so it might broadcast after all.
+    return join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(rows: DataFrame, lookup: DataFrame, key: str, max_fan_out: int = MAX_FAN_OUT) -> DataFrame:
     """An inner `lookup_join` whose lookup may itself repeat a key very often.
 
     The few tasks that hold such a key's `rows` would have to emit all of its pairs. For those keys the
-    sides change places, so that their pairs come from the whole cluster. A stream keeps its side.
+    sides change places, so that their pairs come from the whole cluster.
     """
     copies = lookup.groupBy(key).agg(F.count("*").alias("_copies"))
     lookup_rows, most_copies = copies.agg(F.sum("_copies"), F.max("_copies")).fillna(0).first()
-    if most_copies <= max_fan_out or rows.isStreaming:
+    if most_copies <= max_fan_out:
         return lookup_join(rows, lookup, [key], lookup_rows=lookup_rows)
 
     repeated = checkpointed(copies.where(F.col("_copies") > max_fan_out).select(key))

@@ -43,6 +43,10 @@ class SnapshotTable:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        """Tell whether anything has been stored yet."""
+        return self._current() is not None
+
     def read(self) -> DataFrame:
         """The current rows."""
         current = self._current()

@@ -2,8 +2,7 @@
 
 These are sums over the calendar fact, but the fact is never built for them. Both sides are reduced
 per listing first and their counts multiplied, so a listing with a huge calendar shrinks to one row
-before any shuffle. Every function also accepts the calendar as a stream, unless it keeps listings
-that have no nights.
+before any shuffle.
 """
 
 from __future__ import annotations
@@ -51,7 +50,7 @@ def price_totals(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def listing_measures(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per listing with a calendar: its nights, the occupied share, and its price summed over occupied nights.
 
-    Revenue covers whatever days the calendar has; it is not scaled to a year.
+    Revenue covers whatever days the calendar has; it is not scaled to a year. `calendar` may be a stream.
     """
     return night_totals(listings, calendar).selectExpr(
         "listing_id",
@@ -68,15 +67,19 @@ def enrich_listings(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     return join_groups(listings.drop(*MEASURES), measures, ["listing_id"], "left")
 
 
-def daily_measures(listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per date: the `nights` on offer or taken, their mean listing price and their occupied share."""
+def daily_measures(listings: DataFrame, calendar: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per date: its `nights`, their mean listing price, their occupied share, and the sums behind these.
+
+    Given its own result for `earlier` calendar rows, it carries on from there.
+    """
     days = calendar.select("listing_id", "date", occupied_flag(F.col("available")).alias("occupied"))
+    parts = lookup_join(days, price_totals(listings), ["listing_id"]).selectExpr(
+        "date", "listing_rows AS nights", "occupied * listing_rows AS occupied_nights", "price_total"
+    )
+    if earlier is not None:
+        parts = parts.unionByName(earlier.select(*parts.columns))
     return (
-        lookup_join(days, price_totals(listings), ["listing_id"])
-        .groupBy("date")
-        .agg(
-            F.expr("sum(listing_rows) AS nights"),
-            F.expr("sum(price_total) / sum(listing_rows) AS avg_price"),
-            F.expr("sum(occupied * listing_rows) / sum(listing_rows) AS occupancy_rate"),
-        )
+        parts.groupBy("date")
+        .agg(*(F.sum(name).alias(name) for name in ("nights", "occupied_nights", "price_total")))
+        .selectExpr("*", "price_total / nights AS avg_price", "occupied_nights / nights AS occupancy_rate")
     )

@@ -62,7 +62,7 @@ def listing_dimension(cleaned: DataFrame, also: Sequence[str] = ()) -> DataFrame
 
 
 def calendar_fact(listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every night of a known listing, with the listing's price. `calendar` may be a stream."""
+    """Every night of a known listing, with the listing's price."""
     nights = calendar.select("listing_id", "date", "available")
     prices = listings.selectExpr("listing_id", "listing_price AS price")
     return many_to_many_join(nights, prices, "listing_id").withColumn("occupied", occupied_flag(F.col("available")))

@@ -1,24 +1,33 @@
 """Tables that follow a stream of raw calendar rows or of bookings and cancellations.
 
-`listings` is the listing dimension, which stays fixed while a stream runs.
+`listings` is the listing dimension, which stays fixed while a stream runs. Single nights are joined
+with it batch by batch, because only a batch can be searched for the frequent ids to salt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgelens.cleaning.rules import clean_calendar, clean_calendar_updates
 from lodgelens.sources.schemas import SCRAPE_ORDER
-from lodgelens.sources.upsert_table import UpsertTable
+from lodgelens.sources.upsert_table import SnapshotTable, UpsertTable
 from lodgelens.star.measures import daily_measures, listing_measures
 from lodgelens.star.schema import calendar_fact
-from lodgelens.streaming.sinks import StreamRun, TotalsTable
+from lodgelens.streaming.sinks import BATCH, StreamRun, TotalsTable, store_batch
+
+# A batch arrives with its scan already planned, so unused columns must be dropped from the stream itself.
+_NIGHT_COLUMNS = ("listing_id", "date", "available")
 
 
 def start_fact(raw_calendar: DataFrame, listings: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Start appending cleaned, priced nights to the Parquet fact at `path`, each exactly once."""
-    return run.writer(calendar_fact(listings, clean_calendar(raw_calendar))).start(path, format="parquet")
+
+    def append(nights: DataFrame, batch: int) -> None:
+        store_batch(calendar_fact(listings, clean_calendar(nights)), path, batch)
+
+    return run.for_each_batch(raw_calendar.select(*_NIGHT_COLUMNS), append)
 
 
 def measures_table(spark: SparkSession, path: str) -> TotalsTable:
@@ -32,15 +41,24 @@ def start_measures(raw_calendar: DataFrame, listings: DataFrame, path: str, run:
     return measures_table(listings.sparkSession, path).follow(totals, run)
 
 
-def trend_table(spark: SparkSession, path: str) -> TotalsTable:
-    """The table that `start_trend` keeps."""
-    return TotalsTable(spark, path, ["date"])
+def read_trend(spark: SparkSession, path: str) -> DataFrame:
+    """The trend that `start_trend` keeps."""
+    return SnapshotTable(spark, path).read().select("date", "nights", "avg_price", "occupancy_rate")
 
 
 def start_trend(raw_calendar: DataFrame, listings: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Start keeping each date's mean price and occupancy current."""
-    totals = daily_measures(listings, clean_calendar(raw_calendar))
-    return trend_table(listings.sparkSession, path).follow(totals, run)
+    """Start keeping each date's mean price and occupancy current.
+
+    The table holds the running sums and the last batch that they include, which is how a replay is told.
+    """
+
+    def add(nights: DataFrame, batch: int) -> None:
+        table = SnapshotTable(nights.sparkSession, path)
+        earlier = table.read() if table.exists() else None
+        if earlier is None or earlier.where(F.col(BATCH) == batch).isEmpty():
+            table.replace(daily_measures(listings, clean_calendar(nights), earlier).withColumn(BATCH, F.lit(batch)))
+
+    return run.for_each_batch(raw_calendar.select(*_NIGHT_COLUMNS), add)
 
 
 def availability_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -26,7 +26,7 @@ def stream_fact_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     path, run = _scratch_sink(spark)
     nights = stream_table(spark, data_dir, "calendar_days")
     calendar.start_fact(nights, MarketViews(spark, data_dir).listings(), path, run).awaitTermination()
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop(BATCH)
 
 
 def stream_listing_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     path, run = _scratch_sink(spark)
     nights = stream_table(spark, data_dir, "calendar_days")
     calendar.start_trend(nights, MarketViews(spark, data_dir).listings(), path, run).awaitTermination()
-    return calendar.trend_table(spark, path).read()
+    return calendar.read_trend(spark, path)
 
 
 def stream_latest_availability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lodgelens.sources.upsert_table import UpsertTable
 
@@ -24,16 +24,13 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def writer(self, stream: DataFrame, output_mode: str = "append") -> DataStreamWriter:
-        """A writer for `stream` with this checkpoint and trigger."""
-        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-
     def for_each_batch(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Start calling `store` with each batch and its number. It may see the last batch again after a stop."""
-        return self.writer(stream, output_mode).foreachBatch(store).start()
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).foreachBatch(store).start()
 
 
 def store_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:

@@ -6,13 +6,13 @@ from functools import partial
 
 import pytest
 
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators import joins
 from lodgelens.pricing.model import BoostingSettings, PriceModel
 from lodgelens.pricing.requests import recommend_prices
-from lodgelens.sources.tables import read_table, stream_table
+from lodgelens.sources.tables import read_table
 from lodgelens.star.views import MarketViews
 from lodgelens.streaming import calendar, requests
-from lodgelens.streaming.sinks import StreamRun
+from lodgelens.streaming.sinks import BATCH, StreamRun
 from tests.odd_tables import odd_tables
 from tests.support import Inbox, assert_rows, by_definition, forget_last_commit
 
@@ -45,7 +45,7 @@ def run_with_a_stop(spark, tmp_path):
 
 def test_fact(spark, odd_data, listings, path, run_with_a_stop):
     run_with_a_stop("calendar_days", partial(calendar.start_fact, listings=listings, path=path))
-    assert_rows(spark.read.parquet(path), by_definition(odd_data, "fact_calendar").fetchall())
+    assert_rows(spark.read.parquet(path).drop(BATCH), by_definition(odd_data, "fact_calendar").fetchall())
 
 
 def test_listing_measures(spark, odd_data, listings, path, run_with_a_stop):
@@ -56,7 +56,7 @@ def test_listing_measures(spark, odd_data, listings, path, run_with_a_stop):
 
 def test_daily_trend(spark, odd_data, listings, path, run_with_a_stop):
     run_with_a_stop("calendar_days", partial(calendar.start_trend, listings=listings, path=path))
-    assert_rows(calendar.trend_table(spark, path).read(), by_definition(odd_data, "stream_daily_trend").fetchall())
+    assert_rows(calendar.read_trend(spark, path), by_definition(odd_data, "stream_daily_trend").fetchall())
 
 
 def test_latest_availability(spark, odd_data, path, run_with_a_stop):
@@ -85,10 +85,7 @@ def test_scoring_equals_batch_scoring_and_sets_the_rest_aside(spark, odd_data, t
     assert_rows(spark.read.parquet(rejects_path).select(refused), in_batch.where("NOT valid").select(refused).collect())
 
 
-@pytest.mark.usefixtures("spread_out")
-def test_a_stream_joins_a_lookup_too_large_to_broadcast(spark, odd_data, listings, tmp_path, path):
-    prices = listings.select("listing_id", "listing_price")
-    joined = lookup_join(stream_table(spark, odd_data, "calendar_days"), prices, ["listing_id"], broadcast_rows=0)
-    StreamRun(str(tmp_path / "checkpoint")).writer(joined).start(path).awaitTermination()
-    expected = read_table(spark, odd_data, "calendar_days").join(prices, "listing_id").collect()
-    assert_rows(spark.read.parquet(path), expected)
+def test_a_stream_joins_listings_too_many_to_broadcast(spark, odd_data, listings, path, run_with_a_stop, monkeypatch):
+    monkeypatch.setattr(joins, "lookup_join", partial(joins.lookup_join, broadcast_rows=0, rows_per_task=100))
+    run_with_a_stop("calendar_days", partial(calendar.start_fact, listings=listings, path=path))
+    assert_rows(spark.read.parquet(path).drop(BATCH), by_definition(odd_data, "fact_calendar").fetchall())
