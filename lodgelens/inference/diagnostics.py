@@ -45,13 +45,7 @@ def variance_inflation(fit: PriceRegression, centred: bool = False) -> DataFrame
     that are all positive than the textbook, `centred` form does. A perfect fit gives null.
     """
     products = np.array(fit.scatter) if centred else fit.cross_products()[1:, 1:]
-    factors = []
-    for position, feature in enumerate(fit.features):
-        others = np.arange(len(products)) != position
-        total, shared = products[position, position], products[others, position]
-        weights, *_ = np.linalg.lstsq(products[np.ix_(others, others)], shared, rcond=EXACT_FIT_TOLERANCE)
-        unexplained = total - shared @ weights
-        factors.append((feature, total / unexplained if unexplained > EXACT_FIT_TOLERANCE * total else None))
+    factors = [(feature, _inflation(products, position)) for position, feature in enumerate(fit.features)]
     acceptable = F.coalesce(F.col("vif") < ACCEPTABLE_INFLATION, F.lit(False))
     table = small_table(fit.rows.sparkSession, factors, "feature string, vif double")
     return table.withColumn("acceptable", acceptable)
@@ -65,6 +59,16 @@ def omnibus_statistic(n: int, skew: float, kurtosis: float) -> float | None:
     return None if kurtosis_score is None else _skew_score(n, skew) ** 2 + kurtosis_score**2
 
 
+def _inflation(products: np.ndarray, position: int) -> float | None:
+    if not np.isfinite(products).all():
+        return None
+    others = np.arange(len(products)) != position
+    total, shared = products[position, position], products[others, position]
+    weights, *_ = np.linalg.lstsq(products[np.ix_(others, others)], shared, rcond=EXACT_FIT_TOLERANCE)
+    unexplained = total - shared @ weights
+    return total / unexplained if unexplained > EXACT_FIT_TOLERANCE * total else None
+
+
 def _residual_statistics(fit: PriceRegression) -> tuple[float | None, ...]:
     """Skew, kurtosis, the omnibus statistic and Durbin-Watson in the order of listing id, then residual."""
     if fit.rss == 0:

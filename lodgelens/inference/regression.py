@@ -56,9 +56,10 @@ class PriceRegression:
         return sum(terms, F.lit(self.intercept).cast("double"))
 
     def cross_products(self) -> np.ndarray:
-        """The uncentred X'X, intercept first."""
+        """The uncentred X'X, intercept first. An entry too large for a double is infinite."""
         means = np.array([1.0, *(mean or 0.0 for mean in self.means)])
-        return self.n * np.outer(means, means) + np.pad(np.array(self.scatter), (1, 0))
+        with np.errstate(over="ignore"):
+            return self.n * np.outer(means, means) + np.pad(np.array(self.scatter), (1, 0))
 
 
 def coefficients(fit: PriceRegression, confidence: float = CONFIDENCE) -> DataFrame:

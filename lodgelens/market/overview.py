@@ -26,17 +26,18 @@ def market_kpis(listings: DataFrame) -> DataFrame:
 
 def kpis_by_area_and_room(listings: DataFrame) -> DataFrame:
     """Unrounded figures by neighbourhood and room type. `grain` tells subtotals from null groups."""
+    figures = {
+        "listing_count": F.count("*"),
+        "host_count": F.count_distinct("host_id"),
+        "avg_price": F.avg("listing_price"),
+        "avg_occupancy_rate": F.avg("occupancy_rate"),
+        "avg_revenue": F.avg("estimated_revenue"),
+    }
+    grain = F.expr("elt(int(grouping_id()) + 1, 'both', 'neighbourhood', 'room_type', 'all') AS grain")
     return (
         listings.cube("neighbourhood", "room_type")
-        .agg(
-            F.expr("elt(int(grouping_id()) + 1, 'both', 'neighbourhood', 'room_type', 'all') AS grain"),
-            F.expr("count(*) AS listing_count"),
-            F.expr("count(DISTINCT host_id) AS host_count"),
-            F.expr("avg(listing_price) AS avg_price"),
-            F.expr("avg(occupancy_rate) AS avg_occupancy_rate"),
-            F.expr("avg(estimated_revenue) AS avg_revenue"),
-        )
-        .transform(lambda cube: cube.select("grain", *cube.drop("grain").columns))
+        .agg(grain, *(figure.alias(name) for name, figure in figures.items()))
+        .select("grain", "neighbourhood", "room_type", *figures)
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,6 +35,9 @@ class Scaling:
             F.array(*(F.avg(name) for name in features)),
             F.array(*(zero_if_constant(name, F.stddev_pop(name)) for name in features)),
         ).first()
+        for name, deviation in zip(features, deviations, strict=True):
+            if deviation is not None and not math.isfinite(deviation):
+                raise ValueError(f"{name} has values too large to standardise.")
         return cls(list(features), means, deviations)
 
     @property
@@ -64,7 +68,7 @@ class KMeansSettings:
 
 @dataclass(frozen=True)
 class PointSet:
-    """A table reduced to `size` standardised points, each standing for a number of `copies`."""
+    """A table reduced to standardised points that each stand for a number of `copies`; `size` of them are distinct."""
 
     points: DataFrame
     size: int
@@ -77,21 +81,28 @@ class PointSet:
         passes stop growing with the table. That alters a group's mean only through cells that straddle
         its border. If the grid leaves fewer than `at_least` points, only identical rows are merged.
         """
-        scored = scaling.apply(rows)
-        if rows.count() > exact_rows:
+        scored, total = scaling.apply(rows), rows.count()
+        if total > exact_rows:
             cell = [F.floor(F.col(score) * CELLS_PER_DEVIATION) for score in scaling.scores]
-            gridded = cls._merged(scored, scaling.scores, cell)
+            gridded = cls._merged(scored, total, scaling.scores, cell)
             if gridded.size >= at_least:
                 return gridded
-        return cls._merged(scored, scaling.scores, [F.col(name) for name in scaling.features])
+        return cls._merged(scored, total, scaling.scores, [F.col(name) for name in scaling.features])
 
     @classmethod
-    def _merged(cls, scored: DataFrame, scores: Sequence[str], keys: Sequence[Column]) -> PointSet:
+    def _merged(cls, scored: DataFrame, total: int, scores: Sequence[str], keys: Sequence[Column]) -> PointSet:
         identity = {f"_key_{position}": key for position, key in enumerate(keys)}
         means = [F.avg(score).alias(score) for score in scores]
         points = scored.withColumns(identity).groupBy(*identity).agg(F.count("*").alias("copies"), *means)
         size = points.count()
-        return cls(learner_input(points, size, scores, list(identity)), size)
+        # MLlib ignores weights when it draws starting centres, so heavy points are cut into even shares.
+        shares = min(total, max(EXACT_ROWS, 2 * size))
+        even = (
+            points.withColumn("_shares", F.expr(f"ceil(try_divide(double(copies) * {shares}, {total}))"))
+            .withColumn("_share", F.explode(F.sequence(F.lit(1), "_shares")))
+            .withColumn("copies", F.expr("copies / _shares"))
+        )
+        return cls(learner_input(even, shares, scores, [*identity, "_share"]), size)
 
     def best_centres(self, k: int, settings: KMeansSettings) -> Centres:
         """The centres of the cheapest split into `k` non-empty groups; none if there are fewer points."""

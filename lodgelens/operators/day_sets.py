@@ -1,7 +1,7 @@
 """Sets of days as 64-bit words.
 
 Taking the distinct days of every listing would shuffle nearly the whole calendar. Packed into words by
-a partial aggregate, a listing's year travels as six rows, however often its days are repeated.
+a partial aggregate, a listing's year travels as six or seven rows, however often its days are repeated.
 """
 
 from __future__ import annotations

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 
 from lodgelens.market import prices
 from lodgelens.operators.combining import union_all
+from lodgelens.session import run_concurrently
 from lodgelens.sources.workspace import Workspace
 
 
 def explore(workspace: Workspace) -> DataFrame:
     """Store the price distribution, room type and seasonality charts, and return all their plotted values."""
     listings, fact = workspace.star.read("dim_listings"), workspace.star.read("fact_calendar")
-    distribution, box_plot = prices.price_distribution(listings), prices.room_type_box_plot(listings)
+    distribution, box_plot = run_concurrently(
+        workspace.spark, lambda: prices.price_distribution(listings), lambda: prices.room_type_box_plot(listings)
+    )
     charts = workspace.charts.write_all(
         {
             "histogram": distribution.histogram(),

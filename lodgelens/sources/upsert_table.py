@@ -37,7 +37,8 @@ class SnapshotTable:
     """A table that can be rewritten from its own rows.
 
     Snapshots alternate between two folders and count only once their manifest is written, so the one
-    in use is never overwritten and a stop at any moment leaves a readable table.
+    in use is never overwritten and a stop at any moment leaves a readable table. A DataFrame from `read`
+    stays valid through one rewrite, not through two.
     """
 
     spark: SparkSession

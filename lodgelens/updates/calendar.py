@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lodgelens.cleaning.rules import clean_calendar_updates
+from lodgelens.operators.joins import join_groups
 from lodgelens.sources.schemas import SCRAPE_ORDER, with_empty_scrape_columns
 from lodgelens.sources.upsert_table import SnapshotTable, UpsertTable
 from lodgelens.sources.workspace import TableFolder
@@ -17,17 +18,16 @@ class CalendarStore:
     `listings` is the listing dimension that prices the nights.
     """
 
-    def __init__(self, folder: TableFolder, listings: DataFrame) -> None:
-        self._listings = listings
+    def __init__(self, folder: TableFolder) -> None:
         self.calendar = UpsertTable(folder.spark, folder.location("calendar"), ["listing_id", "date"], SCRAPE_ORDER)
         self.measures = SnapshotTable(folder.spark, folder.location("listing_measures"))
 
-    def load(self, calendar: DataFrame) -> None:
+    def load(self, calendar: DataFrame, listings: DataFrame) -> None:
         """Start over from a full, cleaned calendar."""
         self.calendar.replace(with_empty_scrape_columns(calendar))
-        self.measures.replace(listing_measures(self._listings, self.calendar.read()))
+        self.measures.replace(listing_measures(listings, self.calendar.read()))
 
-    def merge(self, raw_updates: DataFrame) -> DataFrame:
+    def merge(self, raw_updates: DataFrame, listings: DataFrame) -> DataFrame:
         """Merge updates into the calendar, renew the measures of the listings they name, and return all measures.
 
         An update replaces its night whole, so columns that it lacks, such as the asking price, become null.
@@ -37,6 +37,6 @@ class CalendarStore:
         self.calendar.upsert(updates)
 
         affected = updates.select("listing_id").distinct()
-        renewed = listing_measures(self._listings.join(affected, "listing_id", "left_semi"), self.calendar.read())
+        renewed = listing_measures(join_groups(listings, affected, ["listing_id"]), self.calendar.read())
         self.measures.replace(self.measures.read().join(affected, "listing_id", "left_anti").unionByName(renewed))
         return self.measures.read()

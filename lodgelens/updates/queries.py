@@ -21,9 +21,9 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_calendar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bookings and cancellations into the stored calendar and refresh occupancy and revenue."""
     market = MarketViews(spark, data_dir)
-    store = CalendarStore(Workspace.scratch(spark).current, market.listings())
-    store.load(market.calendar())
-    return store.merge(market.raw("calendar_updates"))
+    store, listings = CalendarStore(Workspace.scratch(spark).current), market.listings()
+    store.load(market.calendar(), listings)
+    return store.merge(market.raw("calendar_updates"), listings)
 
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,12 @@ def test_inflation_is_null_only_for_the_features_that_repeat_each_other(spark):
     assert_rows(diagnostics.variance_inflation(fit), expected)
 
 
+def test_a_value_whose_square_overflows_leaves_the_results_undefined(spark):
+    fit = fit_of(spark, [*DESIGN[1:], (1, 1, 1e300)], PRICES)
+    assert not fit.estimable
+    assert_rows(diagnostics.variance_inflation(fit), [(name, None, False) for name in CAPACITIES])
+
+
 def test_centred_inflation_is_the_diagonal_of_the_inverse_correlations(spark):
     factors = diagnostics.variance_inflation(fit_of(spark, DESIGN, PRICES), centred=True)
     expected = np.linalg.inv(np.corrcoef(np.array(DESIGN).T)).diagonal()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -86,8 +87,19 @@ def test_listing_scrapes_may_come_late_and_twice(spark, odd_data, workspace):
 
 def test_calendar_updates_may_come_late_and_twice(spark, odd_data, workspace):
     market = MarketViews(spark, odd_data)
-    store = CalendarStore(workspace.current, market.listings())
-    store.load(market.calendar())
+    store, listings = CalendarStore(workspace.current), market.listings()
+    store.load(market.calendar(), listings)
     for part in NEWEST_FIRST:
-        measures = store.merge(market.raw("calendar_updates").where(part))
+        measures = store.merge(market.raw("calendar_updates").where(part), listings)
+    assert_rows(measures, by_definition(odd_data, "merge_calendar_updates").fetchall())
+
+
+def test_a_merge_stopped_between_its_two_tables_is_completed_by_a_rerun(spark, odd_data, workspace, monkeypatch):
+    market = MarketViews(spark, odd_data)
+    listings, updates = market.listings(), market.raw("calendar_updates")
+    CalendarStore(workspace.current).load(market.calendar(), listings)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("lodgelens.updates.calendar.listing_measures", Mock(side_effect=KeyboardInterrupt))
+        CalendarStore(workspace.current).merge(updates, listings)
+    measures = CalendarStore(workspace.current).merge(updates, listings)
     assert_rows(measures, by_definition(odd_data, "merge_calendar_updates").fetchall())
