@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgelens.ingest.landing import classify_attempts, land_files
@@ -29,7 +28,7 @@ def start_ingest(deliveries: DataFrame, workspace: Workspace, every: str | None
     """
 
     def load(batch_rows: DataFrame, batch: int) -> None:
-        held = attempt_log(workspace).where((F.col(BATCH) < batch) & (F.col("outcome") == "loaded"))
+        held = attempt_log(workspace).where(f"{BATCH} < {batch} AND outcome = 'loaded'") if batch > 0 else None
         attempts = store_batch(classify_attempts(batch_rows, held), workspace.attempt_log, batch)
         land_files(batch_rows, attempts, workspace.raw, batch)
         if failed := attempts.where("outcome = 'failed'").count():

@@ -84,8 +84,11 @@ class Inbox:
         for rows in batches:
             self._files += 1
             path = self._folder / f"{self._name}.parquet" / f"{self._files}.parquet"
-            write_rows(path, self._name, rows)
-            os.utime(path, (self._files, self._files))
+            # A running stream must never see half a file, and it ignores hidden ones.
+            hidden = path.with_name(f".{path.name}")
+            write_rows(hidden, self._name, rows)
+            os.utime(hidden, (self._files, self._files))
+            hidden.rename(path)
 
     def stream(self) -> DataFrame:
         """A new stream over the table."""

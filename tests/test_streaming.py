@@ -71,6 +71,21 @@ def test_request_monitor(spark, odd_data, path, run_with_a_stop):
     assert_rows(requests.traffic_table(spark, path).read(), expected)
 
 
+def test_a_running_stream_takes_in_files_that_arrive_later(spark, odd_data, tmp_path, path):
+    rows, inbox = odd_tables()["price_requests"], Inbox(spark, tmp_path, "price_requests")
+    running = requests.start_monitor(inbox.stream(), path, StreamRun(str(tmp_path / "checkpoint"), every="1 second"))
+    try:
+        for part in (rows[:100], rows[100:]):
+            inbox.deliver(part)
+            # The first wait may end on a poll that began before the file was there.
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    expected = by_definition(odd_data, "stream_request_monitor").fetchall()
+    assert_rows(requests.traffic_table(spark, path).read(), expected)
+
+
 def test_scoring_equals_batch_scoring_and_sets_the_rest_aside(spark, odd_data, tmp_path, path, run_with_a_stop):
     model_path, rejects_path = str(tmp_path / "model"), str(tmp_path / "rejects")
     model = PriceModel.fit(MarketViews(spark, odd_data).training_rows(), BoostingSettings(trees=2))
