@@ -34,12 +34,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(arguments: argparse.Namespace) -> None:
+    first = arguments.first or ("ingest" if arguments.feed else "clean")
+    if STAGES.index(first) > STAGES.index(arguments.last):
+        _parser().error(f"the {first} stage comes after the {arguments.last} stage")
     workspace = _workspace(arguments)
     deliveries = neighbourhoods = None
     if arguments.feed:
         deliveries = stream_table(workspace.spark, arguments.feed, "feed_files")
         neighbourhoods = read_table(workspace.spark, arguments.feed, "neighbourhoods")
-    first = arguments.first or ("ingest" if arguments.feed else "clean")
     run = MarketRun(workspace, deliveries, neighbourhoods, arguments.box, BoostingSettings(trees=arguments.trees))
     for stage, report in run.run(first, arguments.last).items():
         print(stage)

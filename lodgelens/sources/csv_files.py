@@ -89,7 +89,7 @@ def discover_layouts(spark: SparkSession, paths: Sequence[str], csv_format: CsvF
         .select(
             "_metadata.file_path",
             F.when(F.col("value").contains(telltale), F.col("value")).otherwise("").alias("line"),
-            F.monotonically_increasing_id().alias("position"),
+            F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position"),
             F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 0 AS quotes_closed"""),
         )
     )

@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lodgelens.errors import MissingInputError
+from lodgelens.sources import files
 from lodgelens.sources.schemas import TABLES, ddl
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of an input table."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(_existing_table(spark, data_dir, name))
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with whatever columns it has, for jobs that pass extra ones through."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(_existing_table(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream that picks up each of its files once, oldest first."""
+    _existing_table(spark, data_dir, name)
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -36,3 +39,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _existing_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise MissingInputError(f"No input table at {path}.")
+    return path

@@ -96,6 +96,20 @@ def test_a_stage_without_its_input_says_what_to_run(workspace, stage):
         MarketRun(workspace).run(stage, stage)
 
 
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_a_missing_input_table_is_not_taken_for_an_empty_one(spark, tmp_path, read):
+    with pytest.raises(MissingInputError, match="feed_files.parquet"):
+        read(spark, str(tmp_path), "feed_files")
+
+
+def test_stages_cannot_run_backwards(workspace, capsys):
+    with pytest.raises(ValueError, match="no stretch"):
+        MarketRun(workspace).run("serve", "star")
+    with pytest.raises(SystemExit):
+        main(["run", workspace.root, "--from", "serve", "--to", "star"])
+    assert "comes after" in capsys.readouterr().err
+
+
 def test_the_command_line_runs_on_downloaded_exports(spark, odd_data, tmp_path, capsys):
     tables = odd_tables()
     (tmp_path / "raw").mkdir()
