@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.columns import row_hash
 from lodgelens.sources.scratch import checkpointed
 
 # As a hash table, this many rows of a key and a few numbers take about 300 MB.
@@ -31,20 +32,37 @@ def lookup_join(
     """Join `rows` to a narrow `lookup` without gathering a frequent key in one task.
 
     A lookup counted at `broadcast_rows` or fewer is broadcast, and `rows` is not shuffled at all.
-    Beyond that, frequent keys are salted into pieces of about `rows_per_task` rows and only their
-    lookup rows are copied. `how` is `inner`, `left`, `left_semi` or `left_anti`. A caller that has
-    already counted the lookup passes `lookup_rows`.
+    Beyond that, this is a `salted_join`. `how` is `inner`, `left`, `left_semi` or `left_anti`. A caller
+    that has already counted the lookup passes `lookup_rows`.
     """
-    join = _null_safe_join if match_nulls else _plain_join
-    if (lookup.count() if lookup_rows is None else lookup_rows) <= broadcast_rows:
-        return join(rows, F.broadcast(lookup), keys, how)
+    if (lookup.count() if lookup_rows is None else lookup_rows) > broadcast_rows:
+        return salted_join(rows, lookup, keys, how, match_nulls=match_nulls, rows_per_task=rows_per_task)
+    return (_null_safe_join if match_nulls else _plain_join)(rows, F.broadcast(lookup), keys, how)
+
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    match_nulls: bool = False,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Shuffle both sides, with the frequent keys of `rows` cut into pieces of about `rows_per_task` rows.
+
+    Only the lookup rows of those keys are copied.
+    """
+    join = _null_safe_join if match_nulls else _plain_join
+    # The hash spreads the rows of one input partition, and the partition number spreads equal rows.
+    # Unlike a random salt, both are the same when a lost task runs again.
+    scatter = F.xxhash64(F.spark_partition_id(), row_hash(rows))
     frequent = F.broadcast(_frequent_keys(rows, keys, rows_per_task))
     rows, lookup = join(rows, frequent, keys, "left"), join(lookup, frequent, keys, "left")
-    splits = F.coalesce("_splits", F.lit(1))
-    # Unlike a random salt, the partition number is the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % splits).drop("_splits")
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1))).drop("_splits")
+    salt = F.when(F.col("_splits").isNotNull(), F.pmod(scatter, "_splits").cast("int")).otherwise(0)
+    salts = F.sequence(F.lit(0), F.coalesce("_splits", F.lit(1)) - 1)
+    salted = rows.withColumn("_salt", salt).drop("_splits")
+    copies = lookup.withColumn("_salt", F.explode(salts)).drop("_splits")
     # Spark estimates sizes from compressed files and ignores the copying, so it might broadcast after all.
     return join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
