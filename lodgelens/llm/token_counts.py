@@ -8,6 +8,7 @@ lattice and no backtracking. Texts are not shuffled.
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from operator import itemgetter
@@ -45,7 +46,8 @@ class UnigramVocabulary:
         ids = range(model.get_piece_size())
         special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
         ordinary = (piece for piece in ids if not any(test(piece) for test in special))
-        return cls({model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}, any(map(model.is_byte, ids)))
+        scores = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
+        return cls(scores, byte_fallback=any(map(model.is_byte, ids)))
 
 
 class TokenCounter(dict):
@@ -60,16 +62,19 @@ class TokenCounter(dict):
         self._alphabet = frozenset(piece for piece in vocabulary.scores if len(piece) == 1)
         self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = vocabulary.byte_fallback
+        # No piece of an ordinary vocabulary reaches over the first space after a word, so words count apart.
+        spans_words = any(WORD_START in piece.lstrip(WORD_START) for piece in vocabulary.scores)
+        self._word_border = re.compile("(?!)" if spans_words or WORD_START not in self._alphabet else " (?<=[^ ] )")
         # The recurrence looks back no further than the longest piece, so a ring serves words of any length.
         self._best = [None] * (max(map(len, vocabulary.scores)) + 1)
 
     def count(self, text: bytes) -> int:
-        """The number of tokens in a UTF-8 text. A word starts at the text's beginning and at each space."""
-        words = text.decode(errors="replace").replace(WORD_START, " ").split(" ") if text else ()
+        """The number of tokens in a UTF-8 text, read with `WORD_START` at its beginning and for each space."""
+        words = self._word_border.split(text.decode(errors="replace").replace(WORD_START, " ")) if text else ()
         return sum(map(self.__getitem__, words))
 
     def __missing__(self, word: str) -> int:
-        tokens = self._viterbi(WORD_START + word)
+        tokens = self._viterbi(WORD_START + word.replace(" ", WORD_START))
         if len(word) <= LONGEST_CACHED_WORD:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -106,7 +111,8 @@ def with_token_count(docs: DataFrame, vocabulary: UnigramVocabulary, text: str =
     """Add `n_tokens`, the length of each whole text's best segmentation into the vocabulary's pieces.
 
     Of segmentations with equal scores, that whose last piece is longest wins, at every position. This
-    is the rule of SentencePiece and of the `tokenizers` library. No Unicode normalisation is applied.
+    is the rule of SentencePiece and of the `tokenizers` library. Scores add up in double precision, as in the
+    latter. No Unicode normalisation is applied.
 
     A null or empty text has 0 tokens, and a malformed byte counts as U+FFFD. Every row stays, repeated
     ones too, and an empty table gives an empty one. A column named `n_tokens` is replaced.
