@@ -26,8 +26,8 @@ Weights = Mapping[str | None, float]
 MAX_SOURCES = 100_000
 # The documents of one source and length are split over 2 ** SLICE_BITS ranges of their seeded hash.
 SLICE_BITS = 9
-# The knapsack fills a budget of this many times a source's longest document.
-KNAPSACK_DOCUMENTS = 4
+# The knapsack fills this many times a source's longest document, and the larger amounts only if it misses.
+KNAPSACK_DOCUMENTS = (4, 16, 64)
 
 _LENGTH = ["source", "size"]
 _SLICE = [*_LENGTH, "slice"]
@@ -55,19 +55,16 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
 
     The bulk is an equal share of every length, which keeps their distribution and bounds the knapsack's table.
     """
+    unit = int(np.gcd.reduce(lengths))
+    lengths, budget = lengths // unit, (budget + (unit - 1) // 2) // unit
     random = np.random.default_rng(seed)
-    bulk = max(0, budget - KNAPSACK_DOCUMENTS * int(lengths.max()))
-    shares = counts * (bulk / (lengths @ counts))
-    taken = shares.astype(np.int64)
-    missing = bulk - lengths @ taken
-    partial = np.flatnonzero(shares > taken)
-    for length in partial[np.argsort(random.random(len(partial)) / (shares - taken)[partial])]:
-        if lengths[length] <= missing:
-            taken[length] += 1
-            missing -= lengths[length]
-
     order = random.permutation(len(lengths))
-    taken[order] += bounded_knapsack(lengths[order], (counts - taken)[order], budget - int(lengths @ taken))
+    for documents in KNAPSACK_DOCUMENTS:
+        bulk = max(0, budget - documents * int(lengths.max()))
+        taken = _even_share(lengths, counts, bulk, random)
+        taken[order] += bounded_knapsack(lengths[order], (counts - taken)[order], budget - int(lengths @ taken))
+        if lengths @ taken == budget or not bulk:
+            break
     return taken
 
 
@@ -174,6 +171,19 @@ def _quotas(slices: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return slices.join(fitted, _LENGTH).select(*_SLICE, (F.col("taken") - before).alias("quota")).where("quota > 0")
 
 
+def _even_share(lengths: np.ndarray, counts: np.ndarray, tokens: int, random: np.random.Generator) -> np.ndarray:
+    """About the same share of each length, for just under `tokens`. A larger fraction is likelier to round up."""
+    shares = counts * (tokens / (lengths @ counts))
+    taken = shares.astype(np.int64)
+    missing = tokens - lengths @ taken
+    partial = np.flatnonzero(shares > taken)
+    for at in partial[np.argsort(random.random(len(partial)) / (shares - taken)[partial])]:
+        if lengths[at] <= missing:
+            taken[at] += 1
+            missing -= lengths[at]
+    return taken
+
+
 def _bundles(count: int) -> Iterator[int]:
     """Split a count into 1, 2, 4, ... and a rest, of which every number up to it is a sum."""
     size = 1
