@@ -17,7 +17,9 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view("<u8")
 
 
-def lanes_within(planes: np.ndarray, probes: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int) -> np.ndarray:
+def lanes_within(
+    planes: np.ndarray, probes: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int
+) -> np.ndarray:
     """For each probe, those of the given `lanes` of its block whose fingerprints differ in at most `radius` bits.
 
     A lane's counter has one digit in each of a few words, and starts so that it overflows just beyond the
@@ -52,7 +54,8 @@ def near_pairs(fingerprints: np.ndarray, firsts: np.ndarray, radius: int) -> tup
     skipped_below = np.maximum(firsts[rows] - blocks * LANES, 0).astype(np.uint64)
     skipped_above = np.maximum((blocks + 1) * LANES - rows, 0).astype(np.uint64)
     lanes = (_ALL << skipped_below) & (_ALL >> skipped_above)
-    hits, hit_lanes = np.nonzero(_bits_of(lanes_within(bit_planes(fingerprints), fingerprints[rows], blocks, lanes, radius)))
+    near = lanes_within(bit_planes(fingerprints), fingerprints[rows], blocks, lanes, radius)
+    hits, hit_lanes = np.nonzero(_bits_of(near))
     return rows[hits], blocks[hits] * LANES + hit_lanes
 
 

@@ -60,7 +60,7 @@ class Codec:
         """The token ids of a text."""
         ids, start = array("i"), 0
         while start < len(text):
-            cut = self._safe_cut.search(text, start + self._segment_chars) if len(text) - start > self._segment_chars else None
+            cut = self._safe_cut.search(text, start + self._segment_chars)
             end = cut.start() if cut else len(text)
             ids.fromlist(self._encode_segment(text[start:end]))
             start = end

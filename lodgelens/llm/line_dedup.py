@@ -97,8 +97,9 @@ def _lines_sharing_a_half(firsts: DataFrame, packed: DataFrame, lines: Column) -
     """The place and text of each distinct line that has a half in common with another of about its length."""
     halves = firsts.select(*_PLACE, F.posexplode("halves").alias("slot", "context"))
     places = _with_shared_context(halves.withColumn("extra", F.expr("slot DIV 2")))
-    wanted = let(lines, lambda split: F.transform("line_nos", lambda no: F.struct(no.alias("line_no"), split[no].alias("line"))))
-    return _line_numbers(places).join_to(packed, DOCUMENT_KEY).select(*DOCUMENT_KEY, F.inline(wanted))
+    wanted = let(lines, lambda split: F.transform("line_nos", lambda number: F.struct(number, split[number])))
+    holders = _line_numbers(places).join_to(packed, DOCUMENT_KEY)
+    return holders.select(*DOCUMENT_KEY, F.inline(wanted).alias("line_no", "line"))
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:

@@ -75,8 +75,8 @@ class CurveIndex:
         both = items.union(queries)
         precision = "float32" if dict(both.dtypes)["vector"] == "array<float>" else "float64"
         dimension = both.agg(F.max(F.size("vector"))).first()[0]
-        sample = bounded_sample(items, settings.fit_rows, settings.seed).toArrow()
-        curves = Curves.fit(_matrix(sample["vector"].combine_chunks(), dimension), settings.curves, settings.axes, settings.seed)
+        sample = _sample(items, settings.fit_rows, settings.seed, dimension)
+        curves = Curves.fit(sample.vectors, settings.curves, settings.axes, settings.seed)
 
         place = partial(_entries, curves=curves, dimension=dimension, precision=precision)
         entries = items.mapInArrow(partial(place, are_items=True), _ENTRIES)
@@ -84,8 +84,7 @@ class CurveIndex:
         ordered = entries.repartitionByRange(*_ENTRY_ORDER).sortWithinPartitions(*_ENTRY_ORDER)
         blocks = ordered.mapInArrow(partial(_pack_blocks, block_rows=settings.block_rows), _BLOCKS)
 
-        drawn = bounded_sample(queries, settings.probe_queries, settings.seed).toArrow()
-        probes = Block(drawn["id"].to_numpy(), np.zeros(len(drawn)), _matrix(drawn["vector"].combine_chunks(), dimension))
+        probes = _sample(queries, settings.probe_queries, settings.seed, dimension)
         return cls(_with_global_positions(blocks), probes, precision, settings)
 
     def search(self, k: int, window: int, skip_own_id: bool = True) -> DataFrame:
@@ -100,7 +99,7 @@ class CurveIndex:
         return _merged(ordered.mapInArrow(search, LISTS_SCHEMA), k)
 
     def calibrate(self, k: int, recall: float, skip_own_id: bool = True) -> Calibration:
-        """The narrowest window, of at least 2 `k`, in which the probe queries find `recall` of their true neighbours."""
+        """The narrowest window from 2 `k` up in which the probe queries find `recall` of their true neighbours."""
         search = partial(_search_all, probes=self.probes, precision=self.precision, k=k, skip_own_id=skip_own_id)
         truth = _merged(self.blocks.where("is_item AND curve = 0").mapInArrow(search, LISTS_SCHEMA), k)
         places = self.blocks.select("curve", "is_item", "first", F.inline(F.arrays_zip("ids", "offsets")))
@@ -165,7 +164,8 @@ def _with_global_positions(blocks: DataFrame) -> DataFrame:
     items = F.sum(F.when(F.col("is_item"), F.col("last") - F.col("first") + 1).otherwise(0))
     parts, counts, curves = zip(*sorted(blocks.groupBy("part").agg(items, F.max("curve")).collect()), strict=True)
     per_curve = F.lit(sum(counts) // (curves[-1] + 1)).cast("long")
-    starts = small_table(blocks.sparkSession, zip(parts, accumulate(counts, initial=0), strict=False), "part int, start long")
+    items_before = zip(parts, accumulate(counts, initial=0), strict=False)
+    starts = small_table(blocks.sparkSession, items_before, "part int, start long")
     return blocks.join(F.broadcast(starts), "part").withColumns(
         {
             "first": F.col("first") + F.col("start"),
@@ -181,6 +181,11 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
     return ordered.mapInArrow(partial(merge_lists, k=k), RANKS_SCHEMA)
 
 
+def _sample(rows: DataFrame, size: int, seed: int, dimension: int) -> Block:
+    drawn = bounded_sample(rows, size, seed).toArrow()
+    return Block(drawn["id"].to_numpy(), np.zeros(len(drawn)), _matrix(drawn["vector"].combine_chunks(), dimension))
+
+
 def _matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), dimension))
     filled = np.arange(dimension) < vectors.value_lengths().to_numpy()[:, None]

@@ -50,7 +50,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     return scanned.select(
         "doc_id",
@@ -74,7 +75,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the unigram tokens of every document."""
-    return token_counts.with_token_count(_documents(spark, data_dir), recipe.unigram_vocabulary()).select("doc_id", "n_tokens")
+    counted = token_counts.with_token_count(_documents(spark, data_dir), recipe.unigram_vocabulary())
+    return counted.select("doc_id", "n_tokens")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ NAME_PARTS = (
     "parse path policy project property provider query queue read record request response result schema search "
     "server service session set size source status stream string system table task test thread time type "
     "update user util value version view window worker write"
-).split()
+)
 
 # States are the ASCII codes from `*` to `z`. The first stands for the start and for any character outside them.
 _FIRST_CODE, _STATES = ord("*"), ord("z") - ord("*") + 1
@@ -68,7 +68,8 @@ class RandomnessModel:
             leaving[label, step // _STATES] += n
 
         def log_probability(label: bool, step: int) -> float:
-            return math.log2((counts[label, step] + _SMOOTHING) / (leaving[label, step // _STATES] + _SMOOTHING * _STATES))
+            alternatives = leaving[label, step // _STATES] + _SMOOTHING * _STATES
+            return math.log2((counts[label, step] + _SMOOTHING) / alternatives)
 
         return cls([round(log_probability(True, step) - log_probability(False, step), 3) for step in range(_STATES**2)])
 
@@ -88,7 +89,8 @@ def labelled_strings(docs: DataFrame, text: str = "text", max_documents: int = S
     words = bounded_sample(docs, max_documents).select(F.explode(found).alias("word")).distinct()
 
     word, number = F.col("word"), F.pmod(F.xxhash64("word"), 10**8).cast("string")
-    first, last = (F.lit(NAME_PARTS)[F.pmod(F.hash(word, F.lit(draw)), len(NAME_PARTS))] for draw in (1, 2))
+    parts = F.split(F.lit(NAME_PARTS), " ")
+    first, last = (parts[F.pmod(F.hash(word, F.lit(draw)), F.size(parts))] for draw in (1, 2))
     styles = F.array(
         F.concat(first, F.initcap(word), F.initcap(last)),
         F.concat(F.initcap(first), F.initcap(last), F.initcap(word)),
@@ -134,7 +136,8 @@ def scan(docs: DataFrame, model: RandomnessModel, text: str = "text", min_bits:
     def spans_of(kind: str) -> Column:
         matches = _matches(or_empty(column(text)), PATTERNS.get(kind, TOKEN))
         passing = F.filter(matches, tests[kind]) if kind in tests else matches
-        return F.transform(passing, lambda match: F.struct(match["start"], F.lit(KINDS.index(kind)), match["end"]).cast(_SPAN))
+        order = F.lit(KINDS.index(kind))
+        return F.transform(passing, lambda match: F.struct(match["start"], order, match["end"]).cast(_SPAN))
 
     return docs.withColumn("secrets", let(F.sort_array(F.concat(*map(spans_of, KINDS))), _findings))
 
@@ -142,12 +145,13 @@ def scan(docs: DataFrame, model: RandomnessModel, text: str = "text", min_bits:
 def _matches(text: Column, pattern: str) -> Column:
     """The `value`, `start` and `end` of each match, from the lengths of the matches and of the gaps between."""
 
+    def match(value: Column, end: Column) -> Column:
+        return F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"))
+
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), operator.add)
-        return F.zip_with(
-            values, ends, lambda value, end: F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"))
-        )
+        return F.zip_with(values, ends, match)
 
     values = F.regexp_extract_all(text, F.lit(pattern), 0)
     return let(values, lambda found: F.when(F.size(found) > 0, located(found)).otherwise(F.array()))

@@ -67,7 +67,7 @@ def near_duplicate_groups(
     empty one, and other columns are not read.
     """
     members = _with_leaders(pack_documents(docs, doc_id, text), shingle_words, max_distance, doc_id, text)
-    return members.select(F.col("member.doc_id").alias(doc_id), "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    return members.select("member.doc_id", "fingerprint", "leader.doc_id").toDF(doc_id, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -106,7 +106,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_rows: i
         raise ValueError(f"max_distance must be from 0 to {BITS - 2}.")
     distinct = stored(fingerprints.select("fingerprint").distinct())
     buckets = _small_buckets(distinct, max_distance, max(bucket_rows, 2 ** (max_distance + 1)))
-    ordered = buckets.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "fingerprint").select(*_BUCKET, "fingerprint")
+    order = [*_BUCKET, "fingerprint"]
+    ordered = buckets.select(*order).repartition(*_BUCKET).sortWithinPartitions(*order)
     return ordered.mapInArrow(partial(_link_buckets, radius=max_distance), "a long, b long")
 
 

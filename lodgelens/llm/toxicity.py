@@ -28,10 +28,14 @@ from lodgelens.sources import files
 THRESHOLD = 0.5
 WINDOW_CHARS = 1 << 18
 
+# The Unicode categories of punctuation, spaces and control characters, all of which are read as a space.
+_SEPARATORS = "PZC"
 _SPACE = ord(" ")
 _BASIC_PLANE = 1 << 16
 _GOLDEN_RATIO = 0x9E3779B1
 _SIEVE_SHIFT = 12
+# The first field of an MLlib vector in its stored form.
+_SPARSE = 0
 
 
 @dataclass(frozen=True)
@@ -74,9 +78,10 @@ class NGramReader:
     def __init__(self, sizes: Sequence[int], features: Sequence[int] = ()) -> None:
         self._sizes = sizes
         characters = map(chr, range(_BASIC_PLANE))
-        folded = (" " if unicodedata.category(character)[0] in "PZC" else character.lower()[0] for character in characters)
+        folded = (" " if unicodedata.category(one)[0] in _SEPARATORS else one.lower()[0] for one in characters)
         self._folded = np.fromiter(map(ord, folded), np.uint32)
         self._features = np.array(features, np.uint32)
+        # Most n-grams are no feature. A table of the features' leading bits discards them before any sorting.
         self._sieve = np.zeros(1 << (32 - _SIEVE_SHIFT), bool)
         self._sieve[self._features >> _SIEVE_SHIFT] = True
 
@@ -135,13 +140,16 @@ def fit(
 
         def sparse_vector(value: bytes) -> tuple:
             present = reader.present(value)
-            return 0, len(features), present, scale[present]
+            return _SPARSE, len(features), present, scale[present]
 
         return sparse_vector
 
-    vectors = examples.select(F.col("label").cast("double"), per_text(F.col("text"), VectorUDT(), prepare).alias("features"))
+    vector = per_text(F.col("text"), VectorUDT(), prepare)
+    vectors = examples.select(F.col("label").cast("double"), vector.alias("features"))
     # Standardising would undo the scaling by the ratios.
-    learner = LogisticRegression(regParam=settings.penalty / total, standardization=False, maxIter=settings.max_iterations)
+    learner = LogisticRegression(
+        regParam=settings.penalty / total, standardization=False, maxIter=settings.max_iterations
+    )
     fitted = learner.fit(stored(vectors))
     return ToxicityModel(sizes, features, (fitted.coefficients.toArray() * scale).tolist(), fitted.intercept)
 
@@ -183,7 +191,8 @@ def _examples(
     docs: DataFrame, labels: DataFrame, settings: TrainingSettings, doc_id: str, text: str, label: str
 ) -> DataFrame:
     marks = labels.select(column(doc_id).alias("id"), column(label).cast("boolean").alias("label")).dropna()
-    drawn = bounded_sample(marks.groupBy("id").agg(F.max("label").alias("label")), settings.max_training_rows, settings.seed)
+    marks = marks.groupBy("id").agg(F.max("label").alias("label"))
+    drawn = bounded_sample(marks, settings.max_training_rows, settings.seed)
     labelled = Lookup.of(drawn).join_to(docs.select(column(doc_id).alias("id"), column(text).alias("text")), ["id"])
     return labelled.select("text", "label", F.md5("text").alias("digest")).dropDuplicates(["digest", "label"])
 

@@ -108,7 +108,7 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     stem = f"{files.qualified(chunks.sparkSession, folder)}/{uuid.uuid4().hex[:12]}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+        slices = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
         rows = (row for part in slices for row in part.to_pylist())
         for archive in write_files(rows, f"{stem}-{TaskContext.get().partitionId():06d}", file_bytes):
             yield pa.RecordBatch.from_pylist([archive])

@@ -85,7 +85,7 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
         http_head = _read_head(stream, min(length, MAX_HEAD_BYTES))
         length -= len(http_head)
 
-    record = {"record_id": fields.get("WARC-Record-ID"), "fields": fields, "http_head": http_head}
+    record = {"record_id": fields.get("WARC-Record-ID"), "fields": list(fields.items()), "http_head": http_head}
     digest, done = hashlib.sha1(usedforsecurity=False), 0
     for number in count():
         wanted = min(chunk_bytes, length - done)
