@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgelens.errors import MissingInputError
 from lodgelens.operators.clustering import KMeansSettings
 from lodgelens.pricing import validation
-from lodgelens.pricing.model import DEFAULT_BOOSTING, FEATURES, BoostingSettings, PriceModel
+from lodgelens.pricing.model import DEFAULT_BOOSTING, BoostingSettings, PriceModel, TrainingSet
 from lodgelens.segments import reports
 from lodgelens.segments.model import DEFAULT_KMEANS, SegmentModel
 from lodgelens.session import run_concurrently
@@ -58,35 +58,30 @@ def train_price_model(
 
     Returns the metrics as one row, with errors in currency. `baseline_mae` is that of always guessing the mean.
     """
-    spark = workspace.spark
-    size, mean_price = rows.agg(F.count("*"), F.avg("price")).first()
-    metrics = dict.fromkeys(_METRICS)
-    metrics |= {"training_rows": size, "features": ",".join(FEATURES), "folds": validation.FOLDS}
+    training = TrainingSet.of(validation.with_fold(rows))
 
     def cross_validate() -> dict[str, float]:
-        errors = validation.fold_errors(validation.held_out_predictions(rows, settings))
+        errors = validation.fold_errors(validation.held_out_predictions(rows, settings, training=training))
         return errors.selectExpr("avg(mae) AS cv_mae", "avg(rmse) AS cv_rmse").first().asDict()
 
-    def fit_and_save() -> dict[str, float]:
-        PriceModel.fit(rows, settings).save(spark, workspace.price_model)
-        # The figures describe the stored copy, which is the one that will answer requests.
-        model = PriceModel.load(spark, workspace.price_model)
-        workspace.models.write("feature_importance", model.importances(spark))
-        errors = model.predict(rows).agg(
-            F.expr("avg(abs(predicted_price - price)) AS train_mae"),
-            F.avg(F.abs(F.col("price") - mean_price)).alias("baseline_mae"),
-        )
-        return errors.first().asDict()
-
-    if size:
-        held_out, fitted = run_concurrently(spark, cross_validate, fit_and_save)
-        metrics |= held_out | fitted
-    else:
-        logger.warning("There are no training rows, so no new price model is saved")
-    files.write_json(spark, workspace.price_metrics, metrics)
+    held_out, fitted = run_concurrently(
+        workspace.spark, cross_validate, lambda: _publish_model(workspace, PriceModel.fit(training, settings), rows)
+    )
+    files.write_json(workspace.spark, workspace.price_metrics, fitted | held_out | {"folds": validation.FOLDS})
     return load_price_metrics(workspace)
 
 
+def tune_price_model(workspace: Workspace, rows: DataFrame, base: BoostingSettings = DEFAULT_BOOSTING) -> DataFrame:
+    """Try other depths and rates, and make the best, refitted on all `rows`, the model that answers requests.
+
+    Stores and returns the scores of all settings. The stored metrics follow the new model, without cross-validation.
+    """
+    best, scores = validation.tune(rows, base)
+    metrics = _publish_model(workspace, PriceModel.fit(rows, best), rows)
+    files.write_json(workspace.spark, workspace.price_metrics, metrics)
+    return workspace.models.write("tuning_scores", scores)
+
+
 def load_price_metrics(workspace: Workspace) -> DataFrame:
     """The row of metrics that `train_price_model` stored."""
     metrics = files.read_json(workspace.spark, workspace.price_metrics)
@@ -103,3 +98,24 @@ def segment_listings(workspace: Workspace, rows: DataFrame, settings: KMeansSett
     workspace.models.write("segment_points", reports.chart_points(members))
     reports.save_profiles(reports.profiles(members), workspace.segment_profiles)
     return reports.load_profiles(workspace.spark, workspace.segment_profiles)
+
+
+def _publish_model(workspace: Workspace, model: PriceModel, rows: DataFrame) -> dict[str, object]:
+    """Save a model of `rows` with its importances, and return the metrics that need no other fit."""
+    spark = workspace.spark
+    size, mean_price = rows.agg(F.count("*"), F.avg("price")).first()
+    metrics = dict.fromkeys(_METRICS) | {"training_rows": size, "features": ",".join(model.features)}
+    if not size:
+        logger.warning("There are no training rows, so no new price model is saved")
+        return metrics
+
+    model.save(spark, workspace.price_model)
+    logger.info("Saved the price model to %s", workspace.price_model)
+    # The figures describe the stored copy, which is the one that will answer requests.
+    stored = PriceModel.load(spark, workspace.price_model)
+    workspace.models.write("feature_importance", stored.importances(spark))
+    errors = stored.predict(rows).agg(
+        F.expr("avg(abs(predicted_price - price)) AS train_mae"),
+        F.avg(F.abs(F.col("price") - mean_price)).alias("baseline_mae"),
+    )
+    return metrics | errors.first().asDict()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.errors import MissingInputError
@@ -15,9 +15,6 @@ from lodgelens.sources import files
 from lodgelens.sources.tables import small_table
 
 FEATURES = ("latitude", "longitude", "accommodates", "bedrooms", "beds")
-COORDINATES = ("latitude", "longitude")
-# About 100 m, which is roughly how far platforms blur a listing's position.
-COORDINATE_STEPS_PER_DEGREE = 1000
 
 _TREES = "trees"
 _FEATURE_LIST = f"{_TREES}/features.json"
@@ -29,7 +26,7 @@ class BoostingSettings:
 
     `learning_rate` is the share of the remaining residual that each tree after the first removes.
     MLlib does not shrink the values of small leaves, so `min_leaf_rows` keeps a single odd listing from
-    setting the price around it. A tiny market gets smaller leaves, of a twentieth of its rows.
+    setting the price around it.
     """
 
     trees: int = 100
@@ -43,59 +40,84 @@ class BoostingSettings:
 DEFAULT_BOOSTING = BoostingSettings()
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Training rows, stored once in the learner's form for any number of fits.
+
+    Under squared loss, rows with identical features act exactly like one of the `points` with their mean
+    label and their count as its weight. Rows that have a `fold` are merged within it only.
+    """
+
+    points: DataFrame
+    features: list[str]
+    rows_per_fold: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
+        """Prepare to learn `log_price` from the unchanged values of `features`."""
+        rows = rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
+        identity, sizes = [*features, "fold"], dict(rows.groupBy("fold").count().collect())
+        points = rows.groupBy(*identity).agg(F.avg("log_price").alias("label"), F.count("*").alias("copies"))
+        return cls(learner_input(points, sum(sizes.values()), features, identity), list(features), sizes)
+
+    def without(self, fold: int) -> TrainingSet:
+        """The rows of all other folds."""
+        return TrainingSet(self.points.where(F.col("fold") != fold), self.features, self.rows_per_fold | {fold: 0})
+
+
 @dataclass(frozen=True)
 class PriceModel:
-    """Trees for the logarithm of the price, and the ordered features that they read."""
+    """Trees for the logarithm of the price, and the ordered features that they read.
+
+    A model fitted on no rows has no `trees`. It predicts null, finds no feature important and cannot be saved.
+    """
 
-    trees: GBTRegressionModel
+    trees: GBTRegressionModel | None
     features: list[str]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING, features: Sequence[str] = FEATURES
-    ) -> PriceModel:
-        """Learn `log_price` from training rows.
-
-        Under squared loss, rows with equal inputs act exactly like one row with their mean label and
-        their count as its weight. Boosting passes over its input once per tree level, so the rows are
-        reduced first: what is left is bounded by the city's area, not by the number of listings.
-        """
-        cells = rows.groupBy(*(_model_input(name).alias(name) for name in features)).agg(
-            F.avg("log_price").alias("label"), F.count("*").alias("copies")
-        )
-        size, total_rows = cells.agg(F.count("*"), F.sum("copies")).first()
-        if size == 0:
-            raise ValueError("There are no training rows: no listing has all three capacities and a calendar.")
+    def fit(cls, rows: DataFrame | TrainingSet, settings: BoostingSettings = DEFAULT_BOOSTING) -> PriceModel:
+        """Learn `log_price` from training rows."""
+        training = rows if isinstance(rows, TrainingSet) else TrainingSet.of(rows)
+        total_rows = sum(training.rows_per_fold.values())
+        if not total_rows:
+            return cls(None, training.features)
+        # MLlib takes the least weight of a leaf as a share of all rows, and only one below a half.
+        fills_two_leaves = total_rows >= 2 * settings.min_leaf_rows
         learner = GBTRegressor(
             featuresCol=VECTOR,
             weightCol="copies",
             predictionCol="_log_prediction",
             maxIter=settings.trees,
-            maxDepth=settings.max_depth,
+            maxDepth=settings.max_depth if fills_two_leaves else 0,
             # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
             stepSize=settings.learning_rate / 2,
-            minWeightFractionPerNode=min((settings.min_leaf_rows - 0.5) / total_rows, 1 / 20),
+            minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / total_rows if fills_two_leaves else 0.0,
             maxBins=settings.max_bins,
             seed=settings.seed,
             # Every task carries all trees grown since the last checkpoint.
             checkpointInterval=4,
         )
-        return cls(learner.fit(learner_input(cells, size, features, identity=features)), list(features))
+        return cls(learner.fit(training.points), training.features)
 
     def predict(self, rows: DataFrame, name: str = "predicted_price") -> DataFrame:
         """Add the exponentiated prediction, without bias correction. No feature may be null."""
-        inputs = {f"_input_{feature}": _model_input(feature) for feature in self.features}
-        scored = self.trees.transform(with_vector(rows.withColumns(inputs), list(inputs)))
+        if self.trees is None:
+            return rows.withColumn(name, F.lit(None).cast("double"))
+        scored = self.trees.transform(with_vector(rows, self.features))
         return scored.select(*rows.columns, F.exp("_log_prediction").alias(name))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain summed over all splits, with `place` 1 for the least important."""
-        shares = sorted(zip(self.trees.featureImportances.toArray().tolist(), self.features, strict=True))
+        gains = [0.0] * len(self.features) if self.trees is None else self.trees.featureImportances.toArray().tolist()
+        shares = sorted(zip(gains, self.features, strict=True))
         rows = [(feature, share, place) for place, (share, feature) in enumerate(shares, start=1)]
         return small_table(spark, rows, "feature string, importance double, place int")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, replacing an earlier one. The feature list goes last and marks it as complete."""
+        if self.trees is None:
+            raise ValueError("There are no training rows: no listing has all three capacities and a calendar.")
         self.trees.write().overwrite().save(f"{path}/{_TREES}")
         files.write_json(spark, f"{path}/{_FEATURE_LIST}", self.features)
 
@@ -106,7 +128,3 @@ class PriceModel:
         if features is None:
             raise MissingInputError(f"No saved price model at {path}; run the learn stage first.")
         return cls(GBTRegressionModel.load(f"{path}/{_TREES}"), features)
-
-
-def _model_input(feature: str) -> Column:
-    return F.rint(F.col(feature) * COORDINATE_STEPS_PER_DEGREE) if feature in COORDINATES else F.col(feature)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.plans.learn import tune_price_model
 from lodgelens.pricing import reports, requests, validation
 from lodgelens.pricing.model import FEATURES, PriceModel
 from lodgelens.sources.workspace import Workspace
@@ -27,7 +28,8 @@ def price_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every training row with a model that was saved with its feature list and loaded again."""
     rows = MarketViews(spark, data_dir).training_rows()
-    return _saved_model(rows).predict(rows).select("listing_id", "price", "predicted_price")
+    model = PriceModel.fit(rows) if rows.isEmpty() else _saved_model(rows)
+    return model.predict(rows).select("listing_id", "price", "predicted_price")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +56,7 @@ def price_model_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try other tree depths and learning rates, then refit the best on all rows and save it."""
-    rows = MarketViews(spark, data_dir).training_rows()
-    best, scores = validation.tune(rows)
-    PriceModel.fit(rows, best).save(spark, Workspace.scratch(spark).price_model)
-    return scores
+    return tune_price_model(Workspace.scratch(spark), MarketViews(spark, data_dir).training_rows())
 
 
 def validate_scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

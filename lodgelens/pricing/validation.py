@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.statistics import prediction_errors
 from lodgelens.operators.combining import union_all
-from lodgelens.pricing.model import DEFAULT_BOOSTING, BoostingSettings, PriceModel
+from lodgelens.pricing.model import DEFAULT_BOOSTING, BoostingSettings, PriceModel, TrainingSet
 from lodgelens.session import map_concurrently
 from lodgelens.sources.tables import small_table
 
@@ -31,21 +31,26 @@ def with_fold(rows: DataFrame, folds: int = FOLDS, seed: int = FOLD_SEED) -> Dat
 
 
 def held_out_predictions(
-    rows: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING, folds: int = FOLDS
+    rows: DataFrame,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+    folds: int = FOLDS,
+    training: TrainingSet | None = None,
 ) -> DataFrame:
     """Add each row's `fold` and two guesses made from the other folds only, which are fitted side by side.
 
     `predicted_price` is their model's and `baseline_price` their mean. Both are null if they are empty.
+    A caller that has prepared the rows `with_fold` already passes that `training` set.
     """
     folded = with_fold(rows, folds)
     totals = folded.groupBy("fold").agg(F.count("*").alias("n"), F.sum("price").alias("price")).collect()
     if len(totals) < 2:
         return folded.selectExpr("*", "double(NULL) AS predicted_price", "double(NULL) AS baseline_price")
+    training = training or TrainingSet.of(folded)
 
     def predict_fold(fold: int) -> DataFrame:
         others = [total for total in totals if total.fold != fold]
         mean_price = sum(total.price for total in others) / sum(total.n for total in others)
-        model = PriceModel.fit(folded.where(F.col("fold") != fold), settings)
+        model = PriceModel.fit(training.without(fold), settings)
         return model.predict(folded.where(F.col("fold") == fold)).withColumn("baseline_price", F.lit(mean_price))
 
     return union_all(map_concurrently(rows.sparkSession, predict_fold, sorted(total.fold for total in totals)))
@@ -100,10 +105,11 @@ def tune(
     Ties go to the smaller depth, then the smaller rate.
     """
     folded = with_fold(rows)
+    training = TrainingSet.of(folded).without(0)
     candidates = [replace(base, max_depth=depth, learning_rate=rate) for depth, rate in sorted(product(depths, rates))]
 
     def score(settings: BoostingSettings) -> Row:
-        predictions = PriceModel.fit(folded.where("fold != 0"), settings).predict(folded)
+        predictions = PriceModel.fit(training, settings).predict(folded)
         return predictions.selectExpr(
             "count(*) AS training_rows",
             "avg(abs(predicted_price - price)) FILTER (WHERE fold != 0) AS fit_mae",

@@ -30,6 +30,7 @@ QUERIES = [
     segments.segment_mix_by_neighbourhood,
     plans.segment_listings,
     plans.train_price_model,
+    plans.full_market_run,
     pricing.kfold_assign,
     pricing.price_model_fit,
     pricing.saved_model_predictions,
@@ -52,9 +53,15 @@ def results(spark, odd_data):
     def short_fit(rows, settings=DEFAULT_BOOSTING):
         return full_fit(rows, replace(settings, trees=3))
 
+    def run(query):
+        result = query(spark, odd_data)
+        frame = result.toPandas()
+        frame.attrs["spark_types"] = result.dtypes
+        return frame
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(PriceModel, "fit", short_fit)
-        frames = map_concurrently(spark, lambda query: query(spark, odd_data).toPandas(), QUERIES)
+        frames = map_concurrently(spark, run, QUERIES)
     return dict(zip(QUERIES, frames, strict=True))
 
 
@@ -141,3 +148,31 @@ def test_all_segment_reports_describe_the_same_assignment(results):
     costs = results[segments.segment_count_sweep].set_index("k").cost
     assert list(costs.index) == [2, 3, 4, 5, 6] and costs.is_monotonic_decreasing
     assert costs[3] == pytest.approx((members.distance**2).sum(), rel=1e-5)
+
+
+def test_the_full_run_lists_an_output_of_every_stage(results, odd_data):
+    outputs = results[plans.full_market_run].set_index("output_name")
+    assert outputs.stage.value_counts().to_dict() == {1: 2, 2: 3, 3: 3, 4: 1, 5: 1, 6: 3, 7: 2}
+    defined = {"raw_listings": "csv_scan", "raw_calendar": "csv_partitioned_scan"}
+    defined |= {"neighbourhood_ranking": "raw_files_to_ranking"}
+    for output, definition in defined.items():
+        assert outputs.row_count[output] == len(by_definition(odd_data, definition).fetchall())
+    assert (outputs.row_count > 0).all()
+
+
+WITHOUT_TRAINING_ROWS = {
+    pricing.price_model_fit: [],
+    pricing.saved_model_predictions: [],
+    pricing.price_surface: [],
+    pricing.feature_importance: [(feature, 0.0, place) for place, feature in enumerate(sorted(FEATURES), start=1)],
+    pricing.price_model_tuning: [
+        (depth, rate, 0, None, None, (depth, rate) == (3, 0.1)) for depth in (3, 6) for rate in (0.1, 0.3)
+    ],
+}
+
+
+@pytest.mark.parametrize("query", WITHOUT_TRAINING_ROWS, ids=lambda query: query.__name__)
+def test_without_training_rows(spark, empty_data, results, query):
+    result = query(spark, empty_data)
+    assert_rows(result, WITHOUT_TRAINING_ROWS[query])
+    assert result.dtypes == results[query].attrs["spark_types"]

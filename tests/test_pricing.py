@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelens import MissingInputError
+from lodgelens.plans.learn import load_price_metrics, tune_price_model
 from lodgelens.pricing import queries, reports, validation
-from lodgelens.pricing.model import FEATURES, BoostingSettings, PriceModel
+from lodgelens.pricing.model import FEATURES, BoostingSettings, PriceModel, TrainingSet
 from lodgelens.pricing.requests import recommend_prices
-from lodgelens.session import run_concurrently
+from lodgelens.session import map_concurrently
 from lodgelens.sources.tables import read_table, small_table
 from lodgelens.star.complete_rows import GROUPINGS
 from lodgelens.star.views import MarketViews
@@ -53,7 +54,8 @@ def test_folds_are_even_in_both_halves_of_the_ids_and_keep_copies_together(spark
 def test_each_later_tree_removes_the_learning_rate_of_the_residual(spark):
     points = [(a, b, 10.0 * a + b) for a in (0, 1) for b in (0, 0, 0, 1)] * 10
     table = small_table(spark, points, "a int, b int, log_price double")
-    fitted = PriceModel.fit(table, BoostingSettings(trees=2, max_depth=1, learning_rate=0.3), ["a", "b"])
+    stumps = BoostingSettings(trees=2, max_depth=1, learning_rate=0.3)
+    fitted = PriceModel.fit(TrainingSet.of(table, ["a", "b"]), stumps)
     # The first stump splits on a and predicts the mean over all copies; the second splits on b.
     expected = [(a, b, 10 * a + 0.25 + 0.3 * (b - 0.25)) for a in (0, 1) for b in (0, 1)]
     assert_rows(fitted.predict(table).select("a", "b", F.ln("predicted_price")).distinct(), expected)
@@ -67,16 +69,25 @@ def test_order_and_partitioning_do_not_change_the_model(rows, model):
 def test_a_saved_model_replaces_the_last_and_predicts_the_same(spark, rows, model, workspace):
     with pytest.raises(MissingInputError, match="No saved price model"):
         PriceModel.load(spark, workspace.price_model)
-    PriceModel.fit(rows, BoostingSettings(trees=1, max_depth=1), ["beds"]).save(spark, workspace.price_model)
+    stump = PriceModel.fit(TrainingSet.of(rows, ["beds"]), BoostingSettings(trees=1, max_depth=1))
+    stump.save(spark, workspace.price_model)
     model.save(spark, workspace.price_model)
     loaded = PriceModel.load(spark, workspace.price_model)
     assert loaded.features == list(FEATURES)
     assert_rows(loaded.predict(rows), model.predict(rows).collect(), tolerance=0)
 
 
-def test_no_training_rows_is_an_error(rows):
+@pytest.mark.parametrize(("copies", "predicted"), [(9, [200, 200]), (10, [100, 400]), (5_000, [100, 400])])
+def test_listings_a_street_apart_are_told_apart_once_each_side_fills_a_leaf(spark, copies, predicted):
+    points = [(latitude, 4.89, 2, 1, 1, math.log(price)) for latitude, price in [(52.3696, 100), (52.3704, 400)]]
+    table = small_table(spark, points * copies, ", ".join(f"{name} double" for name in (*FEATURES, "log_price")))
+    found = PriceModel.fit(table, FEW_TREES).predict(table).select("latitude", "predicted_price").distinct()
+    assert_rows(found, zip((52.3696, 52.3704), predicted, strict=True))
+
+
+def test_a_model_of_no_training_rows_cannot_be_saved(spark, rows, workspace):
     with pytest.raises(ValueError, match="no training rows"):
-        PriceModel.fit(rows.where("price < 0"), FEW_TREES)
+        PriceModel.fit(rows.where("price < 0"), FEW_TREES).save(spark, workspace.price_model)
 
 
 def test_a_fold_is_predicted_by_a_model_of_the_other_folds_only(rows, held_out):
@@ -121,6 +132,16 @@ def test_tuning_chooses_the_lowest_holdout_error(rows, held_out):
     assert scores[3, 0.3].holdout_mae == pytest.approx(errors(held_out.where("fold = 0").toPandas())[1])
 
 
+def test_the_tuned_model_is_refitted_on_all_rows_and_kept_in_the_workspace(spark, rows, held_out, workspace):
+    (chosen,) = tune_price_model(workspace, rows, FEW_TREES).where("chosen").collect()
+    saved = PriceModel.load(spark, workspace.price_model)
+    assert (saved.trees.getMaxDepth(), 2 * saved.trees.getStepSize()) == (chosen.max_depth, chosen.learning_rate)
+    assert saved.features == list(FEATURES)
+    refitted = PriceModel.fit(rows, BoostingSettings(FEW_TREES.trees, chosen.max_depth, chosen.learning_rate))
+    assert_rows(saved.predict(rows), refitted.predict(rows).collect())
+    assert load_price_metrics(workspace).first().train_mae == pytest.approx(errors(saved.predict(rows).toPandas())[1])
+
+
 def test_exactly_the_valid_requests_get_a_price(spark, odd_data, model):
     answers = recommend_prices(model, read_table(spark, odd_data, "price_requests")).collect()
     expected = by_definition(odd_data, "validate_scoring_inputs").fetchall()
@@ -150,7 +171,21 @@ class TestAtFullSize:
     @pytest.fixture(scope="class")
     @staticmethod
     def fits(spark, rows):
-        return run_concurrently(spark, lambda: PriceModel.fit(rows), lambda: validation.held_out_predictions(rows))
+        jobs = [PriceModel.fit, validation.held_out_predictions, validation.tune]
+        return map_concurrently(spark, lambda job: job(rows), jobs)
+
+    def test_the_chosen_setting_beats_the_mean_on_the_holdout(self, fits):
+        holdout, (_, scores) = fits[1].where("fold = 0").toPandas(), fits[2]
+        assert scores.where("chosen").first().holdout_mae < (holdout.baseline_price - holdout.price).abs().mean()
+        fit_mae = scores.toPandas().set_index(["max_depth", "learning_rate"]).fit_mae
+        assert (fit_mae[6] < fit_mae[3]).all()
+
+    def test_it_beats_the_mean_on_later_scrapes(self, spark, medium_data, fits, rows):
+        scrapes, mean_price = read_table(spark, medium_data, "listing_updates"), rows.agg(F.avg("price")).first()[0]
+        guesser = PriceModel.fit(rows.withColumn("log_price", F.lit(math.log(mean_price))), BoostingSettings(trees=1))
+        weeks, guessed = (reports.weekly_drift(model, scrapes).toPandas() for model in (fits[0], guesser))
+        assert list(guessed.mean_predicted) == pytest.approx([mean_price] * len(weeks))
+        assert np.average(weeks.mae, weights=weeks.n) < np.average(guessed.mae, weights=guessed.n)
 
     def test_it_beats_the_mean_on_listings_it_has_not_seen(self, fits):
         predictions = fits[1].toPandas()
