@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from lodgelens.functions.statistics import zero_if_constant
 from lodgelens.operators.learning import VECTOR, learner_input
 from lodgelens.session import map_concurrently
+from lodgelens.sources.scratch import checkpointed
 
 Centres = list[list[float]]
 
-EXACT_ROWS = 100_000
-CELLS_PER_DEVIATION = 32
+SHARES_PER_POINT = 100
 
 
 @dataclass(frozen=True)
@@ -74,35 +74,24 @@ class PointSet:
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, scaling: Scaling, at_least: int, exact_rows: int = EXACT_ROWS) -> PointSet:
-        """Reduce `rows` to weighted points and store those for the hundreds of passes that the starts make.
+    def of(cls, rows: DataFrame, scaling: Scaling) -> PointSet:
+        """Store every distinct point of `rows`, unchanged, for the hundreds of passes that the starts make.
 
-        Beyond `exact_rows` rows, those in one cell of a fine grid are merged into their mean, so that the
-        passes stop growing with the table. That alters a group's mean only through cells that straddle
-        its border. If the grid leaves fewer than `at_least` points, only identical rows are merged.
+        MLlib ignores weights when it draws starting centres. The copies of a point are therefore kept as even
+        shares in proportion to their number, `SHARES_PER_POINT` on average at most.
         """
-        scored, total = scaling.apply(rows), rows.count()
-        if total > exact_rows:
-            cell = [F.floor(F.col(score) * CELLS_PER_DEVIATION) for score in scaling.scores]
-            gridded = cls._merged(scored, total, scaling.scores, cell)
-            if gridded.size >= at_least:
-                return gridded
-        return cls._merged(scored, total, scaling.scores, [F.col(name) for name in scaling.features])
-
-    @classmethod
-    def _merged(cls, scored: DataFrame, total: int, scores: Sequence[str], keys: Sequence[Column]) -> PointSet:
-        identity = {f"_key_{position}": key for position, key in enumerate(keys)}
-        means = [F.avg(score).alias(score) for score in scores]
-        points = scored.withColumns(identity).groupBy(*identity).agg(F.count("*").alias("copies"), *means)
-        size = points.count()
-        # MLlib ignores weights when it draws starting centres, so heavy points are cut into even shares.
-        shares = min(total, max(EXACT_ROWS, 2 * size))
+        points = checkpointed(rows.groupBy(*scaling.features).agg(F.count("*").alias("copies")))
+        size, total = points.agg(F.count("*"), F.zeroifnull(F.sum("copies"))).first()
+        shares = min(total, SHARES_PER_POINT * size)
+        # Counting in two steps keeps the arrays short for a point that holds much of the table.
         even = (
             points.withColumn("_shares", F.expr(f"ceil(try_divide(double(copies) * {shares}, {total}))"))
-            .withColumn("_share", F.explode(F.sequence(F.lit(1), "_shares")))
-            .withColumn("copies", F.expr("copies / _shares"))
+            .withColumn("_step", F.ceil(F.sqrt("_shares")))
+            .withColumn("_first", F.explode(F.sequence(F.lit(1), "_step")))
+            .withColumn("_share", F.explode(F.sequence("_first", "_shares", "_step")))
+            .select(*scaling.features, "_share", F.expr("copies / _shares AS copies"))
         )
-        return cls(learner_input(even, shares, scores, [*identity, "_share"]), size)
+        return cls(learner_input(scaling.apply(even), shares, scaling.scores, [*scaling.features, "_share"]), size)
 
     def best_centres(self, k: int, settings: KMeansSettings) -> Centres:
         """The centres of the cheapest split into `k` non-empty groups; none if there are fewer points."""
@@ -121,16 +110,20 @@ class PointSet:
         return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def with_nearest_centre(rows: DataFrame, coordinates: Sequence[str], centres: Centres) -> DataFrame:
-    """Add `cluster`, the position of the nearest of `centres`, and the Euclidean `distance` to it."""
+def nearest_centre(coordinates: Sequence[str], centres: Centres) -> Column:
+    """The position of the nearest of `centres` as `cluster`, and the `square` of the distance. Null without centres."""
     squares = (
         " + ".join(f"pow(`{name}` - ({position!r}D), 2)" for name, position in zip(coordinates, centre, strict=True))
         for centre in centres
     )
-    return rows.selectExpr("*", f"CAST(array({', '.join(squares)}) AS array<double>) AS _squares").selectExpr(
-        "* EXCEPT (_squares)",
-        "int(array_position(_squares, array_min(_squares))) - 1 AS cluster",
-        "sqrt(array_min(_squares)) AS distance",
+    options = ", ".join(f"struct({square}, {cluster})" for cluster, square in enumerate(squares))
+    return F.expr(f"array_min(CAST(array({options}) AS array<struct<square: double, cluster: int>>))")
+
+
+def with_nearest_centre(rows: DataFrame, coordinates: Sequence[str], centres: Centres) -> DataFrame:
+    """Add `cluster`, the position of the nearest of `centres`, and the Euclidean `distance` to it."""
+    return rows.withColumn("_nearest", nearest_centre(coordinates, centres)).selectExpr(
+        "* EXCEPT (_nearest)", "_nearest.cluster", "sqrt(_nearest.square) AS distance"
     )
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.errors import MissingInputError
 from lodgelens.market.prices import CHART_PRICE_CAP
-from lodgelens.operators.clustering import KMeansSettings, PointSet, Scaling, with_nearest_centre
-from lodgelens.operators.combining import union_all
+from lodgelens.operators.clustering import KMeansSettings, PointSet, Scaling, nearest_centre
 from lodgelens.segments.model import DEFAULT_KMEANS, FEATURES
 from lodgelens.sources import files
 from lodgelens.sources.schemas import ddl
@@ -70,12 +69,15 @@ def count_sweep(
 ) -> DataFrame:
     """Per number of groups `k` that the rows allow: the variation it explains and how even its groups are."""
     scaling = Scaling.fit(rows, FEATURES)
-    point_set, scored = PointSet.of(rows, scaling, at_least=max(sizes)), scaling.apply(rows)
-    splits = [
-        with_nearest_centre(scored, scaling.scores, point_set.best_centres(k, settings)).withColumn("k", F.lit(k))
-        for k in sizes
-    ]
-    groups = union_all(splits).groupBy("k", "cluster").agg(F.count("*").alias("members"), _cost().alias("group_cost"))
+    point_set = PointSet.of(rows, scaling)
+    clusters = {k: nearest_centre(scaling.scores, point_set.best_centres(k, settings))["cluster"] for k in sizes}
+    memberships = (F.struct(F.lit(k).alias("k"), cluster.alias("cluster")) for k, cluster in clusters.items())
+    groups = (
+        scaling.apply(rows)
+        .select(*scaling.scores, F.inline(F.array(*memberships)))
+        .groupBy("k", "cluster")
+        .agg(F.count("*").alias("members"), _cost().alias("group_cost"))
+    )
     # Every feature that varies has a variance of 1.
     total_cost = F.sum("members") * float(sum(map(bool, scaling.deviations)))
     return (
