@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lodgelens.operators.combining import row_counts
-from lodgelens.sources.scratch import checkpointed
 from lodgelens.sources.workspace import Warehouse, Workspace
 from lodgelens.star.measures import enrich_listings
 from lodgelens.star.schema import calendar_fact, host_dimension, listing_dimension
@@ -41,12 +40,10 @@ def star_tables(cleaned: DataFrame, calendar: DataFrame, names: Sequence[str] =
 
 def refresh_measures(warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
     """Add or renew the published listing dimension's occupancy and revenue, leaving its other columns as they are."""
-    # The table cannot be read while it is being replaced.
-    enriched = checkpointed(enrich_listings(warehouse.read("dim_listings"), calendar))
-    return warehouse.write("dim_listings", enriched)
+    return warehouse.write("dim_listings", enrich_listings(warehouse.read("dim_listings"), calendar))
 
 
 def open_star_to_sql(workspace: Workspace) -> None:
     """Give the published tables their bare names in this session, which needs no metastore."""
     for name in STAR_TABLES:
-        workspace.star.read(name).createOrReplaceTempView(name)
+        workspace.star.read(name, partition_column=True).createOrReplaceTempView(name)

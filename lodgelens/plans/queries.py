@@ -34,7 +34,7 @@ def stored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned tables, publish the star schema from them and count its rows."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.scratch(spark, open_to_sql=True)
     run_concurrently(
         spark,
         lambda: clean.store_listings(read_table(spark, data_dir, "listings"), workspace.processed),
@@ -45,7 +45,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the host dimension as a named table and read it back through the catalog."""
-    return spark.table(_published(spark, data_dir, ["dim_hosts"]).star.sql_name("dim_hosts"))
+    return spark.table(_published(spark, data_dir, ["dim_hosts"], open_to_sql=True).star.sql_name("dim_hosts"))
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def full_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_outputs(workspace)
 
 
-def _published(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Workspace:
-    market, workspace = MarketViews(spark, data_dir), Workspace.scratch(spark)
+def _published(spark: SparkSession, data_dir: str, names: Sequence[str], open_to_sql: bool = False) -> Workspace:
+    market, workspace = MarketViews(spark, data_dir), Workspace.scratch(spark, open_to_sql)
     publish.publish_star(workspace.star, market.cleaned_listings(), market.calendar(), names)
     return workspace

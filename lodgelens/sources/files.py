@@ -34,6 +34,26 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line that is not empty of a plain or compressed UTF-8 file, without reading the rest."""
+    file_system, location = _locate(spark, path)
+    java = spark._jvm
+    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        reader = java.java.io.BufferedReader(java.java.io.InputStreamReader(stream, "UTF-8"))
+        return next(filter(None, (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))), None)
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small document as a single JSON file, replacing an earlier one."""
     payload = json.dumps(document, indent=2, ensure_ascii=False).encode()

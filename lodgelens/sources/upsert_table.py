@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgelens.errors import MissingInputError
+from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.versions import apply_changes, latest_per_key
 from lodgelens.sources import files
 
@@ -18,19 +19,46 @@ _MANIFEST = "_table.json"
 
 
 @dataclass(frozen=True)
-class _Generation:
+class Partitioning:
+    """A folder per value of a SQL `expression`, which readers can filter on as the column `name`.
+
+    `gather` shuffles each value's rows together first, instead of every task writing a file to every folder.
+    """
+
+    name: str
+    expression: str
+    gather: bool = False
+
+    @classmethod
+    def by_hash(cls, key: str, buckets: int) -> Partitioning:
+        """Even folders, of which only one holds any given `key`."""
+        return cls("bucket", f"pmod(xxhash64({key}), {buckets})", gather=True)
+
+
+@dataclass(frozen=True)
+class Generation:
+    """One complete version of a table. `schema` includes the column of its `partitioning`."""
+
     number: int
     folder: str
     schema: StructType
+    partitioning: Partitioning | None
 
     @property
     def snapshot(self) -> str:
+        """The folder of the rows that the generation began with."""
         return f"{self.folder}/layer=snapshot"
 
     @property
     def changes(self) -> str:
+        """The folder of the rows upserted since."""
         return f"{self.folder}/layer=changes"
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The stored columns that are no part of the rows."""
+        return [self.partitioning.name] if self.partitioning else []
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -38,44 +66,64 @@ class SnapshotTable:
 
     Snapshots alternate between two folders and count only once their manifest is written, so the one
     in use is never overwritten and a stop at any moment leaves a readable table. A DataFrame from `read`
-    stays valid through one rewrite, not through two.
+    stays valid through one rewrite, not through two. `partitioning` applies from the next rewrite on.
     """
 
     spark: SparkSession
     path: str
+    partitioning: Partitioning | None = field(default=None, kw_only=True)
 
     def exists(self) -> bool:
         """Tell whether anything has been stored yet."""
-        return self._current() is not None
+        return self.current() is not None
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        current = self._current()
-        if current is None:
-            raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
-        return self._rows_of(current)
+    def read(self, folders: Column | None = None) -> DataFrame:
+        """The current rows, or only those in the `folders` that meet a condition on the partition column."""
+        return self._rows_of(self._required(), folders)
 
-    def replace(self, rows: DataFrame) -> None:
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `keys`. Folders that none of those falls in are not read."""
+        partitioning, folders = self._required().partitioning, None
+        if partitioning:
+            wanted = [value for (value,) in keys.selectExpr(partitioning.expression).distinct().collect()]
+            folders = F.col(partitioning.name).isin(wanted)
+        return lookup_join(self.read(folders), keys, keys.columns, "left_semi")
+
+    def replace(self, rows: DataFrame) -> Generation:
         """Make `rows`, which may derive from `read()`, the whole table."""
-        current = self._current()
+        current, partitioning = self.current(), self.partitioning
         number = current.number + 1 if current else 0
-        folder = f"{self.path}/{_SLOTS[number % len(_SLOTS)]}"
+        rows = _with_partition(rows, partitioning)
+        generation = Generation(number, f"{self.path}/{_SLOTS[number % len(_SLOTS)]}", rows.schema, partitioning)
         # A static overwrite also clears the changes and the manifest of the generation before last.
         writer = rows.withColumn("layer", F.lit("snapshot")).write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy="layer")
-        files.write_json(self.spark, f"{folder}/{_MANIFEST}", {"number": number, "schema": rows.schema.jsonValue()})
-
-    def _rows_of(self, generation: _Generation) -> DataFrame:
-        return files.read_parquet_if_any(self.spark, generation.snapshot, generation.schema)
-
-    def _current(self) -> _Generation | None:
-        generations = [
-            _Generation(manifest["number"], f"{self.path}/{slot}", StructType.fromJson(manifest["schema"]))
-            for slot in _SLOTS
-            if (manifest := files.read_json(self.spark, f"{self.path}/{slot}/{_MANIFEST}"))
-        ]
+        writer.parquet(generation.folder, mode="overwrite", partitionBy=["layer", *generation.partition_columns])
+        layout = partitioning and asdict(partitioning)
+        manifest = {"number": number, "schema": rows.schema.jsonValue(), "partitioning": layout}
+        files.write_json(self.spark, f"{generation.folder}/{_MANIFEST}", manifest)
+        return generation
+
+    def current(self) -> Generation | None:
+        """The generation in use, if there is one."""
+        generations = []
+        for folder in (f"{self.path}/{slot}" for slot in _SLOTS):
+            if manifest := files.read_json(self.spark, f"{folder}/{_MANIFEST}"):
+                schema, layout = StructType.fromJson(manifest["schema"]), manifest.get("partitioning")
+                generations.append(Generation(manifest["number"], folder, schema, layout and Partitioning(**layout)))
         return max(generations, key=lambda generation: generation.number, default=None)
 
+    def _required(self) -> Generation:
+        if current := self.current():
+            return current
+        raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
+
+    def _rows_of(self, generation: Generation, folders: Column | None) -> DataFrame:
+        return self._scan(generation, generation.snapshot, folders)
+
+    def _scan(self, generation: Generation, layer: str, folders: Column | None) -> DataFrame:
+        rows = files.read_parquet_if_any(self.spark, layer, generation.schema)
+        return (rows if folders is None else rows.where(folders)).drop(*generation.partition_columns)
+
 
 @dataclass(frozen=True)
 class UpsertTable(SnapshotTable):
@@ -83,7 +131,7 @@ class UpsertTable(SnapshotTable):
 
     An upsert appends only the changed rows, and readers lay the latest version of each key over the
     snapshot. A repeated, reordered or half-finished append therefore does no harm. When the changes
-    outgrow the snapshot, the two are folded into a new one.
+    outgrow the snapshot, the two are folded into a new one. A `partitioning` may depend on the keys only.
     """
 
     keys: Sequence[str]
@@ -92,11 +140,12 @@ class UpsertTable(SnapshotTable):
     def upsert(self, updates: DataFrame) -> None:
         """Merge `updates` in; the first call creates the table."""
         latest = latest_per_key(updates, self.keys, self.version)
-        current = self._current()
+        current = self.current()
         if current is None:
             self.replace(latest)
             return
-        latest.to(current.schema.toNullable()).write.parquet(current.changes, mode="append")
+        changes = _with_partition(latest, current.partitioning).to(current.schema.toNullable())
+        changes.write.parquet(current.changes, mode="append", partitionBy=current.partition_columns or None)
         if files.size_in_bytes(self.spark, current.changes) > files.size_in_bytes(self.spark, current.snapshot):
             self.compact()
 
@@ -104,9 +153,16 @@ class UpsertTable(SnapshotTable):
         """Fold the changes into the snapshot, so that reading is a plain scan again."""
         self.replace(self.read())
 
-    def _rows_of(self, generation: _Generation) -> DataFrame:
-        snapshot = super()._rows_of(generation)
+    def _rows_of(self, generation: Generation, folders: Column | None) -> DataFrame:
+        snapshot = super()._rows_of(generation, folders)
         if not files.exists(self.spark, generation.changes):
             return snapshot
-        changes = self.spark.read.schema(generation.schema).parquet(generation.changes)
-        return apply_changes(snapshot, changes, self.keys, self.version)
+        return apply_changes(snapshot, self._scan(generation, generation.changes, folders), self.keys, self.version)
+
+
+def _with_partition(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
+    if partitioning is None:
+        return rows
+    rows = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
+    # Unlike a repartition, a rebalance splits a folder that holds too much for one task.
+    return rows.hint("rebalance", partitioning.name) if partitioning.gather else rows

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from threading import Lock
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgelens.errors import MissingInputError
 from lodgelens.session import map_concurrently
 from lodgelens.sources import files
 from lodgelens.sources.scratch import scratch_folder
+from lodgelens.sources.upsert_table import Generation, Partitioning, SnapshotTable
 
 DEFAULT_DATABASE = "rental_market"
+STAR_PARTITIONING = {"fact_calendar": Partitioning("month", "trunc(date, 'month')")}
+
 # Tables are written side by side, and only one of the writers should create their database.
 _DATABASE_LOCK = Lock()
+_SCRATCH_WAREHOUSES: list[Warehouse] = []
 
 
 @dataclass(frozen=True)
@@ -32,7 +38,8 @@ class TableFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return a reader of the stored copy."""
-        self._save(name, rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self.location(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.location(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -43,35 +50,70 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         """Read a table, refusing one whose write never finished."""
         if not files.exists(self.spark, f"{self.location(name)}/_SUCCESS"):
-            raise MissingInputError(f"No complete table {name} in {self.path}; run {self.producer} first.")
+            raise self._missing(name)
         return self.spark.read.parquet(self.location(name))
 
-    def _save(self, name: str, writer: DataFrameWriter) -> None:
-        writer.parquet(self.location(name))
+    def _missing(self, name: str) -> MissingInputError:
+        return MissingInputError(f"No complete table {name} in {self.path}; run {self.producer} first.")
 
 
 @dataclass(frozen=True)
 class Warehouse(TableFolder):
-    """A table folder whose tables are also open to SQL as `<database>.<name>`."""
+    """A folder of published tables, open to SQL as `<database>.<name>` if it has a `database`.
+
+    A table is written beside the version in use and switched to once complete. Its new rows may therefore
+    derive from its old ones, and a failed write leaves those in place.
+    """
+
+    database: str | None = DEFAULT_DATABASE
 
-    database: str = DEFAULT_DATABASE
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and return a reader of the stored copy."""
+        generation = self._table(name).replace(rows)
+        if self.database:
+            self._register(name, generation)
+        return self.read(name)
+
+    def read(self, name: str, partition_column: bool = False) -> DataFrame:
+        """Read the last complete version of a table, on request with the column that names its folders."""
+        generation = self._table(name).current()
+        if generation is None:
+            raise self._missing(name)
+        rows = files.read_parquet_if_any(self.spark, generation.snapshot, generation.schema)
+        return rows if partition_column else rows.drop(*generation.partition_columns)
+
+    def nights_between(self, first: date, last: date) -> DataFrame:
+        """The calendar fact from `first` through `last`. The folders of other months are not read."""
+        fact = self.read("fact_calendar", partition_column=True)
+        months = fact.where(F.col("month").between(first.replace(day=1), last)).drop("month")
+        return months.where(F.col("date").between(first, last))
 
     def sql_name(self, name: str) -> str:
         """The name to use for a table in SQL."""
         return f"`{self.database}`.`{name}`"
 
-    def _save(self, name: str, writer: DataFrameWriter) -> None:
-        # The catalog would resolve a relative path against its own folder.
-        folder = files.qualified(self.spark, self.path)
+    def _table(self, name: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.location(name), partitioning=STAR_PARTITIONING.get(name))
+
+    def _register(self, name: str, generation: Generation) -> None:
+        """Point an external table at a generation. Dropping such a table leaves its files alone."""
+        spark, table, partition = self.spark, self.sql_name(name), generation.partitioning
+        # The catalog would resolve relative paths against its own folder.
+        home, folder = (files.qualified(spark, path) for path in (self.location("_database"), generation.snapshot))
         with _DATABASE_LOCK:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :folder", {"folder": folder})
-        writer.saveAsTable(self.sql_name(name), format="parquet", path=f"{folder}/{name}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :home", {"home": home})
+        files.make_folder(spark, folder)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        columns, layout = generation.schema.toDDL(), f"PARTITIONED BY ({partition.name})" if partition else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION :folder", {"folder": folder})
+        if partition:
+            spark.catalog.recoverPartitions(table)
 
 
 class Workspace:
     """The folders of one market under `root`, which every executor must be able to reach."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str | None = DEFAULT_DATABASE) -> None:
         self.spark = spark
         self.root = root
         self.raw = f"{root}/raw"
@@ -90,7 +132,20 @@ class Workspace:
         self.segment_profiles = self.models.location("segment_profiles.json")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Workspace:
-        """A new, empty workspace in the shared checkpoint folder, with a database of its own, for a one-off run."""
+    def scratch(cls, spark: SparkSession, open_to_sql: bool = False) -> Workspace:
+        """A new, empty workspace in the shared checkpoint folder, for a one-off run.
+
+        Only if it is to be `open_to_sql` does it get a database, which lasts until `release_scratch_databases`.
+        """
         root = scratch_folder(spark)
-        return cls(spark, root, database=root.rpartition("/")[2])
+        workspace = cls(spark, root, database=root.rpartition("/")[2] if open_to_sql else None)
+        if open_to_sql:
+            _SCRATCH_WAREHOUSES.append(workspace.star)
+        return workspace
+
+
+def release_scratch_databases() -> None:
+    """Drop the databases that this process made for scratch workspaces. The files of their tables stay."""
+    while _SCRATCH_WAREHOUSES:
+        warehouse = _SCRATCH_WAREHOUSES.pop()
+        warehouse.spark.sql(f"DROP DATABASE IF EXISTS `{warehouse.database}` CASCADE")

@@ -3,29 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgelens.cleaning.rules import clean_calendar_updates
-from lodgelens.operators.joins import join_groups
+from lodgelens.operators.joins import lookup_join
 from lodgelens.sources.schemas import SCRAPE_ORDER, with_empty_scrape_columns
-from lodgelens.sources.upsert_table import SnapshotTable, UpsertTable
+from lodgelens.sources.scratch import checkpointed
+from lodgelens.sources.upsert_table import Partitioning, UpsertTable
 from lodgelens.sources.workspace import TableFolder
 from lodgelens.star.measures import listing_measures
 
+BUCKETS = 16
+
 
 class CalendarStore:
     """The availability calendar and each listing's occupancy and revenue, kept in step in `folder`.
 
-    `listings` is the listing dimension that prices the nights.
+    Both are split into `buckets` folders by listing id, and a merge reads only those that its listings fall in.
+    Choose about one bucket per gigabyte of calendar. `listings` is the listing dimension that prices the nights.
     """
 
-    def __init__(self, folder: TableFolder) -> None:
-        self.calendar = UpsertTable(folder.spark, folder.location("calendar"), ["listing_id", "date"], SCRAPE_ORDER)
-        self.measures = SnapshotTable(folder.spark, folder.location("listing_measures"))
+    def __init__(self, folder: TableFolder, buckets: int = BUCKETS) -> None:
+        def table(name: str, keys: list[str], version: tuple[str, ...]) -> UpsertTable:
+            partitioning = Partitioning.by_hash("bigint(listing_id)", buckets)
+            return UpsertTable(folder.spark, folder.location(name), keys, version, partitioning=partitioning)
+
+        self.calendar = table("calendar", ["listing_id", "date"], SCRAPE_ORDER)
+        self._measures = table("listing_measures", ["listing_id"], ("revision",))
 
     def load(self, calendar: DataFrame, listings: DataFrame) -> None:
         """Start over from a full, cleaned calendar."""
         self.calendar.replace(with_empty_scrape_columns(calendar))
-        self.measures.replace(listing_measures(listings, self.calendar.read()))
+        self._measures.replace(listing_measures(listings, self.calendar.read()).withColumn("revision", F.lit(0)))
 
     def merge(self, raw_updates: DataFrame, listings: DataFrame) -> DataFrame:
         """Merge updates into the calendar, renew the measures of the listings they name, and return all measures.
@@ -35,8 +44,17 @@ class CalendarStore:
         """
         updates = clean_calendar_updates(raw_updates)
         self.calendar.upsert(updates)
-
-        affected = updates.select("listing_id").distinct()
-        renewed = listing_measures(join_groups(listings, affected, ["listing_id"]), self.calendar.read())
-        self.measures.replace(self.measures.read().join(affected, "listing_id", "left_anti").unionByName(renewed))
-        return self.measures.read()
+        self.renew_measures(checkpointed(updates.select("listing_id").distinct()), listings)
+        return self.measures()
+
+    def renew_measures(self, affected: DataFrame, listings: DataFrame) -> None:
+        """Recompute and append the measures of the distinct ids in `affected`. No other night is aggregated."""
+        priced = lookup_join(listings, affected, ["listing_id"], "left_semi")
+        renewed = listing_measures(priced, self.calendar.read_matching(affected))
+        revision = self._measures.read_matching(affected).agg(F.zeroifnull(F.max("revision")) + 1).first()[0]
+        # An id without a listing or without nights gets nulls, which hide any measures that it had.
+        self._measures.upsert(affected.join(renewed, "listing_id", "left").withColumn("revision", F.lit(revision)))
+
+    def measures(self) -> DataFrame:
+        """The current occupancy and revenue of every listing with a calendar."""
+        return self._measures.read().where("total_days IS NOT NULL").drop("revision")

@@ -103,6 +103,14 @@ def forget_last_commit(checkpoint: str) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+def damage_files(folder: str, spare: Sequence[str] = ()) -> int:
+    """Overwrite the Parquet files under `folder`, except in the folders named `spare`, so that reading one fails."""
+    damaged = [path for path in Path(folder).rglob("*.parquet") if path.is_file() and not set(spare) & set(path.parts)]
+    for path in damaged:
+        path.write_bytes(bytes(path.stat().st_size))
+    return len(damaged)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would start from, as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

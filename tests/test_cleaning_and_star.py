@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -14,9 +15,10 @@ from lodgelens.functions.geo import BoundingBox
 from lodgelens.market import overview, prices
 from lodgelens.plans.clean import store_listings, store_rejects
 from lodgelens.plans.publish import refresh_measures
+from lodgelens.sources.workspace import Workspace, release_scratch_databases
 from lodgelens.star.measures import enrich_listings, listing_measures
 from lodgelens.star.schema import calendar_fact, host_dimension, listing_dimension
-from tests.support import assert_rows, input_table, nights
+from tests.support import assert_rows, damage_files, input_table, nights
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +120,44 @@ def test_refreshing_the_stored_measures_again_changes_nothing(listings, calendar
         assert_rows(refresh_measures(workspace.star, calendar), enrich_listings(listings, calendar).collect())
 
 
+def test_a_failed_refresh_leaves_the_published_table_and_a_rerun_completes_it(spark, listings, calendar, workspace):
+    star = workspace.star
+    star.write("dim_listings", listings)
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+        refresh_measures(star, calendar.withColumn("available", F.raise_error("stopped").cast("tinyint")))
+    for published in (star.read("dim_listings"), spark.table(star.sql_name("dim_listings"))):
+        assert_rows(published, listings.collect())
+
+    refresh_measures(star, calendar)
+    for published in (star.read("dim_listings"), spark.table(star.sql_name("dim_listings"))):
+        assert_rows(published, enrich_listings(listings, calendar).collect())
+
+
+def test_a_range_of_dates_reads_only_its_own_months_of_the_fact(spark, listings, workspace):
+    days = ["2026-05-31", "2026-06-01", "2026-06-15", "2026-07-01", "2026-07-02", "2026-08-01", "unreadable"]
+    fact = calendar_fact(listings, clean_calendar(nights(spark, *((2, day, "t") for day in days))))
+    assert_rows(workspace.star.write("fact_calendar", fact), fact.collect())
+
+    assert damage_files(workspace.star.path, spare=["month=2026-06-01", "month=2026-07-01"])
+    summer = workspace.star.nights_between(date(2026, 6, 2), date(2026, 7, 1))
+    assert_rows(summer, [(2, date(2026, 6, 15), 1, 80.0, 0), (2, date(2026, 7, 1), 1, 80.0, 0)])
+    assert spark.table(workspace.star.sql_name("fact_calendar")).where("month = '2026-07-01'").count() == 2
+
+
+def test_scratch_databases_are_made_on_request_only_and_can_be_released(spark, listings):
+    release_scratch_databases()
+    before = spark.catalog.listDatabases()
+    Workspace.scratch(spark).star.write("dim_listings", listings)
+    assert spark.catalog.listDatabases() == before
+
+    star = Workspace.scratch(spark, open_to_sql=True).star
+    star.write("dim_listings", listings)
+    assert spark.catalog.tableExists(star.sql_name("dim_listings"))
+    release_scratch_databases()
+    assert spark.catalog.listDatabases() == before
+    assert_rows(star.read("dim_listings"), listings.collect())
+
+
 def test_the_trend_comes_by_date_with_unreadable_dates_last(listings, calendar):
     trend = prices.daily_price_trend(calendar_fact(listings, calendar)).collect()
     assert trend == [(date(2026, 6, 15), 640), (date(2026, 6, 16), 640), (date(2026, 6, 17), 1200), (None, 80)]
