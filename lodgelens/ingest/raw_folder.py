@@ -15,7 +15,7 @@ logger = logging.getLogger(__name__)
 
 FORMATS = {
     "listings": CsvFormat(schemas.LISTINGS, optional=("description", "host_response_rate", "host_acceptance_rate")),
-    "calendar": CsvFormat(schemas.CALENDAR, optional=("price", "minimum_nights")),
+    "calendar": CsvFormat(schemas.CALENDAR, optional=("price", "minimum_nights"), line_breaks=False),
     "neighbourhoods": CsvFormat(schemas.NEIGHBOURHOODS, missing_markers=()),
 }
 

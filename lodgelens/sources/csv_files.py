@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import parse_decimal, parse_whole_number
 from lodgelens.operators.combining import union_all
-from lodgelens.sources.files import escape_glob
+from lodgelens.session import map_concurrently
+from lodgelens.sources.files import escape_glob, first_line
 from lodgelens.sources.schemas import ddl
 from lodgelens.sources.tables import small_table
 
@@ -51,11 +52,15 @@ ORIGIN_FIELD = "_origin_file"
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """One kind of export. Every file must name all `columns` but the `optional` ones."""
+    """One kind of export. Every file must name all `columns` but the `optional` ones.
+
+    Without `line_breaks`, no field of it ever holds one.
+    """
 
     columns: Mapping[str, str]
     optional: Sequence[str] = ()
     missing_markers: Sequence[str] = MISSING_MARKERS
+    line_breaks: bool = True
 
     @property
     def required(self) -> list[str]:
@@ -80,35 +85,27 @@ def read_csv_files(
 
 
 def discover_layouts(spark: SparkSession, paths: Sequence[str], csv_format: CsvFormat) -> list[Layout]:
-    """Sort unknown files into layouts with one scan of their lines. A row per file comes back, as in a listing."""
-    telltale = max(csv_format.required, key=len)
-    # Lines that cannot be a header are blanked, so that each file's collapse before the shuffle.
-    lines = (
-        spark.read.text(list(paths), recursiveFileLookup=True)
-        .where("value != ''")
-        .select(
-            "_metadata.file_path",
-            F.when(F.col("value").contains(telltale), F.col("value")).otherwise("").alias("line"),
-            F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position"),
-            F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 0 AS quotes_closed"""),
-        )
-    )
-    described = (
-        lines.groupBy("file_path", "line", "quotes_closed")
-        .agg(F.min("position").alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "position"), F.bool_and("quotes_closed"))
-    )
+    """Sort unknown files into layouts. A row per file comes back, as in a listing.
+
+    Only the first line of each is read, unless the format allows line breaks. Then it takes a scan of all lines
+    to tell which files have none, and may be split among tasks.
+    """
+    if csv_format.line_breaks:
+        described = _scan_for_layouts(spark, paths, csv_format)
+    else:
+        uris = spark.read.text(list(paths), recursiveFileLookup=True).inputFiles()
+        headers = map_concurrently(spark, lambda uri: first_line(spark, unquote(uri)), uris)
+        described = [(uri, header, True) for uri, header in zip(uris, headers, strict=True) if header]
     groups = defaultdict(list)
-    for uri, header, splittable in sorted(described.collect()):
+    for uri, header, splittable in sorted(described):
         groups[header, splittable].append(escape_glob(unquote(uri)))
     return [Layout(header, files, splittable) for (header, splittable), files in groups.items()]
 
 
 def uniform_layout(spark: SparkSession, path: str) -> Layout | None:
     """The layout of a folder whose files are known to share one, from its first line. None if it has no lines."""
-    first_line = spark.read.text(path, recursiveFileLookup=True).where("value != ''").first()
-    return Layout(first_line.value, [path]) if first_line else None
+    header = spark.read.text(path, recursiveFileLookup=True).where("value != ''").first()
+    return Layout(header.value, [path]) if header else None
 
 
 def read_layouts(
@@ -129,6 +126,29 @@ def read_layouts(
     return texts.select(FILE_NAME, *fields)
 
 
+def _scan_for_layouts(spark: SparkSession, paths: Sequence[str], csv_format: CsvFormat) -> list[tuple[str, str, bool]]:
+    """Each file's URI and header, and whether all its lines close their quotes."""
+    telltale = max(csv_format.required, key=len)
+    # Lines that cannot be a header are blanked, so that each file's collapse before the shuffle.
+    lines = (
+        spark.read.text(list(paths), recursiveFileLookup=True)
+        .where("value != ''")
+        .select(
+            "_metadata.file_path",
+            F.when(F.col("value").contains(telltale), F.col("value")).otherwise("").alias("line"),
+            F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position"),
+            F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 0 AS quotes_closed"""),
+        )
+    )
+    described = (
+        lines.groupBy("file_path", "line", "quotes_closed")
+        .agg(F.min("position").alias("position"))
+        .groupBy("file_path")
+        .agg(F.min_by("line", "position"), F.bool_and("quotes_closed"))
+    )
+    return described.collect()
+
+
 def _scan(spark: SparkSession, layout: Layout, csv_format: CsvFormat) -> DataFrame:
     header = next(csv.reader([layout.header]))
     if not set(csv_format.required) <= set(header):

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import gzip
 import random
+from dataclasses import replace
 
 import pytest
 
+from lodgelens.ingest.raw_folder import read_raw
 from lodgelens.sources.csv_files import MISSING_MARKERS, CsvFormat, read_csv_files
 from tests.odd_tables import as_csv
 from tests.support import assert_rows
@@ -83,3 +85,21 @@ def test_a_large_file_is_split_only_where_that_is_safe(spark, tmp_path, last_not
     records = read(session, tmp_path).select("listing_id", "note")
     assert (records.rdd.getNumPartitions() > 1) == is_split
     assert_rows(records, enumerate(notes))
+
+
+def test_headers_are_found_from_first_lines_where_fields_hold_no_line_breaks(spark, tmp_path):
+    (tmp_path / "a [1] 50%+.csv").write_bytes(b'\xef\xbb\xbf"note",listing_id\r\none,1\r\n')
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"\nlisting_id,note\n2,two\n"))
+    (tmp_path / "empty.csv").write_text("")
+    records = read_csv_files(spark, [str(tmp_path)], replace(FORMAT, line_breaks=False))
+    assert_rows(records.select("listing_id", "note"), [(1, "one"), (2, "two")])
+
+
+def test_a_calendar_export_is_read_once(spark, tmp_path):
+    def bytes_read():
+        return sum(counted.getBytesRead() for counted in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    size = (tmp_path / "calendar.csv").write_text("date,available,listing_id\n" + "2026-06-15,t,7\n" * 400_000)
+    before = bytes_read()
+    assert read_raw(spark, str(tmp_path), "calendar").where("listing_id = 7").count() == 400_000
+    assert size <= bytes_read() - before < 1.3 * size
