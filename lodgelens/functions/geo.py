@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CELLS_PER_DEGREE = 100
+EARTH_RADIUS_M = 6_371_000
 
 
 @dataclass(frozen=True)
@@ -41,3 +42,11 @@ def cell_centre(cells_per_degree: int = CELLS_PER_DEGREE) -> dict[str, Column]:
         "latitude": (F.col("cell_row") + 0.5) / cells_per_degree,
         "longitude": (F.col("cell_col") + 0.5) / cells_per_degree,
     }
+
+
+def great_circle_m(latitude: Column, longitude: Column) -> Column:
+    """The distance in metres from a row's point to another, by the haversine formula."""
+    north = F.sin(F.radians(latitude - F.col("latitude")) / 2)
+    east = F.sin(F.radians(longitude - F.col("longitude")) / 2)
+    haversine = north * north + F.cos(F.radians("latitude")) * F.cos(F.radians(latitude)) * east * east
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(haversine), F.lit(1.0)))

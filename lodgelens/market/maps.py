@@ -9,6 +9,8 @@ from lodgelens.functions.geo import CELLS_PER_DEGREE, grid_cell
 from lodgelens.operators.quantiles import SortedCounts
 from lodgelens.operators.sampling import sample_per_group
 
+PriceBand = tuple[float, float]
+
 MAP_PRICE_CAP = 1000.0
 DEFAULT_PRICE_BAND = (50.0, 400.0)
 SAMPLE_SIZE = 50
@@ -16,7 +18,7 @@ SAMPLE_SEED = 42
 
 
 def map_points(
-    listings: DataFrame, band: tuple[float, float] | None = DEFAULT_PRICE_BAND, cap: float = MAP_PRICE_CAP
+    listings: DataFrame, band: PriceBand | None = DEFAULT_PRICE_BAND, cap: float = MAP_PRICE_CAP
 ) -> DataFrame:
     """Listings priced strictly below `cap` and, if there is one, within the inclusive price `band`."""
     points = listings.where(F.col("listing_price") < cap).selectExpr(

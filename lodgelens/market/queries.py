@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens.market import estimates, maps, occupancy, overview, prices
-from lodgelens.star.measures import daily_measures
+from lodgelens.market import competition, estimates, maps, occupancy, overview, prices
+from lodgelens.star.measures import daily_measures, price_totals
 from lodgelens.star.views import MarketViews
 
 
@@ -68,7 +68,8 @@ def price_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mean nightly listing price for each calendar date."""
     market = MarketViews(spark, data_dir)
-    return prices.in_date_order(daily_measures(market.listings(), market.calendar()).select("date", "avg_price"))
+    days = daily_measures(price_totals(market.listings()), market.calendar())
+    return prices.in_date_order(days.select("date", "avg_price"))
 
 
 def asking_price_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,19 +83,24 @@ def amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.amenity_premiums(MarketViews(spark, data_dir).listings("amenities"))
 
 
-def geo_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set every listing's price and occupancy beside those of its ten nearest competitors of the same kind and size."""
+    return competition.comparable_listings(MarketViews(spark, data_dir).enriched("accommodates"))
+
+
+def geo_price_band(spark: SparkSession, data_dir: str, band: maps.PriceBand = maps.DEFAULT_PRICE_BAND) -> DataFrame:
     """Select the map points of listings priced from 50 to 400."""
-    return maps.map_points(MarketViews(spark, data_dir).listings()).drop("neighbourhood")
+    return maps.map_points(MarketViews(spark, data_dir).listings(), band).drop("neighbourhood")
 
 
-def geo_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_density_grid(spark: SparkSession, data_dir: str, band: maps.PriceBand = maps.DEFAULT_PRICE_BAND) -> DataFrame:
     """Aggregate the map's points into cells, so that the map works with millions of listings."""
-    return maps.density_grid(maps.map_points(MarketViews(spark, data_dir).listings()))
+    return maps.density_grid(maps.map_points(MarketViews(spark, data_dir).listings(), band))
 
 
-def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_point_sample(spark: SparkSession, data_dir: str, band: maps.PriceBand = maps.DEFAULT_PRICE_BAND) -> DataFrame:
     """Draw a small, repeatable sample of map points that still shows every neighbourhood."""
-    return maps.point_sample(maps.map_points(MarketViews(spark, data_dir).listings()))
+    return maps.point_sample(maps.map_points(MarketViews(spark, data_dir).listings(), band))
 
 
 def monthly_neighbourhood_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

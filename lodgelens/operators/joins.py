@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,22 +68,29 @@ def salted_join(
     return join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def many_to_many_join(rows: DataFrame, lookup: DataFrame, key: str, max_fan_out: int = MAX_FAN_OUT) -> DataFrame:
-    """An inner `lookup_join` whose lookup may itself repeat a key very often.
+def many_to_many_joiner(
+    lookup: DataFrame, key: str, max_fan_out: int = MAX_FAN_OUT
+) -> Callable[[DataFrame], DataFrame]:
+    """Prepare an inner `lookup_join`, for any number of tables, whose lookup may itself repeat a key very often.
 
-    The few tasks that hold such a key's `rows` would have to emit all of its pairs. For those keys the
+    The few tasks that hold such a key's rows would have to emit all of its pairs. For those keys the
     sides change places, so that their pairs come from the whole cluster.
     """
     copies = lookup.groupBy(key).agg(F.count("*").alias("_copies"))
     lookup_rows, most_copies = copies.agg(F.sum("_copies"), F.max("_copies")).fillna(0).first()
     if most_copies <= max_fan_out:
-        return lookup_join(rows, lookup, [key], lookup_rows=lookup_rows)
+        return lambda rows: lookup_join(rows, lookup, [key], lookup_rows=lookup_rows)
 
     repeated = checkpointed(copies.where(F.col("_copies") > max_fan_out).select(key))
-    ordinary = lookup_join(rows, lookup_join(lookup, repeated, [key], "left_anti"), [key])
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    spread = lookup_join(lookup, repeated, [key], "left_semi").repartition(tasks)
-    return ordinary.unionByName(lookup_join(spread, lookup_join(rows, repeated, [key], "left_semi"), [key]))
+    by_repetition = partial(lookup_join, lookup=repeated, keys=[key], lookup_rows=repeated.count())
+    ordinary = by_repetition(lookup, how="left_anti")
+    join_ordinary = partial(lookup_join, lookup=ordinary, keys=[key], lookup_rows=ordinary.count())
+    spread = by_repetition(lookup, how="left_semi").repartition(lookup.sparkSession.sparkContext.defaultParallelism)
+
+    def join(rows: DataFrame) -> DataFrame:
+        return join_ordinary(rows).unionByName(lookup_join(spread, by_repetition(rows, how="left_semi"), [key]))
+
+    return join
 
 
 def join_groups(rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:

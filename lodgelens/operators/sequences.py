@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodgelens.sources.scratch import checkpointed
@@ -22,21 +22,44 @@ def in_ranges(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
     return checkpointed(rows.repartitionByRange(*sort_key).withColumn(RANGE, F.spark_partition_id()))
 
 
-def with_previous(rows: DataFrame, value: str, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add the column `name`: the `value` of the row before, within the group. `order` must leave no ties."""
+def with_previous(
+    rows: DataFrame, value: str, name: str, order: Sequence[str], by: Sequence[str] = (), skip_nulls: bool = False
+) -> DataFrame:
+    """Add the column `name`: the `value` of the row before, within the group. `order` must leave no ties.
+
+    With `skip_nulls`, that is the nearest row before which has a value.
+    """
     sort_key = [*by, *order]
     ranged = in_ranges(rows, sort_key)
     row = F.struct(*dict.fromkeys([*sort_key, value]))
-    # One row per partition: the last row of the range before it.
+    row = F.when(F.isnotnull(value), row) if skip_nulls else row
+
+    def last_before(values: Column, window: WindowSpec) -> Column:
+        return F.last(values, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    # One row per partition: the last row of the ranges before it.
     handed_on = (
         ranged.groupBy(RANGE)
         .agg(F.max(row).alias("_last"))
-        .select(RANGE, F.lag("_last").over(Window.orderBy(RANGE)).alias("_handed_on"))
+        .select(RANGE, last_before(F.col("_last"), Window.orderBy(RANGE)).alias("_handed_on"))
     )
-    before = F.coalesce(F.lag(row).over(Window.partitionBy(RANGE).orderBy(*sort_key)), "_handed_on")
+    before = F.coalesce(last_before(row, Window.partitionBy(RANGE).orderBy(*sort_key)), "_handed_on")
     same_group = " AND ".join(["true", *(f"_before.`{key}` <=> `{key}`" for key in by)])
     return (
         ranged.join(F.broadcast(handed_on), RANGE)
         .withColumn("_before", before)
         .select(*rows.columns, F.expr(f"IF({same_group}, _before.`{value}`, NULL)").alias(name))
     )
+
+
+def as_of_join(rows: DataFrame, states: DataFrame, time: str, by: Sequence[str], row_key: Sequence[str]) -> DataFrame:
+    """Add to each row the other columns of its group's latest state at or before its `time`; nulls if there is none.
+
+    A group has at most one state per time, and one with a null time holds from the start. `row_key` tells apart
+    the rows of one group and time. Both tables are sorted together, so rows and states are never paired.
+    """
+    payload = F.struct(*(name for name in states.columns if name not in (*by, time))).alias("_state")
+    both = rows.unionByName(states.select(*by, time, payload), allowMissingColumns=True)
+    both = both.withColumn("_is_row", F.isnull("_state"))
+    matched = with_previous(both, "_state", "_held", [time, "_is_row", *row_key], by, skip_nulls=True)
+    return matched.where("_is_row").select(*rows.columns, "_held.*")

@@ -24,12 +24,20 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return spark.read.parquet(_existing_table(spark, data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream that picks up each of its files once, oldest first."""
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Read an input table as a stream that picks up each of its files once, oldest first.
+
+    Either limit cuts a backlog into several batches, so that a stop repeats only one of them.
+    """
     _existing_table(spark, data_dir, name)
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(**{key: most for key, most in limits.items() if most})
     # A file stream refuses the path of a single file but takes a glob that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

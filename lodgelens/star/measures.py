@@ -63,17 +63,24 @@ def listing_measures(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def enrich_listings(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add or renew the dimension's two measures. A listing without a calendar gets nulls, not zeros."""
-    measures = listing_measures(listings, calendar).select("listing_id", *MEASURES)
-    return join_groups(listings.drop(*MEASURES), measures, ["listing_id"], "left")
+    return with_measures(listings, listing_measures(listings, calendar))
 
 
-def daily_measures(listings: DataFrame, calendar: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def with_measures(listings: DataFrame, measures: DataFrame) -> DataFrame:
+    """Give each row of the dimension the two measures of its id among `listing_measures`."""
+    return join_groups(listings.drop(*MEASURES), measures.select("listing_id", *MEASURES), ["listing_id"], "left")
+
+
+def daily_measures(
+    prices: DataFrame, calendar: DataFrame, earlier: DataFrame | None = None, price_rows: int | None = None
+) -> DataFrame:
     """Per date: its `nights`, their mean listing price, their occupied share, and the sums behind these.
 
+    `prices` are the listings' `price_totals`, of which there are `price_rows` if the caller has counted them.
     Given its own result for `earlier` calendar rows, it carries on from there.
     """
     days = calendar.select("listing_id", "date", occupied_flag(F.col("available")).alias("occupied"))
-    parts = lookup_join(days, price_totals(listings), ["listing_id"]).selectExpr(
+    parts = lookup_join(days, prices, ["listing_id"], lookup_rows=price_rows).selectExpr(
         "date", "listing_rows AS nights", "occupied * listing_rows AS occupied_nights", "price_total"
     )
     if earlier is not None:

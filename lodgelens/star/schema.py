@@ -5,13 +5,13 @@ Nothing is deduplicated by key: a listing id that occurs twice has each of its n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.parsing import occupied_flag
-from lodgelens.operators.joins import many_to_many_join
+from lodgelens.operators.joins import many_to_many_joiner
 
 HOST_COLUMNS = (
     "host_id",
@@ -63,9 +63,14 @@ def listing_dimension(cleaned: DataFrame, also: Sequence[str] = ()) -> DataFrame
 
 def calendar_fact(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every night of a known listing, with the listing's price."""
-    nights = calendar.select("listing_id", "date", "available")
-    prices = listings.selectExpr("listing_id", "listing_price AS price")
-    return many_to_many_join(nights, prices, "listing_id").withColumn("occupied", occupied_flag(F.col("available")))
+    return fact_builder(listings)(calendar)
+
+
+def fact_builder(listings: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Size up `listings` once, and return a function that gives the `calendar_fact` of any calendar."""
+    join = many_to_many_joiner(listings.selectExpr("listing_id", "listing_price AS price"), "listing_id")
+    occupied = occupied_flag(F.col("available"))
+    return lambda calendar: join(calendar.select("listing_id", "date", "available")).withColumn("occupied", occupied)
 
 
 def _with_star_names(cleaned: DataFrame) -> DataFrame:

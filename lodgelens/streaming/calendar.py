@@ -1,7 +1,7 @@
 """Tables that follow a stream of raw calendar rows or of bookings and cancellations.
 
-`listings` is the listing dimension, which stays fixed while a stream runs. Single nights are joined
-with it batch by batch, because only a batch can be searched for the frequent ids to salt.
+`listings` is the listing dimension, whose prices are stored and counted once, when a stream starts. Single
+nights are joined with them batch by batch, because only a batch can be searched for the frequent ids to salt.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodgelens.cleaning.rules import clean_calendar, clean_calendar_updates
 from lodgelens.sources.schemas import SCRAPE_ORDER
+from lodgelens.sources.scratch import checkpointed
 from lodgelens.sources.upsert_table import SnapshotTable, UpsertTable
-from lodgelens.star.measures import daily_measures, listing_measures
-from lodgelens.star.schema import calendar_fact
+from lodgelens.star.measures import daily_measures, listing_measures, price_totals
+from lodgelens.star.schema import fact_builder
 from lodgelens.streaming.sinks import BATCH, StreamRun, TotalsTable, store_batch
 
 # A batch arrives with its scan already planned, so unused columns must be dropped from the stream itself.
@@ -23,9 +24,10 @@ _NIGHT_COLUMNS = ("listing_id", "date", "available")
 
 def start_fact(raw_calendar: DataFrame, listings: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Start appending cleaned, priced nights to the Parquet fact at `path`, each exactly once."""
+    fact_of = fact_builder(_stored_prices(listings))
 
     def append(nights: DataFrame, batch: int) -> None:
-        store_batch(calendar_fact(listings, clean_calendar(nights)), path, batch)
+        store_batch(fact_of(clean_calendar(nights)), path, batch)
 
     return run.for_each_batch(raw_calendar.select(*_NIGHT_COLUMNS), append)
 
@@ -37,7 +39,7 @@ def measures_table(spark: SparkSession, path: str) -> TotalsTable:
 
 def start_measures(raw_calendar: DataFrame, listings: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Start keeping each listing's occupancy and revenue current. The state is two counts per listing."""
-    totals = listing_measures(listings, clean_calendar(raw_calendar))
+    totals = listing_measures(_stored_prices(listings), clean_calendar(raw_calendar))
     return measures_table(listings.sparkSession, path).follow(totals, run)
 
 
@@ -51,12 +53,15 @@ def start_trend(raw_calendar: DataFrame, listings: DataFrame, path: str, run: St
 
     The table holds the running sums and the last batch that they include, which is how a replay is told.
     """
+    prices = checkpointed(price_totals(listings))
+    price_rows = prices.count()
 
     def add(nights: DataFrame, batch: int) -> None:
         table = SnapshotTable(nights.sparkSession, path)
         earlier = table.read() if table.exists() else None
         if earlier is None or earlier.where(F.col(BATCH) == batch).isEmpty():
-            table.replace(daily_measures(listings, clean_calendar(nights), earlier).withColumn(BATCH, F.lit(batch)))
+            days = daily_measures(prices, clean_calendar(nights), earlier, price_rows)
+            table.replace(days.withColumn(BATCH, F.lit(batch)))
 
     return run.for_each_batch(raw_calendar.select(*_NIGHT_COLUMNS), add)
 
@@ -73,3 +78,7 @@ def start_availability(raw_updates: DataFrame, path: str, run: StreamRun) -> Str
     """
     table = availability_table(raw_updates.sparkSession, path)
     return run.for_each_batch(clean_calendar_updates(raw_updates), lambda updates, _: table.upsert(updates))
+
+
+def _stored_prices(listings: DataFrame) -> DataFrame:
+    return checkpointed(listings.select("listing_id", "listing_price"))

@@ -13,6 +13,8 @@ from lodgelens.star.views import MarketViews
 from lodgelens.streaming import calendar, feed, requests
 from lodgelens.streaming.sinks import BATCH, StreamRun
 
+BYTES_PER_CORE_AND_BATCH = 512 << 20
+
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each fetched file once, carry on past failed fetches, and report on every file."""
@@ -24,7 +26,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean calendar rows as they arrive and append them, priced, to the calendar fact."""
     path, run = _scratch_sink(spark)
-    nights = stream_table(spark, data_dir, "calendar_days")
+    nights = _in_batches(spark, data_dir, "calendar_days")
     calendar.start_fact(nights, MarketViews(spark, data_dir).listings(), path, run).awaitTermination()
     return spark.read.parquet(path).drop(BATCH)
 
@@ -32,7 +34,7 @@ def stream_fact_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listing_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each listing's occupancy and revenue current while calendar rows arrive."""
     path, run = _scratch_sink(spark)
-    nights = stream_table(spark, data_dir, "calendar_days")
+    nights = _in_batches(spark, data_dir, "calendar_days")
     calendar.start_measures(nights, MarketViews(spark, data_dir).listings(), path, run).awaitTermination()
     return calendar.measures_table(spark, path).read()
 
@@ -40,7 +42,7 @@ def stream_listing_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily price and occupancy trend current while calendar rows arrive."""
     path, run = _scratch_sink(spark)
-    nights = stream_table(spark, data_dir, "calendar_days")
+    nights = _in_batches(spark, data_dir, "calendar_days")
     calendar.start_trend(nights, MarketViews(spark, data_dir).listings(), path, run).awaitTermination()
     return calendar.read_trend(spark, path)
 
@@ -48,14 +50,14 @@ def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the current state of every night from bookings and cancellations that arrive late or twice."""
     path, run = _scratch_sink(spark)
-    calendar.start_availability(stream_table(spark, data_dir, "calendar_updates"), path, run).awaitTermination()
+    calendar.start_availability(_in_batches(spark, data_dir, "calendar_updates"), path, run).awaitTermination()
     return calendar.availability_table(spark, path).read().select("listing_id", "date", "available", "update_id")
 
 
 def stream_request_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch hourly price-request traffic and how much of it fails validation."""
     path, run = _scratch_sink(spark)
-    requests.start_monitor(stream_table(spark, data_dir, "price_requests"), path, run).awaitTermination()
+    requests.start_monitor(_in_batches(spark, data_dir, "price_requests"), path, run).awaitTermination()
     return requests.traffic_table(spark, path).read()
 
 
@@ -64,11 +66,16 @@ def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = Workspace.scratch(spark).price_model
     PriceModel.fit(MarketViews(spark, data_dir).training_rows()).save(spark, model_path)
     path, run = _scratch_sink(spark)
-    arriving = stream_table(spark, data_dir, "price_requests")
+    arriving = _in_batches(spark, data_dir, "price_requests")
     requests.start_scoring(arriving, model_path, path, f"{path}_rejects", run).awaitTermination()
     return spark.read.parquet(path).drop(BATCH)
 
 
+def _in_batches(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
+    return stream_table(spark, data_dir, name, bytes_per_batch=cores * BYTES_PER_CORE_AND_BATCH)
+
+
 def _scratch_sink(spark: SparkSession) -> tuple[str, StreamRun]:
     folder = scratch_folder(spark)
     return f"{folder}/table", StreamRun(f"{folder}/checkpoint")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.day_sets import day_runs, distinct_days
 from lodgelens.operators.distributions import BoxPlot, Distribution
-from lodgelens.operators.joins import lookup_join, many_to_many_join
+from lodgelens.operators.joins import lookup_join, many_to_many_joiner, salted_join
+from lodgelens.operators.nearest import nearest_others
 from lodgelens.operators.polygons import locate_points
 from lodgelens.operators.quantiles import SortedCounts, column_medians, with_descending_rank
 from lodgelens.operators.sampling import sample_per_group, top_per_group
-from lodgelens.operators.sequences import with_previous
+from lodgelens.operators.sequences import as_of_join, with_previous
 from lodgelens.sources.tables import small_table
 from tests.support import assert_rows, physical_plan
 
@@ -59,11 +60,16 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     assert largest_partition_share(lookup_join(skewed, lookup, ["key"], broadcast_rows=0, rows_per_task=300)) < 0.22
 
 
+def test_a_salted_join_spreads_a_hot_key_that_arrives_in_one_partition(spark, skewed):
+    rows = skewed.coalesce(1).withColumn("tags", F.create_map("id", "id"))
+    assert largest_partition_share(salted_join(rows, spark.range(500).toDF("key"), ["key"], rows_per_task=300)) < 0.22
+
+
 def test_a_key_repeated_in_the_lookup_has_its_pairs_spread(spark):
     rows = spark.range(0, 2000, numPartitions=8).selectExpr("id div 10 AS key", "id AS night")
     lookup = spark.range(0, 330, numPartitions=1).selectExpr("IF(id < 220, id, 0) AS key", "id % 2 AS price")
     assert largest_partition_share(lookup_join(rows, lookup, ["key"])) > 1 / 3
-    joined = many_to_many_join(rows, lookup, "key")
+    joined = many_to_many_joiner(lookup, "key")(rows)
     assert largest_partition_share(joined) < 0.15
     assert_rows(joined, rows.join(lookup, "key").collect())
 
@@ -204,3 +210,43 @@ def test_points_are_located_in_a_plain_polygon_across_the_equator(spark):
     expected = [(0, -0.04, "Diamond"), (-0.02, 0.02, "Diamond"), (0, -0.0501, None), (0.03, 0.03, None), (9, 9, None)]
     points = small_table(spark, [row[:2] for row in expected], "latitude double, longitude double")
     assert_rows(locate_points(points, shapes, "name", "located"), expected)
+
+
+def test_an_as_of_join_carries_a_state_across_ranges_that_have_none(spark):
+    states = [("hot", None, 1), ("hot", 40, None), ("hot", 45, 3), ("late", 20, 4), ("unasked", 0, 5)]
+    rows = [(("hot", "hot", "late", "unknown")[number % 4], number // 12, number) for number in range(600)]
+
+    def held(group, time):
+        return [None, *(state for name, since, state in states if name == group and (since or 0) <= time)][-1]
+
+    joined = as_of_join(
+        small_table(spark, rows, "grp string, time int, number int"),
+        small_table(spark, states, "grp string, time int, state int"),
+        "time",
+        ["grp"],
+        ["number"],
+    )
+    assert_rows(joined, [(*row, held(*row[:2])) for row in rows])
+
+
+def test_nearest_points_match_brute_force_with_a_hot_site_a_hot_owner_and_far_places(spark):
+    dice = random.Random(4)
+    scattered = [(dice.gauss(52.3, spread), dice.gauss(4.9, spread)) for spread in (1e-5, 1e-3, 1) for _ in range(90)]
+    far = [(90.0, 0.0), (89.9, 170.0), (0.0, 179.99), (0.0, -179.99), (-52.3, -175.1)]
+    places = scattered + [(52.3, 4.9)] * 140 + far
+    points = [(7 if number % 3 == 0 else number, "common", *place, number) for number, place in enumerate(places)]
+    points += [(1, "rare", 10.0, 10.0, 0)] * 2 + [(2, "rare", -40.0, 100.0, 0), (3, "alone", 0.0, 0.0, 0)]
+
+    def metres(one, other):
+        (north, east), (other_north, other_east) = np.radians(one), np.radians(other)
+        across = np.cos(north) * np.cos(other_north) * np.sin((east - other_east) / 2) ** 2
+        return round(2 * 6_371_000 * np.arcsin(min(1, np.sqrt(np.sin((north - other_north) / 2) ** 2 + across))))
+
+    expected = []
+    for owner, kind, *place in {point[:4] for point in points}:
+        rivals = [point for point in points if point[1] == kind and point[0] != owner]
+        others = sorted((metres(place, at), rival, tie) for rival, _, *at, tie in rivals)
+        expected += [(owner, kind, *place, rank, *other) for rank, other in enumerate(others[:4], start=1)]
+    table = small_table(spark, points, "owner int, kind string, latitude double, longitude double, tie int")
+    nearest = nearest_others(table, "owner", ["kind"], 4, then_by=["tie"])
+    assert_rows(nearest.select(*table.columns[:4], "place", "metres", "other.owner", "other.tie"), expected)

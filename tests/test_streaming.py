@@ -13,8 +13,8 @@ from lodgelens.sources.tables import read_table
 from lodgelens.star.views import MarketViews
 from lodgelens.streaming import calendar, requests
 from lodgelens.streaming.sinks import BATCH, StreamRun
-from tests.odd_tables import odd_tables
-from tests.support import Inbox, assert_rows, by_definition, forget_last_commit
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import Inbox, assert_rows, by_definition, damage_files, forget_last_commit
 
 
 @pytest.fixture
@@ -104,3 +104,20 @@ def test_a_stream_joins_listings_too_many_to_broadcast(spark, odd_data, listings
     monkeypatch.setattr(joins, "lookup_join", partial(joins.lookup_join, broadcast_rows=0, rows_per_task=100))
     run_with_a_stop("calendar_days", partial(calendar.start_fact, listings=listings, path=path))
     assert_rows(spark.read.parquet(path).drop(BATCH), by_definition(odd_data, "fact_calendar").fetchall())
+
+
+@pytest.mark.parametrize("start", [calendar.start_fact, calendar.start_measures, calendar.start_trend])
+def test_a_calendar_stream_reads_the_raw_listings_only_when_it_starts(spark, tmp_path_factory, tmp_path, path, start):
+    tables, inbox = odd_tables(), Inbox(spark, tmp_path, "calendar_days")
+    raw = write_tables(tmp_path_factory.mktemp("raw"), {"listings": tables["listings"]})
+    run = StreamRun(str(tmp_path / "checkpoint"), every="100 milliseconds")
+    running = start(inbox.stream(), MarketViews(spark, raw).listings(), path, run)
+    try:
+        assert damage_files(raw)
+        inbox.deliver(*(tables["calendar_days"][part::3] for part in range(3)))
+        # The first wait may end on a poll that began before the files were there.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert (tmp_path / "checkpoint" / "commits" / "2").exists()
