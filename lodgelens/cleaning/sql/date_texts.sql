@@ -2,6 +2,7 @@
 SELECT text, TRY_CAST(text AS DATE) AS day
 FROM (
     SELECT host_since AS text FROM listings
+    UNION SELECT host_since FROM listing_updates
     UNION SELECT date FROM calendar_days
     UNION SELECT date FROM calendar_updates
     UNION SELECT date FROM reviews

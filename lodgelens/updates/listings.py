@@ -36,10 +36,14 @@ class ListingStore:
 
         Each row's `outcome` tells how it relates to the export: `untouched`, `updated` or `inserted`.
         """
+        self.upsert(raw_updates)
+        return self._folder.write("dim_listings", listing_dimension(self.cleaned(), also=["update_id", "outcome"]))
+
+    def upsert(self, raw_updates: DataFrame) -> None:
+        """Merge scrapes into the raw table only."""
         exported = self._scrapes.read().where("outcome != 'inserted'").selectExpr("id", "'updated' AS outcome")
         latest = latest_per_key(raw_updates, ["id"], SCRAPE_ORDER)
         self._scrapes.upsert(latest.join(exported.distinct(), "id", "left").fillna({"outcome": "inserted"}))
-        return self._folder.write("dim_listings", listing_dimension(self.cleaned(), also=["update_id", "outcome"]))
 
     def cleaned(self) -> DataFrame:
         """The current cleaned listings with all their columns, from which to publish the star schema again."""

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.workspace import Workspace
 from lodgelens.star.views import MarketViews
+from lodgelens.updates import history, ledger
 from lodgelens.updates.calendar import CalendarStore
 from lodgelens.updates.listings import ListingStore, price_changes
+from lodgelens.updates.star import LiveStar, neighbourhood_snapshot
 
 
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +32,34 @@ def merge_calendar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how listings' prices move from one scrape to the next."""
     return price_changes(read_table(spark, data_dir, "listing_updates"))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every listing with the period in which it held, to read the market as of any moment."""
+    store = history.ListingHistory(Workspace.scratch(spark).current)
+    store.load(read_table(spark, data_dir, "listings"))
+    return store.merge(read_table(spark, data_dir, "listing_updates"))
+
+
+def booking_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every booking and cancellation with its lead time, valued at the listing's price when it was booked."""
+    market = MarketViews(spark, data_dir)
+    versions = history.initial_versions(market.raw("listings"))
+    versions = versions.unionByName(history.scraped_versions(market.raw("listing_updates")))
+    events = ledger.booking_ledger(market.calendar(), market.raw("calendar_updates"), versions)
+    return Workspace.scratch(spark).current.write("booking_ledger", events)
+
+
+def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry all updates through the published star schema, and compare each neighbourhood before and after."""
+    market, workspace = MarketViews(spark, data_dir), Workspace.scratch(spark)
+
+    def snapshot(name: str) -> DataFrame:
+        figures = neighbourhood_snapshot(workspace.star).select(F.lit(name).alias("snapshot"), "*")
+        return workspace.current.write(f"snapshot_{name}", figures)
+
+    star = LiveStar(workspace)
+    star.load(market.raw("listings"), market.raw("calendar_days"))
+    before = snapshot("before")
+    star.refresh(market.raw("listing_updates"), market.raw("calendar_updates"))
+    return before.union(snapshot("after"))

@@ -59,6 +59,7 @@ OWN_DEFINITION = [
     market.daily_price_trend,
     market.asking_price_seasonality,
     market.amenity_price_premium,
+    market.comparable_listings,
     market.geo_price_band,
     market.geo_density_grid,
     market.monthly_neighbourhood_occupancy,
@@ -78,6 +79,9 @@ OWN_DEFINITION = [
     updates.upsert_listings,
     updates.merge_calendar_updates,
     updates.listing_price_changes,
+    updates.listing_history,
+    updates.booking_ledger,
+    updates.refresh_star_schema,
     streaming.incremental_ingest,
     streaming.stream_daily_trend,
     streaming.stream_latest_availability,
@@ -97,7 +101,7 @@ DEFINITIONS = {query: query.__name__ for query in OWN_DEFINITION} | {
 }
 # These round means to cents, and an exact half may fall either way.
 ROUNDED_MEANS = {"market_kpis", "neighbourhood_ranking", "raw_files_to_ranking", "dashboard_refresh"}
-SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
+SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def assert_matches_definition(spark, data_dir, query):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -11,12 +13,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lodgelens import MissingInputError
+from lodgelens.cleaning.rules import clean_calendar
 from lodgelens.sources.tables import small_table
 from lodgelens.sources.upsert_table import UpsertTable
+from lodgelens.sources.workspace import Warehouse
+from lodgelens.star.measures import MEASURES, listing_measures
 from lodgelens.star.views import MarketViews
 from lodgelens.updates.calendar import CalendarStore
+from lodgelens.updates.history import ListingHistory, initial_versions, scraped_versions
+from lodgelens.updates.ledger import booking_ledger
 from lodgelens.updates.listings import ListingStore
-from tests.support import assert_rows, by_definition, physical_plan
+from lodgelens.updates.star import LiveStar, neighbourhood_snapshot
+from tests.support import assert_rows, by_definition, damage_files, input_table, nights, physical_plan
 
 SCHEMA = "key int, version int, value string"
 NEWEST_FIRST = ["scraped_at >= '2023-12-29'", "scraped_at < '2023-12-29'", "true"]
@@ -103,3 +111,89 @@ def test_a_merge_stopped_between_its_two_tables_is_completed_by_a_rerun(spark, o
         CalendarStore(workspace.current).merge(updates, listings)
     measures = CalendarStore(workspace.current).merge(updates, listings)
     assert_rows(measures, by_definition(odd_data, "merge_calendar_updates").fetchall())
+
+
+def test_a_merge_reads_aggregates_and_writes_only_what_its_listings_need(spark, odd_data, workspace, monkeypatch):
+    market, store = MarketViews(spark, odd_data), CalendarStore(workspace.current)
+    store.load(market.calendar(), market.listings())
+    known = store.measures().where("listing_id = 1").first()
+    bucket = spark.sql("SELECT 1 AS listing_id").selectExpr(store.calendar.partitioning.expression).first()[0]
+    assert damage_files(workspace.current.path, spare=[f"bucket={bucket}"]) > 20
+
+    measure = Mock(wraps=listing_measures)
+    monkeypatch.setattr("lodgelens.updates.calendar.listing_measures", measure)
+    booking = {"update_id": 1, "scraped_at": day(1), "listing_id": 1, "date": "2030-01-01", "available": "f"}
+    store.merge(input_table(spark, "calendar_updates", [booking]), market.listings())
+
+    assert [{row.listing_id for row in side.collect()} for side in measure.call_args.args] == [{1}, {1}]
+    (changes,) = Path(workspace.current.location("listing_measures")).glob("*/layer=changes")
+    (written,) = spark.read.parquet(str(changes)).collect()
+    assert written.occupied_days - known.occupied_days == written.total_days - known.total_days > 0
+
+
+def day(number):
+    return datetime(2024, 1, number)
+
+
+def scrapes(spark, *rows):
+    """Scrapes from tuples of listing id, day and price text, numbered from 1 in that order."""
+    named = ({"id": listing, "scraped_at": day(number), "price": price} for listing, number, price in rows)
+    return input_table(spark, "listing_updates", (row | {"update_id": place} for place, row in enumerate(named, 1)))
+
+
+@pytest.fixture
+def export(spark):
+    priced = [(1, "100"), (1, "100"), (1, "150"), (2, "70"), (3, "free")]
+    return input_table(spark, "listings", ({"id": listing, "price": price} for listing, price in priced))
+
+
+def test_history_continues_closes_and_reopens_periods_and_takes_late_scrapes(spark, workspace, export):
+    updates = scrapes(spark, (1, 2, "100"), (1, 8, "100"), (1, 9, "100"), (3, 3, "60"), (1, 5, "120"), (1, 5, "0"))
+    history = ListingHistory(workspace.current)
+    history.load(export)
+    for part in ("update_id <= 4", "update_id = 6", "true"):
+        periods = history.merge(updates.where(part))
+    expected = [(1, 100, None, day(5), None), (1, 150, None, day(2), None), (1, 100, day(8), None, 2)]
+    expected += [(2, 70, None, None, None), (3, 60, day(3), None, 4)]
+    assert_rows(periods.select("listing_id", "listing_price", "valid_from", "valid_to", "update_id"), expected)
+    for number, prices in {1: [70, 100, 150], 2: [70, 100], 5: [60, 70], 8: [60, 70, 100]}.items():
+        assert sorted(row.listing_price for row in history.as_of(day(number)).collect()) == prices
+
+
+def test_the_ledger_values_bookings_at_their_moment_and_takes_the_same_amount_back(spark, export):
+    later = scrapes(spark, (1, 3, "80"), (1, 5, "0"), (1, 7, "90"))
+    versions = initial_versions(export).unionByName(scraped_versions(later))
+    calendar = clean_calendar(nights(spark, (1, "2024-01-06", "t"), (1, "2024-1-6", None), (2, "2024-01-06", "t")))
+    changes = [(1, 1, "f"), (1, 3, "t"), (1, 3, "f"), (1, 5, "t"), (1, 6, "T"), (1, 8, "t")]
+    changes += [(2, 1, "t"), (2, 2, "f"), (9, 2, "f")]
+    updates = [
+        {"update_id": place, "listing_id": listing, "scraped_at": day(number), "date": "2024-01-06", "available": flag}
+        for place, (listing, number, flag) in enumerate(changes)
+    ]
+    ledger = booking_ledger(calendar, input_table(spark, "calendar_updates", updates * 2), versions)
+    expected = [(1, 1, "cancelled", 3, -150), (2, 1, "booked", 3, 80), (3, 1, "cancelled", 1, -80)]
+    expected += [(4, 1, "booked", 0, None), (5, 1, "cancelled", -2, None)]
+    expected += [(7, 2, "booked", 4, 70), (8, 9, "booked", 4, None)]
+    assert_rows(ledger, [(*row[:2], date(2024, 1, 6), *row[2:]) for row in expected])
+
+
+def test_the_star_follows_late_and_repeated_updates_across_a_stop(spark, odd_data, workspace, monkeypatch):
+    market, write = MarketViews(spark, odd_data), Warehouse.write
+
+    def refresh(part):
+        LiveStar(workspace).refresh(*(market.raw(name).where(part) for name in ("listing_updates", "calendar_updates")))
+
+    def write_all_but_the_listings(warehouse, name, rows):
+        return Mock(side_effect=KeyboardInterrupt)() if name == "dim_listings" else write(warehouse, name, rows)
+
+    LiveStar(workspace).load(market.raw("listings"), market.raw("calendar_days"))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "write", write_all_but_the_listings)
+        refresh(NEWEST_FIRST[0])
+    for part in NEWEST_FIRST[:2]:
+        refresh(part)
+
+    snapshots = by_definition(odd_data, "refresh_star_schema").fetchall()
+    assert_rows(neighbourhood_snapshot(workspace.star), [row[1:] for row in snapshots if row[0] == "after"])
+    listings = workspace.star.read("dim_listings").drop(*MEASURES)
+    assert_rows(listings, [row[:-2] for row in by_definition(odd_data, "upsert_listings").fetchall()])
