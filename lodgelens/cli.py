@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from collections.abc import Sequence
 from lodgelens.catalogue import ready_made_queries
 from lodgelens.errors import MissingInputError
 from lodgelens.functions.geo import MARKET_BOX, BoundingBox
+from lodgelens.plans.learn import store_training_rows, tune_price_model
 from lodgelens.plans.market_run import STAGES, MarketRun
 from lodgelens.plans.publish import open_star_to_sql
 from lodgelens.pricing.model import DEFAULT_BOOSTING, BoostingSettings, PriceModel
@@ -17,7 +19,7 @@ from lodgelens.pricing.requests import FORM_DEFAULTS, recommend_prices
 from lodgelens.session import build_session
 from lodgelens.sources.schemas import ddl
 from lodgelens.sources.tables import read_table, small_table, stream_table
-from lodgelens.sources.workspace import DEFAULT_DATABASE, Workspace
+from lodgelens.sources.workspace import DEFAULT_DATABASE, Workspace, release_scratch_databases
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -62,12 +64,25 @@ def _predict(arguments: argparse.Namespace) -> None:
     recommend_prices(model, request, arguments.box).show(truncate=False)
 
 
+def _tune(arguments: argparse.Namespace) -> None:
+    workspace = _workspace(arguments)
+    scores = tune_price_model(workspace, store_training_rows(workspace), BoostingSettings(trees=arguments.trees))
+    scores.orderBy("holdout_mae").show(truncate=False)
+
+
 def _query(arguments: argparse.Namespace) -> None:
-    result = ready_made_queries()[arguments.name](build_session(arguments.local_cores), arguments.tables)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(arguments.rows, truncate=40)
+    query = ready_made_queries()[arguments.name]
+    options = {"band": tuple(arguments.band)} if arguments.band else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        _parser().error(f"{arguments.name} takes no price band")
+    try:
+        result = query(build_session(arguments.local_cores), arguments.tables, **options)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(arguments.rows, truncate=40)
+    finally:
+        release_scratch_databases()
 
 
 def _list_queries(_: argparse.Namespace) -> None:
@@ -120,10 +135,15 @@ def _parser() -> argparse.ArgumentParser:
         predict.add_argument(f"--{name}", type=float, default=default)
     predict.set_defaults(command=_predict)
 
+    tune = commands.add_parser("tune", parents=[market], help="replace the price model by the best of four settings")
+    tune.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.trees, help="trees in each model")
+    tune.set_defaults(command=_tune)
+
     query = commands.add_parser("query", parents=[session], help="run a ready-made query on raw Parquet tables")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the queries command")
     query.add_argument("tables", help="folder of input tables")
     query.add_argument("--output", help="new folder to store the result in as Parquet, instead of printing it")
+    query.add_argument("--band", type=float, nargs=2, metavar=("LOW", "HIGH"), help="prices that a map query shows")
     query.set_defaults(command=_query)
 
     commands.add_parser("queries", help="list the ready-made queries").set_defaults(command=_list_queries)

@@ -16,6 +16,8 @@ from lodgelens.plans.publish import STAR_TABLES
 from lodgelens.pricing.model import BoostingSettings, PriceModel
 from lodgelens.sources.schemas import TABLES
 from lodgelens.sources.tables import read_table, stream_table
+from lodgelens.star.complete_rows import CAPACITIES
+from lodgelens.star.views import MarketViews
 from tests.odd_tables import as_csv, odd_tables, write_tables
 from tests.support import assert_rows, by_definition, records_by_definition
 
@@ -137,3 +139,20 @@ def test_the_command_line_lists_and_runs_ready_made_queries(spark, odd_data, tmp
     output = str(tmp_path / "histogram")
     assert main(["query", "price_histogram", odd_data, "--output", output]) == 0
     assert_rows(spark.read.parquet(output), by_definition(odd_data, "price_histogram").fetchall())
+
+
+def test_the_command_line_passes_a_price_band_to_the_map_queries_only(spark, odd_data, tmp_path, capsys):
+    output = str(tmp_path / "points")
+    assert main(["query", "geo_price_band", odd_data, "--band", "100", "150", "--output", output]) == 0
+    points = records_by_definition(odd_data, "geo_price_band")
+    assert_rows(spark.read.parquet(output), [point.values() for point in points if 100 <= point["price"] <= 150])
+    with pytest.raises(SystemExit):
+        main(["query", "market_kpis", odd_data, "--band", "100", "150"])
+    assert "takes no price band" in capsys.readouterr().err
+
+
+def test_the_command_line_tunes_the_model_that_it_predicts_with(odd_data, workspace, capsys):
+    workspace.star.write("dim_listings", MarketViews(workspace.spark, odd_data).enriched(*CAPACITIES))
+    assert main(["tune", workspace.root, "--trees", "2"]) == 0
+    assert "holdout_mae" in capsys.readouterr().out
+    assert main(["predict", workspace.root]) == 0
