@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from lodgelens.functions.columns import column
 from lodgelens.llm.frames import Lookup, stored
-from lodgelens.llm.warc_files import read_file, write_files
+from lodgelens.llm.warc_files import publish_file, read_file, write_files
 from lodgelens.llm.workers import PORTION_BYTES, utf8_bytes
 from lodgelens.sources import files
 
@@ -41,6 +41,7 @@ _READ_SCHEMA = (
     "record_id string, chunk_no int, is_last boolean, fields map<string, string>, http_head binary, data binary, "
     "bytes_so_far long, digest_so_far string, path string"
 )
+_ARCHIVES_SCHEMA = "path string, records long, bytes long"
 _ROWS_AT_ONCE = 256
 
 
@@ -103,7 +104,8 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     """Add gzip archives of `chunks` to a shared `folder` now, and return the `path`, `records` and `bytes` of each.
 
     A record's chunks must follow one another in one partition, as they do from `page_records` and
-    `read_archives`; otherwise the job fails. Nothing is shuffled, and no records give no files.
+    `read_archives`; otherwise the job fails. Nothing is shuffled, and no records give no files. Files get their
+    names only once Spark has committed the list of them, so those of failed or doubled tasks never show.
     """
     stem = f"{files.qualified(chunks.sparkSession, folder)}/{uuid.uuid4().hex[:12]}"
 
@@ -113,7 +115,14 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
         for archive in write_files(rows, f"{stem}-{TaskContext.get().partitionId():06d}", file_bytes):
             yield pa.RecordBatch.from_pylist([archive])
 
-    return stored(chunks.select(*CHUNK_COLUMNS).mapInArrow(write, "path string, records long, bytes long"))
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive in batch.to_pylist():
+                publish_file(archive["draft"], archive["path"])
+            yield batch.drop_columns("draft")
+
+    drafts = stored(chunks.select(*CHUNK_COLUMNS).mapInArrow(write, f"{_ARCHIVES_SCHEMA}, draft string"))
+    return stored(drafts.mapInArrow(publish, _ARCHIVES_SCHEMA))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:

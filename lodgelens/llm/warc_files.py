@@ -13,7 +13,7 @@ from itertools import chain, count
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 
 Chunk = dict[str, Any]
 
@@ -30,22 +30,28 @@ _ABBREVIATIONS = re.compile(r"\b(Warc|Id|Ip|Uri)\b")
 def write_files(chunks: Iterator[Chunk], stem: str, file_bytes: int) -> Iterator[dict[str, Any]]:
     """Write chunks to numbered files of about `file_bytes`, a gzip member per record, and describe each file.
 
-    A file gets its name only when it is complete, and a task that runs again replaces its earlier files.
+    A file lies at a hidden `draft` path, which no other attempt of the task shares, until it is published.
     """
     for number, first in enumerate(chunks):
         uri = f"{stem}-{number:04d}.warc.gz"
-        file_system, path = _locate(uri)
-        folder, _, name = path.rpartition("/")
-        unfinished, records = f"{folder}/.{name}.{uuid.uuid4().hex}.open", 0
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
+        folder, _, name = uri.rpartition("/")
+        draft, records = f"{folder}/.{name}.{uuid.uuid4().hex}.open", 0
+        file_system, path = _locate(draft)
+        file_system.create_dir(path.rpartition("/")[0])
+        with file_system.open_output_stream(path, compression=None, buffer_size=1 << 20) as stream:
             for opening in chain([first], chunks):
                 _write_record(stream, opening, chunks)
                 records += 1
                 if (size := stream.tell()) >= file_bytes:
                     break
-        file_system.move(unfinished, path)
-        yield {"path": uri, "records": records, "bytes": size}
+        yield {"path": uri, "records": records, "bytes": size, "draft": draft}
+
+
+def publish_file(draft: str, uri: str) -> None:
+    """Give a draft its final name, unless an earlier attempt has."""
+    (file_system, source), (_, target) = _locate(draft), _locate(uri)
+    if file_system.get_file_info(target).type == FileType.NotFound:
+        file_system.move(source, target)
 
 
 def read_file(uri: str, chunk_bytes: int) -> Iterator[Chunk]:

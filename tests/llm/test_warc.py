@@ -101,6 +101,7 @@ def test_archives_roll_over_and_can_be_rewritten_after_a_shuffle(spark, tmp_path
     shuffled = chunks.repartition(3, "chunk_no")
     with pytest.raises(PySparkException, match="out of order"):
         warc.write_archives(shuffled, str(tmp_path / "refused"))
+    assert warc.list_archives(spark, str(tmp_path / "refused")).collect() == []
     again = warc.write_archives(warc.in_record_order(shuffled), str(tmp_path / "second"))
     assert_rows(warc.archived_pages(warc.read_archives(again)).select(*SUMMARY), expected_summary(htmls))
 
@@ -144,6 +145,8 @@ def test_a_huge_record_is_copied_without_being_held(tmp_path):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 4 << 20
+    for _ in range(2):
+        warc_files.publish_file(copy["draft"], copy["path"])
     digests = [chunk["digest_so_far"] for chunk in warc_files.read_file(copy["path"], 1 << 20)]
     assert len(digests) == 64 and digests[-1] == digest(bytes(64 << 20))
 
