@@ -1,22 +1,23 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of an
-n-gram anywhere in a text, so one insult weighs as much in a long text as in a short one.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature is the logarithm of how often an
+n-gram occurs, so one insult weighs as much in a long text as in a short one. N-grams whose tie to the label may be
+chance are the exception: a long text would collect them all, so they count per usual length of a text.
 """
 
 from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.errors import MissingInputError
@@ -44,14 +45,14 @@ class TrainingSettings:
 
     It learns from at most `max_training_rows` labelled documents, drawn by a seeded hash of their ids.
     An n-gram becomes a feature if its chi-square against the label reaches `min_chi_square`, which chance
-    does once in a million; but the strongest `min_features` always do, and no more than `max_features`.
+    does once in a million. Uncertain ones make up the number to `min_features`, and `max_features` is the most.
     `smoothing` is a number of imagined documents per n-gram, and `penalty` the L2 weight of the summed loss.
     """
 
     max_training_rows: int = 50_000
     ngram_sizes: Sequence[int] = (3, 4, 5, 6)
     min_chi_square: float = 24.0
-    min_features: int = 100
+    min_features: int = 2_000
     max_features: int = 10_000
     smoothing: float = 10.0
     penalty: float = 0.5
@@ -64,10 +65,15 @@ DEFAULT_TRAINING = TrainingSettings()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Ascending n-gram hashes, each with the log-odds that its presence adds to `bias`."""
+    """Ascending n-gram hashes, each with the log-odds that one occurrence adds to `bias`.
+
+    In a text of more than `usual_bytes`, the counts of those marked `uncertain` are scaled down to that length.
+    """
 
     ngram_sizes: list[int]
     features: list[int]
+    uncertain: list[bool]
+    usual_bytes: float
     weights: list[float]
     bias: float
 
@@ -75,28 +81,18 @@ class ToxicityModel:
 class NGramReader:
     """Hashes the character n-grams within the words of a text, a space on either side included."""
 
-    def __init__(self, sizes: Sequence[int], features: Sequence[int] = ()) -> None:
+    def __init__(self, sizes: Sequence[int]) -> None:
         self._sizes = sizes
         characters = map(chr, range(_BASIC_PLANE))
         folded = (" " if unicodedata.category(one)[0] in _SEPARATORS else one.lower()[0] for one in characters)
         self._folded = np.fromiter(map(ord, folded), np.uint32)
-        self._features = np.array(features, np.uint32)
-        # Most n-grams are no feature. A table of the features' leading bits discards them before any sorting.
-        self._sieve = np.zeros(1 << (32 - _SIEVE_SHIFT), bool)
-        self._sieve[self._features >> _SIEVE_SHIFT] = True
 
     def distinct(self, text: bytes) -> np.ndarray:
-        """The hashes of all n-grams in a text."""
-        return _sorted_set(np.concatenate([_sorted_set(hashes) for hashes in self._windows(text)]))
-
-    def present(self, text: bytes) -> np.ndarray:
-        """The positions of those of `features` that occur in a text."""
-        likely = [_sorted_set(hashes[self._sieve[hashes >> _SIEVE_SHIFT]]) for hashes in self._windows(text)]
-        likely = _sorted_set(np.concatenate(likely))
-        positions = np.searchsorted(self._features, likely, side="right") - 1
-        return positions[self._features[positions] == likely].astype(np.int32)
+        """The hashes of all n-grams in a text, once each."""
+        return _sorted_set(np.concatenate([_sorted_set(hashes) for hashes in self.windows(text)]))
 
-    def _windows(self, text: bytes) -> Iterator[np.ndarray]:
+    def windows(self, text: bytes) -> Iterator[np.ndarray]:
+        """The hash of every occurrence of an n-gram, for `WINDOW_CHARS` of the text at a time."""
         padded, longest = f" {text.decode(errors='replace')} ", max(self._sizes)
         for start in range(0, len(padded), WINDOW_CHARS):
             codes = np.frombuffer(padded[start : start + WINDOW_CHARS + longest].encode("utf-32-le"), np.uint32)
@@ -107,10 +103,39 @@ class NGramReader:
                     hashes = ((hashes ^ (hashes >> 15))[:-1] + codes[size - 1 :]) * np.uint32(_GOLDEN_RATIO)
                     in_one_word = in_one_word[:-1] & (size == 2 or codes[size - 2 : -1] != _SPACE)
                 if size in self._sizes:
-                    found.append(hashes[in_one_word])
+                    found.append(hashes[:WINDOW_CHARS][in_one_word[:WINDOW_CHARS]])
             yield np.concatenate(found)
 
 
+class Scorer:
+    """Finds a model's features in texts."""
+
+    def __init__(self, model: ToxicityModel) -> None:
+        self._model, self._reader = model, NGramReader(model.ngram_sizes)
+        self._features = np.array(model.features, np.uint32)
+        self._uncertain, self._weights = np.array(model.uncertain, bool), np.array(model.weights)
+        # Most n-grams are no feature. A table of the features' leading bits discards them before any sorting.
+        self._sieve = np.zeros(1 << (32 - _SIEVE_SHIFT), bool)
+        self._sieve[self._features >> _SIEVE_SHIFT] = True
+
+    def probability(self, text: bytes) -> float:
+        """How likely a text is to be toxic."""
+        return math.exp(-np.logaddexp(0, -self._model.bias - self._terms(text)[1].sum()))
+
+    def vector(self, text: bytes) -> tuple:
+        """A text's weighted features, as the fields of a sparse MLlib vector."""
+        return _SPARSE, len(self._features), *self._terms(text)
+
+    def _terms(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        likely = [hashes[self._sieve[hashes >> _SIEVE_SHIFT]] for hashes in self._reader.windows(text)]
+        hashes, counts = np.unique(np.concatenate(likely), return_counts=True)
+        positions = np.searchsorted(self._features, hashes, side="right") - 1
+        known = self._features[positions] == hashes
+        positions = positions[known].astype(np.int32)
+        dilution = np.where(self._uncertain[positions], min(1, self._model.usual_bytes / max(len(text), 1)), 1)
+        return positions, np.log2(1 + counts[known] * dilution) * self._weights[positions]
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -126,32 +151,28 @@ def fit(
     toxic examples after adding one toxic and two harmless ones.
     """
     examples = stored(_examples(docs, labels, settings, doc_id, text, label))
-    toxic, total = examples.agg(F.count_if("label"), F.count("*")).first()
-    sizes = list(settings.ngram_sizes)
-    ratios = _log_count_ratios(examples, toxic, total - toxic, settings) if 0 < toxic < total else {}
-    if not ratios:
-        return ToxicityModel(sizes, [], [], math.log((toxic + 1) / (total - toxic + 2)))
-
-    features = sorted(ratios)
-    scale = np.array([ratios[feature] for feature in features])
-
-    def prepare() -> Callable[[bytes], tuple]:
-        reader = NGramReader(sizes, features)
-
-        def sparse_vector(value: bytes) -> tuple:
-            present = reader.present(value)
-            return _SPARSE, len(features), present, scale[present]
-
-        return sparse_vector
+    mean_bytes = F.zeroifnull(F.avg(F.octet_length("text")))
+    toxic, total, usual_bytes = examples.agg(F.count_if("label"), F.count("*"), mean_bytes).first()
+    ngrams = _telling_ngrams(examples, toxic, total - toxic, settings) if 0 < toxic < total else []
+    naive = ToxicityModel(
+        ngram_sizes=list(settings.ngram_sizes),
+        features=[ngram.hash for ngram in ngrams],
+        uncertain=[ngram.chi_square < settings.min_chi_square for ngram in ngrams],
+        usual_bytes=usual_bytes,
+        weights=[ngram.ratio for ngram in ngrams],
+        bias=math.log((toxic + 1) / (total - toxic + 2)),
+    )
+    if not ngrams:
+        return naive
 
-    vector = per_text(F.col("text"), VectorUDT(), prepare)
+    vector = per_text(F.col("text"), VectorUDT(), lambda: Scorer(naive).vector)
     vectors = examples.select(F.col("label").cast("double"), vector.alias("features"))
     # Standardising would undo the scaling by the ratios.
     learner = LogisticRegression(
         regParam=settings.penalty / total, standardization=False, maxIter=settings.max_iterations
     )
     fitted = learner.fit(stored(vectors))
-    return ToxicityModel(sizes, features, (fitted.coefficients.toArray() * scale).tolist(), fitted.intercept)
+    return replace(naive, weights=(fitted.coefficients.toArray() * naive.weights).tolist(), bias=fitted.intercept)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -160,12 +181,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     A null or empty text scores by the model's bias alone. Every row stays, repeated ones too, and an
     empty table gives an empty one. Columns with those two names are replaced. Nothing is shuffled.
     """
-
-    def prepare() -> Callable[[bytes], float]:
-        reader, weights = NGramReader(model.ngram_sizes, model.features), np.array(model.weights)
-        return lambda value: (1 + math.tanh((model.bias + weights[reader.present(value)].sum()) / 2)) / 2
-
-    probability = per_text(column(text), "double", prepare)
+    probability = per_text(column(text), "double", lambda: Scorer(model).probability)
     return docs.withColumns({"score": probability, "predicted": (probability >= THRESHOLD).cast("int")})
 
 
@@ -197,8 +213,8 @@ def _examples(
     return labelled.select("text", "label", F.md5("text").alias("digest")).dropDuplicates(["digest", "label"])
 
 
-def _log_count_ratios(examples: DataFrame, toxic: int, harmless: int, settings: TrainingSettings) -> dict[int, float]:
-    """For the n-grams that tell most: the log of their frequency in toxic texts over that in harmless ones."""
+def _telling_ngrams(examples: DataFrame, toxic: int, harmless: int, settings: TrainingSettings) -> list[Row]:
+    """The features by `hash`, with the `ratio`: the log of their frequency in toxic texts over that in the others."""
     sizes = settings.ngram_sizes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,11 +242,8 @@ def _log_count_ratios(examples: DataFrame, toxic: int, harmless: int, settings:
         .orderBy(F.desc("chi_square"), "hash")
         .take(settings.max_features)
     )
-    return {
-        ngram.hash: ngram.ratio
-        for place, ngram in enumerate(strongest)
-        if place < settings.min_features or ngram.chi_square >= settings.min_chi_square
-    }
+    significant = sum(ngram.chi_square >= settings.min_chi_square for ngram in strongest)
+    return sorted(strongest[: max(significant, settings.min_features)])
 
 
 def _sorted_set(values: np.ndarray) -> np.ndarray:
