@@ -7,6 +7,7 @@ Crowded buckets are split by the same rule until all are small. No link is lost,
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
@@ -22,7 +23,6 @@ from lodgelens.llm.components import connected_components
 from lodgelens.llm.frames import DOCUMENT_KEY, Lookup, pack_documents, stored, unpack
 from lodgelens.llm.workers import per_text
 from lodgelens.operators.combining import union_all
-from lodgelens.sources.tables import small_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -127,11 +127,11 @@ def _with_leaders(packed: DataFrame, shingle_words: int, max_distance: int, doc_
 
 def _small_buckets(fingerprints: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     """Put fingerprints into buckets that agree in the `bits` under a `mask`, so that any near pair shares one."""
-    spark, finished = fingerprints.sparkSession, []
-    pending, masks = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0]
+    finished, pending, masks = [], fingerprints.withColumn("mask", F.lit(0).cast("long")), [0]
     while True:
-        refinements = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius)]
-        keyed = pending.join(F.broadcast(small_table(spark, refinements, "mask long, finer long")), "mask")
+        refinements = json.dumps({mask: _finer_masks(mask, radius) for mask in masks})
+        finer = F.from_json(F.lit(refinements), "map<string, array<long>>")[F.col("mask").cast("string")]
+        keyed = pending.withColumn("finer", F.explode(finer))
         keyed = keyed.selectExpr("finer AS mask", "finer & fingerprint AS bits", "fingerprint")
         # Different masks can lead to the same finer one.
         keyed = keyed.distinct() if finished else keyed

@@ -57,8 +57,12 @@ def test_clashing_names_repeated_rows_and_no_rows(spark, name):
     assert (empty.dtypes, empty.collect()) == (plain.dtypes, [])
 
 
-@pytest.mark.parametrize("query", [queries.secret_findings, queries.deduplicated_lines, queries.quality_verdicts])
-def test_sql_only_queries_use_no_python_worker_or_cross_join_in_any_step(spark, small_data, monkeypatch, query):
+SQL_ONLY = [queries.secret_findings, queries.deduplicated_lines, queries.quality_verdicts]
+WITH_JOINS = [queries.embedding_neighbours, queries.warc_round_trip, queries.source_mix, queries.simhash_groups]
+
+
+@pytest.mark.parametrize("query", SQL_ONLY + WITH_JOINS)
+def test_no_step_has_a_cross_join_or_python_where_sql_is_promised(spark, small_data, monkeypatch, query):
     plans, write = [], DataFrameWriter.parquet
 
     def recording_write(writer, path):
@@ -67,4 +71,5 @@ def test_sql_only_queries_use_no_python_worker_or_cross_join_in_any_step(spark,
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
     plans.append(physical_plan(query(spark, small_data)))
-    assert not re.findall(r"Python|Pandas|InArrow|CartesianProduct|NestedLoopJoin", "\n".join(plans))
+    assert not re.findall("CartesianProduct|NestedLoopJoin", "".join(plans))
+    assert bool(re.search("Python|Pandas|InArrow", "".join(plans))) == (query not in SQL_ONLY)
