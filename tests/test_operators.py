@@ -249,4 +249,5 @@ def test_nearest_points_match_brute_force_with_a_hot_site_a_hot_owner_and_far_pl
         expected += [(owner, kind, *place, rank, *other) for rank, other in enumerate(others[:4], start=1)]
     table = small_table(spark, points, "owner int, kind string, latitude double, longitude double, tie int")
     nearest = nearest_others(table, "owner", ["kind"], 4, then_by=["tie"])
-    assert_rows(nearest.select(*table.columns[:4], "place", "metres", "other.owner", "other.tie"), expected)
+    found = nearest.select(*table.columns[:4], "place", "metres", "other.owner", "other.tie")
+    assert sorted(found.collect()) == sorted(expected)

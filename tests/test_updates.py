@@ -116,16 +116,17 @@ def test_a_merge_stopped_between_its_two_tables_is_completed_by_a_rerun(spark, o
 def test_a_merge_reads_aggregates_and_writes_only_what_its_listings_need(spark, odd_data, workspace, monkeypatch):
     market, store = MarketViews(spark, odd_data), CalendarStore(workspace.current)
     store.load(market.calendar(), market.listings())
-    known = store.measures().where("listing_id = 1").first()
-    bucket = spark.sql("SELECT 1 AS listing_id").selectExpr(store.calendar.partitioning.expression).first()[0]
+    known = store.measures().orderBy("listing_id").first()
+    key = small_table(spark, [(known.listing_id,)], "listing_id long")
+    bucket = key.selectExpr(store.calendar.partitioning.expression).first()[0]
     assert damage_files(workspace.current.path, spare=[f"bucket={bucket}"]) > 20
 
     measure = Mock(wraps=listing_measures)
     monkeypatch.setattr("lodgelens.updates.calendar.listing_measures", measure)
-    booking = {"update_id": 1, "scraped_at": day(1), "listing_id": 1, "date": "2030-01-01", "available": "f"}
+    booking = {"update_id": 1, "scraped_at": day(1), "listing_id": known.listing_id, "date": "2030-01-01"}
     store.merge(input_table(spark, "calendar_updates", [booking]), market.listings())
 
-    assert [{row.listing_id for row in side.collect()} for side in measure.call_args.args] == [{1}, {1}]
+    assert [{row.listing_id for row in side.collect()} for side in measure.call_args.args] == [{known.listing_id}] * 2
     (changes,) = Path(workspace.current.location("listing_measures")).glob("*/layer=changes")
     (written,) = spark.read.parquet(str(changes)).collect()
     assert written.occupied_days - known.occupied_days == written.total_days - known.total_days > 0
