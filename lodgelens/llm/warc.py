@@ -174,7 +174,8 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     responses, payload = records.where("record_type = 'response'"), ("payload_bytes", "payload_digest")
     originals = responses.select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"), *payload)
     revisits = records.where("record_type = 'revisit'").drop(*payload)
-    resolved = Lookup.of(originals.distinct()).join_to(revisits, ["original"], "left")
+    revisited = originals.join(revisits.select("original").distinct(), "original", "left_semi")
+    resolved = Lookup.of(revisited.distinct()).join_to(revisits, ["original"], "left")
     intact = F.col("declared") == F.concat(F.lit("sha1:"), "payload_digest")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", *payload, "record_type", "refers_to", "url", intact.alias("intact")
