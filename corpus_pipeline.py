@@ -6,12 +6,16 @@ the last return the columns that they were given, extra ones of any name include
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm import line_dedup, mixing, recipe, simhash, toxicity
 from lodgelens.llm.expressions import word_count
 from lodgelens.llm.frames import pack, stored, unpack
+from lodgelens.session import build_session
 from lodgelens.sources.tables import read_table_as_stored
 
 
@@ -70,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for stage in filters:
         docs = stored(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or `spark-submit`."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser.add_argument("tables", help="folder with the documents and labels tables")
+    parser.add_argument("output", help="new folder to store the token ids in as Parquet")
+    parser.add_argument("--local-cores", type=int, help="run on this machine instead of the submitted master")
+    arguments = parser.parse_args(argv)
+    run(build_session(arguments.local_cores), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
