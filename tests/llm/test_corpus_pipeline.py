@@ -68,8 +68,9 @@ def test_a_corpus_without_words_gives_nothing(spark, labelled, texts):
     assert corpus_pipeline.run(spark, labelled).collect() == []
 
 
-def test_the_whole_run_leaves_no_copy_and_few_toxic_documents(spark, medium_data):
-    result = corpus_pipeline.run(spark, medium_data).drop("token_ids").collect()
+def test_the_whole_run_leaves_no_copy_and_few_toxic_documents(spark, medium_data, tmp_path):
+    corpus_pipeline.main([medium_data, str(tmp_path / "tokens")])
+    result = spark.read.parquet(str(tmp_path / "tokens")).drop("token_ids").collect()
     times = Counter(row.doc_id for row in result)
     assert set(times.values()) == {1, 2}
     assert len({row.decoded_sha256 for row in result}) == len(times) > 700
