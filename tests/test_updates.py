@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -127,6 +128,9 @@ def test_a_merge_reads_aggregates_and_writes_only_what_its_listings_need(spark,
     store.merge(input_table(spark, "calendar_updates", [booking]), market.listings())
 
     assert [{row.listing_id for row in side.collect()} for side in measure.call_args.args] == [{known.listing_id}] * 2
+    plan = physical_plan(listing_measures(*measure.call_args.args))
+    below_the_aggregate = re.split(r"partial_sum\(.*available", plan)[1]
+    assert re.search(rf"LeftSemi.*PartitionFilters: \[[^]]*bucket#\w+ = {bucket}\b", below_the_aggregate, re.DOTALL)
     (changes,) = Path(workspace.current.location("listing_measures")).glob("*/layer=changes")
     (written,) = spark.read.parquet(str(changes)).collect()
     assert written.occupied_days - known.occupied_days == written.total_days - known.total_days > 0
