@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm.expressions import has_word, let, lines_of
 from lodgelens.llm.frames import DOCUMENT_KEY, Lookup, pack_documents, stored, unpack
+from lodgelens.operators.joins import salted_join
 
 MIN_NEAR_CHARS = 10
 
@@ -73,7 +74,8 @@ def _with_new_text(docs: DataFrame, max_edits: int, min_near_chars: int, doc_id:
         staying = Lookup.of(_near_repeats(suspects)).join_to(staying.select(*_PLACE), _PLACE, "left_anti")
 
     numbers = F.coalesce("line_nos", F.array().cast("array<int>"))
-    numbered = _line_numbers(staying).join_to(packed, DOCUMENT_KEY, "left")
+    # Nearly every document has line numbers, so these are never broadcast.
+    numbered = salted_join(packed, _line_numbers(staying), DOCUMENT_KEY, "left")
     return numbered.withColumn("new", let(lines, lambda split: _rebuilt(split, numbers)))
 
 
@@ -98,7 +100,7 @@ def _lines_sharing_a_half(firsts: DataFrame, packed: DataFrame, lines: Column) -
     halves = firsts.select(*_PLACE, F.posexplode("halves").alias("slot", "context"))
     places = _with_shared_context(halves.withColumn("extra", F.expr("slot DIV 2")))
     wanted = let(lines, lambda split: F.transform("line_nos", lambda number: F.struct(number, split[number])))
-    holders = _line_numbers(places).join_to(packed, DOCUMENT_KEY)
+    holders = Lookup.of(_line_numbers(places)).join_to(packed, DOCUMENT_KEY)
     return holders.select(*DOCUMENT_KEY, F.inline(wanted).alias("line_no", "line"))
 
 
@@ -183,8 +185,8 @@ def _one_edit_apart(line: Column, other: Column) -> Column:
     return same_ends & (F.levenshtein(*middles, 1) >= 0)
 
 
-def _line_numbers(places: DataFrame) -> Lookup:
-    return Lookup.of(places.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("line_nos")))
+def _line_numbers(places: DataFrame) -> DataFrame:
+    return places.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("line_nos"))
 
 
 def _rebuilt(lines: Column, staying: Column) -> Column:
