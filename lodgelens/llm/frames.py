@@ -58,12 +58,12 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """The `size` rows with the smallest seeded hash, which no order or partitioning of `rows` changes."""
+    """Store the `size` rows with the smallest seeded hash, which no order or partitioning of `rows` changes."""
     draw = row_hash(rows, seed)
     # Cutting off the large hashes first keeps the final merge small, however many tasks there are.
     share = (2 * size + 100) / max(rows.count(), 1)
     likely = rows if share >= 1 else rows.where(draw < int((2 * share - 1) * _LARGEST_LONG))
-    return likely.orderBy(draw).limit(size)
+    return stored(likely.orderBy(draw).limit(size))
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +60,7 @@ class Cascade:
 
     @classmethod
     def plan(cls, sample: DataFrame, rules: Mapping[str, Column]) -> Cascade:
-        """Order `rules` by how they fare on a `sample` of bounded size."""
+        """Order `rules` by how they fare on a stored `sample` of bounded size."""
         return cls({name: rules[name] for name in cheapest_order(list(rules), measure_rules(sample, rules))})
 
     def failed_rule(self) -> Column:
@@ -77,7 +79,7 @@ def measure_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[Outcom
     trace = let(F.lit(False), lambda nothing: F.array(step(nothing), *map(step, rules.values())))
     clocks = F.col("trace.clock")
     times = F.array(*(F.sum(clocks[place + 1] - clocks[place]) for place in range(len(rules))))
-    traces = stored(sample).select(trace.alias("trace"))
+    traces = sample.select(trace.alias("trace"))
     return [
         Outcome(
             frozenset(name for name, rejects in zip(rules, verdicts[1:], strict=True) if rejects),
@@ -115,7 +117,7 @@ def text_measures(text: Column, words: Column) -> dict[str, Column]:
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": let(words, _words_in_repeated_windows),
+        "n_repeat_words": let(let(words, _sorted_windows), _words_in_repeated),
         "n_lines": F.size(lines),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_letterless_words": F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
@@ -169,13 +171,15 @@ def assess(
     """
     measures = text_measures(F.col("text"), F.col("words"))
     reported = {name: F.col(name) for name in REPORTED_MEASURES}
+    # In a column of their own, windows are sorted by compiled code, which halves the cost of the dearest measure.
+    eager = {name: measures[name] for name in reported} | {"n_repeat_words": _words_in_repeated(F.col("windows"))}
 
     def measured(rows: DataFrame) -> DataFrame:
         packed = pack(rows, text=column(text), words=words_of(column(text)))
-        return packed.withColumns({name: measures[name] for name in reported})
+        return packed.withColumn("windows", _sorted_windows(F.col("words"))).withColumns(eager)
 
     rules = standard_rules(measures | reported, limits)
-    cascade = Cascade.plan(measured(bounded_sample(docs, sample_rows)).drop("row"), rules)
+    cascade = Cascade.plan(stored(measured(bounded_sample(docs, sample_rows)).drop("row", "windows")), rules)
     return unpack(
         measured(docs).withColumn("failed_rule", cascade.failed_rule()),
         **reported,
@@ -185,21 +189,22 @@ def assess(
     )
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side, which keeps long texts from being quadratic."""
-    count, shifts = F.size(words) - (REPEAT_WINDOW - 1), range(REPEAT_WINDOW)
-    windows = F.transform(
-        F.sequence(F.lit(0), count - 1),
-        lambda start: F.struct(
-            F.concat_ws(" ", *(words[start + shift] for shift in shifts)).alias("words"), start.alias("start")
-        ),
-    )
+def _sorted_windows(words: Column) -> Column:
+    """Each window's words and `start`. Sorting puts equal ones side by side, so long texts are not quadratic."""
+    count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+    shifted = (F.slice(words, shift + 1, count).alias(f"word_{shift}") for shift in range(REPEAT_WINDOW))
+    return F.sort_array(F.arrays_zip(*shifted, F.slice(F.sequence(F.lit(0), count), 1, count).alias("start")))
 
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(F.sequence(F.lit(1), count - 1), lambda at: ordered[at]["words"] == ordered[at - 1]["words"])
-        positions = F.transform(
-            repeats, lambda at: F.array(*(ordered[at - back]["start"] + shift for back in (0, 1) for shift in shifts))
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
 
-    return F.when(count > 1, let(F.sort_array(windows), covered)).otherwise(0)
+def _words_in_repeated(windows: Column) -> Column:
+    shifts = range(REPEAT_WINDOW)
+
+    def repeats_previous(at: Column) -> Column:
+        return reduce(and_, (windows[at][f"word_{shift}"] == windows[at - 1][f"word_{shift}"] for shift in shifts))
+
+    def words_of_both(at: Column) -> Column:
+        return F.array(*(windows[at - back]["start"] + shift for back in (0, 1) for shift in shifts))
+
+    repeats = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), repeats_previous)
+    covered = F.array_distinct(F.flatten(F.transform(repeats, words_of_both)))
+    return F.when(F.size(windows) > 1, F.size(covered)).otherwise(0).cast("long")

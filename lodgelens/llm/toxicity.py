@@ -208,8 +208,8 @@ def _examples(
 ) -> DataFrame:
     marks = labels.select(column(doc_id).alias("id"), column(label).cast("boolean").alias("label")).dropna()
     marks = marks.groupBy("id").agg(F.max("label").alias("label"))
-    drawn = bounded_sample(marks, settings.max_training_rows, settings.seed)
-    labelled = Lookup.of(drawn).join_to(docs.select(column(doc_id).alias("id"), column(text).alias("text")), ["id"])
+    drawn = Lookup.measure(bounded_sample(marks, settings.max_training_rows, settings.seed))
+    labelled = drawn.join_to(docs.select(column(doc_id).alias("id"), column(text).alias("text")), ["id"])
     return labelled.select("text", "label", F.md5("text").alias("digest")).dropDuplicates(["digest", "label"])
 
 
