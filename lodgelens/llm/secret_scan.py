@@ -29,7 +29,7 @@ MIN_ASSIGNED_CHARS = 6
 RANDOM_KIND = "random"
 KINDS = (*PATTERNS, RANDOM_KIND)
 
-# The tokens that the chains judge: 16 or more characters of the base64 alphabets.
+# The tokens that the chains score: 16 or more characters of the base64 alphabets.
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 MIN_BITS = 16.0
 SAMPLE_DOCUMENTS = 500

@@ -82,5 +82,5 @@ def test_the_query_keeps_the_good_documents_and_no_junk(spark, medium_data):
     expected = {row["doc_id"]: plain_measures(row["text"]) for row in sample_rows(medium_data, "documents")}
     assert {doc: row[1:-1] for doc, row in result.items()} == expected
     assert not any(row.kept and row.base_failed for row in result.values())
-    judged = [label for label in sample_rows(medium_data, "labels") if not result[label["doc_id"]].base_failed]
-    assert sum(result[label["doc_id"]].kept == label["quality"] for label in judged) >= 0.99 * len(judged)
+    ruled = [label for label in sample_rows(medium_data, "labels") if not result[label["doc_id"]].base_failed]
+    assert sum(result[label["doc_id"]].kept == label["quality"] for label in ruled) >= 0.99 * len(ruled)
