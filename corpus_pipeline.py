@@ -22,7 +22,7 @@ from lodgelens.sources.tables import read_table_as_stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the folder's `labels`, takes for toxic.
 
-    Null and empty texts are judged like any text without a telling n-gram. Repeated rows fare alike.
+    Null and empty texts are scored like any text without a telling n-gram. Repeated rows fare alike.
     """
     return toxicity.drop_toxic(docs, recipe.toxicity_model(docs, sf_dir))
 
