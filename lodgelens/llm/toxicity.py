@@ -11,10 +11,10 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -220,8 +220,9 @@ def _telling_ngrams(examples: DataFrame, toxic: int, harmless: int, settings: Tr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = NGramReader(sizes)
         for batch in batches:
+            labels = batch["label"].to_numpy(zero_copy_only=False)
             for label in (False, True):
-                for texts in portions([batch["text"].filter(pc.equal(batch["label"], label))]):
+                for texts in portions([compress(batch["text"], labels == label)]):
                     hashes, counts = np.unique(np.concatenate(list(map(reader.distinct, texts))), return_counts=True)
                     yield pa.record_batch({"hash": hashes.astype(np.int64), "toxic": counts * label, "texts": counts})
 

@@ -21,7 +21,7 @@ def utf8_bytes(text: Column) -> Column:
     return or_empty(text).cast("binary")
 
 
-def portions(batches: Iterable[pa.Array], limit: int = PORTION_BYTES) -> Iterator[list[bytes]]:
+def portions(batches: Iterable[Iterable[pa.Scalar]], limit: int = PORTION_BYTES) -> Iterator[list[bytes]]:
     """Cut Arrow batches of texts into lists of about `limit` bytes, so that few are Python objects at once."""
     for batch in batches:
         portion, size = [], 0
