@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +33,16 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
+def nearest_crossings(distances: np.ndarray, count: int) -> np.ndarray:
+    """For each row, the `count` sets of axes with the smallest sums of `distances`, as bit masks from 0 on."""
+    sums, masks = np.zeros((len(distances), 1)), np.zeros((len(distances), 1), np.int64)
+    for axis, distance in enumerate(distances.T):
+        sums, masks = np.hstack([sums, sums + distance[:, None]]), np.hstack([masks, masks | 1 << axis])
+        smallest = np.argsort(sums, axis=1, kind="stable")[:, :count]
+        sums, masks = (np.take_along_axis(values, smallest, axis=1) for values in (sums, masks))
+    return masks
+
+
 @dataclass(frozen=True)
 class Curves:
     """Several orderings of vectors in which a large inner product makes two vectors likely to lie close.
@@ -51,22 +63,49 @@ class Curves:
         radius = float(np.hypot.reduce(sample, axis=1, initial=0).max())
         lifted = _lifted(sample / radius)
         axes = min(axes, lifted.shape[1])
-        directions = np.linalg.qr(random.standard_normal((curves, lifted.shape[1], axes)))[0]
+        directions = _directions(random, lifted.shape[1], curves, axes)
         spreads = (lifted @ directions).std(axis=1, keepdims=True)
         shifts = random.uniform(0, MAX_SHIFT, (curves, axes))
         return cls(radius, lifted.mean(axis=0), directions / np.maximum(spreads, 1e-6), shifts)
 
-    def keys(self, vectors: np.ndarray, are_items: bool) -> list[np.ndarray]:
-        """The vectors' keys on each curve."""
-        lengths = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0)
-        centred = _lifted(vectors / (np.maximum(lengths, self.radius) if are_items else lengths)) - self.centre
-        bits = min(KEY_BITS // self.shifts.shape[1], 24)
-        keys = []
+    @property
+    def bits(self) -> int:
+        """The levels of each curve."""
+        return min(KEY_BITS // self.shifts.shape[1], 24)
+
+    def item_keys(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """The items' keys on each curve."""
+        return (hilbert_keys(cells, self.bits) for cells, _ in self._placed(vectors, self.radius))
+
+    def query_keys(self, vectors: np.ndarray, count: int) -> Iterator[np.ndarray]:
+        """Up to `count` keys per query on each curve: its own, then those just across its nearest seams.
+
+        A seam halves an axis, and points on its two sides can be far apart along the curve however close they
+        are. Crossing the nearest first follows Lv et al., "Multi-Probe LSH" (2007).
+        """
+        half, axes = 1 << self.bits - 1, self.shifts.shape[1]
+        for cells, to_seams in self._placed(vectors, np.finfo(float).tiny):
+            crossed = nearest_crossings(to_seams, count)[:, :, None] >> np.arange(axes) & 1
+            moved = np.where(crossed, (half - (cells >= half))[:, None], cells[:, None])
+            yield hilbert_keys(moved.reshape(-1, axes), self.bits).reshape(moved.shape[:2])
+
+    def _placed(self, vectors: np.ndarray, least_divisor: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """On each curve, the vectors' cells and their distances from the seam of each axis."""
+        lengths = np.hypot.reduce(vectors.astype(np.float64), axis=1, keepdims=True, initial=0)
+        centred = _lifted(vectors / np.maximum(lengths, least_divisor)) - self.centre
         for projection, shift in zip(self.projections, self.shifts, strict=True):
+            projected = centred @ projection
             # Squashing gives the cells about equal shares of the items, and outliers a cell at all.
-            unit = ((1 + np.tanh(centred @ projection)) / 2 + shift) / (1 + MAX_SHIFT)
-            keys.append(hilbert_keys(unit * 2**bits, bits))
-        return keys
+            unit = ((1 + np.tanh(projected)) / 2 + shift) / (1 + MAX_SHIFT)
+            yield (unit * 2**self.bits).astype(np.int64), np.abs(projected - np.arctanh(MAX_SHIFT - 2 * shift))
+
+
+def _directions(random: np.random.Generator, dimension: int, curves: int, axes: int) -> np.ndarray:
+    """Deal orthogonal directions to the curves in turn, so that each looks first where the others are blind."""
+    wanted = curves * axes
+    bases = np.linalg.qr(random.standard_normal((math.ceil(wanted / dimension), dimension, min(wanted, dimension))))[0]
+    dealt = np.hstack(bases)[:, :wanted].reshape(dimension, axes, curves)
+    return np.linalg.qr(dealt.transpose(2, 0, 1))[0]
 
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:

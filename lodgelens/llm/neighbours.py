@@ -1,12 +1,12 @@
 """Approximate nearest neighbours by inner product, along several shifted Hilbert curves.
 
-Items and queries are range-partitioned and sorted together by their key on each curve, and packed into blocks.
-A query is compared with the items within a window of positions around it; the best of all its windows are merged
-and ranked by their exact scores (after Liao, Lopez and Leutenegger, 2001).
+Items are range-partitioned and sorted by their key on each curve, which is then cut into windows of equal size.
+A query searches the window of its own key and the neighbouring ones: those beside it along the curve, and those
+across the curve's nearest seams. The best of all its windows are merged and ranked by their exact scores (after
+Liao, Lopez and Leutenegger, 2001).
 
-The window is not guessed. A sample of the queries is answered by brute force, and the window is made wide enough to
-hold the wanted share of their true neighbours. It stays narrow on vectors with structure, and grows with the table
-on vectors without any.
+How far a query reaches is not guessed. A sample of the queries is answered by brute force, and the reach is the
+cheapest that holds the wanted share of their true neighbours.
 """
 
 from __future__ import annotations
@@ -19,103 +19,125 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.columns import column
-from lodgelens.llm.frames import bounded_sample, stored
+from lodgelens.functions.columns import column, row_hash
+from lodgelens.llm.frames import Lookup, bounded_sample, stored
 from lodgelens.llm.hilbert import Curves
-from lodgelens.llm.ranking import LISTS_SCHEMA, RANKS_SCHEMA, Block, Matches, best, compare, merge_lists
+from lodgelens.llm.key_windows import Calibration, Directory, Reach
+from lodgelens.llm.ranking import LISTS_SCHEMA, RANKS_SCHEMA, Block, Matches, best, compare, joined, merge_lists
 from lodgelens.sources.tables import small_table
 
-_ENTRY_ORDER = ["curve", "key", "is_item", "id"]
-_ENTRIES = "curve int, key long, is_item boolean, id long, vector binary"
-_BLOCKS = "curve int, is_item boolean, first long, last long, ids array<long>, offsets array<long>, vectors binary"
+# The directory travels with each search, and holds one key per window: at most 8 MB for each curve.
+MAX_WINDOWS = 1 << 20
+# A task copies about this many components of queries to their windows at a time.
+DEALT_COMPONENTS = 1 << 22
+SAMPLED_QUERIES_PER_TASK = 100
+
+_ENTRY_ORDER = ["curve", "key", "id"]
+_ENTRIES = "curve int, key long, id long, vector binary"
+_BLOCKS = "curve int, first long, keys array<long>, ids array<long>, vectors binary"
+_WINDOW = ["curve", "window"]
+_PIECE_ORDER = [*_WINDOW, "salt", "is_query"]
+_PIECES = "curve int, window long, ids array<long>, vectors binary"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """How vectors are ordered: along `curves` curves of `axes` dimensions, in blocks of `block_rows`.
+    """How vectors are ordered: along `curves` curves, and stored and compared in blocks of `block_rows`.
 
-    The curves are scaled on `fit_rows` items and the window is sized on `probe_queries` queries, both drawn by
-    a seeded hash. Every item is indexed and every query is answered.
+    A window holds the square root of the number of items, up to `window_rows`, or more where a curve would
+    otherwise have over `MAX_WINDOWS`. The curves are scaled on `fit_rows` items and the reach is sized on
+    `probe_queries` queries, both drawn by a seeded hash. Every item is indexed and every query is answered.
+    A window that more than `queries_per_task` queries search is copied to several tasks, which share them.
     """
 
     curves: int = 8
-    axes: int = 10
+    window_rows: int = 1_024
     block_rows: int = 1_024
     fit_rows: int = 4_096
     probe_queries: int = 256
+    queries_per_task: int = 1_000_000
     seed: int = 42
 
 
 DEFAULT_INDEX = IndexSettings()
 
 
-@dataclass(frozen=True)
-class Calibration:
-    """A `window` of positions on either side of a query, and the `recall` that it gives the probe queries."""
-
-    window: int
-    recall: float
-
-
 @dataclass(frozen=True)
 class CurveIndex:
-    """Stored blocks of items or of queries, each from position `first` to `last` among the items of all curves."""
+    """Stored blocks of items, each from position `first` of its curve. It serves any number of searches."""
 
     blocks: DataFrame
-    probes: Block
-    precision: str
+    directory: Directory
+    dimension: int
     settings: IndexSettings
 
     @classmethod
-    def build(cls, items: DataFrame, queries: DataFrame, settings: IndexSettings = DEFAULT_INDEX) -> CurveIndex:
-        """Order two non-empty tables of `usable_vectors`. Equal keys are split over partitions by id."""
-        both = items.union(queries)
-        precision = "float32" if dict(both.dtypes)["vector"] == "array<float>" else "float64"
-        dimension = both.agg(F.max(F.size("vector"))).first()[0]
+    def build(cls, items: DataFrame, k: int, settings: IndexSettings = DEFAULT_INDEX) -> CurveIndex:
+        """Order a non-empty table of `usable_vectors` into windows that each hold at least 2 `k` items, or all.
+
+        Equal keys are split over partitions and windows by id, so copies of a vector overload neither.
+        """
+        count, dimension = items.agg(F.count("*"), F.max(F.size("vector"))).first()
+        window_rows = max(min(math.isqrt(count), settings.window_rows), 2 * k)
+        windows = min(max(count // window_rows, 1), MAX_WINDOWS)
+        # The seams then cut space into two to four times as many parts as there are windows.
+        axes = windows.bit_length() + 1
         sample = _sample(items, settings.fit_rows, settings.seed, dimension)
-        curves = Curves.fit(sample.vectors, settings.curves, settings.axes, settings.seed)
+        curves = Curves.fit(sample.vectors, settings.curves, axes, settings.seed)
 
-        place = partial(_entries, curves=curves, dimension=dimension, precision=precision)
-        entries = items.mapInArrow(partial(place, are_items=True), _ENTRIES)
-        entries = entries.union(queries.mapInArrow(partial(place, are_items=False), _ENTRIES))
+        entries = items.mapInArrow(partial(_entries, curves=curves, dimension=dimension), _ENTRIES)
         ordered = entries.repartitionByRange(*_ENTRY_ORDER).sortWithinPartitions(*_ENTRY_ORDER)
         blocks = ordered.mapInArrow(partial(_pack_blocks, block_rows=settings.block_rows), _BLOCKS)
-
-        probes = _sample(queries, settings.probe_queries, settings.seed, dimension)
-        return cls(_with_global_positions(blocks), probes, precision, settings)
-
-    def search(self, k: int, window: int, skip_own_id: bool = True) -> DataFrame:
-        """Each query's `k` best of the items within `window` positions of it on any curve."""
-        step, is_item = self.settings.block_rows, F.col("is_item")
-        # A block of items goes to the stretch in which it starts, and queries to every stretch that can reach them.
-        low = F.when(is_item, F.col("first")).otherwise(F.greatest(F.col("first") - window - step + 1, "curve_first"))
-        high = F.when(is_item, F.col("first")).otherwise(F.least(F.col("last") + window, "curve_last"))
-        dealt = self.blocks.withColumn("stretch", F.explode(F.sequence(F.floor(low / step), F.floor(high / step))))
-        ordered = dealt.repartition("curve", "stretch").sortWithinPartitions("curve", "stretch", is_item.desc())
-        search = partial(_search_stretches, precision=self.precision, k=k, window=window, skip_own_id=skip_own_id)
+        blocks = _with_curve_positions(blocks, count)
+        return cls(blocks, Directory(curves, _last_keys(blocks, count, windows), count), dimension, settings)
+
+    def search(self, queries: DataFrame, k: int, reach: Reach, skip_own_id: bool = True) -> DataFrame:
+        """For each row of `usable_vectors`, the `k` best of the items within its `reach` on any curve."""
+        sizes = {"dimension": self.dimension, "block_rows": self.settings.block_rows}
+        deal = partial(_deal_queries, directory=self.directory, reach=reach, **sizes)
+        queries, per_task = self._trimmed(queries), self.settings.queries_per_task
+        share = min(1.0, SAMPLED_QUERIES_PER_TASK / per_task)
+        crowded = _crowded_windows(queries.sample(share, seed=0).mapInArrow(deal, _PIECES), per_task * share)
+        ordered = _by_window(self._cut_at_windows(), queries.mapInArrow(deal, _PIECES), crowded)
+        search = partial(_search_windows, k=k, skip_own_id=skip_own_id, **sizes)
         return _merged(ordered.mapInArrow(search, LISTS_SCHEMA), k)
 
-    def calibrate(self, k: int, recall: float, skip_own_id: bool = True) -> Calibration:
-        """The narrowest window from 2 `k` up in which the probe queries find `recall` of their true neighbours."""
-        search = partial(_search_all, probes=self.probes, precision=self.precision, k=k, skip_own_id=skip_own_id)
-        truth = _merged(self.blocks.where("is_item AND curve = 0").mapInArrow(search, LISTS_SCHEMA), k)
-        places = self.blocks.select("curve", "is_item", "first", F.inline(F.arrays_zip("ids", "offsets")))
-        asked = (
-            places.where("NOT is_item")
-            .join(F.broadcast(truth), F.expr("ids = query_id"))
-            .groupBy("curve", "query_id", F.col("vec_id").alias("ids"))
-            .agg(F.expr("min(first + offsets) AS origin"))
+    def calibrate(self, queries: DataFrame, k: int, recall: float, skip_own_id: bool = True) -> Calibration:
+        """The cheapest reach with which a sample of non-empty `queries` finds `recall` of its true neighbours."""
+        probes = _sample(self._trimmed(queries), self.settings.probe_queries, self.settings.seed, self.dimension)
+        search = partial(_search_all, probes=probes, k=k, skip_own_id=skip_own_id)
+        truth = _merged(self.blocks.where("curve = 0").mapInArrow(search, LISTS_SCHEMA), k)
+        places = self.blocks.select("curve", "first", F.posexplode("ids").alias("offset", "vec_id"))
+        window = _window_at(F.expr("min(first + offset)"), self.directory.items, self.directory.windows)
+        order = ["curve", "query_id", "vec_id"]
+        found = places.join(F.broadcast(truth), "vec_id").groupBy(*order).agg(window.alias("window")).toArrow()
+        found = found.sort_by([(name, "ascending") for name in order])
+        sought, homes = (found[name].to_numpy().reshape(self.settings.curves, -1) for name in ("query_id", "window"))
+        return self.directory.cheapest_reach(probes.vectors, np.searchsorted(probes.ids, sought[0]), homes, recall)
+
+    def _trimmed(self, queries: DataFrame) -> DataFrame:
+        """Drop the components that no item has, and that therefore add nothing to a score."""
+        return queries.withColumn("vector", F.slice("vector", 1, self.dimension))
+
+    def _cut_at_windows(self) -> DataFrame:
+        items, windows = self.directory.items, self.directory.windows
+        first, rows = F.col("first"), F.size("ids")
+
+        def offset_of(window: Column) -> Column:
+            position = F.call_function("div", window * items + windows - 1, F.lit(windows))
+            return F.least(F.greatest(position - first, F.lit(0)), rows).cast("int")
+
+        start, end = offset_of(F.col("window")), offset_of(F.col("window") + 1)
+        row_bytes = (F.length("vectors") / rows).cast("int")
+        touched = F.sequence(_window_at(first, items, windows), _window_at(first + rows - 1, items, windows))
+        return self.blocks.withColumn("window", F.explode(touched)).select(
+            *_WINDOW,
+            F.slice("ids", start + 1, end - start).alias("ids"),
+            F.substr("vectors", start * row_bytes + 1, (end - start) * row_bytes).alias("vectors"),
         )
-        found = places.where("is_item").join(F.broadcast(asked), ["curve", "ids"])
-        nearest = found.groupBy("query_id", "ids").agg(F.expr("min(abs(first + offsets - origin)) AS gap"))
-        gaps = np.sort(nearest.select("gap").toArrow()["gap"].to_numpy())
-        if not len(gaps):
-            return Calibration(2 * k, 1.0)
-        window = max(2 * k, int(gaps[math.ceil(recall * len(gaps)) - 1]))
-        return Calibration(window, float((gaps <= window).mean()))
 
 
 def usable_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -139,7 +161,7 @@ def nearest_neighbours(
     """For each query, the `k` items found with the largest inner product: `query_id`, `rank`, `vec_id` and `score`.
 
     Scores are exact in double precision, and ties go to the smaller id. `probe_recall` is the share of the probe
-    queries' true neighbours that were found, at least `recall`, and `window` the positions searched on either side.
+    queries' true neighbours that were found, at least `recall`, and `compared` the mean number of scores that took.
     Pass `skip_own_id=False` if queries and items have unrelated ids. No partitioning changes the result.
 
     Rows with a null id, and vectors that are null, empty or zero or hold a null or non-finite component, take no
@@ -150,30 +172,49 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and recall above 0 and at most 1.")
     items, queries = (usable_vectors(rows, vec_id, vector) for rows in (items, queries))
     if items.isEmpty() or queries.isEmpty():
-        return small_table(items.sparkSession, [], f"{RANKS_SCHEMA}, probe_recall double, window long")
-    index = CurveIndex.build(items, queries, settings)
-    measured = index.calibrate(k, recall, skip_own_id)
-    return index.search(k, measured.window, skip_own_id).withColumns(
-        {"probe_recall": F.lit(measured.recall), "window": F.lit(measured.window).cast("long")}
+        return small_table(items.sparkSession, [], f"{RANKS_SCHEMA}, probe_recall double, compared double")
+    index = CurveIndex.build(items, k, settings)
+    measured = index.calibrate(queries, k, recall, skip_own_id)
+    return index.search(queries, k, measured.reach, skip_own_id).withColumns(
+        {"probe_recall": F.lit(measured.recall), "compared": F.lit(measured.compared)}
     )
 
 
-def _with_global_positions(blocks: DataFrame) -> DataFrame:
-    """Store blocks numbered within their range partitions, and add to each the items of the partitions before."""
+def _with_curve_positions(blocks: DataFrame, items: int) -> DataFrame:
+    """Store blocks numbered within their range partitions, and renumber them from the start of their curve."""
     blocks = stored(blocks.withColumn("part", F.spark_partition_id()))
-    items = F.sum(F.when(F.col("is_item"), F.col("last") - F.col("first") + 1).otherwise(0))
-    parts, counts, curves = zip(*sorted(blocks.groupBy("part").agg(items, F.max("curve")).collect()), strict=True)
-    per_curve = F.lit(sum(counts) // (curves[-1] + 1)).cast("long")
-    items_before = zip(parts, accumulate(counts, initial=0), strict=False)
-    starts = small_table(blocks.sparkSession, items_before, "part int, start long")
-    return blocks.join(F.broadcast(starts), "part").withColumns(
-        {
-            "first": F.col("first") + F.col("start"),
-            "last": F.col("last") + F.col("start"),
-            "curve_first": per_curve * F.col("curve"),
-            "curve_last": per_curve * (F.col("curve") + 1) - 1,
-        }
-    )
+    parts, counts = zip(*sorted(blocks.groupBy("part").agg(F.sum(F.size("ids"))).collect()), strict=True)
+    entries_before = zip(parts, accumulate(counts, initial=0), strict=False)
+    starts = small_table(blocks.sparkSession, entries_before, "part int, start long")
+    position = F.col("first") + F.col("start") - F.col("curve").cast("long") * items
+    return blocks.join(F.broadcast(starts), "part").withColumn("first", position).drop("part", "start")
+
+
+def _window_at(position: Column, items: int, windows: int) -> Column:
+    return F.call_function("div", position * windows, F.lit(items))
+
+
+def _last_keys(blocks: DataFrame, items: int, windows: int) -> np.ndarray:
+    entries = blocks.select("curve", "first", F.posexplode("keys").alias("offset", "key"))
+    this, following = (_window_at(F.expr("first + offset") + step, items, windows) for step in (0, 1))
+    ends = entries.where(this != following).select("curve", "key").toArrow()
+    return ends.sort_by([("curve", "ascending"), ("key", "ascending")])["key"].to_numpy().reshape(-1, windows)
+
+
+def _crowded_windows(visitors: DataFrame, per_task: float) -> Lookup:
+    """The windows with over `per_task` queries among `visitors`, and the number of `tasks` that each needs."""
+    tasks = F.ceil(F.sum(F.size("ids")) / per_task).alias("tasks")
+    return Lookup.of(visitors.groupBy(*_WINDOW).agg(tasks).where("tasks > 1"))
+
+
+def _by_window(items: DataFrame, visitors: DataFrame, crowded: Lookup) -> DataFrame:
+    """Sort each window's items before its queries. The `crowded` ones are split by a `salt`."""
+    items, visitors = (crowded.join_to(pieces, _WINDOW, "left") for pieces in (items, visitors))
+    tasks = F.coalesce("tasks", F.lit(1))
+    scatter = F.xxhash64(F.spark_partition_id(), row_hash(visitors))
+    items = items.withColumn("salt", F.explode(F.sequence(F.lit(0), tasks - 1))).withColumn("is_query", F.lit(False))
+    visitors = visitors.withColumns({"salt": F.pmod(scatter, tasks), "is_query": F.lit(True)})
+    return items.unionByName(visitors).repartition(*_WINDOW, "salt").sortWithinPartitions(*_PIECE_ORDER)
 
 
 def _merged(lists: DataFrame, k: int) -> DataFrame:
@@ -182,79 +223,86 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int, seed: int, dimension: int) -> Block:
-    drawn = bounded_sample(rows, size, seed).toArrow()
-    return Block(drawn["id"].to_numpy(), np.zeros(len(drawn)), _matrix(drawn["vector"].combine_chunks(), dimension))
+    drawn = bounded_sample(rows, size, seed).toArrow().sort_by("id")
+    return Block(drawn["id"].to_numpy(), _matrix(drawn["vector"].combine_chunks(), dimension).astype(np.float64))
 
 
 def _matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimension))
-    filled = np.arange(dimension) < vectors.value_lengths().to_numpy()[:, None]
-    matrix[filled] = vectors.flatten().to_numpy(zero_copy_only=False)
+    """Pad vectors with zeros. Those in single precision stay so, which halves what is shuffled."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(vectors), dimension), np.float32 if values.dtype == np.float32 else np.float64)
+    matrix[np.arange(dimension) < vectors.value_lengths().to_numpy()[:, None]] = values
     return matrix
 
 
-def _entries(
-    batches: Iterator[pa.RecordBatch], curves: Curves, dimension: int, precision: str, are_items: bool
-) -> Iterator[pa.RecordBatch]:
+def _entries(batches: Iterator[pa.RecordBatch], curves: Curves, dimension: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors, rows = _matrix(batch["vector"], dimension), len(batch)
-        packed = pa.array([row.tobytes() for row in vectors.astype(precision)], pa.binary())
-        shared = {"is_item": np.full(rows, are_items), "id": batch["id"], "vector": packed}
-        for curve, keys in enumerate(curves.keys(vectors, are_items)):
-            yield pa.record_batch({"curve": np.full(rows, curve, np.int32), "key": keys, **shared})
+        vectors = _matrix(batch["vector"], dimension)
+        shared = {"id": batch["id"], "vector": pa.array([row.tobytes() for row in vectors], pa.binary())}
+        for curve, keys in enumerate(curves.item_keys(vectors)):
+            yield pa.record_batch({"curve": np.full(len(batch), curve, np.int32), "key": keys, **shared})
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
-    """Cut a sorted partition into runs, and pack each run's items and its queries. Only items advance the position."""
+    """Pack a sorted partition into one row per run of entries on the same curve."""
     seen = 0
     for batch in batches:
-        curves, is_item = batch["curve"].to_numpy(), batch["is_item"].to_numpy(zero_copy_only=False)
-        positions = seen + np.cumsum(is_item) - is_item
-        seen += is_item.sum()
+        curves, keys, ids = (batch[name].to_numpy() for name in _ENTRY_ORDER)
         cuts = np.union1d(np.flatnonzero(np.diff(curves)) + 1, np.arange(block_rows, len(batch), block_rows))
         for run in np.split(np.arange(len(batch)), cuts):
-            for rows in filter(len, (run[is_item[run]], run[~is_item[run]])):
-                yield pa.record_batch(
-                    {
-                        "curve": curves[rows[:1]],
-                        "is_item": is_item[rows[:1]],
-                        "first": positions[rows[:1]],
-                        "last": positions[rows[-1:]],
-                        "ids": [batch["id"].to_numpy()[rows]],
-                        "offsets": [positions[rows] - positions[rows[0]]],
-                        "vectors": [b"".join(batch["vector"].take(rows).to_pylist())],
-                    }
-                )
+            place = {"curve": curves[run[:1]], "first": seen + run[:1]}
+            vectors = b"".join(batch["vector"].take(run).to_pylist())
+            yield pa.record_batch({**place, "keys": [keys[run]], "ids": [ids[run]], "vectors": [vectors]})
+        seen += len(batch)
+
+
+def _deal_queries(
+    batches: Iterator[pa.RecordBatch], directory: Directory, reach: Reach, dimension: int, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Take a few queries at a time, and pack into one row those that search the same window."""
+    step = min(math.ceil(DEALT_COMPONENTS / (dimension * (reach.keys + 2 * reach.span))), block_rows)
+    for queries in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        ids, vectors = queries["id"].to_numpy(), _matrix(queries["vector"], dimension)
+        for curve, (visited, rows) in enumerate(directory.visits(vectors, reach)):
+            windows, starts = np.unique(visited, return_index=True)
+            visitors = np.split(rows, starts[1:])
+            yield pa.record_batch(
+                {
+                    "curve": np.full(len(windows), curve, np.int32),
+                    "window": windows,
+                    "ids": [ids[group] for group in visitors],
+                    "vectors": [vectors[group].tobytes() for group in visitors],
+                }
+            )
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (row for batch in batches for row in batch.to_struct_array())
 
 
-def _unpacked(row: pa.StructScalar, precision: str) -> Block:
-    ids = row["ids"].values.to_numpy()
-    vectors = np.frombuffer(row["vectors"].as_buffer(), precision).reshape(len(ids), -1).astype(np.float64)
-    return Block(ids, row["first"].as_py() + row["offsets"].values.to_numpy(), vectors)
+def _unpacked(row: pa.StructScalar, dimension: int) -> Block:
+    ids, packed = row["ids"].values.to_numpy(), row["vectors"].as_buffer()
+    component_bytes = len(packed) // (len(ids) * dimension)
+    return Block(ids, np.frombuffer(packed, f"f{component_bytes}").reshape(-1, dimension).astype(np.float64))
 
 
-def _search_stretches(
-    batches: Iterator[pa.RecordBatch], precision: str, k: int, window: int, skip_own_id: bool
+def _search_windows(
+    batches: Iterator[pa.RecordBatch], k: int, skip_own_id: bool, dimension: int, block_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Hold the items of one stretch, which come first and are under two blocks' worth, and stream its queries past."""
-    for _, stretch in groupby(_rows(batches), lambda row: (row["curve"].as_py(), row["stretch"].as_py())):
-        items = None
-        for are_items, rows in groupby(stretch, lambda row: row["is_item"].as_py()):
-            blocks = (_unpacked(row, precision) for row in rows)
-            if are_items:
-                items = Block(*map(np.concatenate, zip(*blocks, strict=True)))
-            elif items:
-                yield from (compare(queries, items, k, window, skip_own_id).as_lists() for queries in blocks)
+    """Hold the items of one window, which come first, and stream its queries past them."""
+    items = []
+    for (*_, are_queries), rows in groupby(_rows(batches), lambda row: [row[name].as_py() for name in _PIECE_ORDER]):
+        blocks = joined((_unpacked(row, dimension) for row in rows), block_rows)
+        if are_queries:
+            yield from (compare(queries, block, k, skip_own_id).as_lists() for queries in blocks for block in items)
+        else:
+            items = list(blocks)
 
 
 def _search_all(
-    batches: Iterator[pa.RecordBatch], probes: Block, precision: str, k: int, skip_own_id: bool
+    batches: Iterator[pa.RecordBatch], probes: Block, k: int, skip_own_id: bool
 ) -> Iterator[pa.RecordBatch]:
     found = Matches()
     for row in _rows(batches):
-        found = best([found, compare(probes, _unpacked(row, precision), k, math.inf, skip_own_id)], k)
+        found = best([found, compare(probes, _unpacked(row, probes.vectors.shape[1]), k, skip_own_id)], k)
     yield found.as_lists()

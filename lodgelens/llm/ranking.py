@@ -13,10 +13,9 @@ RANKS_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
 
 class Block(NamedTuple):
-    """Vectors in double precision, with their ids and their positions along a curve."""
+    """Vectors in double precision, with their ids."""
 
     ids: np.ndarray
-    positions: np.ndarray
     vectors: np.ndarray
 
 
@@ -43,6 +42,19 @@ class Matches(NamedTuple):
         return pa.record_batch({"query_id": queries, "ids": ids, "scores": scores})
 
 
+def joined(blocks: Iterable[Block], rows: int) -> Iterator[Block]:
+    """Put consecutive blocks together until each has at least `rows` rows, or there are no more."""
+    waiting, size = [], 0
+    for block in blocks:
+        waiting.append(block)
+        size += len(block.ids)
+        if size >= rows:
+            yield Block(*map(np.concatenate, zip(*waiting, strict=True)))
+            waiting, size = [], 0
+    if waiting:
+        yield Block(*map(np.concatenate, zip(*waiting, strict=True)))
+
+
 def best(parts: Iterable[Matches], k: int) -> Matches:
     """Each query's `k` best distinct items, sorted by query, falling score and item."""
     found = Matches(*map(np.concatenate, zip(*parts, strict=True)))
@@ -54,15 +66,13 @@ def best(parts: Iterable[Matches], k: int) -> Matches:
     return found.take(found.ranks() <= k)
 
 
-def compare(queries: Block, items: Block, k: int, window: float, skip_own_id: bool) -> Matches:
-    """Each query's `k` best of the items within `window` positions of it.
+def compare(queries: Block, items: Block, k: int, skip_own_id: bool) -> Matches:
+    """Each query's `k` best of the items.
 
     A matrix product finds them. Its rounding depends on a vector's place in the block, so the finalists are
     scored again, adding their products in order. Equal vectors thus always tie.
     """
-    allowed = np.abs(queries.positions[:, None] - items.positions) <= window
-    if skip_own_id:
-        allowed &= queries.ids[:, None] != items.ids
+    allowed = (queries.ids[:, None] != items.ids) | (not skip_own_id)
     rough = np.where(allowed, queries.vectors @ items.vectors.T, -np.inf)
     # Rows that repeat an id must not crowd out other items.
     finalists = min(len(items.ids), k + len(items.ids) - len(np.unique(items.ids)))
@@ -72,7 +82,7 @@ def compare(queries: Block, items: Block, k: int, window: float, skip_own_id: bo
     rows, columns = np.nonzero(allowed & (rough >= bar[:, None]))
 
     scores = np.zeros(len(rows))
-    for query_axis, item_axis in zip(queries.vectors.T, items.vectors.T, strict=True):
+    for query_axis, item_axis in zip(queries.vectors.T.copy(), items.vectors.T.copy(), strict=True):
         scores += query_axis[rows] * item_axis[columns]
     return best([Matches(queries.ids[rows], items.ids[columns], scores)], k)
 

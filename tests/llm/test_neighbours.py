@@ -8,9 +8,10 @@ from itertools import product
 import numpy as np
 import pytest
 
-from lodgelens.llm import queries
-from lodgelens.llm.hilbert import hilbert_keys
-from lodgelens.llm.neighbours import IndexSettings, nearest_neighbours
+from lodgelens.llm import neighbours, queries
+from lodgelens.llm.hilbert import hilbert_keys, nearest_crossings
+from lodgelens.llm.key_windows import Reach
+from lodgelens.llm.neighbours import CurveIndex, IndexSettings, nearest_neighbours, usable_vectors
 from lodgelens.sources.tables import small_table
 from tests.llm.corpora import sample_rows, with_clashing_columns
 from tests.support import assert_rows
@@ -44,6 +45,13 @@ def test_the_curve_visits_every_cell_once_by_unit_steps(axes, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+@pytest.mark.parametrize("count", [1, 5, 64, 100])
+def test_seams_are_crossed_nearest_first(count):
+    distances = np.random.default_rng(0).random((20, 6))
+    sums = distances @ (np.arange(64)[:, None] >> np.arange(6) & 1).T
+    assert (nearest_crossings(distances, count) == np.argsort(sums, axis=1)[:, :count]).all()
+
+
 def test_clustered_vectors_need_only_a_narrow_window(spark):
     draw = np.random.default_rng(1)
     vectors = draw.standard_normal((200, 32))[draw.integers(200, size=8_000)] + 0.2 * draw.standard_normal((8_000, 32))
@@ -51,7 +59,28 @@ def test_clustered_vectors_need_only_a_narrow_window(spark):
     items = table(spark, enumerate(vectors.tolist()))
     result = nearest_neighbours(items, items.where("vec_id % 10 = 0"), settings=SMALL_BLOCKS)
     assert recall_of(result, vectors, range(0, 8_000, 10)) >= 0.9
-    assert result.first().window < 100
+    assert result.first().compared < 200 * SMALL_BLOCKS.curves
+
+
+def test_vectors_without_structure_need_under_half_of_all_comparisons(spark):
+    vectors = np.random.default_rng(4).standard_normal((20_000, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    items = table(spark, enumerate(vectors.tolist()))
+    result = nearest_neighbours(items, items.where("vec_id % 50 = 0"))
+    assert recall_of(result, vectors, range(0, 20_000, 50)) >= 0.9
+    assert result.first().compared < 10_000
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_every_item_is_in_one_window_of_a_curve_also_when_the_directory_is_full(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_WINDOWS", 7)
+    vectors = np.random.default_rng(5).standard_normal((300, 6)).astype(np.float32)
+    settings = IndexSettings(curves=1, block_rows=16)
+    index = CurveIndex.build(usable_vectors(table(spark, enumerate(vectors.tolist()))), 5, settings)
+    assert index.directory.windows == 7
+    longer = usable_vectors(table(spark, [(row, [*vectors[row].tolist(), 9.0]) for row in range(3)], "double"))
+    assert recall_of(index.search(longer, 299, Reach(keys=1, span=6)), vectors, range(3), k=299) == 1
+    assert index.search(longer.where("id = 0"), 299, Reach(keys=1, span=0), skip_own_id=False).count() in (42, 43)
 
 
 @pytest.mark.parametrize("shape", ["uniform", "uneven lengths", "a third are copies"])
@@ -67,12 +96,12 @@ def test_recall_holds_beyond_the_probe_queries(spark, shape):
     assert recall_of(result, vectors, range(0, 3_000, 5)) >= 0.9
 
 
-def test_partitions_batches_and_blocks_do_not_change_the_result(spark, request):
+def test_partitions_batches_blocks_and_split_windows_do_not_change_the_result(spark, request):
     items = table(spark, enumerate(np.random.default_rng(3).standard_normal((400, 8)).tolist()), "double")
     before = nearest_neighbours(items, items.where("vec_id % 7 = 0"), k=5, recall=0.7).collect()
     request.getfixturevalue("spread_out")
     request.getfixturevalue("tiny_batches")
-    small = IndexSettings(block_rows=16)
+    small = IndexSettings(block_rows=16, queries_per_task=3)
     after = nearest_neighbours(items.repartition(5), items.where("vec_id % 7 = 0"), k=5, recall=0.7, settings=small)
     assert_rows(after, before, tolerance=0)
 
