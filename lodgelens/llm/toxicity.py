@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lodgelens.errors import MissingInputError
 from lodgelens.functions.columns import column
 from lodgelens.llm.frames import Lookup, bounded_sample, pack, stored, unpack
-from lodgelens.llm.workers import per_text, portions, utf8_bytes
+from lodgelens.llm.workers import keep_batches_small, per_text, portions, utf8_bytes
 from lodgelens.sources import files
 
 THRESHOLD = 0.5
@@ -226,6 +226,7 @@ def _telling_ngrams(examples: DataFrame, toxic: int, harmless: int, settings: Tr
                     hashes, counts = np.unique(np.concatenate(list(map(reader.distinct, texts))), return_counts=True)
                     yield pa.record_batch({"hash": hashes.astype(np.int64), "toxic": counts * label, "texts": counts})
 
+    keep_batches_small(examples.sparkSession)
     partial_counts = examples.select(utf8_bytes(F.col("text")).alias("text"), "label").mapInArrow(
         count, "hash long, toxic long, texts long"
     )

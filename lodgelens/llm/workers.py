@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +14,17 @@ from pyspark.sql.types import DataType
 from lodgelens.llm.expressions import or_empty
 
 PORTION_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have the session hand Python `BATCH_BYTES` at a time, unless it has chosen a size itself.
+
+    Each task holds several copies of a batch outside the Java heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def utf8_bytes(text: Column) -> Column:
@@ -37,6 +48,7 @@ def portions(batches: Iterable[Iterable[pa.Scalar]], limit: int = PORTION_BYTES)
 
 def per_text(text: Column, result_type: DataType | str, prepare: Callable[[], Callable[[bytes], Any]]) -> Column:
     """Apply a function to the UTF-8 bytes of each text. `prepare` makes that function, once per task."""
+    keep_batches_small(SparkSession.active())
     spark_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
     arrow_type = to_arrow_type(spark_type)
 
