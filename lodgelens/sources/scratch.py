@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -13,7 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`, ready for `DataFrame.checkpoint`.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder until the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -21,7 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="lodgelens-")
+        temporary = tempfile.TemporaryDirectory(prefix="lodgelens-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -29,3 +29,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 def test_a_single_machine_may_leave_it_unset():
     assert Path(shared_folder(session("local[2]", {}))).is_dir()
+
+
+def test_only_a_folder_made_for_the_session_goes_when_the_program_ends(monkeypatch, tmp_path):
+    at_exit = []
+    monkeypatch.setattr("lodgelens.sources.scratch.atexit", Mock(register=at_exit.append))
+    shared_folder(session("local[2]", {CHECKPOINT_SETTING: str(tmp_path)}))
+    made = Path(shared_folder(session("local[2]", {})))
+    (made / "table").touch()
+    (clean_up,) = at_exit
+    clean_up()
+    assert tmp_path.is_dir() and not made.exists()
