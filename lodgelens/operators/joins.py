@@ -17,6 +17,9 @@ ROWS_PER_TASK = 1_000_000
 SAMPLED_ROWS_PER_TASK = 100
 MAX_SALTED_KEYS = 10_000
 MAX_FAN_OUT = 100
+# With these, about one in thirty rows without a match passes a sieve of 64-bit words.
+SIEVE_KEYS_PER_WORD = 8
+SIEVE_BITS_PER_KEY = 4
 
 
 def lookup_join(
@@ -29,16 +32,43 @@ def lookup_join(
     lookup_rows: int | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
     rows_per_task: int = ROWS_PER_TASK,
+    even_lookup: bool = False,
 ) -> DataFrame:
     """Join `rows` to a narrow `lookup` without gathering a frequent key in one task.
 
     A lookup counted at `broadcast_rows` or fewer is broadcast, and `rows` is not shuffled at all.
-    Beyond that, this is a `salted_join`. `how` is `inner`, `left`, `left_semi` or `left_anti`. A caller
-    that has already counted the lookup passes `lookup_rows`.
+    Beyond that, this is a `salted_join`, in an anti join of only the rows that `sift` cannot rule out.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. A caller that has already counted the lookup passes
+    `lookup_rows`. One that knows it to have no frequent key passes `even_lookup`, which can spare `rows` a sort.
     """
-    if (lookup.count() if lookup_rows is None else lookup_rows) > broadcast_rows:
-        return salted_join(rows, lookup, keys, how, match_nulls=match_nulls, rows_per_task=rows_per_task)
-    return (_null_safe_join if match_nulls else _plain_join)(rows, F.broadcast(lookup), keys, how)
+    lookup_rows = lookup.count() if lookup_rows is None else lookup_rows
+    if lookup_rows <= broadcast_rows:
+        return (_null_safe_join if match_nulls else _plain_join)(rows, F.broadcast(lookup), keys, how)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if even_lookup and lookup_rows <= tasks * rows_per_task else "merge"
+    join = partial(salted_join, match_nulls=match_nulls, rows_per_task=rows_per_task, strategy=strategy)
+    if how == "left_anti" and rows.select(*keys).dtypes == lookup.select(*keys).dtypes:
+        doubtful, unmatched = sift(rows, lookup, keys, lookup_rows)
+        return join(doubtful, lookup, keys, how).unionByName(unmatched)
+    return join(rows, lookup, keys, how)
+
+
+def sift(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_keys: int) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without shuffling them, into those whose `keys` may occur in `lookup` and those whose do not.
+
+    The sieve is a Bloom filter of bounded size for about `lookup_keys` distinct keys, broadcast as a table of words.
+    The keys must have the same types on both sides. Null is a key.
+    """
+    digest, words = F.xxhash64(*keys), min(lookup_keys // SIEVE_KEYS_PER_WORD + 1, BROADCAST_ROWS)
+    word = F.pmod(F.shiftrightunsigned("_digest", 6 * SIEVE_BITS_PER_KEY), words)
+    each_bit = (f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))" for n in range(SIEVE_BITS_PER_KEY))
+    bits = F.expr(" | ".join(each_bit))
+    sieve = lookup.select(digest.alias("_digest")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_digest", digest).join(F.broadcast(checkpointed(sieve)), word == F.col("_word"), "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    doubtful, unmatched = (probed.where(side).drop("_digest", "_word", "_bits") for side in (passes, ~passes))
+    return doubtful, unmatched
 
 
 def salted_join(
@@ -49,10 +79,11 @@ def salted_join(
     *,
     match_nulls: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
+    strategy: str = "merge",
 ) -> DataFrame:
     """Shuffle both sides, with the frequent keys of `rows` cut into pieces of about `rows_per_task` rows.
 
-    Only the lookup rows of those keys are copied.
+    Only the lookup rows of those keys are copied. `strategy` is the join hint, `merge` or `shuffle_hash`.
     """
     join = _null_safe_join if match_nulls else _plain_join
     # The hash spreads the rows of one input partition, and the partition number spreads equal rows.
@@ -65,7 +96,7 @@ def salted_join(
     salted = rows.withColumn("_salt", salt).drop("_splits")
     copies = lookup.withColumn("_salt", F.explode(salts)).drop("_splits")
     # Spark estimates sizes from compressed files and ignores the copying, so it might broadcast after all.
-    return join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join(salted, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_joiner(
@@ -79,12 +110,12 @@ def many_to_many_joiner(
     copies = lookup.groupBy(key).agg(F.count("*").alias("_copies"))
     lookup_rows, most_copies = copies.agg(F.sum("_copies"), F.max("_copies")).fillna(0).first()
     if most_copies <= max_fan_out:
-        return lambda rows: lookup_join(rows, lookup, [key], lookup_rows=lookup_rows)
+        return lambda rows: lookup_join(rows, lookup, [key], lookup_rows=lookup_rows, even_lookup=True)
 
     repeated = checkpointed(copies.where(F.col("_copies") > max_fan_out).select(key))
     by_repetition = partial(lookup_join, lookup=repeated, keys=[key], lookup_rows=repeated.count())
     ordinary = by_repetition(lookup, how="left_anti")
-    join_ordinary = partial(lookup_join, lookup=ordinary, keys=[key], lookup_rows=ordinary.count())
+    join_ordinary = partial(lookup_join, lookup=ordinary, keys=[key], lookup_rows=ordinary.count(), even_lookup=True)
     spread = by_repetition(lookup, how="left_semi").repartition(lookup.sparkSession.sparkContext.defaultParallelism)
 
     def join(rows: DataFrame) -> DataFrame:

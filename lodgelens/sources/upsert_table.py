@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +17,16 @@ from lodgelens.sources import files
 
 _SLOTS = ("generation_a", "generation_b")
 _MANIFEST = "_table.json"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """A folder per value of a SQL `expression`, which readers can filter on as the column `name`.
 
-    `gather` shuffles each value's rows together first, instead of every task writing a file to every folder.
+    `gather` shuffles each value's rows of a snapshot together first, instead of every task writing a file to every
+    folder. Changes, which come small and often, are always gathered.
     """
 
     name: str
@@ -30,9 +34,9 @@ class Partitioning:
     gather: bool = False
 
     @classmethod
-    def by_hash(cls, key: str, buckets: int) -> Partitioning:
+    def by_hash(cls, key: str, buckets: int, gather: bool = True) -> Partitioning:
         """Even folders, of which only one holds any given `key`."""
-        return cls("bucket", f"pmod(xxhash64({key}), {buckets})", gather=True)
+        return cls("bucket", f"pmod(xxhash64({key}), {buckets})", gather)
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,8 @@ class SnapshotTable:
         generation = Generation(number, f"{self.path}/{_SLOTS[number % len(_SLOTS)]}", rows.schema, partitioning)
         # A static overwrite also clears the changes and the manifest of the generation before last.
         writer = rows.withColumn("layer", F.lit("snapshot")).write.option("partitionOverwriteMode", "static")
-        writer.parquet(generation.folder, mode="overwrite", partitionBy=["layer", *generation.partition_columns])
+        with _unsorted_writes(rows.sparkSession) if partitioning else nullcontext():
+            writer.parquet(generation.folder, mode="overwrite", partitionBy=["layer", *generation.partition_columns])
         layout = partitioning and asdict(partitioning)
         manifest = {"number": number, "schema": rows.schema.jsonValue(), "partitioning": layout}
         files.write_json(self.spark, f"{generation.folder}/{_MANIFEST}", manifest)
@@ -144,7 +149,7 @@ class UpsertTable(SnapshotTable):
         if current is None:
             self.replace(latest)
             return
-        changes = _with_partition(latest, current.partitioning).to(current.schema.toNullable())
+        changes = _with_partition(latest, current.partitioning, gather=True).to(current.schema.toNullable())
         changes.write.parquet(current.changes, mode="append", partitionBy=current.partition_columns or None)
         if files.size_in_bytes(self.spark, current.changes) > files.size_in_bytes(self.spark, current.snapshot):
             self.compact()
@@ -160,9 +165,25 @@ class UpsertTable(SnapshotTable):
         return apply_changes(snapshot, self._scan(generation, generation.changes, folders), self.keys, self.version)
 
 
-def _with_partition(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let each task keep a file open per folder, instead of sorting its rows by folder and spilling them.
+
+    A session's own choice of the number of open files stands.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
+def _with_partition(rows: DataFrame, partitioning: Partitioning | None, gather: bool = False) -> DataFrame:
     if partitioning is None:
         return rows
     rows = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
     # Unlike a repartition, a rebalance splits a folder that holds too much for one task.
-    return rows.hint("rebalance", partitioning.name) if partitioning.gather else rows
+    return rows.hint("rebalance", partitioning.name) if gather or partitioning.gather else rows

@@ -24,12 +24,13 @@ class CalendarStore:
     """
 
     def __init__(self, folder: TableFolder, buckets: int = BUCKETS) -> None:
-        def table(name: str, keys: list[str], version: tuple[str, ...]) -> UpsertTable:
-            partitioning = Partitioning.by_hash("bigint(listing_id)", buckets)
+        def table(name: str, keys: list[str], version: tuple[str, ...], gather: bool) -> UpsertTable:
+            partitioning = Partitioning.by_hash("bigint(listing_id)", buckets, gather)
             return UpsertTable(folder.spark, folder.location(name), keys, version, partitioning=partitioning)
 
-        self.calendar = table("calendar", ["listing_id", "date"], SCRAPE_ORDER)
-        self._measures = table("listing_measures", ["listing_id"], ("revision",))
+        # Gathering the calendar into fewer files would shuffle several times the bytes that it takes to store.
+        self.calendar = table("calendar", ["listing_id", "date"], SCRAPE_ORDER, gather=False)
+        self._measures = table("listing_measures", ["listing_id"], ("revision",), gather=True)
 
     def load(self, calendar: DataFrame, listings: DataFrame) -> None:
         """Start over from a full, cleaned calendar."""

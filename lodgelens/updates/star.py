@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgelens.cleaning.rules import clean_calendar, clean_calendar_updates
 from lodgelens.functions.geo import MARKET_BOX, BoundingBox
 from lodgelens.operators.combining import union_all
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import BROADCAST_ROWS, lookup_join
 from lodgelens.session import run_concurrently
 from lodgelens.sources.scratch import checkpointed
 from lodgelens.sources.workspace import Warehouse, Workspace
@@ -38,7 +38,7 @@ class LiveStar:
     def refresh(self, listing_updates: DataFrame, calendar_updates: DataFrame) -> None:
         """Merge both kinds of raw updates in and publish the result. After a stop, pass the same updates again.
 
-        Only the nights of the listings that they name are priced and summed anew; the fact's other rows are copied.
+        Unless they name millions of listings, only those listings' nights are priced anew; the others are copied.
         Both dimensions are derived whole, since any scrape can move the medians that fill in missing capacities.
         """
         nights = clean_calendar_updates(calendar_updates)
@@ -49,9 +49,14 @@ class LiveStar:
         cleaned = checkpointed(self._listings.cleaned().drop("description"))
         listings = listing_dimension(cleaned)
         self._nights.renew_measures(affected, listings)
+        self._publish(cleaned, self._renewed_fact(affected, listings))
+
+    def _renewed_fact(self, affected: DataFrame, listings: DataFrame) -> DataFrame:
+        # Picking out the nights of too many ids to broadcast takes two shuffles more than pricing all nights.
+        if affected.count() > BROADCAST_ROWS:
+            return calendar_fact(listings, self._nights.calendar.read())
         untouched = lookup_join(self._star.read("fact_calendar"), affected, ["listing_id"], "left_anti")
-        renewed = calendar_fact(listings, self._nights.calendar.read_matching(affected))
-        self._publish(cleaned, untouched.unionByName(renewed))
+        return untouched.unionByName(calendar_fact(listings, self._nights.calendar.read_matching(affected)))
 
     def _publish(self, cleaned: DataFrame, fact: DataFrame) -> None:
         listings = with_measures(listing_dimension(cleaned), self._nights.measures())

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -116,6 +119,14 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle(frame: DataFrame) -> float:
+    """Run `frame` and return the number of rows, to three digits, in the largest shuffle of its plan."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^),]+)", plan.getvalue())))
+
+
 def _close(a: object, b: object, tolerance: float, slack: float) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=slack or (1e-12 if b == 0 else 0))
