@@ -1,7 +1,8 @@
 """The exact nearest points on the globe within groups, by equi-joins on cells that adapt to the density.
 
-Space is cut into cubes whose sides double from level to level. The smallest cube around a point that holds enough
-others bounds how far its nearest can be, and only the cubes of that level within this reach are searched.
+A point's neighbours along a space-filling curve bound how far its nearest can be. Space is cut into cubes whose sides
+double from level to level, and each point searches the eight or fewer cubes that just cover this reach. Pairs beyond
+the reach are dropped by the join that finds them, so they are never sorted or shuffled.
 """
 
 from __future__ import annotations
@@ -13,15 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.geo import EARTH_RADIUS_M, great_circle_m
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import MAX_FAN_OUT, lookup_join, salted_join, sift
 from lodgelens.operators.sampling import top_per_group
 from lodgelens.sources.scratch import checkpointed
 
 # A cube's side is 2 ** level metres. One cube of the top level holds the whole globe.
 FINEST_LEVEL, TOP_LEVEL = 2, 24
 BROADCAST_POINTS = 500_000
+# A remote point's cube may hold a whole city, which is then searched in pieces of this many points.
+POINTS_PER_PIECE = 20_000
 
 _AXES = ("x", "y", "z")
+_CURVE_STEPS_PER_DEGREE = 2**20
 _join = partial(lookup_join, broadcast_rows=BROADCAST_POINTS)
 
 
@@ -36,22 +40,70 @@ def nearest_others(points: DataFrame, owner: str, by: Sequence[str], k: int, the
     offers = top_per_group(points, [*site, owner], [owner, *then_by], k)
     offers = offers.withColumn("place", F.dense_rank().over(Window.partitionBy(*site).orderBy(owner)))
     offers = checkpointed(offers.where(F.col("place") <= k + 1).drop("place"))
-    levels = F.explode(F.sequence(F.lit(FINEST_LEVEL), F.lit(TOP_LEVEL)))
-    placed = offers.withColumn("level", levels).withColumns({axis: _cube(at) for axis, at in _position().items()})
 
-    owners = placed.groupBy(*cell).agg(F.count_distinct(owner).alias("owners"))
-    full = checkpointed(owners.where((F.col("owners") > k) | (F.col("level") == TOP_LEVEL)).drop("owners"))
-    site_levels = checkpointed(_join(placed, full, cell, "left_semi").groupBy(*site).agg(F.min("level").alias("level")))
-    searched = _join(placed, checkpointed(_cubes_in_reach(site_levels).select(*cell).distinct()), cell, "left_semi")
-    other = F.struct(*points.columns).alias("other")
-    searched = checkpointed(searched.select(*cell, F.col(owner).alias("rival"), other))
+    on_curve = checkpointed(_reach_by_curve(points.select(*site, owner).distinct(), owner, by, k))
+    unbounded = on_curve.where("reach IS NULL").drop("reach")
+    seekers = on_curve.where("reach IS NOT NULL").unionByName(_reach_by_cube(unbounded, offers, owner, by, k))
+    # A point up to a metre further away can tie once distances are rounded.
+    searches = _cubes_in_reach(seekers.withColumn("reach", F.col("reach") + 1.001))
+
+    searched, _ = sift(_at_every_level(offers), searches, cell, on_curve.count())
+    searched = searched.select(*cell, F.col(owner).alias("rival"), F.struct(*points.columns).alias("other"))
+    large_owners = offers.groupBy(F.col(owner).alias("rival")).count().where(F.col("count") > MAX_FAN_OUT)
+    distance = great_circle_m(F.col("other.latitude"), F.col("other.longitude"))
+    pairs = (
+        _pairs(searches, searched, checkpointed(large_owners.select("rival")), owner, cell)
+        .where(distance <= F.col("reach"))
+        .select(*site, owner, "other", F.round(distance).cast("int").alias("metres"))
+    )
+    return top_per_group(pairs, [*site, owner], ["metres", *(f"other.{name}" for name in (owner, *then_by))], k)
+
+
+def _reach_by_curve(seekers: DataFrame, owner: str, by: Sequence[str], k: int) -> DataFrame:
+    """Add `reach`: the distance to the `k`-th nearest of other owners' points close by on a Z-order curve, or null."""
+
+    def spread_bits(degrees: str) -> Column:
+        # Reading binary digits in base 4 leaves a free bit beside each.
+        return F.conv(F.bin(F.floor((F.col(degrees) + 180) * _CURVE_STEPS_PER_DEGREE)), 4, 10).try_cast("bigint")
+
+    order = ["_curve", owner]
+    ordered = seekers.withColumn("_curve", F.shiftleft(spread_bits("latitude"), 1).bitwiseOR(spread_bits("longitude")))
+    # Any k points give a valid bound, so the result does not depend on where the curve is cut.
+    stretches = ordered.repartitionByRange(*by, *order).withColumn("_stretch", F.spark_partition_id())
+    close_by = Window.partitionBy("_stretch", *by).orderBy(*order).rowsBetween(-2 * k, 2 * k)
+    beside = stretches.withColumn("_beside", F.collect_list(F.struct(owner, "latitude", "longitude")).over(close_by))
+    rivals = F.filter("_beside", lambda point: point[owner] != F.col(owner))
+    distances = F.transform(rivals, lambda point: great_circle_m(point["latitude"], point["longitude"]))
+    return beside.select(*seekers.columns, F.get(F.sort_array(distances), k - 1).alias("reach"))
+
+
+def _reach_by_cube(seekers: DataFrame, offers: DataFrame, owner: str, by: Sequence[str], k: int) -> DataFrame:
+    """Add a looser `reach` that always exists: to the far corner of the smallest cube with more than `k` owners."""
+    cell, around = [*by, "level", *_AXES], _at_every_level(seekers)
+    inside = _join(_at_every_level(offers), around.select(*cell).distinct(), cell, "left_semi")
+    full = inside.groupBy(*cell).agg(F.count_distinct(owner).alias("owners")).where(F.col("owners") > k)
+    level = F.min(F.when(F.isnotnull("owners"), F.col("level")).otherwise(TOP_LEVEL)).alias("level")
+    smallest = _join(around, checkpointed(full), cell, "left").groupBy(*seekers.columns).agg(level)
 
+    side, diameter = F.pow(F.lit(2), "level"), 2 * EARTH_RADIUS_M
+    chord = F.sqrt(sum(F.pow(F.greatest(at % side, side - at % side), 2) for at in _position().values()))
+    arc = diameter * F.asin(F.least(chord / diameter, F.lit(1.0)))
+    return checkpointed(smallest.select(*seekers.columns, arc.alias("reach")))
+
+
+def _pairs(searches: DataFrame, searched: DataFrame, large_owners: DataFrame, owner: str, cell: list[str]) -> DataFrame:
+    """Join each search to the points of other owners in its cube."""
+    is_rival, large = F.col("rival") != F.col(owner), large_owners.count()
+    meet = partial(salted_join, keys=cell, rows_per_task=POINTS_PER_PIECE)
+    if not large:
+        return meet(searched, searches).where(is_rival)
+
+    by_size = partial(_join, searched, large_owners, ["rival"], lookup_rows=large)
     # Meeting a cube's owners before their points spares an owner of very many from being paired with its own.
-    seekers = _cubes_in_reach(_join(points.select(*site, owner).distinct(), site_levels, site))
-    rivals = _join(seekers, searched.select(*cell, "rival").distinct(), cell).where(F.col("rival") != F.col(owner))
-    metres = F.round(great_circle_m(F.col("other.latitude"), F.col("other.longitude"))).cast("int")
-    pairs = _join(rivals, searched, [*cell, "rival"]).select(*site, owner, "other", metres.alias("metres"))
-    return top_per_group(pairs, [*site, owner], ["metres", *(f"other.{name}" for name in (owner, *then_by))], k)
+    of_large = checkpointed(by_size("left_semi"))
+    rivals = _join(searches, of_large.select(*cell, "rival").distinct(), cell).where(is_rival)
+    with_large = meet(of_large, rivals, keys=[*cell, "rival"])
+    return meet(by_size("left_anti"), searches).where(is_rival).unionByName(with_large)
 
 
 def _position() -> dict[str, Column]:
@@ -67,12 +119,17 @@ def _cube(coordinate: Column) -> Column:
     return F.floor(inside / F.pow(F.lit(2), "level")).cast("int")
 
 
+def _at_every_level(sites: DataFrame) -> DataFrame:
+    """Add each `level` and the cube of that level which holds the site."""
+    levels = F.explode(F.sequence(F.lit(FINEST_LEVEL), F.lit(TOP_LEVEL)))
+    placed = sites.withColumns(_position()).withColumn("level", levels)
+    return placed.withColumns({axis: _cube(F.col(axis)) for axis in _AXES})
+
+
 def _cubes_in_reach(sites: DataFrame) -> DataFrame:
-    """Add each cube of a site's `level` that is no further along any axis than the far corner of its own."""
-    side, position = F.pow(F.lit(2), "level"), _position()
-    to_corner = sum(F.pow(F.greatest(at % side, side - at % side), 2) for at in position.values())
-    # A point up to a metre further away can tie once distances are rounded.
-    sites = sites.withColumn("reach", F.sqrt(to_corner) + 1.001)
-    for axis, at in position.items():
+    """Add the finest `level` at which two cubes along each axis cover a site's `reach`, and each of those cubes."""
+    level = F.least(F.greatest(F.ceil(F.log2(2 * F.col("reach"))), F.lit(FINEST_LEVEL)), F.lit(TOP_LEVEL))
+    sites = sites.withColumn("level", level.cast("int"))
+    for axis, at in _position().items():
         sites = sites.withColumn(axis, F.explode(F.sequence(_cube(at - F.col("reach")), _cube(at + F.col("reach")))))
-    return sites.drop("reach")
+    return sites

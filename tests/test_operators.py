@@ -6,6 +6,7 @@ import json
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -21,7 +22,7 @@ from lodgelens.operators.quantiles import SortedCounts, column_medians, with_des
 from lodgelens.operators.sampling import sample_per_group, top_per_group
 from lodgelens.operators.sequences import as_of_join, with_previous
 from lodgelens.sources.tables import small_table
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, largest_shuffle, physical_plan
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -251,3 +252,13 @@ def test_nearest_points_match_brute_force_with_a_hot_site_a_hot_owner_and_far_pl
     nearest = nearest_others(table, "owner", ["kind"], 4, then_by=["tie"])
     found = nearest.select(*table.columns[:4], "place", "metres", "other.owner", "other.tie")
     assert sorted(found.collect()) == sorted(expected)
+
+
+def test_the_nearest_search_shuffles_little_more_than_it_returns(spark, monkeypatch):
+    monkeypatch.setattr("lodgelens.operators.nearest._join", partial(lookup_join, broadcast_rows=0))
+    dice = random.Random(6)
+    points = [(number, "flat", dice.gauss(52.3, 0.02), dice.gauss(4.9, 0.03)) for number in range(2000)]
+    table = small_table(spark, points, "owner int, kind string, latitude double, longitude double")
+    nearest = nearest_others(table, "owner", ["kind"], 10)
+    assert largest_shuffle(nearest) < 20 * len(points)
+    assert len(nearest.collect()) == 10 * len(points)
