@@ -14,7 +14,6 @@ VECTOR = "_features"
 # Learners run hundreds of short jobs, in which a task on fewer rows costs more to start than to run.
 MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 500_000
-SPREAD_TASKS = 32
 
 
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -22,12 +21,20 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(rows)
 
 
+def learner_tasks(size: int) -> int:
+    """The number of tasks in each of a learner's passes over `size` rows.
+
+    More tasks shorten a pass, but each is scheduled and reports back hundreds of times per fit, and several fits
+    usually run side by side. The square root balances the two costs until a task's rows would crowd its memory.
+    """
+    return max(2, math.ceil(math.sqrt(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
+
+
 def learner_input(points: DataFrame, size: int, features: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """Store the `size` rows of `points` with their feature vector, evenly spread and in a repeatable order.
 
     `identity` must be unique. A seed fixes a learner's result only for a given partitioning and order
     of its input, so both are derived from the values alone, whatever the cluster's size.
     """
-    tasks = max(2, min(SPREAD_TASKS, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
-    spread = points.repartition(tasks, *identity).sortWithinPartitions(*identity)
+    spread = points.repartition(learner_tasks(size), *identity).sortWithinPartitions(*identity)
     return checkpointed(with_vector(spread, features))
