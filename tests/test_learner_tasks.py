@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
 from lodgelens.operators.learning import MAX_ROWS_PER_TASK, learner_tasks
-from lodgelens.pricing import validation
-from lodgelens.pricing.model import TrainingSet
+from lodgelens.pricing import queries, validation
+from lodgelens.pricing.model import PriceModel, TrainingSet
+from lodgelens.star.views import MarketViews
 
 
 @pytest.fixture
@@ -30,3 +33,24 @@ def test_training_rows_are_spread_by_the_square_root_of_their_number(rows):
 @pytest.mark.parametrize("size", [0, 10**5, 10**7, 10**9])
 def test_no_task_gets_more_rows_than_it_can_hold(size):
     assert size / learner_tasks(size) <= MAX_ROWS_PER_TASK
+
+
+@pytest.fixture
+def fits(rows, monkeypatch):
+    """The number of tasks and of points in each fit of the price model to `rows`. No trees are grown."""
+    seen = []
+
+    def fit(training, settings):
+        seen.append((training.points.rdd.getNumPartitions(), training.points.count()))
+        return PriceModel(None, training.features)
+
+    monkeypatch.setattr(MarketViews, "training_rows", Mock(return_value=rows))
+    monkeypatch.setattr(PriceModel, "fit", fit)
+    return seen
+
+
+@pytest.mark.parametrize("query", ["price_model_error_by_group"])
+def test_every_fold_is_fitted_on_all_other_rows_in_few_tasks(spark, fits, query):
+    getattr(queries, query)(spark, "unused")
+    tasks, points = zip(*fits, strict=True)
+    assert (tasks, sum(points)) == ((5,) * 5, 4 * 250)
