@@ -49,7 +49,7 @@ def fits(rows, monkeypatch):
     return seen
 
 
-@pytest.mark.parametrize("query", ["price_model_error_by_group", "mispriced_listings"])
+@pytest.mark.parametrize("query", ["price_model_error_by_group", "mispriced_listings", "price_model_cv"])
 def test_every_fold_is_fitted_on_all_other_rows_in_few_tasks(spark, fits, query):
     getattr(queries, query)(spark, "unused")
     tasks, points = zip(*fits, strict=True)
