@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.cleaning.rules import clean_calendar_updates
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import BROADCAST_ROWS, lookup_join
 from lodgelens.sources.schemas import SCRAPE_ORDER, with_empty_scrape_columns
 from lodgelens.sources.scratch import checkpointed
 from lodgelens.sources.upsert_table import Partitioning, UpsertTable
@@ -49,9 +49,15 @@ class CalendarStore:
         return self.measures()
 
     def renew_measures(self, affected: DataFrame, listings: DataFrame) -> None:
-        """Recompute and append the measures of the distinct ids in `affected`. No other night is aggregated."""
-        priced = lookup_join(listings, affected, ["listing_id"], "left_semi")
-        renewed = listing_measures(priced, self.calendar.read_matching(affected))
+        """Recompute and append the measures of the distinct ids in `affected`.
+
+        No other night is aggregated while the ids can be broadcast. Picking out the nights of more would shuffle
+        the calendar, so then all nights are summed where they lie and the sums of other listings are dropped.
+        """
+        ids = affected.count()
+        priced = lookup_join(listings, affected, ["listing_id"], "left_semi", lookup_rows=ids)
+        nights = self.calendar.read() if ids > BROADCAST_ROWS else self.calendar.read_matching(affected)
+        renewed = listing_measures(priced, nights)
         revision = self._measures.read_matching(affected).agg(F.zeroifnull(F.max("revision")) + 1).first()[0]
         # An id without a listing or without nights gets nulls, which hide any measures that it had.
         self._measures.upsert(affected.join(renewed, "listing_id", "left").withColumn("revision", F.lit(revision)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.versions import apply_changes
+from lodgelens.star.measures import listing_measures
 from lodgelens.star.schema import calendar_fact
 from lodgelens.star.views import MarketViews
 from lodgelens.updates.calendar import CalendarStore
@@ -76,3 +77,15 @@ def test_a_refresh_of_very_many_listings_prices_the_calendar_in_one_join(spark,
     assert "LeftSemi" not in physical_plan(price.call_args.args[1])
     snapshots = by_definition(odd_data, "refresh_star_schema").fetchall()
     assert_rows(neighbourhood_snapshot(workspace.star), [row[1:] for row in snapshots if row[0] == "after"])
+
+
+def test_renewing_very_many_listings_shuffles_sums_and_not_nights(workspace, listings, calendar, monkeypatch):
+    store, measure = CalendarStore(workspace.current, buckets=2), Mock(wraps=listing_measures)
+    store.load(calendar.replace(1, 0, "available"), listings)
+    monkeypatch.setattr("lodgelens.updates.calendar.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("lodgelens.updates.calendar.listing_measures", measure)
+    dearer = listings.selectExpr("listing_id", "30D AS listing_price")
+    store.renew_measures(listings.where("listing_id < 60").select("listing_id"), dearer)
+
+    assert largest_shuffle(listing_measures(*measure.call_args.args)) < 200
+    assert_rows(store.measures(), [(key, 200, 200, 1.0, 6000.0 if key < 60 else 2000.0) for key in range(100)])
