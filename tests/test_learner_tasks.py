@@ -6,9 +6,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from lodgelens.operators.clustering import PointSet
 from lodgelens.operators.learning import MAX_ROWS_PER_TASK, learner_tasks
 from lodgelens.pricing import queries, validation
 from lodgelens.pricing.model import PriceModel, TrainingSet
+from lodgelens.segments.reports import count_sweep
 from lodgelens.star.views import MarketViews
 
 
@@ -54,3 +56,15 @@ def test_every_fold_is_fitted_on_all_other_rows_in_few_tasks(spark, fits, query)
     getattr(queries, query)(spark, "unused")
     tasks, points = zip(*fits, strict=True)
     assert (tasks, sum(points)) == ((5,) * 5, 4 * 250)
+
+
+def test_the_sweep_groups_all_rows_in_few_tasks(rows, monkeypatch):
+    seen = []
+
+    def best_centres(point_set, k, settings):
+        seen.append((k, point_set.points.rdd.getNumPartitions(), point_set.points.count()))
+        return []
+
+    monkeypatch.setattr(PointSet, "best_centres", best_centres)
+    count_sweep(rows)
+    assert seen == [(k, 5, 250) for k in range(2, 7)]
