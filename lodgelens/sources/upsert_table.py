@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,8 +100,9 @@ class SnapshotTable:
         generation = Generation(number, f"{self.path}/{_SLOTS[number % len(_SLOTS)]}", rows.schema, partitioning)
         # A static overwrite also clears the changes and the manifest of the generation before last.
         writer = rows.withColumn("layer", F.lit("snapshot")).write.option("partitionOverwriteMode", "static")
-        with _unsorted_writes(rows.sparkSession) if partitioning else nullcontext():
-            writer.parquet(generation.folder, mode="overwrite", partitionBy=["layer", *generation.partition_columns])
+        if partitioning:
+            _allow_unsorted_writes(rows.sparkSession)
+        writer.parquet(generation.folder, mode="overwrite", partitionBy=["layer", *generation.partition_columns])
         layout = partitioning and asdict(partitioning)
         manifest = {"number": number, "schema": rows.schema.jsonValue(), "partitioning": layout}
         files.write_json(self.spark, f"{generation.folder}/{_MANIFEST}", manifest)
@@ -165,20 +165,14 @@ class UpsertTable(SnapshotTable):
         return apply_changes(snapshot, self._scan(generation, generation.changes, folders), self.keys, self.version)
 
 
-@contextmanager
-def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+def _allow_unsorted_writes(spark: SparkSession) -> None:
     """Let each task keep a file open per folder, instead of sorting its rows by folder and spilling them.
 
-    A session's own choice of the number of open files stands.
+    A session's own choice of the number of open files stands. The setting is never taken back, because a write
+    that another thread has planned without a sort would then fail.
     """
-    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_OPEN_FILES_SETTING)
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
 
 
 def _with_partition(rows: DataFrame, partitioning: Partitioning | None, gather: bool = False) -> DataFrame:

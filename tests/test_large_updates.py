@@ -64,7 +64,8 @@ def test_each_task_stores_its_own_nights_unsorted(spark, workspace, listings, ca
     CalendarStore(workspace.current, buckets=2).load(calendar, listings)
     assert len(list(Path(workspace.current.location("calendar")).rglob("*.parquet"))) == 3 * 2
     assert min(open_files) >= 2
-    assert spark.conf.get(setting, None) is None
+    # Writes that other threads have planned in the meantime rely on the setting.
+    assert {int(spark.conf.get(setting))} == set(open_files)
 
 
 def test_a_refresh_of_very_many_listings_prices_the_calendar_in_one_join(spark, odd_data, workspace, monkeypatch):
