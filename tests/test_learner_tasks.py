@@ -68,3 +68,8 @@ def test_the_sweep_groups_all_rows_in_few_tasks(rows, monkeypatch):
     monkeypatch.setattr(PointSet, "best_centres", best_centres)
     count_sweep(rows)
     assert seen == [(k, 5, 250) for k in range(2, 7)]
+
+
+def test_every_tuning_candidate_is_fitted_in_few_tasks(rows, fits):
+    validation.tune(rows)
+    assert fits == [(5, validation.with_fold(rows).where("fold != 0").count())] * 4
