@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.errors import MissingInputError
+from lodgelens.operators.binning import bin_columns, split_thresholds, with_bins
 from lodgelens.operators.learning import VECTOR, learner_input, with_vector
 from lodgelens.sources import files
+from lodgelens.sources.scratch import checkpointed
 from lodgelens.sources.tables import small_table
 
 FEATURES = ("latitude", "longitude", "accommodates", "bedrooms", "beds")
+# With fewer rows, too few share all their bins to repay the passes that merging them takes.
+MIN_ROWS_TO_BIN = 500_000
 
 _TREES = "trees"
 _FEATURE_LIST = f"{_TREES}/features.json"
+_THRESHOLDS = f"{_TREES}/thresholds.json"
 
 
 @dataclass(frozen=True)
@@ -46,11 +52,13 @@ class TrainingSet:
 
     Under squared loss, rows with identical features act exactly like one of the `points` with their mean
     label and their count as its weight. Rows that have a `fold` are merged within it only.
+    A set that is `binned` has `thresholds`, and its points hold bins instead of values.
     """
 
     points: DataFrame
     features: list[str]
     rows_per_fold: dict[int, int]
+    thresholds: dict[str, list[float]] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
@@ -64,16 +72,35 @@ class TrainingSet:
         """The rows of all other folds."""
         return TrainingSet(self.points.where(F.col("fold") != fold), self.features, self.rows_per_fold | {fold: 0})
 
+    def binned(self, settings: BoostingSettings) -> TrainingSet:
+        """Merge a large set's points that no tree with the bins and seed of `settings` can tell apart.
+
+        Trees see only the bin of each feature, so they come out the same, but their passes grow with the
+        occupied combinations of bins instead of the rows. Folds are merged too: leave one out first.
+        """
+        if self.thresholds or sum(self.rows_per_fold.values()) < MIN_ROWS_TO_BIN:
+            return self
+        thresholds = split_thresholds(self.points, self.features, settings.max_bins, settings.seed)
+        bins = bin_columns(self.features)
+        cells = checkpointed(
+            with_bins(self.points, thresholds)
+            .groupBy(*bins)
+            .agg(F.expr("sum(label * copies) / sum(copies) AS label"), F.sum("copies").alias("copies"))
+        )
+        return replace(self, points=learner_input(cells, cells.count(), bins, bins), thresholds=thresholds)
+
 
 @dataclass(frozen=True)
 class PriceModel:
     """Trees for the logarithm of the price, and the ordered features that they read.
 
     A model fitted on no rows has no `trees`. It predicts null, finds no feature important and cannot be saved.
+    With `thresholds`, the trees read the bins between them instead of the features' values.
     """
 
     trees: GBTRegressionModel | None
     features: list[str]
+    thresholds: dict[str, list[float]] | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame | TrainingSet, settings: BoostingSettings = DEFAULT_BOOSTING) -> PriceModel:
@@ -82,6 +109,7 @@ class PriceModel:
         total_rows = sum(training.rows_per_fold.values())
         if not total_rows:
             return cls(None, training.features)
+        training = training.binned(settings)
         # MLlib takes the least weight of a leaf as a share of all rows, and only one below a half.
         fills_two_leaves = total_rows >= 2 * settings.min_leaf_rows
         learner = GBTRegressor(
@@ -93,18 +121,20 @@ class PriceModel:
             # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
             stepSize=settings.learning_rate / 2,
             minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / total_rows if fills_two_leaves else 0.0,
-            maxBins=settings.max_bins,
+            # MLlib looks for thresholds in maxBins² points. Of binned ones it must see all, or it may lose a rare bin.
+            maxBins=max(settings.max_bins, math.isqrt(total_rows) + 1) if training.thresholds else settings.max_bins,
             seed=settings.seed,
             # Every task carries all trees grown since the last checkpoint.
             checkpointInterval=4,
         )
-        return cls(learner.fit(training.points), training.features)
+        return cls(learner.fit(training.points), training.features, training.thresholds)
 
     def predict(self, rows: DataFrame, name: str = "predicted_price") -> DataFrame:
         """Add the exponentiated prediction, without bias correction. No feature may be null."""
         if self.trees is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        scored = self.trees.transform(with_vector(rows, self.features))
+        inputs = bin_columns(self.features) if self.thresholds else self.features
+        scored = self.trees.transform(with_vector(with_bins(rows, self.thresholds or {}), inputs))
         return scored.select(*rows.columns, F.exp("_log_prediction").alias(name))
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -119,6 +149,8 @@ class PriceModel:
         if self.trees is None:
             raise ValueError("There are no training rows: no listing has all three capacities and a calendar.")
         self.trees.write().overwrite().save(f"{path}/{_TREES}")
+        if self.thresholds:
+            files.write_json(spark, f"{path}/{_THRESHOLDS}", self.thresholds)
         files.write_json(spark, f"{path}/{_FEATURE_LIST}", self.features)
 
     @classmethod
@@ -127,4 +159,5 @@ class PriceModel:
         features = files.read_json(spark, f"{path}/{_FEATURE_LIST}")
         if features is None:
             raise MissingInputError(f"No saved price model at {path}; run the learn stage first.")
-        return cls(GBTRegressionModel.load(f"{path}/{_TREES}"), features)
+        thresholds = files.read_json(spark, f"{path}/{_THRESHOLDS}")
+        return cls(GBTRegressionModel.load(f"{path}/{_TREES}"), features, thresholds)
