@@ -91,3 +91,10 @@ def test_errors_by_group_come_from_fits_that_grow_with_the_bins_not_the_rows(spa
     groups = queries.price_model_error_by_group(spark, "unused")
     assert_rows(groups.select("grain", "n"), [("neighbourhood", LISTINGS), ("room_type", LISTINGS)])
     assert_five_fits_of_merged_rows(crowded_market)
+
+
+def test_every_listing_is_compared_with_a_fit_of_merged_rows(spark, crowded_market):
+    listings = queries.mispriced_listings(spark, "unused").toPandas()
+    assert sorted(listings.listing_id) == list(range(LISTINGS))
+    assert list(listings.groupby("fold").predicted_price.nunique()) == [PLACES] * 5
+    assert_five_fits_of_merged_rows(crowded_market)
