@@ -98,3 +98,10 @@ def test_every_listing_is_compared_with_a_fit_of_merged_rows(spark, crowded_mark
     assert sorted(listings.listing_id) == list(range(LISTINGS))
     assert list(listings.groupby("fold").predicted_price.nunique()) == [PLACES] * 5
     assert_five_fits_of_merged_rows(crowded_market)
+
+
+def test_each_fold_is_left_out_before_the_rows_are_merged(spark, crowded_market):
+    folds = queries.price_model_cv(spark, "unused").toPandas()
+    assert sorted(folds.train_rows) == sorted(weight for _, _, weight in crowded_market)
+    assert (folds.mae < folds.baseline_mae).all()
+    assert_five_fits_of_merged_rows(crowded_market)
