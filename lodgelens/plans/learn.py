@@ -76,8 +76,10 @@ def tune_price_model(workspace: Workspace, rows: DataFrame, base: BoostingSettin
 
     Stores and returns the scores of all settings. The stored metrics follow the new model, without cross-validation.
     """
-    best, scores = validation.tune(rows, base)
-    metrics = _publish_model(workspace, PriceModel.fit(rows, best), rows)
+    (best, scores), training = run_concurrently(
+        workspace.spark, lambda: validation.tune(rows, base), lambda: TrainingSet.of(rows).binned(base)
+    )
+    metrics = _publish_model(workspace, PriceModel.fit(training, best), rows)
     files.write_json(workspace.spark, workspace.price_metrics, metrics)
     return workspace.models.write("tuning_scores", scores)
 

@@ -105,7 +105,7 @@ def tune(
     Ties go to the smaller depth, then the smaller rate.
     """
     folded = with_fold(rows)
-    training = TrainingSet.of(folded).without(0)
+    training = TrainingSet.of(folded).without(0).binned(base)
     candidates = [replace(base, max_depth=depth, learning_rate=rate) for depth, rate in sorted(product(depths, rates))]
 
     def score(settings: BoostingSettings) -> Row:

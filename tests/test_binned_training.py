@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from lodgelens.operators.binning import split_thresholds, with_bins
-from lodgelens.pricing import queries
+from lodgelens.pricing import queries, validation
 from lodgelens.pricing.model import BoostingSettings, PriceModel, TrainingSet
 from lodgelens.sources.tables import small_table
 from lodgelens.star.views import MarketViews
@@ -105,3 +105,12 @@ def test_each_fold_is_left_out_before_the_rows_are_merged(spark, crowded_market)
     assert sorted(folds.train_rows) == sorted(weight for _, _, weight in crowded_market)
     assert (folds.mae < folds.baseline_mae).all()
     assert_five_fits_of_merged_rows(crowded_market)
+
+
+def test_tuning_merges_rows_once_for_all_candidates_and_once_for_the_refit(spark, crowded_market, monkeypatch):
+    searches = Mock(wraps=split_thresholds)
+    monkeypatch.setattr("lodgelens.pricing.model.split_thresholds", searches)
+    assert queries.price_model_tuning(spark, "unused").count() == 4
+    fitted = validation.with_fold(MarketViews(spark, "unused").training_rows()).where("fold != 0").count()
+    assert crowded_market == [(2, PLACES, fitted)] * 4 + [(2, PLACES, LISTINGS)]
+    assert searches.call_count == 2
