Scan the calendar less often in refresh_star_schema

Symptom: refresh_star_schema read 244.6 million rows for a calendar of 24.9 million nights.
Evidence: Measures and fact each resolved the calendar's changes and each scanned the export for versioned rows, which it never has. The old fact was read as well when the batch already needed every calendar bucket.
Fix: Read the merged calendar once per refresh: an export is stored as unversioned and not searched for versions, its changes are resolved once, and a batch that reaches every bucket prices the fact from that read.
Effect: at 1 GB of input CPU 2067 -> 1949 s, shuffle 2.28 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.74 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 751 -> 445 MB; at 6 GB of input CPU 13233 -> 11881 s, shuffle 35.12 -> 30.97 GB, spill 1.76 -> 1.68 GB, read 28.49 -> 19.28 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1968 -> 1990 s, shuffle 2.08 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 3.80 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 533 -> 403 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import join_groups, lookup_join
+from lodgelens.sources.scratch import checkpointed
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -17,11 +18,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def apply_changes(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str], unversioned: bool = False
+) -> DataFrame:
     """Replace all rows of each changed key by its latest row, and add new keys.
 
     Stored rows without a version always lose. Rows of other keys stay, repeats included. Null is a key.
+    A caller that knows all stored rows to be `unversioned` spares them the scan for those that outrank a change.
     """
+    if unversioned:
+        latest = checkpointed(latest_per_key(changes, keys, version))
+        return lookup_join(stored, latest.select(*keys), keys, "left_anti", match_nulls=True).unionByName(latest)
+
     changed_keys = changes.select(*keys).distinct()
     untouched = lookup_join(stored, changed_keys, keys, "left_anti", match_nulls=True)
     # A key has at most one stored row with a version, so this join cannot be skewed.

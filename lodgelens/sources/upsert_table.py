@@ -16,6 +16,7 @@ from lodgelens.sources import files
 
 _SLOTS = ("generation_a", "generation_b")
 _MANIFEST = "_table.json"
+_UNVERSIONED = "_unversioned.json"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES_PER_TASK = 64
 
@@ -142,6 +143,14 @@ class UpsertTable(SnapshotTable):
     keys: Sequence[str]
     version: Sequence[str]
 
+    def replace_unversioned(self, rows: DataFrame) -> None:
+        """Start over from `rows` whose versions are all null, and note for readers that none can outrank a change.
+
+        Spark pushes no filter on a timestamp without a zone down to Parquet, so finding that out would take a scan.
+        """
+        generation = self.replace(rows)
+        files.write_json(self.spark, f"{generation.folder}/{_UNVERSIONED}", {})
+
     def upsert(self, updates: DataFrame) -> None:
         """Merge `updates` in; the first call creates the table."""
         latest = latest_per_key(updates, self.keys, self.version)
@@ -162,7 +171,9 @@ class UpsertTable(SnapshotTable):
         snapshot = super()._rows_of(generation, folders)
         if not files.exists(self.spark, generation.changes):
             return snapshot
-        return apply_changes(snapshot, self._scan(generation, generation.changes, folders), self.keys, self.version)
+        changes = self._scan(generation, generation.changes, folders)
+        unversioned = files.exists(self.spark, f"{generation.folder}/{_UNVERSIONED}")
+        return apply_changes(snapshot, changes, self.keys, self.version, unversioned)
 
 
 def _allow_unsorted_writes(spark: SparkSession) -> None:

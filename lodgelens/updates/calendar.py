@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +33,11 @@ class CalendarStore:
         # Gathering the calendar into fewer files would shuffle several times the bytes that it takes to store.
         self.calendar = table("calendar", ["listing_id", "date"], SCRAPE_ORDER, gather=False)
         self._measures = table("listing_measures", ["listing_id"], ("revision",), gather=True)
+        self._buckets = buckets
 
     def load(self, calendar: DataFrame, listings: DataFrame) -> None:
         """Start over from a full, cleaned calendar."""
-        self.calendar.replace(with_empty_scrape_columns(calendar))
+        self.calendar.replace_unversioned(with_empty_scrape_columns(calendar))
         self._measures.replace(listing_measures(listings, self.calendar.read()).withColumn("revision", F.lit(0)))
 
     def merge(self, raw_updates: DataFrame, listings: DataFrame) -> DataFrame:
@@ -48,16 +51,24 @@ class CalendarStore:
         self.renew_measures(checkpointed(updates.select("listing_id").distinct()), listings)
         return self.measures()
 
-    def renew_measures(self, affected: DataFrame, listings: DataFrame) -> None:
+    def spans_all_buckets(self, affected: DataFrame) -> bool:
+        """Tell whether finding the nights of the ids in `affected` takes a scan of the whole calendar."""
+        return affected.selectExpr(self.calendar.partitioning.expression).distinct().count() == self._buckets
+
+    def renew_measures(self, affected: DataFrame, listings: DataFrame, calendar: DataFrame | None = None) -> None:
         """Recompute and append the measures of the distinct ids in `affected`.
 
         No other night is aggregated while the ids can be broadcast. Picking out the nights of more would shuffle
         the calendar, so then all nights are summed where they lie and the sums of other listings are dropped.
+        A caller that has already read the whole `calendar` passes it, so that its changes are resolved only once.
         """
         ids = affected.count()
-        priced = lookup_join(listings, affected, ["listing_id"], "left_semi", lookup_rows=ids)
-        nights = self.calendar.read() if ids > BROADCAST_ROWS else self.calendar.read_matching(affected)
-        renewed = listing_measures(priced, nights)
+        of_affected = partial(lookup_join, lookup=affected, keys=["listing_id"], how="left_semi", lookup_rows=ids)
+        if ids > BROADCAST_ROWS:
+            nights = self.calendar.read() if calendar is None else calendar
+        else:
+            nights = self.calendar.read_matching(affected) if calendar is None else of_affected(calendar)
+        renewed = listing_measures(of_affected(listings), nights)
         revision = self._measures.read_matching(affected).agg(F.zeroifnull(F.max("revision")) + 1).first()[0]
         # An id without a listing or without nights gets nulls, which hide any measures that it had.
         self._measures.upsert(affected.join(renewed, "listing_id", "left").withColumn("revision", F.lit(revision)))

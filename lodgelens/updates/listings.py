@@ -29,7 +29,8 @@ class ListingStore:
 
     def load(self, raw_listings: DataFrame) -> None:
         """Start over from a full export."""
-        self._scrapes.replace(with_empty_scrape_columns(raw_listings).withColumn("outcome", F.lit("untouched")))
+        export = with_empty_scrape_columns(raw_listings).withColumn("outcome", F.lit("untouched"))
+        self._scrapes.replace_unversioned(export)
 
     def merge(self, raw_updates: DataFrame) -> DataFrame:
         """Merge scrapes in, then store and return the dimension. Repeating or reordering merges changes nothing.

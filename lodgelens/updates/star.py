@@ -38,7 +38,8 @@ class LiveStar:
     def refresh(self, listing_updates: DataFrame, calendar_updates: DataFrame) -> None:
         """Merge both kinds of raw updates in and publish the result. After a stop, pass the same updates again.
 
-        Unless they name millions of listings, only those listings' nights are priced anew; the others are copied.
+        A batch from all over the market has the fact priced in one pass over the stored calendar. Otherwise only
+        its own listings' nights are priced anew, and the others are copied.
         Both dimensions are derived whole, since any scrape can move the medians that fill in missing capacities.
         """
         nights = clean_calendar_updates(calendar_updates)
@@ -48,13 +49,20 @@ class LiveStar:
 
         cleaned = checkpointed(self._listings.cleaned().drop("description"))
         listings = listing_dimension(cleaned)
-        self._nights.renew_measures(affected, listings)
-        self._publish(cleaned, self._renewed_fact(affected, listings))
+        all_nights = self._nights.calendar.read() if self._cheaper_to_price_all(affected, listings) else None
+        self._nights.renew_measures(affected, listings, all_nights)
+        self._publish(cleaned, self._renewed_fact(affected, listings, all_nights))
 
-    def _renewed_fact(self, affected: DataFrame, listings: DataFrame) -> DataFrame:
+    def _cheaper_to_price_all(self, affected: DataFrame, listings: DataFrame) -> bool:
         # Picking out the nights of too many ids to broadcast takes two shuffles more than pricing all nights.
         if affected.count() > BROADCAST_ROWS:
-            return calendar_fact(listings, self._nights.calendar.read())
+            return True
+        # Once the whole calendar is scanned anyway, broadcast prices cost less than scanning the old fact as well.
+        return self._nights.spans_all_buckets(affected) and listings.count() <= BROADCAST_ROWS
+
+    def _renewed_fact(self, affected: DataFrame, listings: DataFrame, all_nights: DataFrame | None) -> DataFrame:
+        if all_nights is not None:
+            return calendar_fact(listings, all_nights)
         untouched = lookup_join(self._star.read("fact_calendar"), affected, ["listing_id"], "left_anti")
         return untouched.unionByName(calendar_fact(listings, self._nights.calendar.read_matching(affected)))
 

@@ -81,6 +81,22 @@ def test_replacing_forgets_old_changes_even_where_overwrites_default_to_dynamic(
     assert_rows(table.read(), base)
 
 
+def test_an_unversioned_snapshot_is_scanned_once_and_its_successors_keep_their_versions(spark, table):
+    others = [(key // 2, None, f"base {key}") for key in range(6, 2000)]
+    table.replace_unversioned(small_table(spark, [(key, None, "old") for key in (None, 1, 1, 2)] + others, SCHEMA))
+    latest = [(None, 5, "new"), (1, 5, None), (2, None, "new")]
+    for batch in ([], latest * 2, [(1, 4, "late")]):
+        table.upsert(small_table(spark, batch, SCHEMA))
+    assert physical_plan(table.read()).count("FileScan") == 1
+    assert_rows(table.read(), latest + others)
+
+    # The second rewrite lands in the folder of the unversioned snapshot.
+    for _ in range(2):
+        table.compact()
+        table.upsert(small_table(spark, [(None, 4, "late"), (1, 4, "late")], SCHEMA))
+        assert_rows(table.read(), latest + others)
+
+
 def test_reading_before_any_write_is_reported(table):
     with pytest.raises(MissingInputError):
         table.read()
@@ -202,3 +218,23 @@ def test_the_star_follows_late_and_repeated_updates_across_a_stop(spark, odd_dat
     assert_rows(neighbourhood_snapshot(workspace.star), [row[1:] for row in snapshots if row[0] == "after"])
     listings = workspace.star.read("dim_listings").drop(*MEASURES)
     assert_rows(listings, [row[:-2] for row in by_definition(odd_data, "upsert_listings").fetchall()])
+
+
+@pytest.mark.parametrize(("booked", "reads_old_fact"), [(200, False), (2, True)], ids=["all over", "two listings"])
+def test_only_a_narrow_batch_copies_from_the_old_fact(spark, workspace, monkeypatch, booked, reads_old_fact):
+    star, ids, dates = LiveStar(workspace), [0, *range(300)], [day(number).date() for number in range(1, 4)]
+    calendar = nights(spark, *((key, night and str(night), "t") for key in range(310) for night in (*dates, None)))
+    star.load(input_table(spark, "listings", ({"id": key} for key in ids)), calendar.repartition(3))
+    booking = {"scraped_at": day(1), "date": str(dates[0])}
+    bookings = [booking | {"update_id": key, "listing_id": key} for key in range(booked)]
+    old_files, publish = set(workspace.star.read("fact_calendar").inputFiles()), Mock(wraps=workspace.star.write_all)
+    monkeypatch.setattr(Warehouse, "write_all", publish)
+    star.refresh(scrapes(spark, (1, 1, "80")), input_table(spark, "calendar_updates", bookings * 2))
+
+    assert bool(old_files & set(publish.call_args.args[0]["fact_calendar"].inputFiles())) == reads_old_fact
+    expected = [
+        (key, night, 80 if key == 1 else 100, int(key < booked and night == dates[0]))
+        for key in ids
+        for night in (*dates, None)
+    ]
+    assert_rows(workspace.star.read("fact_calendar").select("listing_id", "date", "price", "occupied"), expected)
