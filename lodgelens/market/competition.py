Shuffle pairs once and narrower in comparable_listings

Symptom: comparable_listings wrote 107 MB and read 110 MB of shuffle for 42 MB of input.
Evidence: Summing up the ten nearest shuffled them again (26 MB), as Spark does not reuse a window's partitioning to group by coordinates. Pairs (31 MB) and the cube join (30 MB) carried each rival as a whole struct, and cubes off the ground were searched.
Fix: Shuffle only what the result needs: sum up in a window over the search's own partitions, carry rivals as plain columns that Spark can prune, and search only as far along each axis as the ground reaches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 505 -> 521 s, shuffle 1.25 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 327 -> 285 MB; at 6 GB of input CPU 1676 -> 1600 s, shuffle 7.45 -> 5.20 GB, spill 0.00 -> 0.01 GB, read 1.16 -> 1.16 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 856 -> 906 MB; with hot keys, at 1 GB of input CPU 559 -> 539 s, shuffle 1.26 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 327 -> 285 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import lookup_join
@@ -21,13 +21,16 @@ def comparable_listings(listings: DataFrame, size: int = COMPARABLES) -> DataFra
     keys = ["listing_id", *LIKENESS, "latitude", "longitude"]
     listings = checkpointed(listings.select(*keys, "listing_price", "occupancy_rate"))
     nearest = nearest_others(listings.dropna(subset=LIKENESS), "listing_id", LIKENESS, size, then_by=["listing_price"])
+    # The search leaves a listing's rivals together. A window uses that, but grouping by coordinates shuffles again.
+    rivals = Window.partitionBy(*LIKENESS, "latitude", "longitude", "listing_id")
+    ids = F.collect_list(F.expr("struct(place, string(other.listing_id) AS id)")).over(rivals)
     figures = {
-        "comparables": "int(count(*))",
-        "comparable_ids": "array_join(sort_array(collect_list(struct(place, string(other.listing_id) AS id))).id, ',')",
-        "farthest_m": "max(metres)",
-        "median_price": "median(other.listing_price)",
-        "avg_occupancy_rate": "avg(other.occupancy_rate)",
+        "comparables": F.count("*").over(rivals).cast("int"),
+        "comparable_ids": F.array_join(F.sort_array(ids)["id"], ","),
+        "farthest_m": F.max("metres").over(rivals),
+        "median_price": F.median("other.listing_price").over(rivals),
+        "avg_occupancy_rate": F.avg("other.occupancy_rate").over(rivals),
     }
-    summary = checkpointed(nearest.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in figures.items())))
+    summary = checkpointed(nearest.withColumns(figures).where("place = 1").select(*keys, *figures))
     compared = lookup_join(listings, summary, keys, "left", match_nulls=True, broadcast_rows=BROADCAST_POINTS)
     return compared.select("listing_id", "listing_price", "occupancy_rate", *figures).fillna(0, ["comparables"])

@@ -25,7 +25,10 @@ BROADCAST_POINTS = 500_000
 POINTS_PER_PIECE = 20_000
 
 _AXES = ("x", "y", "z")
+_CENTRE = 2 ** (TOP_LEVEL - 1)
 _CURVE_STEPS_PER_DEGREE = 2**20
+# Keeps floating-point error from shutting out a point that lies exactly on a bound.
+_SLACK_M = 0.001
 _join = partial(lookup_join, broadcast_rows=BROADCAST_POINTS)
 
 
@@ -44,19 +47,23 @@ def nearest_others(points: DataFrame, owner: str, by: Sequence[str], k: int, the
     on_curve = checkpointed(_reach_by_curve(points.select(*site, owner).distinct(), owner, by, k))
     unbounded = on_curve.where("reach IS NULL").drop("reach")
     seekers = on_curve.where("reach IS NOT NULL").unionByName(_reach_by_cube(unbounded, offers, owner, by, k))
-    # A point up to a metre further away can tie once distances are rounded.
-    searches = _cubes_in_reach(seekers.withColumn("reach", F.col("reach") + 1.001))
+    # A point further away can still tie if its distance rounds to the same metre.
+    searches = _cubes_in_reach(seekers.withColumn("reach", F.round(F.col("reach") + _SLACK_M) + 0.5 + _SLACK_M))
 
     searched, _ = sift(_at_every_level(offers), searches, cell, on_curve.count())
-    searched = searched.select(*cell, F.col(owner).alias("rival"), F.struct(*points.columns).alias("other"))
+    # A struct would be shuffled whole, so `other` is built last and Spark leaves out the columns that nobody reads.
+    carried = {name: f"_other_{name}" for name in points.columns if name not in by} | {owner: "rival"}
+    searched = searched.select(*cell, *(F.col(name).alias(alias) for name, alias in carried.items()))
     large_owners = offers.groupBy(F.col(owner).alias("rival")).count().where(F.col("count") > MAX_FAN_OUT)
-    distance = great_circle_m(F.col("other.latitude"), F.col("other.longitude"))
+    distance = great_circle_m(F.col(carried["latitude"]), F.col(carried["longitude"]))
     pairs = (
         _pairs(searches, searched, checkpointed(large_owners.select("rival")), owner, cell)
         .where(distance <= F.col("reach"))
-        .select(*site, owner, "other", F.round(distance).cast("int").alias("metres"))
+        .select(*site, owner, *carried.values(), F.round(distance).cast("int").alias("metres"))
     )
-    return top_per_group(pairs, [*site, owner], ["metres", *(f"other.{name}" for name in (owner, *then_by))], k)
+    nearest = top_per_group(pairs, [*site, owner], ["metres", "rival", *(carried.get(tie, tie) for tie in then_by)], k)
+    other = F.struct(*(F.col(carried.get(name, name)).alias(name) for name in points.columns))
+    return nearest.select(*site, owner, other.alias("other"), "metres", "place")
 
 
 def _reach_by_curve(seekers: DataFrame, owner: str, by: Sequence[str], k: int) -> DataFrame:
@@ -110,8 +117,7 @@ def _position() -> dict[str, Column]:
     """A point's Cartesian coordinates in metres, from a corner of the top cube."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     directions = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    centre = 2 ** (TOP_LEVEL - 1)
-    return {axis: centre + EARTH_RADIUS_M * direction for axis, direction in zip(_AXES, directions, strict=True)}
+    return {axis: _CENTRE + EARTH_RADIUS_M * direction for axis, direction in zip(_AXES, directions, strict=True)}
 
 
 def _cube(coordinate: Column) -> Column:
@@ -131,5 +137,13 @@ def _cubes_in_reach(sites: DataFrame) -> DataFrame:
     level = F.least(F.greatest(F.ceil(F.log2(2 * F.col("reach"))), F.lit(FINEST_LEVEL)), F.lit(TOP_LEVEL))
     sites = sites.withColumn("level", level.cast("int"))
     for axis, at in _position().items():
-        sites = sites.withColumn(axis, F.explode(F.sequence(_cube(at - F.col("reach")), _cube(at + F.col("reach")))))
+        extent = _reach_along_axis(at)
+        sites = sites.withColumn(axis, F.explode(F.sequence(_cube(at - extent), _cube(at + extent))))
     return sites
+
+
+def _reach_along_axis(at: Column) -> Column:
+    """The most that the coordinate `at` can change within `reach`: by the ground's slope, and by its curving away."""
+    reach, height = F.col("reach"), (at - _CENTRE) / EARTH_RADIUS_M
+    slope = F.sqrt(F.greatest(1 - height * height, F.lit(0.0)))
+    return F.least(reach, reach * slope + reach * reach / (2 * EARTH_RADIUS_M) + _SLACK_M)
